@@ -31,8 +31,14 @@ _CONVERSION_CALL = re.compile(rf"\b({'|'.join(CONVERSIONS_SQL)})\(([\w.]+)\)")
 
 def definition(name: str) -> str:
     """One self-contained statement for a definition such as ``plans/gold_indicators``."""
-    package = files("firmlake")
-    typed_tables = package.joinpath("typed_tables.sql").read_text("utf-8")
-    query = package.joinpath(f"{name}.sql").read_text("utf-8")
-    statement = f"{typed_tables}SELECT * FROM (\n{query})"
+    return standalone(_read(name))
+
+
+def standalone(query: str) -> str:
+    """Put the typed tables in front of a query and spell out its conversions."""
+    statement = f"{_read('typed_tables')}SELECT * FROM (\n{query})"
     return _CONVERSION_CALL.sub(lambda call: CONVERSIONS_SQL[call[1]].replace("@", call[2]), statement)
+
+
+def _read(name: str) -> str:
+    return files("firmlake").joinpath(f"{name}.sql").read_text("utf-8")

@@ -75,6 +75,15 @@ def salted_join(
     return rows.join(other, keys + salt, how).drop(_SALT, _PACKED_KEY)
 
 
+def join_both_ends(pairs: Saved, items: DataFrame, key: str) -> DataFrame:
+    """Add to pairs (``a``, ``b``) the columns of the items with those keys, with the suffixes ``_a`` and ``_b``."""
+    joined = pairs.frame
+    for end in ("a", "b"):
+        renamed = items.toDF(*(end if name == key else f"{name}_{end}" for name in items.columns))
+        joined = salted_join(joined, renamed, end, hot=find_hot_keys(pairs, [end]))
+    return joined
+
+
 def lookup_join(
     rows: DataFrame | Saved, lookup: DataFrame, on: str | Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:

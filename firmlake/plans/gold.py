@@ -57,6 +57,13 @@ def build_gold(companies: DataFrame, partners: DataFrame, rules: Rules = DEFAULT
     return project_output(attach_indicators(companies, partners, rules), GOLD_COLUMNS)
 
 
+def gold_without_partners(companies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The gold table before any partner is known."""
+    rows = companies.withColumns({name: F.lit(default) for name, default in WITHOUT_PARTNERS.items()})
+    rows = rows.withColumn("qtde_socios", F.col("qtde_socios").cast("bigint"))
+    return project_output(flag_where(rows, "doc_alvo", rules.is_target()), GOLD_COLUMNS)
+
+
 def indicators_by_key(companies: DataFrame, partners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per non-null company key, with its greatest capital. A key is a target if any of its rows is."""
     keys = companies.where(F.col("cnpj").isNotNull()).groupBy("cnpj")
