@@ -1,4 +1,8 @@
-WITH cells AS (
+WITH headings AS (
+    SELECT 'empresas' AS dataset, '_c' || range AS column_name FROM range(7)
+    UNION ALL
+    SELECT 'socios', '_c' || range FROM range(11)
+), cells AS (
     SELECT 'empresas' AS dataset, * FROM raw_companies UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'socios', * FROM raw_partners UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
@@ -9,9 +13,11 @@ WITH cells AS (
     GROUP BY dataset, column_name, value
     QUALIFY row_number() OVER (PARTITION BY dataset, column_name ORDER BY count(*) DESC, value) = 1
 )
-SELECT dataset, column_name, count(*) AS n_rows, count(*) - count(value) AS n_null, count(DISTINCT value) AS n_distinct,
+SELECT dataset, column_name, count(cells.dataset) AS n_rows, n_rows - count(value) AS n_null,
+       count(DISTINCT value) AS n_distinct,
        min(length(value))::INTEGER AS min_length, max(length(value))::INTEGER AS max_length,
        any_value(top_value) AS top_value, coalesce(any_value(top_count), 0) AS top_count
-FROM cells
+FROM headings
+LEFT JOIN cells USING (dataset, column_name)
 LEFT JOIN commonest USING (dataset, column_name)
 GROUP BY dataset, column_name

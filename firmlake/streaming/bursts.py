@@ -1,5 +1,7 @@
 """Changes that belong together in time: sessions within the partner feed, and matches between the two feeds."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def live_sessions(warehouse: Warehouse, partner_changes: DataFrame, gap_seconds:
         F.count_if(is_delete()).alias("n_left"),
     )
     live = upsert_into(totals, warehouse.table("live/filing_slots"), ["cnpj", "slot"])
-    return LiveTable(live.spark, live.writer, lambda: _chain_slots(live.read(), gap_seconds))
+    return replace(live, read=lambda: _chain_slots(live.read(), gap_seconds))
 
 
 def live_linked_changes(

@@ -1,5 +1,6 @@
 """Backfill: feed stored data to a stream in several deliveries, the way it would have arrived."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,15 @@ class Replay:
     def deliver(self, n_remaining: int) -> None:
         """Move the first of ``n_remaining`` equal shares of what is still waiting into the inbox."""
         waiting = folders.list_names(self._spark, self._waiting)
-        for name in waiting[: -(-len(waiting) // n_remaining)]:
+        for name in waiting[: math.ceil(len(waiting) / n_remaining)]:
             folders.move(self._spark, f"{self._waiting}/{name}", f"{self.inbox}/{name}")
 
 
 def play(replays: Sequence[Replay], *tables: LiveTable) -> None:
     """Make every delivery in turn. After each, the streams resume from their stored progress, catch up and stop."""
+    for table in tables:
+        if table.has_progress():
+            raise ValueError(f"{table.path} has been fed before; a replay would deliver its rows twice")
     for n_remaining in range(N_DELIVERIES, 0, -1):
         for replay in replays:
             replay.deliver(n_remaining)

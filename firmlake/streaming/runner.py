@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from firmlake import folders
 from firmlake.changes.feeds import typed_changes
 from firmlake.registry import FEED_COLUMNS, Dataset
 from firmlake.scratch import save
@@ -32,13 +33,22 @@ class LiveTable:
     """
 
     spark: SparkSession
+    path: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
+    def has_progress(self) -> bool:
+        """Whether the stream has ever been started."""
+        return bool(folders.list_names(self.spark, self._progress))
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger, such as ``processingTime="1 minute"`` or ``availableNow=True``."""
         with _defaults(self.spark, _STATE_SETTINGS):
-            return self.writer.trigger(**trigger).start()
+            return self.writer.trigger(**trigger).start(checkpointLocation=self._progress)
+
+    @property
+    def _progress(self) -> str:
+        return f"{self.path}/_progress"
 
 
 def catch_up(*tables: LiveTable) -> None:
@@ -66,8 +76,8 @@ def watch_changes(spark: SparkSession, folder: str, dataset: Dataset) -> DataFra
 def append_to(rows: DataFrame, path: str) -> LiveTable:
     """Append a stream to a Parquet table. Spark's file sink makes each row appear exactly once."""
     spark = rows.sparkSession
-    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_progress")
-    return LiveTable(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return LiveTable(spark, path, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def upsert_into(
@@ -94,8 +104,7 @@ def upsert_into(
         table.replace_keys(to_rows(saved.frame), key)
         saved.discard()
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
-    return LiveTable(spark, writer.option("checkpointLocation", f"{table.path}/_progress"), table.read)
+    return LiveTable(spark, table.path, aggregate.writeStream.outputMode("update").foreachBatch(upsert), table.read)
 
 
 def _watch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
