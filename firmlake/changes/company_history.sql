@@ -9,6 +9,7 @@ WITH states AS (
 ), periods AS (
     SELECT *, lead(changed_at) OVER (PARTITION BY cnpj ORDER BY changed_at) AS valid_to FROM openings
 )
-SELECT cnpj, changed_at AS valid_from, valid_to, state[1] AS razao_social, state[2] AS capital_text, state[3] AS cod_porte
+SELECT cnpj, changed_at AS valid_from, valid_to,
+       state[1] AS razao_social, state[2] AS capital_text, state[3] AS cod_porte
 FROM periods
 WHERE len(state) > 0

@@ -8,7 +8,9 @@ WITH value_sets AS (
     GROUP BY is_current, _c0
 )
 SELECT cnpj,
-       CASE WHEN earlier.fields IS NULL THEN 'added' WHEN later.fields IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN earlier.fields IS NULL THEN 'added'
+            WHEN later.fields IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
        CASE WHEN change = 'changed' THEN array_to_string([
            ['razao_social', 'natureza_juridica', 'qualificacao_responsavel', 'capital_social', 'cod_porte'][field]
            FOR field IN range(1, 6) IF earlier.fields[field] IS DISTINCT FROM later.fields[field]

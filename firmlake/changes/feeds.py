@@ -11,6 +11,8 @@ from firmlake.registry import DELETE, FEED_COLUMNS
 # The order in which changes take effect.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+LATE_HOURS = 48
+
 
 def typed_changes(feed: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """A feed with the fields of its changed rows named and typed by a layout."""
@@ -22,6 +24,16 @@ def is_delete() -> Column:
     return F.col("change_kind") == DELETE
 
 
+def publication_delay() -> Column:
+    """The seconds from a change taking effect to its first publication."""
+    return (F.unix_micros("published_at") - F.unix_micros("changed_at")) / 1_000_000
+
+
+def is_late(hours: int = LATE_HOURS) -> Column:
+    """Whether a change was published more than some hours after it took effect."""
+    return publication_delay() > hours * 3600
+
+
 def last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The change that takes effect last for each key. It is an aggregate, so it suits hot keys and streams alike."""
     rest = [name for name in changes.columns if name not in key]

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.changes.feeds import is_delete, last_changes
+from firmlake.changes.feeds import CHANGE_ORDER, is_delete, last_changes
 from firmlake.operators.ordering import OrderedGroups
+from firmlake.registry import INSERT
 
 
 def build_history(company_changes: DataFrame) -> DataFrame:
@@ -54,5 +55,27 @@ def size_as_of(partner_changes: DataFrame, company_changes: DataFrame, companies
     return answered.select("change_id", "cnpj", "changed_at", "size_then.cod_porte", source)
 
 
+def find_conflicts(company_changes: DataFrame, companies: DataFrame) -> DataFrame:
+    """List the distinct changes that do not fit the release and the changes before them: signs of lost changes.
+
+    The ``conflict`` of an insert is that its company is 'already_registered'. That of an update or a delete is
+    that its company is 'already_deleted' or was 'never_registered'. A merge applies such changes all the same.
+    """
+    columns = ("change_id", "cnpj", "changed_at", "change_kind")
+    changes = company_changes.select(*columns, (~is_delete()).alias("exists"))
+    released = companies.select("cnpj", F.lit(True).alias("exists"))
+    events = changes.unionByName(released, allowMissingColumns=True).dropna(subset="cnpj").distinct()
+
+    # The release has no time and so comes first.
+    timeline = OrderedGroups.of(events, ["cnpj"], CHANGE_ORDER).with_previous("existed", F.col("exists")).rows()
+    kind, existed = F.col("change_kind"), F.col("existed")
+    conflict = (
+        F.when((kind == INSERT) & existed, "already_registered")
+        .when((kind != INSERT) & ~existed, "already_deleted")
+        .when((kind != INSERT) & existed.isNull(), "never_registered")
+    )
+    return timeline.select(*columns, conflict.alias("conflict")).dropna(subset="conflict")
+
+
 def _size(code: Column, source: Column) -> Column:
     return F.struct(code.alias("cod_porte"), source.alias("source")).alias("size")

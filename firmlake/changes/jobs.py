@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.changes.feeds import typed_changes
-from firmlake.changes.history import build_history, size_as_of
+from firmlake.changes.history import build_history, find_conflicts, size_as_of
 from firmlake.changes.merge import merge_changes, update_gold
-from firmlake.changes.releases import diff_companies, diff_gold, diff_partners
+from firmlake.changes.releases import diff_companies, diff_gold, diff_partners, explain_target_changes
 from firmlake.operators.relational import apply_layout, attach_summary, fill_defaults
 from firmlake.plans.gold import build_gold
 from firmlake.plans.silver import to_silver
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import COMPANIES, PARTNERS
+from firmlake.scratch import save
 from firmlake.sources.extracts import Extracts
 
 
@@ -36,41 +37,55 @@ def gold_version_changes(spark: SparkSession, data_dir: str, warehouse_dir: str
     return diff_gold(gold.read(old_version), gold.read())
 
 
+def target_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the companies that became or ceased to be targets between the two releases, with the reason."""
+    extracts = Extracts(spark, data_dir)
+    return explain_target_changes(
+        extracts.prior_companies(), extracts.prior_partners(), extracts.companies(), extracts.partners()
+    )
+
+
+def company_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the company changes that insert a company that exists, or update or delete one that does not."""
+    extracts = Extracts(spark, data_dir)
+    return find_conflicts(typed_changes(extracts.feed(COMPANIES), COMPANIES.full_layout), extracts.companies())
+
+
 def merge_company_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the silver companies of the current release, then merge the company feed into them."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    warehouse.silver(COMPANIES).replace(to_silver(COMPANIES, extracts.table("raw_companies")))
-    return merge_changes(warehouse, COMPANIES, extracts.table("company_changes")).read()
+    warehouse.silver(COMPANIES).replace(to_silver(COMPANIES, extracts.bronze(COMPANIES)))
+    return merge_changes(warehouse, COMPANIES, extracts.feed(COMPANIES)).read()
 
 
 def merge_partner_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the silver partners of the current release, then merge the partner feed into them by partnership."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    warehouse.silver(PARTNERS).replace(to_silver(PARTNERS, extracts.table("raw_partners")))
-    return merge_changes(warehouse, PARTNERS, extracts.table("partner_changes")).read()
+    warehouse.silver(PARTNERS).replace(to_silver(PARTNERS, extracts.bronze(PARTNERS)))
+    return merge_changes(warehouse, PARTNERS, extracts.feed(PARTNERS)).read()
 
 
 def incremental_gold_update(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the current release's gold, then update it from both feeds; ``touched`` marks the recomputed rows."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    companies = warehouse.silver(COMPANIES).replace(to_silver(COMPANIES, extracts.table("raw_companies")))
-    partners = warehouse.silver(PARTNERS).replace(to_silver(PARTNERS, extracts.table("raw_partners")))
+    companies = warehouse.silver(COMPANIES).replace(to_silver(COMPANIES, extracts.bronze(COMPANIES)))
+    partners = warehouse.silver(PARTNERS).replace(to_silver(PARTNERS, extracts.bronze(PARTNERS)))
     warehouse.gold.replace(build_gold(companies.read(), partners.read()))
 
-    touched = update_gold(warehouse, extracts.table("company_changes"), extracts.table("partner_changes"))
-    marked = attach_summary(warehouse.gold.read(), touched.withColumn("touched", F.lit(True)), "cnpj")
+    touched = update_gold(warehouse, extracts.feed(COMPANIES), extracts.feed(PARTNERS))
+    marked = attach_summary(warehouse.gold.read(), save(touched.withColumn("touched", F.lit(True))), "cnpj")
     return fill_defaults(marked, {"touched": False})
 
 
 def company_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the periods in which each changed company kept its name, capital and size."""
-    changes = typed_changes(Extracts(spark, data_dir).table("company_changes"), COMPANIES.text_layout)
+    changes = typed_changes(Extracts(spark, data_dir).feed(COMPANIES), COMPANIES.text_layout)
     return Warehouse.at(spark, warehouse_dir).table("silver/company_history").replace(build_history(changes)).read()
 
 
 def partner_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up, for each partner change, the size code of its company at the time of the change."""
     extracts = Extracts(spark, data_dir)
-    partner_changes = typed_changes(extracts.table("partner_changes"), PARTNERS.full_layout)
-    company_changes = typed_changes(extracts.table("company_changes"), COMPANIES.full_layout)
+    partner_changes = typed_changes(extracts.feed(PARTNERS), PARTNERS.full_layout)
+    company_changes = typed_changes(extracts.feed(COMPANIES), COMPANIES.full_layout)
     return size_as_of(partner_changes, company_changes, extracts.companies())

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from firmlake.changes.feeds import is_delete, last_changes, typed_changes
-from firmlake.operators.skew import salted_join
 from firmlake.plans.gold import DEFAULT_RULES, Rules, build_gold
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import COMPANIES, FEED_COLUMNS, PARTNERS, Dataset
@@ -30,10 +29,8 @@ def update_gold(
 
     The result equals a gold table built afresh. Every step can be repeated, so after a failure call it again.
     """
-    companies = merge_changes(warehouse, COMPANIES, company_feed).read()
-    partners = merge_changes(warehouse, PARTNERS, partner_feed).read()
-    touched = save(company_feed.select("_c0").union(partner_feed.select("_c0")).toDF("cnpj").dropna().distinct()).frame
-    companies = save(salted_join(companies.select("cnpj", "cod_porte"), touched, "cnpj", "semi")).frame
-    recomputed = build_gold(companies, salted_join(partners, touched, "cnpj", "semi"), rules)
-    warehouse.gold.replace_keys(recomputed, ["cnpj"], removed=touched)
-    return touched
+    touched = save(company_feed.select("_c0").union(partner_feed.select("_c0")).toDF("cnpj").dropna().distinct())
+    companies = merge_changes(warehouse, COMPANIES, company_feed).read_keys(touched)
+    partners = merge_changes(warehouse, PARTNERS, partner_feed).read_keys(touched)
+    warehouse.gold.replace_keys(build_gold(companies, partners, rules), ["cnpj"], removed=touched.frame)
+    return touched.frame

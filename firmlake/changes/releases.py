@@ -1,10 +1,12 @@
-"""Differences between two releases. Each side is aggregated before they meet, so hot keys never pile up in a join."""
+"""Differences between two releases. They are stacked and aggregated, not joined, so hot keys never pile up."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.aggregates import any_match
+from firmlake.plans.gold import DEFAULT_RULES, Rules
 from firmlake.registry import PARTNERSHIP_KEY
 
 COMPARED_FIELDS = ("razao_social", "natureza_juridica", "qualificacao_responsavel", "capital_social", "cod_porte")
@@ -13,12 +15,18 @@ COMPARED_FIELDS = ("razao_social", "natureza_juridica", "qualificacao_responsave
 _INDICATORS = {"qtde_socios": "qtde_socios", "flag_socio_estrangeiro": "foreign", "doc_alvo": "doc_alvo"}
 
 
+def both_releases(prior: DataFrame, current: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """Some columns of the rows of two releases, with ``is_current`` telling them apart."""
+    earlier = prior.select(*columns).withColumn("is_current", F.lit(False))
+    return earlier.unionByName(current.select(*columns).withColumn("is_current", F.lit(True)))
+
+
 def diff_companies(prior: DataFrame, current: DataFrame, fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
     """List the keys that were 'added', 'removed' or 'changed', naming the changed fields.
 
     A field has changed if the set of its values among the key's rows has, so repeated rows do not matter.
     """
-    rows = _both(prior, current, ["cnpj", *fields])
+    rows = _keyed_rows(prior, current, ["cnpj", *fields])
     cells = rows.select("cnpj", "is_current", F.posexplode(F.array(*fields)).alias("field", "value"))
     changed_names = [
         F.when(F.bool_or(_is_one_sided() & (F.col("field") == position)), name) for position, name in enumerate(fields)
@@ -32,7 +40,7 @@ def diff_companies(prior: DataFrame, current: DataFrame, fields: Sequence[str] =
 def diff_partners(prior: DataFrame, current: DataFrame) -> DataFrame:
     """List the partnerships that 'joined' or 'left', and those whose set of roles changed ('role_changed')."""
     with_role = [*PARTNERSHIP_KEY, "codigo_qualificacao_socio"]
-    roles = _presence(_both(prior, current, with_role), with_role)
+    roles = _presence(_keyed_rows(prior, current, with_role), with_role)
     return roles.groupBy(*PARTNERSHIP_KEY).agg(_verdict("joined", "left", "role_changed")).dropna(subset="change")
 
 
@@ -47,14 +55,67 @@ def diff_gold(old: DataFrame, new: DataFrame) -> DataFrame:
         for indicator, name in _INDICATORS.items()
         for side, on_side in sides.items()
     ]
-    keys = _both(old, new, ["cnpj", *_INDICATORS]).groupBy("cnpj").agg(*columns)
-    before, after = (F.struct(*(F.col(f"{side}_{name}").alias(name) for name in _INDICATORS.values())) for side in sides)
+    keys = _keyed_rows(old, new, ["cnpj", *_INDICATORS]).groupBy("cnpj").agg(*columns)
+    names = _INDICATORS.values()
+    before, after = (F.struct(*(F.col(f"{side}_{name}").alias(name) for name in names)) for side in sides)
     return keys.where(before != after)
 
 
-def _both(prior: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    rows = prior.select(*columns, F.lit(False).alias("is_current")).union(current.select(*columns, F.lit(True)))
-    return rows.dropna(subset="cnpj")
+def explain_target_changes(
+    prior_companies: DataFrame,
+    prior_partners: DataFrame,
+    companies: DataFrame,
+    partners: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """List the keys that 'gained' or 'lost' the target flag, and why.
+
+    The ``reason`` is that the company was 'registered' or 'removed', or else the part of the rule whose
+    outcome changed: 'size', 'partners' or 'size_and_partners'.
+    """
+    fits_size = F.coalesce(rules.has_target_size(), F.lit(False)).alias("fits_size")
+    sizes = _keyed_rows(prior_companies, companies, ["cnpj", fits_size])
+    names = _keyed_rows(prior_partners, partners, ["cnpj", "nome_socio"])
+    standings = [
+        F.struct(
+            F.bool_or(F.when(on_side, F.col("fits_size"))).alias("fits_size"),
+            (F.count(F.when(on_side, F.col("nome_socio"))) > rules.more_than).alias("fits_count"),
+        ).alias(side)
+        for side, on_side in {"old": ~F.col("is_current"), "new": F.col("is_current")}.items()
+    ]
+    keys = sizes.unionByName(names, allowMissingColumns=True).groupBy("cnpj").agg(*standings)
+
+    old, new = F.col("old"), F.col("new")
+    was_target, is_target = (F.coalesce(side["fits_size"] & side["fits_count"], F.lit(False)) for side in (old, new))
+    reason = (
+        F.when(old["fits_size"].isNull(), "registered")
+        .when(new["fits_size"].isNull(), "removed")
+        .when(old["fits_size"] == new["fits_size"], "partners")
+        .when(old["fits_count"] == new["fits_count"], "size")
+        .otherwise("size_and_partners")
+    )
+    change = F.when(is_target, "gained").otherwise("lost")
+    return keys.where(was_target != is_target).select("cnpj", change.alias("change"), reason.alias("reason"))
+
+
+def follow_partnerships(prior: DataFrame, current: DataFrame, **attributes: Column) -> DataFrame:
+    """One row per named partnership of the earlier release, telling whether it ``has_left`` by the later one.
+
+    Each attribute is taken from the earlier release alone, as its smallest value among the partnership's rows.
+    """
+    earlier = prior.select(*PARTNERSHIP_KEY, *(value.alias(name) for name, value in attributes.items()))
+    later = current.select(*PARTNERSHIP_KEY, F.lit(True).alias("is_current"))
+    rows = earlier.unionByName(later, allowMissingColumns=True).dropna(subset=["cnpj", "nome_socio"])
+    partnerships = rows.groupBy(*PARTNERSHIP_KEY).agg(
+        F.bool_or(F.isnull("is_current")).alias("in_prior"),
+        (~any_match(F.col("is_current"))).alias("has_left"),
+        *(F.min(name).alias(name) for name in attributes),
+    )
+    return partnerships.where("in_prior").drop("in_prior")
+
+
+def _keyed_rows(prior: DataFrame, current: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    return both_releases(prior, current, columns).dropna(subset="cnpj")
 
 
 def _presence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Run the refresh, an update from the feeds, or any ready-made job."""
+"""Refresh the warehouse, keep it current from the change feeds, or run any ready-made job."""
 
 import argparse
 import inspect
@@ -19,6 +19,7 @@ from firmlake.scratch import release_scratch
 from firmlake.sources.jdbc import POSTGRES_VARIABLES, URL_VARIABLE, Database
 from firmlake.sources.landing import download_files
 from firmlake.sources.tables import Table
+from firmlake.streaming.watch import watch_feeds
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,7 +45,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
     gold = argparse.ArgumentParser(add_help=False)
     gold.add_argument("--warehouse", required=True, help="folder of the bronze, silver and gold tables")
-    gold.add_argument("--publish", action="store_true", help="also write gold to the database that the environment names")
+    gold.add_argument("--publish", action="store_true", help="also write gold to the database in the environment")
     gold.add_argument("--database-table", default=GOLD_TABLE, help="default: %(default)s")
     gold.add_argument("--size-code", default=DEFAULT_RULES.size_code, help="size of a target (default: %(default)s)")
     gold.add_argument(
@@ -60,11 +61,18 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command.add_argument("--run-id", help="repeat the id of a run that stopped to skip the tables that it finished")
     command.set_defaults(run=_refresh)
 
-    command = commands.add_parser("update", parents=[gold], help="apply a batch of changes to silver and gold")
-    command.add_argument("--company-changes", required=True, help="Parquet files of the company feed")
-    command.add_argument("--partner-changes", required=True, help="Parquet files of the partner feed")
+    feeds = argparse.ArgumentParser(add_help=False)
+    feeds.add_argument("--company-changes", required=True, help="folder of Parquet files of the company feed")
+    feeds.add_argument("--partner-changes", required=True, help="folder of Parquet files of the partner feed")
+
+    command = commands.add_parser("update", parents=[gold, feeds], help="apply a batch of changes to silver and gold")
     command.set_defaults(run=_update)
 
+    command = commands.add_parser("watch", parents=[feeds], help="update the live tables from new feed files")
+    command.add_argument("--warehouse", required=True, help="folder of the live tables")
+    command.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default, catch up and stop")
+    command.set_defaults(run=_watch)
+
     command = commands.add_parser("run", help="run a ready-made job over a folder of extracts")
     command.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'firmlake list'")
     command.add_argument("--extracts", required=True, help="folder of NAME.parquet tables")
@@ -102,6 +110,11 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
         sync_gold(database, warehouse.gold.read(), arguments.database_table)
 
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    watch_feeds(warehouse, arguments.company_changes, arguments.partner_changes, arguments.every)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     stores_tables = "warehouse_dir" in inspect.signature(job).parameters

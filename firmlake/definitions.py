@@ -24,6 +24,7 @@ CONVERSIONS_SQL = {
     "READ_DATE": (
         "(CASE WHEN regexp_full_match(@, '[0-9]{8}') AND @ >= '1900' THEN CAST(try_strptime(@, '%Y%m%d') AS DATE) END)"
     ),
+    "REPAIR_KEY": "(CASE WHEN regexp_full_match(@, ' *[0-9]{1,8} *') THEN lpad(trim(@, ' '), 8, '0') END)",
     "FOLD_NAME": "trim(regexp_replace(upper(strip_accents(@)), '[^A-Z0-9]+', ' ', 'g'))",
 }
 _CONVERSION_CALL = re.compile(rf"\b({'|'.join(CONVERSIONS_SQL)})\(([\w.]+)\)")

@@ -1,10 +1,14 @@
-"""Aggregates with explicit null rules. Each combines partially before the shuffle, so hot groups cost nothing extra."""
+"""Aggregates with explicit null rules. Each combines partially before the shuffle, so hot groups cost no more."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from firmlake.functions.conversions import TOTAL_TYPE
 
+# What a hash table spends on a row, and on each of its fields, apart from the contents of texts.
+_ROW_BYTES, _FIELD_BYTES = 40, 8
+
 
 def count_present(column: Column | str) -> Column:
     """Count the rows in which a column is not null. Repeats count each time."""
@@ -26,6 +30,15 @@ def exact_total(amount: Column) -> Column:
     return F.sum(amount.cast(TOTAL_TYPE))
 
 
+def total_bytes(schema: StructType) -> Column:
+    """Measure what the columns of a schema take in memory over all rows; null, for unknown, if any is nested."""
+    if not all(isinstance(field.dataType, AtomicType) for field in schema):
+        return F.lit(None).cast("bigint")
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType | BinaryType)]
+    contents = sum(F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts)
+    return F.count("*") * (_ROW_BYTES + _FIELD_BYTES * len(schema)) + contents
+
+
 def nulls_last(*names: str) -> list[Column]:
     """Fields for a struct that sorts by the named columns in turn, with null after every value.
 

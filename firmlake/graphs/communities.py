@@ -4,47 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.graphs.components import connected_components
-from firmlake.operators.skew import find_hot_keys, join_both_ends, salted_join
+from firmlake.operators.skew import balanced_join, find_hot_keys, with_group_aggregates
 from firmlake.scratch import Saved, save
 
 
 def bipartite_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
-    """Give each ``node`` of the edges (``a``, ``b``, ``weight``) a ``community``. The two sides share no node.
+    """Give each ``node`` on side ``a`` of the edges (``a``, ``b``, ``weight``) a ``community``.
 
     The sides take turns. With the labels of one side fixed, every node of the other can take its best label
     independently, so labels do not oscillate. Turns end when modularity gains less than ``min_gain``. Labels
     are then split into their connected parts; a node that is left alone has no row. A higher ``resolution``
     gives smaller communities. With integer weights the result does not depend on partitioning.
     """
-    plain = save(edges, total=F.sum("weight"))
-    total = plain.metrics["total"] or 1
-    ends = plain.frame.select(F.explode(F.array("a", "b")).alias("node"), "weight")
-    graph = save(join_both_ends(plain, ends.groupBy("node").agg(F.sum("weight").alias("strength")), "node"))
-    plain.discard()
+    graph = _with_strength(_with_strength(save(edges), "a"), "b")
+    total = graph.metrics["total"] or 1
     hot = {side: find_hot_keys(graph, [side]) for side in "ab"}
 
     def take_turn(side: str, other_side: str, labels: Saved) -> Saved:
         """Each node takes the neighbouring label whose pull most exceeds what the label's volume gives by chance."""
-        volumes = labels.frame.groupBy("label").agg(F.sum("strength").alias("volume"))
-        neighbours = salted_join(labels, volumes, "label").select(F.col("node").alias(other_side), "label", "volume")
-        offers = salted_join(graph, neighbours, other_side, hot=hot[other_side])
+        neighbours = with_group_aggregates(labels, ["label"], volume=F.sum("strength"))
+        neighbours = neighbours.select(F.col("node").alias(other_side), "label", "volume")
+        offers = balanced_join(graph, neighbours, other_side, hot=hot[other_side])
         offers = offers.withColumnsRenamed({side: "node", f"strength_{side}": "strength"})
         gain = F.sum("weight") - F.col("strength") * (F.col("volume") * (resolution / total))
         gains = offers.groupBy("node", "strength", "label", "volume").agg(gain.alias("gain"))
         best = gains.groupBy("node", "strength").agg(F.max(F.struct("gain", "label")).alias("best"))
-        return save(best.select("node", "strength", "best.*"), modularity=F.sum("gain") / total)
+        chosen = save(best.select("node", "strength", "best.*"), modularity=F.sum("gain") / total)
+        labels.discard()
+        return chosen
 
-    first = graph.frame.select(F.col("a").alias("node"), F.col("strength_a").alias("strength")).distinct()
-    of_a, modularity = save(first.withColumn("label", F.xxhash64("node"))), float("-inf")
+    nodes = graph.frame.select(F.col("a").alias("node"), F.col("strength_a").alias("strength")).distinct()
+    labels, modularity = save(nodes.withColumn("label", F.xxhash64("node"))), float("-inf")
     while True:
-        of_b = take_turn("b", "a", of_a)
-        of_a.discard()
-        of_a = take_turn("a", "b", of_b)
-        previous, modularity = modularity, of_a.metrics["modularity"] or 0.0
+        labels = take_turn("a", "b", take_turn("b", "a", labels))
+        previous, modularity = modularity, labels.metrics["modularity"] or 0.0
         if modularity - previous < min_gain:
             break
-        of_b.discard()
 
-    labels = of_a.frame.union(of_b.frame).select("node", "label")
-    inside = join_both_ends(graph, labels, "node").where(F.col("label_a") == F.col("label_b"))
-    return connected_components(inside).withColumnRenamed("component", "community")
+    labelled = save(balanced_join(graph, labels.frame.select(F.col("node").alias("a"), "label"), "a", hot=hot["a"]))
+    stars = with_group_aggregates(labelled, ["b", "label"], hub=F.min("a"))
+    parts = connected_components(stars.select(F.col("hub").alias("a"), F.col("a").alias("b")))
+    return parts.withColumnRenamed("component", "community")
+
+
+def _with_strength(edges: Saved, side: str) -> Saved:
+    """Add to every edge the total weight at its node on one side."""
+    strength = {f"strength_{side}": F.sum("weight")}
+    extended = save(with_group_aggregates(edges, [side], **strength), total=F.sum("weight"))
+    edges.discard()
+    return extended

@@ -1,53 +1,98 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction.
 
-from pyspark.sql import DataFrame
+In a pass, every task merges whatever its own share of the edges connects, and names each such part after one
+of its nodes, its root. A node that several tasks gave different roots shows that those roots belong together,
+and these facts are the edges of the next pass. There are never more of them than there were edges, and roots
+are chosen at random, so the graph shrinks geometrically whatever its diameter.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import join_both_ends, salted_join
+from firmlake.operators.skew import balanced_join, hot_key_rows, with_group_aggregates
 from firmlake.scratch import Saved, save
 
+MAX_TASK_EDGES = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) an arbitrary ``component`` label. Loops are ignored.
 
-    In each pass every node merges into the neighbour, or itself, with the smallest hash. The graph shrinks
-    by a constant factor per pass, so their number grows with the logarithm of its size, whatever its diameter.
+    Edges with the same ``a`` tend to share a task, so put the hub of a star on that side.
     """
-    graph = save(_simple(edges))
-    merges: list[Saved] = []
-    while graph.n_rows or not merges:
-        merge = save(_choose_representatives(graph.frame, seed=len(merges)))
-        contracted = save(_contract(graph, merge.frame))
+    levels: list[Saved] = []
+    while not levels or levels[-1].metrics["n_undecided"]:
+        graph = save(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+        level = save(_contract(graph, seed=len(levels)), n_undecided=F.count_if(F.size("roots") > 1))
         graph.discard()
-        graph = contracted
-        merges.append(merge)
-
-    labels = merges.pop().frame
-    for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = salted_join(merge, later, "component", "left")
-        labels = labels.select("node", F.coalesce("final", "component").alias("component"))
+        levels.append(level)
+        edges = level.frame.select(F.col("component").alias("a"), F.explode("roots").alias("b"))
+
+    labels = levels.pop().frame.select("node", "component")
+    for level in reversed(levels):
+        later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
+        labels = balanced_join(level, later, "component", "left")
+        labels = labels.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
 
 def name_groups(members: DataFrame, member: str, label: str, prefix: str) -> DataFrame:
     """Replace arbitrary labels by ``<prefix>_id``, the group's smallest member, and add ``<prefix>_size``."""
-    saved = save(members)
-    groups = saved.frame.groupBy(label).agg(F.min(member).alias(f"{prefix}_id"), F.count("*").alias(f"{prefix}_size"))
-    return salted_join(saved, groups, label).drop(label)
+    naming = {f"{prefix}_id": F.min(member), f"{prefix}_size": F.count("*")}
+    return with_group_aggregates(save(members), [label], **naming).drop(label)
+
+
+def _contract(graph: Saved, seed: int) -> DataFrame:
+    """Each ``node`` with its ``roots``, at most one per task, and the best-ranked of them as its ``component``."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    # Ranges keep the edges of a node together, yet split those of a node that has too many for one task.
+    shares = graph.frame.repartitionByRange(_count_tasks(graph), "a", "b")
+    ranked = shares.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+    rooted = ranked.mapInArrow(_find_roots, graph.frame.toDF("node", "root").schema)
+    return rooted.groupBy("node").agg(
+        F.min_by("root", rank("root")).alias("component"), F.collect_set("root").alias("roots")
+    )
+
 
+def _count_tasks(graph: Saved) -> int:
+    """Enough tasks to bound their memory, and up to one per core as long as each has enough to do."""
+    spark = graph.frame.sparkSession
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(graph.n_rows / hot_key_rows(spark)))
+    return max(1, worthwhile, math.ceil(graph.n_rows / MAX_TASK_EDGES))
 
-def _simple(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
+def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair every node of a task's edges with the best-ranked node that those edges connect it to."""
+    received = list(batches)
+    if not received:
+        return
+    edges = pa.concat_batches(received)
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
 
-def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.least(*ends).alias("best"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    by_rank = np.argsort(ranks)
+    nodes = ends.dictionary.take(by_rank)
+    a, b = np.split(np.argsort(by_rank)[codes], 2)
+    yield pa.record_batch({"node": nodes, "root": nodes.take(_smallest_connected(a, b, len(nodes)))})
 
 
-def _contract(graph: Saved, representatives: DataFrame) -> DataFrame:
-    merged = join_both_ends(graph, representatives, "node")
-    return _simple(merged.select("component_a", "component_b").toDF("a", "b"))
+def _smallest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest that each is connected to: hook roots together, flatten, repeat."""
+    root = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(flatter := root[root], root):
+            root = flatter
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root

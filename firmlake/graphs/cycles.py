@@ -1,62 +1,123 @@
-"""Strongly connected components by colouring in both directions."""
+"""Strongly connected components in three steps (after Slota, Rajamanickam and Madduri, IPDPS 2014).
 
+Trimming drops most edges, since few lie on a cycle. What is left falls into many small connected parts, which
+tasks search side by side. Parts that are too large for a task are broken up by colouring, and their pieces go
+through the same steps again.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.graphs.components import connected_components
 from firmlake.graphs.reachability import Keep, spread_labels
-from firmlake.operators.skew import join_both_ends
+from firmlake.operators.skew import balanced_join, hot_key_rows, join_both_ends, with_group_aggregates
 from firmlake.scratch import Saved, save
 
+_FORWARD, _BACKWARD = ">", "<"
+
 
 def cyclic_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` on a cycle of the distinct, loop-free edges (``a`` to ``b``) its strong ``component``.
 
-    Nodes are texts, and are ranked at random. Each learns the best rank among the nodes that reach it and
-    among those that it reaches. Where both are the same node's, it is in that node's component. All members
-    of a component learn the same two ranks, so edges between nodes that differ in them lie on no cycle.
-    What is left after dropping those is ranked anew, and shrinks quickly.
+    Nodes and the arbitrary component labels are texts.
     """
-    graph = _trim(save(edges))
+    task_edges = hot_key_rows(edges.sparkSession)
+    is_large = F.col("part_edges") > task_edges
     found: list[DataFrame] = []
-    while graph.n_rows or not found:
-        colours = save(_colour(graph.frame, seed=len(found))).frame
-        is_settled = F.col("colour.above") == F.col("colour.below")
-        inner = join_both_ends(graph, colours.withColumn("is_settled", is_settled), "node")
-        inner = save(inner.where(F.col("colour_a") == F.col("colour_b")).select("a", "b", "colour_a", "is_settled_a"))
-        found.append(inner.frame.where("is_settled_a").select("a", "colour_a.above"))
-        graph.discard()
-        graph = _trim(save(inner.frame.where(~F.col("is_settled_a")).select("a", "b")))
-    return reduce(DataFrame.union, found).toDF("node", "component").distinct()
+    while True:
+        parted = save(_with_parts(_trim(save(edges))), n_in_large=F.count_if(is_large))
+        n_batches = max(1, math.ceil(parted.n_rows / task_edges))
+        small = parted.frame.where(~is_large).select("a", "b", F.pmod(F.hash("part"), F.lit(n_batches)).alias("batch"))
+        found.append(small.groupBy("batch").applyInArrow(_search, "node string, component string"))
+        if not parted.metrics["n_in_large"]:
+            return reduce(DataFrame.unionByName, found)
+        members, edges = _split_by_colour(save(parted.frame.where(is_large).select("a", "b")), seed=len(found))
+        found.append(members)
 
 
 def _trim(graph: Saved) -> Saved:
-    """Drop edges at nodes that lack a way in or a way out, again and again while that removes a good share."""
+    """Drop edges at nodes that lack a way in or a way out, again and again while that halves the graph."""
     while graph.n_rows:
         ends = graph.frame.select(F.posexplode(F.array("a", "b")).alias("end", "node"))
         passable = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("both")).where("both").select("node")
         trimmed = save(join_both_ends(graph, passable, "node").select("a", "b"))
         graph.discard()
-        if 4 * trimmed.n_rows > 3 * graph.n_rows:
+        if 2 * trimmed.n_rows > graph.n_rows:
             return trimmed
         graph = trimmed
     return graph
 
 
+def _with_parts(graph: Saved) -> DataFrame:
+    """Add to each edge its connected ``part``, directions aside, and the number of that part's edges."""
+    parts = connected_components(graph.frame).withColumnsRenamed({"node": "a", "component": "part"})
+    return with_group_aggregates(save(balanced_join(graph, parts, "a")), ["part"], part_edges=F.count("*"))
+
+
+def _search(edges: pa.Table) -> pa.Table:
+    """Find the components within some whole parts by two depth-first searches (Kosaraju)."""
+    successors, predecessors = defaultdict(list), defaultdict(list)
+    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist(), strict=True):
+        successors[a].append(b)
+        predecessors[b].append(a)
+    visited, assigned = set(), set()
+    finished = [node for start in successors for node in _depth_first(successors, start, visited)]
+    components = (list(_depth_first(predecessors, start, assigned)) for start in reversed(finished))
+    labels = {}
+    for members in components:
+        if len(members) > 1:
+            labels |= dict.fromkeys(members, min(members))
+    return pa.table({"node": pa.array(labels.keys(), pa.string()), "component": pa.array(labels.values(), pa.string())})
+
+
+def _depth_first(neighbours: Mapping[str, list[str]], start: str, seen: set[str]) -> Iterator[str]:
+    """Yield each node not yet ``seen`` that ``start`` leads to, after those that were discovered from it."""
+    stack = [(start, False)]
+    while stack:
+        node, is_explored = stack.pop()
+        if is_explored:
+            yield node
+        elif node not in seen:
+            seen.add(node)
+            stack.append((node, True))
+            stack.extend((neighbour, False) for neighbour in neighbours.get(node, ()))
+
+
+def _split_by_colour(graph: Saved, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The members of some components, and the edges among which all other cycles lie.
+
+    Nodes are ranked at random. Each learns the best rank among the nodes that reach it and among those that it
+    reaches. Where both are the same node's, it is in that node's component. All members of a component learn
+    the same two ranks, so edges between nodes that differ in them lie on no cycle.
+    """
+    coloured = join_both_ends(graph, save(_colour(graph.frame, seed)).frame, "node")
+    inner = save(coloured.where(F.col("colour_a") == F.col("colour_b")).select("a", "b", "colour_a.*")).frame
+    graph.discard()
+    is_settled = F.col("above") == F.col("below")
+    members = inner.where(is_settled).select(F.col("a").alias("node"), F.col("above").alias("component"))
+    return members.distinct(), inner.where(~is_settled).select("a", "b")
+
+
 def _colour(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``colour``: the best rank ``above`` it and ``below`` it, itself included.
 
     Both are found in one run over two copies of the graph, one of them reversed.
     """
-    forward = edges.select(_in_copy(">", "a").alias("a"), _in_copy(">", "b").alias("b"))
-    both = forward.union(edges.select(_in_copy("<", "b"), _in_copy("<", "a")))
-    node = F.substr(F.col("node"), F.lit(2))
-    rank = F.concat(F.lpad(F.hex(F.xxhash64(node, F.lit(seed))), 16, "0"), node)
+    forward = edges.select(_in_copy(_FORWARD, "a").alias("a"), _in_copy(_FORWARD, "b").alias("b"))
+    backward = edges.select(_in_copy(_BACKWARD, "b").alias("a"), _in_copy(_BACKWARD, "a").alias("b"))
+    both = forward.unionByName(backward)
+    original = F.substr(F.col("node"), F.lit(2))
+    rank = F.concat(F.lpad(F.hex(F.xxhash64(original, F.lit(seed))), 16, "0"), original)
     seeds = both.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", rank)
-    above, below = (F.max(F.when(F.col("node").startswith(copy), F.col("label"))) for copy in "><")
+    above, below = (F.max(F.when(F.col("node").startswith(copy), F.col("label"))) for copy in (_FORWARD, _BACKWARD))
     colour = F.struct(above.alias("above"), below.alias("below")).alias("colour")
-    return spread_labels(both, seeds, Keep.SMALLEST).groupBy(node.alias("node")).agg(colour)
+    return spread_labels(both, seeds, Keep.SMALLEST).groupBy(original.alias("node")).agg(colour)
 
 
 def _in_copy(copy: str, end: str) -> Column:

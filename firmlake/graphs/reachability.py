@@ -11,9 +11,12 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import find_hot_keys, salted_join
+from firmlake.operators.skew import balanced_join, find_hot_keys
 from firmlake.scratch import Saved, save
 
+# A row of the state is a label or a link of ``node``. Its ``target`` is the label itself, or the linked node.
+_STATE = ("node", "target", "hops", "is_label")
+
 
 class Keep(Enum):
     """Which of the labels that reach a node it keeps."""
@@ -30,40 +33,49 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, keep: Keep) -> DataFrame:
     With ``NEAREST`` ties go to the smallest label; with ``SMALLEST`` paths are not measured and ``hops`` is 0.
     Labels must have the type of the nodes. Nodes that no seed reaches have no row.
     """
-    no_hops = F.lit(0).cast("bigint")
-    links = edges.select(F.col("b").alias("node"), F.col("a").alias("target"), (no_hops + 1).alias("hops"))
-    labels = seeds.select("node", "label", no_hops, F.lit(True))
-    n_links = F.count_if(~F.col("is_label"))
-    state = save(links.withColumn("is_label", F.lit(False)).union(labels), n_links=n_links, n_improved=F.count("*"))
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    links = edges.select("b", "a", one, F.lit(False)).toDF(*_STATE)
+    labels = seeds.select("node", "label", zero, F.lit(True)).toDF(*_STATE)
+    n_links, n_improved = F.count_if(~F.col("is_label")), F.count_if(F.col("is_label") & F.col("is_new"))
+    state = save(links.unionByName(labels).withColumn("is_new", F.lit(True)), n_links=n_links, n_improved=n_improved)
     n_edges = state.metrics["n_links"]
     while state.metrics["n_links"] and state.metrics["n_improved"]:
-        advanced = _advance(state, keep, n_edges)
-        following = save(advanced, n_links=n_links, n_improved=F.count_if(F.col("is_label") & F.col("is_new")))
+        following = save(_advance(state, keep, n_edges), n_links=n_links, n_improved=n_improved)
         state.discard()
         state = following
     return state.frame.where("is_label").select("node", F.col("target").alias("label"), "hops")
 
 
 def _advance(state: Saved, keep: Keep, n_edges: int) -> DataFrame:
-    node, target, hops, is_label = (F.col(name) for name in ("node", "target", "hops", "is_label"))
-    rows = state.frame.select(node, target, hops, is_label)
-    labels, links = rows.where(is_label), rows.where(~is_label)
-
-    # What a link to a node turns into: the node's only link, or the link itself if the node has several.
-    has_one = F.count("*") == 1
-    onward = links.groupBy(node).agg(
-        F.when(has_one, F.max(target)).otherwise(node), F.when(has_one, F.max(hops)).otherwise(0), F.lit(False)
-    )
-    offers = labels.union(onward).toDF("target", "next_target", "more_hops", "is_label")
-    followed = salted_join(links.drop("is_label"), offers, "target", hot=find_hot_keys(state, ["target"]))
-    total = hops + F.col("more_hops")
+    """One pass: follow every link, then keep the best of each node's rows. An old label wins a tie."""
+    node, target, hops, is_label = map(F.col, _STATE)
+    followed = _follow_links(state)
     if keep is Keep.SMALLEST:
-        total = F.when(is_label, 0).otherwise(total)
-    followed = followed.select(node, F.col("next_target").alias("target"), total.alias("hops"), is_label)
+        followed = followed.withColumn("hops", F.when(is_label, 0).otherwise(hops))
     # A link that has come back to its node, or is longer than any shortest path, has gone around a cycle.
     followed = followed.where(is_label | ((target != node) & (hops <= n_edges)))
 
-    candidates = labels.withColumn("is_new", F.lit(False)).union(followed.withColumn("is_new", F.lit(True)))
-    slot = target if keep is Keep.EVERY else F.when(~is_label, target)
-    best = candidates.groupBy(node, is_label, slot.alias("slot")).agg(F.min(F.struct(hops, target, "is_new")).alias("best"))
-    return best.select(node, is_label, "best.*")
+    held = state.frame.where(is_label).withColumn("is_new", F.lit(False))
+    candidates = held.unionByName(followed.withColumn("is_new", F.lit(True)))
+    # Rows compete if they have the same target or, unless every label is kept, if both are labels.
+    contest = target if keep is Keep.EVERY else F.when(~is_label, target)
+    best = F.min(F.struct(hops, target, "is_new")).alias("best")
+    return candidates.groupBy(node, is_label, contest.alias("contest")).agg(best).select(node, is_label, "best.*")
+
+
+def _follow_links(state: Saved) -> DataFrame:
+    """Replace each link by the labels of its target and, if the target has links of its own, by a link onward."""
+    rows = state.frame.select(*_STATE)
+    labels, links = rows.where("is_label"), rows.where(~F.col("is_label"))
+
+    # A node with one link passes that on. A node with several has to be asked again in the next pass.
+    has_one = F.count("*") == 1
+    onward = links.groupBy("node").agg(
+        F.when(has_one, F.max("target")).otherwise(F.col("node")).alias("target"),
+        F.when(has_one, F.max("hops")).otherwise(0).alias("hops"),
+        F.lit(False).alias("is_label"),
+    )
+    offers = labels.unionByName(onward).withColumnRenamed("node", "via")
+    asking = links.select("node", F.col("target").alias("via"), F.col("hops").alias("hops_to_via"))
+    answered = balanced_join(asking, offers, "via", hot=find_hot_keys(state, ["target"]))
+    return answered.withColumn("hops", F.col("hops_to_via") + F.col("hops")).select(*_STATE)

@@ -1,9 +1,11 @@
 """Scores that flow along weighted edges, as in PageRank."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import find_hot_keys, salted_join
+from firmlake.operators.skew import balanced_join, find_hot_keys
 from firmlake.scratch import Saved, save
 
 # Edges are replaced by two-edge paths only while those are at most this many times the original edges.
@@ -17,45 +19,65 @@ def solve_scores(edges: DataFrame, base: DataFrame, tolerance: float = 1e-10) ->
     up to less than 1. Every score that is returned is within the relative ``tolerance`` of the solution.
 
     The solution adds up the flow along paths of all lengths. Each pass doubles the lengths covered by
-    squaring the edge table, so a handful of passes do the work of over a hundred. The size of the square is
-    counted beforehand; if hubs would blow it up, the passes go on with the paths that they have.
+    squaring the edge table, so a handful of passes do the work of over a hundred, and nodes that are on no
+    path that long take no further part. The size of the square is counted beforehand; if hubs would blow
+    it up, the passes go on with the paths that they have.
     """
+    is_settled = F.col("n_starting") + F.col("n_ending") == 0
+    metrics = {
+        "change": F.max(F.col("flow") / F.col("floor")),
+        "n_settled": F.count_if(is_settled),
+        "n_two_edge_paths": F.sum(F.col("n_starting").cast("double") * F.col("n_ending")),
+    }
     paths = save(edges)
     budget = MAX_GROWTH * paths.n_rows
-    scores = save(base.select("node", "score", F.col("score").alias("flow"), F.col("score").alias("floor")))
-    squaring = True
+    active, settled, previous, squaring = base, [], None, True
     while True:
-        hot = find_hot_keys(paths, ["b"])
         # While squaring, the whole score flows on. Afterwards only the last gain does, and the floor stays put.
-        sent = scores.frame.withColumns({"flow": F.col("score"), "floor": F.col("score")}) if squaring else scores.frame
-        following = save(_add_flow(sent, paths.frame, hot), change=F.max(F.col("flow") / F.col("floor")))
-        scores.discard()
-        scores = following
-        # A gain of at most e times the floor bounds all further gains by e times the solution.
-        if (scores.metrics["change"] or 0) <= tolerance:
+        if squaring:
+            active = active.withColumns({"flow": F.col("score"), "floor": F.col("score")})
+            hot = find_hot_keys(paths, ["b"])
+        scores = save(_add_flow(active, paths.frame, hot), **metrics)
+        if previous and not previous.metrics["n_settled"]:
+            previous.discard()
+
+        # After a gain of e times the floor, at most e times the solution is missing, and e squared while squaring.
+        change = scores.metrics["change"] or 0
+        if (change**2 if squaring else change) <= tolerance:
             paths.discard()
-            return scores.frame.select("node", "score")
-        squaring = squaring and _count_two_edge_paths(paths.frame) <= budget
+            return reduce(DataFrame.unionByName, settled, scores.frame).select("node", "score")
+
+        if scores.metrics["n_settled"]:
+            settled.append(scores.frame.where(is_settled))
+        active, previous = scores.frame.where(~is_settled), scores
+        squaring = squaring and scores.metrics["n_two_edge_paths"] <= budget
         if squaring:
             paths = _square(paths, hot)
 
 
 def _add_flow(scores: DataFrame, paths: DataFrame, hot: list[int]) -> DataFrame:
-    arriving = salted_join(paths, scores.select(F.col("node").alias("b"), "flow"), "b", hot=hot)
-    gain, nothing = F.col("weight") * F.col("flow"), F.lit(0.0)
-    rows = scores.withColumn("flow", nothing).union(arriving.select("a", gain, gain, nothing))
-    return rows.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("score", "flow", "floor")))
-
-
-def _count_two_edge_paths(paths: DataFrame) -> float:
-    ends = paths.select(F.posexplode(F.array("a", "b")).alias("end", "node"))
-    through = ends.groupBy("node").agg((F.sum("end").cast("double") * F.sum(1 - F.col("end"))).alias("n"))
-    return through.agg(F.sum("n")).first()[0] or 0
+    """Send every node's ``flow`` along the paths once, and count the paths that start and that end at it."""
+    carrying = balanced_join(paths, scores.select(F.col("node").alias("b"), "flow"), "b", hot=hot)
+    gain = (F.col("weight") * F.col("flow")).alias("gain")
+    parts = [
+        scores.select("node", "score", "floor"),
+        carrying.select(F.col("a").alias("node"), gain),
+        paths.select(F.col("b").alias("node"), F.lit(True).alias("is_end")),
+    ]
+    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    flow = F.coalesce(F.sum("gain"), F.lit(0.0))
+    return rows.groupBy("node").agg(
+        (F.sum("score") + flow).alias("score"),
+        flow.alias("flow"),
+        F.sum("floor").alias("floor"),
+        F.count("gain").alias("n_starting"),
+        F.count("is_end").alias("n_ending"),
+    )
 
 
 def _square(paths: Saved, hot: list[int]) -> Saved:
     onward = paths.frame.select("a", "b", "weight").toDF("b", "end", "onward_weight")
-    joined = salted_join(paths, onward, "b", hot=hot).groupBy("a", F.col("end").alias("b"))
+    joined = balanced_join(paths, onward, "b", hot=hot).groupBy("a", F.col("end").alias("b"))
     squared = save(joined.agg(F.sum(F.col("weight") * F.col("onward_weight")).alias("weight")))
     paths.discard()
     return squared

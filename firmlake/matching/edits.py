@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.pairs import pairs_sharing_signature
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import join_both_ends, with_group_aggregates
 from firmlake.scratch import save
 
 MAX_EDITS = 2
@@ -31,24 +31,48 @@ def near_name_pairs(names: DataFrame, fold: Callable[[Column], Column] | None =
     the folded names, and names that fold to nothing are skipped.
     """
     distinct = save(names.select("block", "name").dropna().distinct())
-    sizes = distinct.frame.groupBy("block").count().where(F.col("count") > 1)
-    name = F.col("name")
-    folded = salted_join(distinct, sizes, "block").withColumn("folded", fold(name) if fold else name)
-    cuts = F.when(F.col("count") > _SMALL_BLOCK, F.from_json(F.lit(json.dumps(_cuts())), _CUTS_TYPE))
-    cut = folded.where(F.col("folded") != "").select("*", F.inline_outer(cuts))
+    accompanied = with_group_aggregates(distinct, ["block"], block_size=F.count("*")).where(F.col("block_size") > 1)
+    folded = fold(F.col("name")) if fold else F.col("name")
+    # Signatures carry a number instead of the name, which may be long. Saving makes the numbers permanent.
+    numbered = save(accompanied.withColumns({"folded": folded, "id": F.monotonically_increasing_id()})).frame
+    distinct.discard()
+
+    candidates = pairs_sharing_signature(_sign(numbered.where(F.col("folded") != "")))
+    plausible = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * MAX_EDITS
+    candidates = candidates.where(plausible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    pairs = join_both_ends(save(candidates), numbered, "id").where(F.col("block_a") == F.col("block_b"))
+    measured = pairs.select(
+        F.col("block_a").alias("block"),
+        F.least("name_a", "name_b").alias("name_a"),
+        F.greatest("name_a", "name_b").alias("name_b"),
+        F.levenshtein("folded_a", "folded_b", MAX_EDITS).alias("distance"),
+    )
+    return measured.where(F.col("distance") >= 0)
+
+
+def _sign(names: DataFrame) -> DataFrame:
+    """The signatures under which each name is filed, and those under which it probes for others."""
+    cuts = F.when(F.col("block_size") > _SMALL_BLOCK, F.from_json(F.lit(json.dumps(_cuts())), _CUTS_TYPE))
+    item = F.struct("id", _letter_parities(F.col("folded")).alias("parities"))
+    cut = names.withColumn("item", item).select("*", F.inline_outer(cuts))
 
     # In a small block there is no cut, so everything but the block is null and drops out of the hash.
     length = F.length("folded") - F.col("longer_by")
     segments = [part for place in (0, 1) for part in _segment(F.col("intact")[place], length)]
-    signed = cut.select(
+    return cut.select(
         F.xxhash64("block", length, *segments).alias("signature"),
-        F.struct("block", "name", "folded").alias("item"),
+        "item",
         F.coalesce("is_probe", F.lit(False)).alias("is_probe"),
     )
-    candidates = pairs_sharing_signature(signed).where(F.col("a.block") == F.col("b.block"))
-    distinct.discard()
-    measured = candidates.select("a.block", "a.name", "b.name", F.levenshtein("a.folded", "b.folded", MAX_EDITS))
-    return measured.toDF("block", "name_a", "name_b", "distance").where(F.col("distance") >= 0).distinct()
+
+
+def _letter_parities(name: Column) -> Column:
+    """One bit per letter, set if it occurs an odd number of times. An edit flips at most two of the bits."""
+
+    def flip(bits: Column, letter: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64))
+
+    return F.aggregate(F.split(name, ""), F.lit(0).cast("bigint"), flip)
 
 
 def _cuts() -> list[dict]:

@@ -15,11 +15,12 @@ its own company. If none or several fit, it is not guessed at.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.changes.releases import both_releases
 from firmlake.functions.identifiers import registration_key
 from firmlake.functions.text import strip_accents
 from firmlake.graphs.components import connected_components
 from firmlake.matching.edits import near_name_pairs
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import balanced_join, find_hot_keys, with_group_aggregates
 from firmlake.registry import FOREIGN, PARTNERSHIP_KEY
 from firmlake.scratch import Saved, save
 
@@ -44,9 +45,8 @@ def resolve_identities(prior: DataFrame, current: DataFrame) -> DataFrame:
     spellings = placed.frame.dropna(subset="name").groupBy("identity", "nome_socio").count()
     commonest = F.min(F.struct(-F.col("count"), F.length("nome_socio"), "nome_socio"))["nome_socio"]
     canonical = spellings.groupBy("identity").agg(commonest.alias("canonical_name"))
-    return salted_join(placed, canonical, "identity", "left").select(
-        *PARTNERSHIP_KEY, F.md5("identity").alias("partner_id"), "canonical_name", "matched_by", "in_prior", "in_current"
-    )
+    resolved = balanced_join(placed, canonical, "identity", "left").withColumn("partner_id", F.md5("identity"))
+    return resolved.select(*PARTNERSHIP_KEY, "partner_id", "canonical_name", "matched_by", "in_prior", "in_current")
 
 
 def normalise_name(name: Column) -> Column:
@@ -57,7 +57,7 @@ def normalise_name(name: Column) -> Column:
 
 
 def _mentions(prior: DataFrame, current: DataFrame) -> DataFrame:
-    rows = prior.withColumn("is_current", F.lit(False)).unionByName(current.withColumn("is_current", F.lit(True)))
+    rows = both_releases(prior, current, prior.columns)
     # The type is often unreadable, but a country without a document says the same.
     is_foreign = (F.col("tipo_socio") == FOREIGN) | (F.col("pais").isNotNull() & F.isnull("documento_socio"))
     mentions = rows.groupBy(*PARTNERSHIP_KEY).agg(
@@ -85,13 +85,13 @@ def _identify_anchored(mentions: Saved) -> DataFrame:
     anchor = F.col("anchor")
     is_company = anchor.startswith(_COMPANY)
     people = mentions.frame.where(~is_company).dropna(subset="name")
-    profiles = save(people.select("anchor", "name", "country").distinct()).frame
+    profiles = save(people.select("anchor", "name", "country").distinct())
 
-    alike = near_name_pairs(profiles.select(anchor.alias("block"), "name"))
+    alike = near_name_pairs(profiles.frame.select(anchor.alias("block"), "name"))
     alike = alike.select(_profile("block", "name_a").alias("a"), _profile("block", "name_b").alias("b"))
     linked = save(connected_components(alike.union(_longer_names(profiles)).union(_foreign_namesakes(profiles))))
-    smallest = linked.frame.groupBy("component").agg(F.min("node").alias("merged"))
-    merged = salted_join(linked, smallest, "component").select(F.col("node").alias("profile"), "merged")
+    merged = with_group_aggregates(linked, ["component"], merged=F.min("node"))
+    merged = merged.select(F.col("node").alias("profile"), "merged")
 
     rows = mentions.frame.withColumn("profile", F.when(is_company, anchor).otherwise(_profile("anchor", "name")))
     evidence = (
@@ -100,34 +100,34 @@ def _identify_anchored(mentions: Saved) -> DataFrame:
         .otherwise("representative_and_name")
     )
     identified = {"identity": F.coalesce("merged", "profile"), "matched_by": evidence}
-    return salted_join(rows, merged, "profile", "left").withColumns(identified).drop("profile", "merged")
+    return balanced_join(rows, merged, "profile", "left").withColumns(identified).drop("profile", "merged")
 
 
-def _longer_names(profiles: DataFrame) -> DataFrame:
+def _longer_names(profiles: Saved) -> DataFrame:
     """Edges from a profile to the one under the same anchor whose whole name its own continues."""
     opening = F.substring_index("name", " ", _FULL_NAME_WORDS)
-    rows = profiles.select("anchor", "name", opening.alias("opening"))
-    shortest = rows.groupBy("anchor", "opening").agg(F.min("name").alias("shortest"), F.count("*").alias("n"))
-    longer = salted_join(rows, shortest.where(F.col("n") > 1), ["anchor", "opening"])
-    longer = longer.where(F.col("name").startswith(F.concat("shortest", F.lit(" "))))
-    return longer.select(_profile("anchor", "name"), _profile("anchor", "shortest"))
+    rows = profiles.frame.select("anchor", "name", opening.alias("opening"))
+    rows = with_group_aggregates(rows, ["anchor", "opening"], shortest=F.min("name"))
+    longer = rows.where(F.col("name").startswith(F.concat("shortest", F.lit(" "))))
+    return longer.select(_profile("anchor", "shortest").alias("a"), _profile("anchor", "name").alias("b"))
 
 
-def _foreign_namesakes(profiles: DataFrame) -> DataFrame:
+def _foreign_namesakes(profiles: Saved) -> DataFrame:
     """Edges between the profiles of a foreigner who is represented by different people."""
-    foreigners = profiles.where(F.col("anchor").startswith(_FOREIGNER)).dropna(subset="country")
-    first = foreigners.groupBy("name", "country").agg(F.min("anchor").alias("first_anchor"))
-    namesakes = salted_join(foreigners, first, ["name", "country"])
-    return namesakes.select(_profile("anchor", "name"), _profile("first_anchor", "name"))
+    foreigners = profiles.frame.where(F.col("anchor").startswith(_FOREIGNER)).dropna(subset="country")
+    namesakes = with_group_aggregates(foreigners, ["name", "country"], first_anchor=F.min("anchor"))
+    return namesakes.select(_profile("first_anchor", "name").alias("a"), _profile("anchor", "name").alias("b"))
 
 
 def _place_incomplete(mentions: DataFrame) -> DataFrame:
     """Fill in the identity of mentions without an anchor or without a name."""
     known, incomplete = mentions.dropna(subset="identity"), mentions.where(F.isnull("identity"))
     clues = {"name_in_company": ["cnpj", "name"], "document_in_company": ["cnpj", "anchor"], "unique_name": ["name"]}
+    traced = incomplete
     for clue, columns in clues.items():
         fitting = known.groupBy(*columns).agg(F.min("identity").alias(clue), F.max("identity").alias("last"))
-        incomplete = salted_join(incomplete, fitting.where(F.col(clue) == F.col("last")).drop("last"), columns, "left")
+        unambiguous = fitting.where(F.col(clue) == F.col("last")).drop("last")
+        traced = balanced_join(traced, unambiguous, columns, "left", hot=find_hot_keys(incomplete, columns))
 
     # Equal names of one country, or within one company, stay together; anything less stands alone.
     has_name, has_country = F.col("name").isNotNull(), F.col("country").isNotNull()
@@ -137,7 +137,7 @@ def _place_incomplete(mentions: DataFrame) -> DataFrame:
         .otherwise(F.to_json(F.struct(*PARTNERSHIP_KEY)))
     )
     evidence = F.coalesce(*(F.when(F.col(clue).isNotNull(), clue) for clue in clues), F.lit("unmatched"))
-    placed = incomplete.withColumns({"identity": F.coalesce(*clues, own), "matched_by": evidence})
+    placed = traced.withColumns({"identity": F.coalesce(*clues, own), "matched_by": evidence})
     return known.unionByName(placed.drop(*clues))
 
 

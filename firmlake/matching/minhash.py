@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.pairs import pairs_sharing_signature
-from firmlake.operators.skew import lookup_join
+from firmlake.operators.skew import with_group_aggregates
 from firmlake.scratch import save
 
 # Two names of similarity 0.8 agree on some band with probability 0.99, and on two bands with 0.95.
@@ -14,7 +14,6 @@ N_BANDS = 26
 BAND_ROWS = 8
 
 CROWDED_NAMES = 64
-_CROWD_SAMPLE = 1 / 16
 
 
 def candidate_pairs(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFrame:
@@ -25,15 +24,20 @@ def candidate_pairs(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> Dat
     registry grows, so there they have to agree on a second band as well.
     """
     banded = save(names.select("item", band_hashes(F.col("name")).alias("bands")))
-    filed = banded.frame.select("item", "bands", F.explode("bands").alias("band"))
+    filed = banded.frame.select("item", F.explode("bands").alias("band"))
+    shared = save(with_group_aggregates(filed, ["band"], n_names=F.count("*")).where(F.col("n_names") > 1))
+    banded.discard()
 
-    sightings = banded.frame.sample(_CROWD_SAMPLE, seed=0).select(F.explode("bands").alias("band")).groupBy("band").count()
-    crowded = sightings.where(F.col("count") >= crowded_names * _CROWD_SAMPLE)
-    second_bands = F.when(F.col("count").isNotNull(), F.array_remove("bands", F.col("band")))
-    refined = lookup_join(filed, crowded, "band").select("item", "band", F.explode_outer(second_bands).alias("second"))
+    is_crowded = F.col("n_names") > crowded_names
+    single = shared.frame.where(~is_crowded).select(F.col("band").alias("signature"), "item")
+    # Names that agree on an uncrowded band meet anyway, so only crowded bands need to be combined.
+    crowded = shared.frame.where(is_crowded).groupBy("item").agg(F.collect_list("band").alias("bands"))
+    combined = crowded.withColumn("first", F.explode("bands")).withColumn("second", F.explode("bands"))
+    combined = combined.where(F.col("first") < F.col("second"))
+    double = combined.select(F.xxhash64("first", "second").alias("signature"), "item")
 
-    pairs = pairs_sharing_signature(refined.select(F.xxhash64("band", "second").alias("signature"), "item"))
-    banded.discard()
+    pairs = pairs_sharing_signature(single.unionByName(double))
+    shared.discard()
     return pairs.distinct()
 
 

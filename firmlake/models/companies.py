@@ -3,15 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.aggregates import any_match, count_present
 from firmlake.functions.conversions import lenient_int
 from firmlake.functions.text import fold_name
-from firmlake.models.learning import categories, doubling_band, is_held_out, predict_class, predict_number
-from firmlake.registry import SIZE_CODES
+from firmlake.models.learning import categories, doubling_band, predict_class, predict_number
+from firmlake.operators.relational import attach_summary
+from firmlake.registry import CORPORATE, FOREIGN, SIZE_CODES
 
 _CAPITAL_BANDS_PER_DIGIT = 4
 
 
-def predict_size(indicators: DataFrame) -> DataFrame:
+def profile_companies(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each company row's codes and capital, with what the models know of its partners: nulls if it has none."""
+    summary = partners.groupBy("cnpj").agg(
+        count_present("nome_socio").alias("qtde_socios"),
+        any_match(F.col("tipo_socio") == FOREIGN).alias("has_foreign_partner"),
+        any_match(F.col("tipo_socio") == CORPORATE).alias("has_corporate_partner"),
+    )
+    return attach_summary(companies.drop("razao_social", "governing_body"), summary, "cnpj")
+
+
+def predict_size(profiles: DataFrame) -> DataFrame:
     """Predict every company row's size code from its legal form, role, capital and partners."""
     capital = F.col("capital_social")
     tokens = categories(
@@ -20,16 +32,18 @@ def predict_size(indicators: DataFrame) -> DataFrame:
         capital_band=F.floor(_log_capital() * _CAPITAL_BANDS_PER_DIGIT),
     )
     known_size = F.when(F.col("cod_porte").isin(*SIZE_CODES), F.col("cod_porte"))
-    rows = indicators.select("cnpj", known_size.alias("known_size"), is_held_out().alias("held_out"), tokens.alias("tokens"))
-    return predict_class(rows, "known_size", "predicted_size").drop("tokens", "features")
+    rows = profiles.withColumn("known_size", known_size)
+    predicted = predict_class(rows, tokens, "known_size", "predicted_size")
+    return predicted.select("cnpj", "known_size", "held_out", "predicted_size")
 
 
-def predict_capital(indicators: DataFrame) -> DataFrame:
+def predict_capital(profiles: DataFrame) -> DataFrame:
     """Predict the base-10 logarithm of every company row's capital from its legal form, role, size and partners."""
     size = lenient_int(F.col("cod_porte"))
     tokens = categories(**_form_and_partners(), size=size, form_and_size=F.array("natureza_juridica", size))
-    rows = indicators.select("cnpj", _log_capital().alias("log_capital"), is_held_out().alias("held_out"), tokens.alias("tokens"))
-    return predict_number(rows, "log_capital", "predicted_log_capital").drop("tokens", "features")
+    rows = profiles.withColumn("log_capital", _log_capital())
+    predicted = predict_number(rows, tokens, "log_capital", "predicted_log_capital")
+    return predicted.select("cnpj", "log_capital", "held_out", "predicted_log_capital")
 
 
 def predict_legal_form(companies: DataFrame) -> DataFrame:
@@ -49,9 +63,9 @@ def predict_legal_form(companies: DataFrame) -> DataFrame:
             n_words=F.size(words),
         ),
     )
-    known_form = F.col("natureza_juridica").alias("known_form")
-    rows = named.select("cnpj", "razao_social", known_form, is_held_out().alias("held_out"), tokens.alias("tokens"))
-    return predict_class(rows, "known_form", "predicted_form").drop("tokens", "features")
+    rows = named.select("cnpj", "razao_social", "folded", F.col("natureza_juridica").alias("known_form"))
+    predicted = predict_class(rows, tokens, "known_form", "predicted_form")
+    return predicted.select("cnpj", "razao_social", "known_form", "held_out", "predicted_form")
 
 
 def _log_capital() -> Column:
@@ -63,5 +77,6 @@ def _form_and_partners() -> dict[str, Column]:
         "form": F.col("natureza_juridica"),
         "role": F.col("qualificacao_responsavel"),
         "partners": doubling_band(F.col("qtde_socios")),
-        "foreign": F.col("flag_socio_estrangeiro"),
+        "foreign": F.col("has_foreign_partner"),
+        "corporate": F.col("has_corporate_partner"),
     }

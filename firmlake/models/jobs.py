@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.models.companies import predict_capital, predict_legal_form, predict_size
+from firmlake.models.companies import predict_capital, predict_legal_form, predict_size, profile_companies
 from firmlake.models.partners import predict_exits
 from firmlake.models.segments import segment_companies
 from firmlake.plans.gold import attach_indicators
@@ -12,13 +12,13 @@ from firmlake.sources.extracts import Extracts
 def impute_size_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a size code for every company, so that those without a valid one can be judged too."""
     extracts = Extracts(spark, data_dir)
-    return predict_size(attach_indicators(extracts.companies(), extracts.partners()))
+    return predict_size(profile_companies(extracts.companies(), extracts.partners()))
 
 
 def estimate_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the order of magnitude of every company's capital, also where none can be read."""
     extracts = Extracts(spark, data_dir)
-    return predict_capital(attach_indicators(extracts.companies(), extracts.partners()))
+    return predict_capital(profile_companies(extracts.companies(), extracts.partners()))
 
 
 def legal_form_from_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ the distinct cases instead of over the table. Held-out rows take no part in any
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ _MAX_ITERATIONS = 40
 
 
 def is_held_out() -> Column:
-    """Whether a row is kept out of training to judge the model by: about a fifth, chosen by the key's last digit."""
+    """Whether a row is kept out of training to assess the model: about a fifth, chosen by the key's last digit."""
     return F.coalesce(F.right("cnpj", F.lit(1)).isin("0", "5"), F.lit(False))
 
 
@@ -37,43 +37,57 @@ def doubling_band(number: Column) -> Column:
     return F.ceil(F.log2(number + 1))
 
 
-def predict_class(rows: DataFrame, label: str, output: str) -> DataFrame:
-    """Add the likeliest value of ``label``, among its commonest in training, to rows with ``tokens`` and ``held_out``."""
-    rows, cases = _prepare(rows, label)
-    commonest = cases.frame.groupBy(label).agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), label)
+def predict_class(rows: DataFrame, tokens: Column, label: str, output: str) -> DataFrame:
+    """Add ``held_out`` and the likeliest value of ``label``, chosen among its commonest values in training."""
+    prepared = _prepare(rows, tokens)
+    if not prepared.n_rows:
+        return prepared.frame.withColumn(output, F.col(label))
+    featured, cases = _featurise(prepared, label)
+    commonest = cases.groupBy(label).agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), label)
     classes = [row[label] for row in commonest.take(MAX_CLASSES)]
     if len(classes) == 1:
-        return rows.withColumn(output, F.lit(classes[0]))
-    numbered = cases.frame.withColumn("label", F.array_position(F.lit(classes), F.col(label)) - 1)
-    predicted = _fit_classifier(numbered.where(F.col("label") >= 0)).transform(rows)
-    return predicted.select(*rows.columns, F.lit(classes)[F.col("prediction").cast("int")].alias(output))
-
-
-def predict_probability(rows: DataFrame, label: str, output: str) -> DataFrame:
-    """Add the probability that a boolean ``label`` is true to rows with ``tokens`` and ``held_out``."""
-    rows, cases = _prepare(rows, label)
-    model = _fit_classifier(cases.frame.withColumn("label", F.col(label).cast("int")))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(output))
-
-
-def predict_number(rows: DataFrame, label: str, output: str) -> DataFrame:
-    """Add a least-squares estimate of a numeric ``label`` to rows with ``tokens`` and ``held_out``."""
-    rows, cases = _prepare(rows, label)
+        return featured.withColumn(output, F.lit(classes[0]))
+    numbered = cases.withColumn("label", F.array_position(F.lit(classes), F.col(label)) - 1)
+    predicted = _fit_classifier(numbered.where(F.col("label") >= 0)).transform(featured)
+    return predicted.withColumn(output, F.lit(classes)[F.col("prediction").cast("int")])
+
+
+def predict_probability(rows: DataFrame, tokens: Column, label: str, output: str) -> DataFrame:
+    """Add ``held_out`` and the probability that a boolean ``label`` is true."""
+    prepared = _prepare(rows, tokens)
+    if not prepared.n_rows:
+        return prepared.frame.withColumn(output, F.lit(0.0))
+    featured, cases = _featurise(prepared, label)
+    model = _fit_classifier(cases.withColumn("label", F.col(label).cast("int")))
+    return model.transform(featured).withColumn(output, vector_to_array("probability")[1])
+
+
+def predict_number(rows: DataFrame, tokens: Column, label: str, output: str) -> DataFrame:
+    """Add ``held_out`` and a least-squares estimate of a numeric ``label``."""
+    prepared = _prepare(rows, tokens)
+    if not prepared.n_rows:
+        return prepared.frame.withColumn(output, F.lit(0.0))
+    featured, cases = _featurise(prepared, label)
     regression = LinearRegression(
         labelCol=label, predictionCol=output, weightCol="weight", regParam=_REGULARISATION, standardization=False
     )
-    return regression.fit(cases.frame).transform(rows)
+    return regression.fit(cases).transform(featured)
+
+
+def _prepare(rows: DataFrame, tokens: Column) -> Saved:
+    return save(rows.withColumns({"held_out": is_held_out(), "tokens": tokens}))
 
 
-def _prepare(rows: DataFrame, label: str) -> tuple[DataFrame, Saved]:
-    """All rows with their ``features``, and the distinct training cases with their ``weight``."""
-    is_example = ~F.col("held_out") & F.col(label).isNotNull()
-    saved = save(rows, n_examples=F.count_if(is_example))
-    if not saved.metrics["n_examples"]:
+def _featurise(prepared: Saved, label: str) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``features``, and the distinct training cases with theirs and their ``weight``."""
+    examples = prepared.frame.where(~F.col("held_out")).dropna(subset=label)
+    cases = save(examples.groupBy("tokens", label).agg(F.count("*").alias("weight")))
+    if not cases.n_rows:
         raise ValueError(f"No row outside the held-out ones has a {label} to learn from")
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS, binary=True)
-    rows = vectorizer.fit(saved.frame.where(is_example)).transform(saved.frame)
-    return rows, save(rows.where(is_example).groupBy("features", label).agg(F.count("*").alias("weight")))
+    counts = cases.frame.select(F.explode("tokens").alias("token"), "weight").groupBy("token").sum("weight")
+    vocabulary = [row.token for row in counts.orderBy(F.desc("sum(weight)"), "token").take(MAX_TOKENS)]
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    return vectorizer.transform(prepared.frame), vectorizer.transform(cases.frame)
 
 
 def _fit_classifier(cases: DataFrame) -> LogisticRegressionModel:

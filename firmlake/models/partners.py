@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.changes.releases import follow_partnerships
 from firmlake.functions.conversions import lenient_int
-from firmlake.models.learning import categories, doubling_band, is_held_out, predict_probability
+from firmlake.models.learning import categories, doubling_band, predict_probability
 from firmlake.operators.relational import attach_summary
 from firmlake.plans.gold import summarize_partners
 from firmlake.registry import PARTNERSHIP_KEY
@@ -14,19 +15,18 @@ def predict_exits(prior: DataFrame, current: DataFrame) -> DataFrame:
     """Give every named partnership of the earlier release the probability that the later one lacks it.
 
     The later release supplies only the outcome, ``has_left``. The inputs are the partner's type, role, year
-    of entry and age band and the company's number of partners, all as of the earlier release.
+    of entry and age band, whether they have a document, and the company's number of partners, all as of the
+    earlier release.
     """
     inputs = {
         "type": F.col("tipo_socio"),
         "role": lenient_int(F.col("codigo_qualificacao_socio")),
         "entry_year": F.year("entered_on"),
         "age_band": F.col("age_band"),
+        "has_document": F.col("documento_socio").isNotNull(),
         "partners": doubling_band(F.col("qtde_socios")),
     }
-    named = attach_summary(prior.dropna(subset=["cnpj", "nome_socio"]), summarize_partners(prior), "cnpj")
-    before = named.groupBy(*PARTNERSHIP_KEY).agg(categories(**{name: F.min(value) for name, value in inputs.items()}))
-    partnership = F.struct(*PARTNERSHIP_KEY).alias("partnership")
-    stayed = current.select(partnership).distinct().withColumn("has_stayed", F.lit(True))
-    rows = before.toDF(*PARTNERSHIP_KEY, "tokens").select(partnership, "tokens").join(stayed, "partnership", "left")
-    rows = rows.select("partnership.*", F.isnull("has_stayed").alias("has_left"), "tokens")
-    return predict_probability(rows.withColumn("held_out", is_held_out()), "has_left", "exit_risk").drop("tokens", "features")
+    rows = follow_partnerships(attach_summary(prior, summarize_partners(prior), "cnpj"), current, **inputs)
+    tokens = categories(**{name: F.col(name) for name in inputs})
+    predicted = predict_probability(rows, tokens, "has_left", "exit_risk")
+    return predicted.select(*PARTNERSHIP_KEY, "has_left", "held_out", "exit_risk")

@@ -20,7 +20,8 @@ def segment_companies(indicators: DataFrame, n_segments: int = 6, n_starts: int
     """
     axes = {"x": F.log1p("capital_social"), "y": F.log1p("qtde_socios")}
     moments = {name: F.array(F.avg(axis), F.stddev_pop(axis)) for name, axis in axes.items()}
-    rows = save(indicators.where(F.col("capital_social") >= 0).select("cnpj", "capital_social", "qtde_socios"), **moments)
+    eligible = indicators.where(F.col("capital_social") >= 0).select("cnpj", "capital_social", "qtde_socios")
+    rows = save(eligible, **moments)
     if not rows.n_rows:
         return rows.frame.withColumn("segment", F.lit(0))
     points = rows.frame.withColumns({name: _standardised(axis, *rows.metrics[name]) for name, axis in axes.items()})

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.aggregates import exact_total
 from firmlake.graphs.communities import bipartite_communities
 from firmlake.graphs.components import connected_components, name_groups
 from firmlake.network.links import company_keys, ownership_edges, seats
-from firmlake.operators.skew import join_both_ends, salted_join
-from firmlake.scratch import save
+from firmlake.operators.skew import balanced_join, join_both_ends, with_group_aggregates
+from firmlake.scratch import Saved, save
 
 # Weights are integers, so that their sums do not depend on the order of addition.
 _FULL_WEIGHT = 1_000_000
@@ -18,13 +19,24 @@ def find_economic_groups(companies: DataFrame, partners: DataFrame) -> DataFrame
 
     ``group_id`` is the group's smallest key. Keys that are not registered link nothing.
     """
-    keys = save(company_keys(companies)).frame
-    shared = _shared_seats(keys, partners).select(F.col("cnpj").alias("a"), F.col("first_company").alias("b"))
-    owned = join_both_ends(save(ownership_edges(partners)), keys, "cnpj")
+    keys = save(company_keys(companies))
+    shared = _shared_seats(keys, partners).select(F.col("first_company").alias("a"), F.col("cnpj").alias("b"))
+    owned = join_both_ends(save(ownership_edges(partners)), keys.frame, "cnpj")
     linked = connected_components(shared.unionByName(owned)).withColumnRenamed("node", "cnpj")
     return _with_loners(keys, name_groups(linked, "cnpj", "component", "group"), "group")
 
 
+def total_by_group(groups: DataFrame, key_indicators: DataFrame) -> DataFrame:
+    """Per economic group of several companies: their number, the targets, the foreign-held and their capital."""
+    members = groups.where(F.col("group_size") > 1).join(key_indicators, "cnpj")
+    return members.groupBy("group_id").agg(
+        F.count("*").alias("n_companies"),
+        F.count_if("doc_alvo").alias("n_targets"),
+        F.count_if("flag_socio_estrangeiro").alias("n_foreign"),
+        exact_total(F.col("capital_social")).alias("total_capital"),
+    )
+
+
 def find_communities(companies: DataFrame, partners: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Put every registered key in a connected community of companies that mostly share partners with each other.
 
@@ -32,24 +44,22 @@ def find_communities(companies: DataFrame, partners: DataFrame, resolution: floa
     with n companies weighs 1 / (n - 1), so those ties give way to the close ones. ``community_id`` is the
     community's smallest key; a company that shares no partner is a community of one.
     """
-    keys = save(company_keys(companies)).frame
-    edges = _shared_seats(keys, partners).select(
-        F.concat(F.lit("c"), "cnpj").alias("a"),
-        F.concat(F.lit("p"), F.base64("partner")).alias("b"),
-        F.ceil(_FULL_WEIGHT / (F.col("n_companies") - 1)).alias("weight"),
-    )
-    members = bipartite_communities(edges, resolution).where(F.col("node").startswith("c"))
-    members = members.select(F.substr(F.col("node"), F.lit(2)).alias("cnpj"), "community")
+    keys = save(company_keys(companies))
+    weight = F.ceil(_FULL_WEIGHT / (F.col("n_companies") - 1)).alias("weight")
+    edges = _shared_seats(keys, partners).select(F.col("cnpj").alias("a"), F.col("partner").alias("b"), weight)
+    members = bipartite_communities(edges, resolution).withColumnRenamed("node", "cnpj")
     return _with_loners(keys, name_groups(members, "cnpj", "community", "community"), "community")
 
 
-def _shared_seats(keys: DataFrame, partners: DataFrame) -> DataFrame:
+def _shared_seats(keys: Saved, partners: DataFrame) -> DataFrame:
     """The distinct seats of partners who are in several registered companies, with their number and the first."""
-    held = save(salted_join(seats(partners), keys, "cnpj", "semi").distinct())
-    reach = held.frame.groupBy("partner").agg(F.count("*").alias("n_companies"), F.min("cnpj").alias("first_company"))
-    return salted_join(held, reach.where(F.col("n_companies") > 1), "partner")
+    held = save(balanced_join(seats(partners), keys, "cnpj", "semi").distinct())
+    counted = with_group_aggregates(held, ["partner"], n_companies=F.count("*"), first_company=F.min("cnpj"))
+    return counted.where(F.col("n_companies") > 1)
 
 
-def _with_loners(keys: DataFrame, members: DataFrame, prefix: str) -> DataFrame:
-    alone = {f"{prefix}_id": F.coalesce(f"{prefix}_id", "cnpj"), f"{prefix}_size": F.coalesce(f"{prefix}_size", F.lit(1))}
-    return keys.join(members, "cnpj", "left").withColumns(alone)
+def _with_loners(keys: Saved, members: DataFrame, prefix: str) -> DataFrame:
+    """Add the keys that are in no group, each as a group of one."""
+    group_id, size = f"{prefix}_id", f"{prefix}_size"
+    joined = keys.frame.join(members, "cnpj", "left")
+    return joined.withColumns({group_id: F.coalesce(group_id, "cnpj"), size: F.coalesce(size, F.lit(1))})

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.network.groups import find_communities, find_economic_groups
-from firmlake.network.ownership import find_rings, find_top_owners, score_influence, trace_foreign_holdings
+from firmlake.network.groups import find_communities, find_economic_groups, total_by_group
+from firmlake.network.ownership import (
+    find_rings,
+    find_subsidiary_targets,
+    find_top_owners,
+    score_influence,
+    trace_foreign_holdings,
+)
 from firmlake.network.sisters import find_referrals, find_sister_pairs
 from firmlake.plans.gold import indicators_by_key
 from firmlake.sources.extracts import Extracts
@@ -27,12 +33,26 @@ def economic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_economic_groups(extracts.companies(), extracts.partners())
 
 
+def group_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up gold per economic group, so that related targets can be approached as one customer."""
+    extracts = Extracts(spark, data_dir)
+    companies, partners = extracts.companies(), extracts.partners()
+    return total_by_group(find_economic_groups(companies, partners), indicators_by_key(companies, partners))
+
+
 def business_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each company to a closely knit community, cutting the weak ties that make economic groups huge."""
     extracts = Extracts(spark, data_dir)
     return find_communities(extracts.companies(), extracts.partners())
 
 
+def subsidiary_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the targets that are no independent small businesses, because a larger company owns them."""
+    extracts = Extracts(spark, data_dir)
+    companies, partners = extracts.companies(), extracts.partners()
+    return find_subsidiary_targets(companies, partners, indicators_by_key(companies, partners))
+
+
 def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each owned company with the unowned companies at the top of its ownership chains."""
     return find_top_owners(Extracts(spark, data_dir).partners())

@@ -8,11 +8,19 @@ from firmlake.graphs.cycles import cyclic_components
 from firmlake.graphs.reachability import Keep, spread_labels
 from firmlake.graphs.scores import solve_scores
 from firmlake.network.links import company_keys, ownership_edges
-from firmlake.operators.skew import salted_join
-from firmlake.registry import FOREIGN
+from firmlake.operators.skew import balanced_join
+from firmlake.registry import FOREIGN, LARGER
 from firmlake.scratch import save
 
 
+def find_subsidiary_targets(companies: DataFrame, partners: DataFrame, key_indicators: DataFrame) -> DataFrame:
+    """List the targets that are owned directly by companies larger than small, with their number and the first."""
+    large = companies.where(F.col("cod_porte") == LARGER).select(F.col("cnpj").alias("a")).distinct()
+    owned = balanced_join(save(ownership_edges(partners)), large, "a").groupBy(F.col("b").alias("cnpj"))
+    subsidiaries = owned.agg(F.count("*").alias("n_large_owners"), F.min("a").alias("first_large_owner"))
+    return subsidiaries.join(key_indicators.where("doc_alvo"), "cnpj", "semi")
+
+
 def find_top_owners(partners: DataFrame) -> DataFrame:
     """Pair each company with every unowned company that a chain leads down from, and the shortest such ``depth``."""
     edges = save(ownership_edges(partners)).frame
@@ -49,7 +57,7 @@ def score_influence(partners: DataFrame, own_share: float = 0.15) -> DataFrame:
     edges = save(ownership_edges(partners))
     degrees = save(_degrees(edges.frame)).frame
     shares = degrees.select(F.col("node").alias("b"), F.try_divide(F.lit(1 - own_share), "n_owners").alias("weight"))
-    scores = solve_scores(salted_join(edges, shares, "b"), degrees.select("node", F.lit(own_share).alias("score")))
+    scores = solve_scores(balanced_join(edges, shares, "b"), degrees.select("node", F.lit(own_share).alias("score")))
     return degrees.join(scores, "node").toDF("cnpj", "n_owned", "n_owners", "influence")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.network.links import seats
 from firmlake.operators.pairs import pairs_sharing_signature
-from firmlake.operators.skew import join_both_ends, salted_join
+from firmlake.operators.skew import balanced_join, join_both_ends, with_group_aggregates
 from firmlake.scratch import save
 
 
@@ -18,15 +18,15 @@ def find_sister_pairs(partners: DataFrame) -> DataFrame:
     (prefix filtering). That one partner is then looked up for the pairs that were found.
     """
     held = save(seats(partners).distinct())
-    reach = held.frame.groupBy("partner").agg(F.count("*").alias("n_companies"))
-    ranked = save(salted_join(held, reach, "partner"))
+    ranked = save(with_group_aggregates(held, ["partner"], n_companies=F.count("*")))
+    held.discard()
     rank, is_shared = F.struct("n_companies", "partner"), F.col("n_companies") > 1
     companies = ranked.frame.groupBy("cnpj").agg(
         F.count("*").alias("n_partners"), F.max(rank).alias("busiest"), F.count_if(is_shared).alias("n_shared")
     )
     companies = save(companies.where(F.col("n_shared") > 1).drop("n_shared")).frame
 
-    kept = salted_join(ranked, companies, "cnpj").where(is_shared & (rank < F.col("busiest")))
+    kept = balanced_join(ranked, companies, "cnpj").where(is_shared & (rank < F.col("busiest")))
     found = pairs_sharing_signature(kept.select(F.col("partner").alias("signature"), F.col("cnpj").alias("item")))
     pairs = join_both_ends(save(found.groupBy("a", "b").agg(F.count("*").alias("n_kept"))), companies, "cnpj")
 
@@ -36,7 +36,7 @@ def find_sister_pairs(partners: DataFrame) -> DataFrame:
     shared_seats = ranked.frame.where(is_shared).select("cnpj", "partner", F.lit(1).alias("n_set_aside"))
     n_shared = F.col("n_kept") + F.coalesce("n_set_aside", F.lit(0))
     return (
-        salted_join(pairs, shared_seats, ["cnpj", "partner"], "left")
+        balanced_join(pairs, shared_seats, ["cnpj", "partner"], "left")
         .where(n_shared > 1)
         .select("a", "b", n_shared, n_shared / (F.col("n_partners_a") + F.col("n_partners_b") - n_shared))
         .toDF("cnpj_a", "cnpj_b", "n_shared", "jaccard")
@@ -48,7 +48,7 @@ def find_referrals(key_indicators: DataFrame, partners: DataFrame) -> DataFrame:
 
     Each partner is first reduced to its smallest target, so companies are never paired with each other.
     """
-    held = save(salted_join(seats(partners), key_indicators.select("cnpj", "doc_alvo"), "cnpj").distinct())
-    first_targets = held.frame.where("doc_alvo").groupBy("partner").agg(F.min("cnpj").alias("first_target"))
-    referred = salted_join(held, first_targets, "partner").where(~F.col("doc_alvo")).groupBy("cnpj")
+    held = save(balanced_join(seats(partners), key_indicators.select("cnpj", "doc_alvo"), "cnpj").distinct())
+    linked = with_group_aggregates(held, ["partner"], first_target=F.min(F.when(F.col("doc_alvo"), F.col("cnpj"))))
+    referred = linked.where(~F.col("doc_alvo") & F.col("first_target").isNotNull()).groupBy("cnpj")
     return referred.agg(F.count("*").alias("n_link_partners"), F.min("first_target").alias("first_target"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import find_hot_keys, is_hot, salted_join, shuffle_width
+from firmlake.operators.skew import equi_join, find_hot_keys, is_hot, shuffle_width
 from firmlake.scratch import save
 
 _SLICE = "_slice"
@@ -37,7 +37,8 @@ class OrderedGroups:
         whole = saved.frame.withColumn(_SLICE, F.lit(None).cast("int"))
         if not hot:
             return cls(whole, keys, order, False)
-        ranges = saved.frame.where(is_hot(keys, hot)).repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
+        n_slices = shuffle_width(rows.sparkSession)
+        ranges = saved.frame.where(is_hot(keys, hot)).repartitionByRange(n_slices, *keys, *order)
         # Range bounds come from a sample. Saving pins them, so that rows and summaries agree on the slices.
         slices = save(ranges.withColumn(_SLICE, F.spark_partition_id())).frame
         return cls(whole.where(~is_hot(keys, hot)).unionByName(slices), keys, order, True)
@@ -81,8 +82,9 @@ class OrderedGroups:
         summaries = self._sliced.where(F.col(_SLICE).isNotNull()).groupBy(*self.keys, _SLICE)
         across = accumulate(F.col(_CARRY)).over(_rows_before(self.keys, [direction(_SLICE)]))
         carries = summaries.agg(slice_summary.alias(_CARRY)).withColumn(_CARRY, across)
+        # There is at most one carry per hot key plus one per range, whatever the number of rows.
         rows = self._sliced.withColumn(name, within)
-        rows = salted_join(rows, carries, [*self.keys, _SLICE], "left", null_safe=True, hot=[])
+        rows = equi_join(rows, F.broadcast(carries), [*self.keys, _SLICE], "left", null_safe=True)
         return replace(self, _sliced=rows.withColumn(name, combine(F.col(name), F.col(_CARRY))).drop(_CARRY))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import salted_join, shuffle_width
+from firmlake.operators.skew import shuffle_width, with_group_aggregates
 from firmlake.scratch import save
 
 TILE_ITEMS = 256
@@ -20,19 +20,23 @@ def pairs_sharing_signature(signed: DataFrame, tile_items: int = TILE_ITEMS) ->
     if "is_probe" not in signed.columns:
         signed = signed.withColumn("is_probe", F.lit(False))
     rows = save(signed)
-    sizes = rows.frame.groupBy("signature").agg(F.count("*").alias("n"), F.bool_and("is_probe").alias("only_probes"))
-    shared = sizes.where((F.col("n") > 1) & ~F.col("only_probes"))
-    shared = shared.select("signature", F.ceil(F.col("n") / tile_items).cast("int").alias("n_strips"))
-    matched = save(salted_join(rows, shared, "signature"))
+    counted = with_group_aggregates(rows, ["signature"], n_items=F.count("*"), only_probes=F.bool_and("is_probe"))
+    shared = save(counted.where((F.col("n_items") > 1) & ~F.col("only_probes"))).frame
     rows.discard()
 
-    own_strip = F.pmod(F.hash("item"), "n_strips")
-    every_strip = F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))
-    tile = ["signature", "tile_row", "tile_column"]
-    left = matched.frame.select("signature", own_strip, every_strip, "item", "is_probe").toDF(*tile, "a", "is_probe")
-    right = matched.frame.where(~F.col("is_probe")).select("signature", every_strip, own_strip, "item").toDF(*tile, "b")
+    # Each item belongs to one strip. On the left it fills that row of tiles, and on the right that column.
+    n_strips = F.ceil(F.col("n_items") / tile_items).cast("int")
+    own_strip, every_strip = F.pmod(F.hash("item"), n_strips), F.explode(F.sequence(F.lit(0), n_strips - 1))
+    left = shared.select(
+        "signature", own_strip.alias("tile_row"), every_strip.alias("tile_column"), F.col("item").alias("a"), "is_probe"
+    )
+    right = shared.where(~F.col("is_probe")).select(
+        "signature", every_strip.alias("tile_row"), own_strip.alias("tile_column"), F.col("item").alias("b")
+    )
+
     # Tiles are small going in and large coming out, so Spark must not coalesce them by their input size.
-    width = shuffle_width(signed.sparkSession)
+    tile, width = ["signature", "tile_row", "tile_column"], shuffle_width(signed.sparkSession)
     pairs = left.repartition(width, *tile).join(right.repartition(width, *tile), tile)
     a, b = F.col("a"), F.col("b")
-    return pairs.where((a < b) | (F.col("is_probe") & (a > b))).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b")
+    once = pairs.where((a < b) | (F.col("is_probe") & (a > b)))
+    return once.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))

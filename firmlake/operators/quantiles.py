@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.ordering import OrderedGroups
-from firmlake.operators.skew import lookup_join
+from firmlake.operators.skew import balanced_join
+from firmlake.scratch import save
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -18,8 +19,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     copies = rows.groupBy(*keys, value).agg(F.count("*").alias("n_copies"))
     weight = F.when(F.col(value).isNotNull(), F.col("n_copies")).otherwise(0)
     ordered = OrderedGroups.of(copies, keys, [value])
-    totals = ordered.rows().groupBy(*keys).agg(F.sum(weight).alias("n_values"))
-    return lookup_join(ordered.with_total_before("n_below", weight).rows(), totals, keys, "inner", null_safe=True)
+    totals = save(ordered.rows().groupBy(*keys).agg(F.sum(weight).alias("n_values")))
+    return balanced_join(ordered.with_total_before("n_below", weight).rows(), totals, keys, null_safe=True)
 
 
 def percent_of(n: Column, percent: int) -> Column:

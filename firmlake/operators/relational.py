@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import Rows, balanced_join
 
 
 class Field(NamedTuple):
@@ -41,9 +41,9 @@ def require_rows(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def attach_summary(rows: Rows, summary: Rows, on: str | Sequence[str]) -> DataFrame:
     """Add the columns of a one-row-per-key summary. No row is lost or multiplied, and null keys match nothing."""
-    return salted_join(rows, summary, on, "left")
+    return balanced_join(rows, summary, on, "left")
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, bool | int | float | str]) -> DataFrame:

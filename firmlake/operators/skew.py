@@ -1,15 +1,18 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and group aggregates that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. That rules out
-the commonest join here, rows against an aggregate, so hot keys are found and salted explicitly.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which rules out
+the commonest join here, rows against an aggregate, and it never splits a window. Hot keys are therefore
+found and handled explicitly.
+
+Finding them reads the rows once more, so pass rows that are costly to compute as ``Saved``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.scratch import Saved, save
+from firmlake.scratch import Saved
 
 HOT_KEY_SETTING = "spark.firmlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -21,16 +24,18 @@ _SIGHTINGS_OF_A_HOT_KEY = 50
 _SALT = "_salt"
 _PACKED_KEY = "_key"
 
+Rows = DataFrame | Saved
+
 
-def find_hot_keys(rows: DataFrame | Saved, keys: Sequence[str]) -> list[int]:
+def find_hot_keys(rows: Rows, keys: Sequence[str]) -> list[int]:
     """Fingerprints of the keys that have more rows than one task should take (``spark.firmlake.hotKeyRows``).
 
     They are estimated from a thin sample of the key columns. The answer only decides where rows are
     processed, never which rows come out, and a key that misses the list holds under 1/2000 of the table.
     """
     frame = frame_of(rows)
-    threshold = int(frame.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if isinstance(rows, Saved) and rows.n_rows < threshold:
+    threshold = hot_key_rows(frame.sparkSession)
+    if _suits_one_task(rows):
         return []
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / threshold)
     sightings = frame.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("fingerprint")).count()
@@ -43,36 +48,47 @@ def is_hot(keys: Sequence[Column | str], hot: Sequence[int]) -> Column:
     return F.xxhash64(*keys).isin(list(hot))
 
 
-def salted_join(
-    rows: DataFrame | Saved,
-    other: DataFrame,
+def balanced_join(
+    rows: Rows,
+    other: Rows,
     on: str | Sequence[str],
     how: str = "inner",
     *,
     null_safe: bool = False,
     hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Join on equal keys, spreading each hot key of ``rows`` over many tasks.
+    """Join on equal keys without sending a hot key of ``rows`` to a single task.
 
-    Only the rows of ``other`` with a hot key are replicated, and without hot keys this is a plain join.
-    The salt is the number of the input partition: it separates even identical rows, and a task that is
-    run again gives every row the same salt as before. Pass ``hot`` to reuse an earlier ``find_hot_keys``.
+    If ``other`` is saved and its measured size allows, it is broadcast. Otherwise the hot keys are salted and
+    the rows of ``other`` that have one are replicated; without hot keys that is a plain join. The salt is the
+    number of the input partition: it separates even identical rows, and a task that is run again gives every
+    row the same salt as before. Pass ``hot`` to reuse an earlier ``find_hot_keys``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
+    left, right = frame_of(rows), frame_of(other)
+    if isinstance(other, Saved) and fits_broadcast(left.sparkSession, other.n_bytes):
+        return equi_join(left, F.broadcast(right), keys, how, null_safe=null_safe)
+
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    rows, salt = frame_of(rows), []
-    if hot:
-        n_salts, salt = shuffle_width(rows.sparkSession), [_SALT]
-        other_is_hot = is_hot([F.col(key).try_cast(rows.schema[key].dataType) for key in keys], hot)
-        rows = rows.withColumn(_SALT, F.when(is_hot(keys, hot), F.spark_partition_id() % n_salts).otherwise(0))
-        other = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(other_is_hot, n_salts - 1).otherwise(0))))
-    if null_safe:
-        rows = rows.withColumn(_PACKED_KEY, F.struct(*keys))
-        other = other.withColumn(_PACKED_KEY, F.struct(*keys)).drop(*keys)
-        keys = [_PACKED_KEY]
-    return rows.join(other, keys + salt, how).drop(_SALT, _PACKED_KEY)
+    if not hot:
+        return equi_join(left, right, keys, how, null_safe=null_safe)
+
+    n_salts = shuffle_width(left.sparkSession)
+    right_is_hot = is_hot([F.col(key).try_cast(left.schema[key].dataType) for key in keys], hot)
+    left = left.withColumn(_SALT, F.when(is_hot(keys, hot), F.spark_partition_id() % n_salts).otherwise(0))
+    right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(right_is_hot, n_salts - 1).otherwise(0))))
+    return equi_join(left, right, [*keys, _SALT], how, null_safe=null_safe).drop(_SALT)
+
+
+def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_safe: bool) -> DataFrame:
+    """A plain join that keeps one copy of the key columns. With ``null_safe``, a null key matches a null key."""
+    if not null_safe:
+        return left.join(right, list(keys), how)
+    packed = F.struct(*keys)
+    right = right.withColumn(_PACKED_KEY, packed).drop(*keys)
+    return left.withColumn(_PACKED_KEY, packed).join(right, _PACKED_KEY, how).drop(_PACKED_KEY)
 
 
 def join_both_ends(pairs: Saved, items: DataFrame, key: str) -> DataFrame:
@@ -80,19 +96,34 @@ def join_both_ends(pairs: Saved, items: DataFrame, key: str) -> DataFrame:
     joined = pairs.frame
     for end in ("a", "b"):
         renamed = items.toDF(*(end if name == key else f"{name}_{end}" for name in items.columns))
-        joined = salted_join(joined, renamed, end, hot=find_hot_keys(pairs, [end]))
+        joined = balanced_join(joined, renamed, end, hot=find_hot_keys(pairs, [end]))
     return joined
 
 
-def lookup_join(
-    rows: DataFrame | Saved, lookup: DataFrame, on: str | Sequence[str], how: str = "left", *, null_safe: bool = False
-) -> DataFrame:
-    """Join to a table that is usually small: broadcast it if its measured size allows, else use a salted join."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    measured = save(lookup, n_bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if (measured.metrics["n_bytes"] or 0) <= limit:
-        return salted_join(rows, F.broadcast(measured.frame), on, how, null_safe=null_safe, hot=[])
-    return salted_join(rows, measured.frame, on, how, null_safe=null_safe)
+def with_group_aggregates(rows: Rows, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to every row some aggregates over its group, as an unordered window does. Null keys form a group.
+
+    Ordinary groups do go through a window. The rows of hot groups are not shuffled at all: they are aggregated
+    where they lie, and the results, of which there are at most ``MAX_HOT_KEYS``, are broadcast back to them.
+    """
+    frame, hot = frame_of(rows), find_hot_keys(rows, keys)
+    windowed = {name: aggregate.over(Window.partitionBy(*keys)) for name, aggregate in aggregates.items()}
+    if not hot:
+        return frame.withColumns(windowed)
+    hot_rows = frame.where(is_hot(keys, hot))
+    results = hot_rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    hot_rows = equi_join(hot_rows, F.broadcast(results), keys, "left", null_safe=True)
+    return frame.where(~is_hot(keys, hot)).withColumns(windowed).unionByName(hot_rows)
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int | None) -> bool:
+    """Whether a measured size is known and small enough to send to every executor."""
+    return n_bytes is not None and n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """How many rows it takes for work to be worth spreading over several tasks."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -100,6 +131,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def frame_of(rows: DataFrame | Saved) -> DataFrame:
+def frame_of(rows: Rows) -> DataFrame:
     """The DataFrame behind rows that may have been saved."""
     return rows.frame if isinstance(rows, Saved) else rows
+
+
+def _suits_one_task(rows: Rows) -> bool:
+    """Whether there are too few rows for skew to matter: by their count, or as Spark would even broadcast them."""
+    if isinstance(rows, Saved):
+        return rows.n_rows < hot_key_rows(rows.frame.sparkSession)
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

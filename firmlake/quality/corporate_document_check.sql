@@ -1,13 +1,13 @@
 WITH documents AS (
     SELECT documento_socio, count(*) AS n_rows,
-           [TRY_CAST(documento_socio[place] AS INTEGER) FOR place IN range(1, 15)] AS digits
+           [TRY_CAST(documento_socio[i] AS INTEGER) FOR i IN range(1, 15)] AS digits
     FROM partners
     WHERE tipo_socio = 1
     GROUP BY documento_socio
 ), weighed AS (
     SELECT *,
-           list_sum([digits[place] * [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2][place] FOR place IN range(1, 13)]) % 11 AS r1,
-           list_sum([digits[place] * [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2][place] FOR place IN range(1, 14)]) % 11 AS r2
+           list_sum([digits[i] * [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2][i] FOR i IN range(1, 13)]) % 11 AS r1,
+           list_sum([digits[i] * [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2][i] FOR i IN range(1, 14)]) % 11 AS r2
     FROM documents
 )
 SELECT documento_socio, n_rows,

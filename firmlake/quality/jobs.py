@@ -1,10 +1,18 @@
 """The data-quality checks as ready-made jobs over a folder of extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake.operators.relational import apply_layout
 from firmlake.plans.warehouse import Warehouse
-from firmlake.quality.keys import find_duplicate_keys, find_orphan_keys, reconcile_layers, recount_distinct_partners
+from firmlake.quality.deliveries import audit_feed, measure_drift
+from firmlake.quality.keys import (
+    find_duplicate_keys,
+    find_orphan_keys,
+    find_repair_effects,
+    reconcile_layers,
+    recount_distinct_partners,
+)
 from firmlake.quality.landing import audit_archives, ingest_with_quarantine
 from firmlake.quality.master import store_company_master
 from firmlake.quality.values import (
@@ -13,9 +21,15 @@ from firmlake.quality.values import (
     find_unknown_codes,
     profile_columns,
 )
-from firmlake.registry import COMPANIES, PARTNERS
+from firmlake.registry import COMPANIES, DATASETS, PARTNERS
 from firmlake.sources.extracts import Extracts
 
+# The fields that hold one of few codes, and whose distribution should therefore be steady.
+CODED_FIELDS = {
+    COMPANIES: ("natureza_juridica", "qualificacao_responsavel", "cod_porte"),
+    PARTNERS: ("tipo_socio", "codigo_qualificacao_socio", "pais", "age_band"),
+}
+
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every downloaded file whether it unpacks, what it holds and whether it duplicates another."""
@@ -31,15 +45,29 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse_dir: str
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls and distinct values, and find the lengths and the commonest value, of every bronze column."""
     extracts = Extracts(spark, data_dir)
-    tables = {COMPANIES.name: extracts.table("raw_companies"), PARTNERS.name: extracts.table("raw_partners")}
-    return profile_columns(tables)
+    return profile_columns({dataset.name: extracts.bronze(dataset) for dataset in DATASETS})
+
+
+def release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each coded field has moved since the earlier release, to catch a broken release early."""
+    extracts, drifts = Extracts(spark, data_dir), []
+    for dataset, fields in CODED_FIELDS.items():
+        prior = apply_layout(extracts.prior_bronze(dataset), dataset.text_layout)
+        drifts.append(measure_drift(prior, apply_layout(extracts.bronze(dataset), dataset.text_layout), fields))
+    return DataFrame.unionByName(*drifts)
+
+
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per feed and day how many changes were published, how many came twice and how many came late."""
+    extracts = Extracts(spark, data_dir)
+    audits = {dataset.name: audit_feed(extracts.feed(dataset)) for dataset in DATASETS}
+    return DataFrame.unionByName(*(audit.select(F.lit(name).alias("dataset"), "*") for name, audit in audits.items()))
 
 
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw values that silver cannot convert and stores as null."""
     extracts = Extracts(spark, data_dir)
-    tables = {COMPANIES: extracts.table("raw_companies"), PARTNERS: extracts.table("raw_partners")}
-    return find_conversion_losses(tables)
+    return find_conversion_losses({dataset: extracts.bronze(dataset) for dataset in DATASETS})
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +99,12 @@ def orphan_partner_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_orphan_keys(extracts.companies(), extracts.partners())
 
 
+def key_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which companies gold gets wrong because their keys, or their partners', lost zeros or gained spaces."""
+    extracts = Extracts(spark, data_dir)
+    return find_repair_effects(extracts.companies(), extracts.partners())
+
+
 def distinct_partner_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the companies whose count includes a partner twice, and whether they are targets only for that."""
     extracts = Extracts(spark, data_dir)
@@ -79,5 +113,5 @@ def distinct_partner_recount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_company_master(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one cleaned row per repaired company key, and set aside the rows whose key is beyond repair."""
-    bronze = Extracts(spark, data_dir).table("raw_companies")
+    bronze = Extracts(spark, data_dir).bronze(COMPANIES)
     return store_company_master(Warehouse.at(spark, warehouse_dir), bronze).read()

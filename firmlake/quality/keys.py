@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.aggregates import sum_where
+from firmlake.functions.aggregates import any_match, sum_where
 from firmlake.functions.identifiers import repair_key
-from firmlake.operators.relational import flag_where
-from firmlake.operators.skew import salted_join
-from firmlake.plans.gold import DEFAULT_RULES, Rules, summarize_partners
+from firmlake.operators.relational import fill_defaults, flag_where
+from firmlake.operators.skew import balanced_join
+from firmlake.plans.gold import DEFAULT_RULES, WITHOUT_PARTNERS, Rules, summarize_partners
 from firmlake.registry import PARTNERSHIP_KEY
+from firmlake.scratch import save
 
 
 def reconcile_layers(companies: DataFrame, partners: DataFrame) -> DataFrame:
@@ -60,12 +61,40 @@ def find_orphan_keys(companies: DataFrame, partners: DataFrame) -> DataFrame:
     return joined.select("cnpj", "n_rows", "repaired_key", F.col("company_key").isNotNull().alias("repair_matches"))
 
 
+def find_repair_effects(companies: DataFrame, partners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """List the company keys whose indicators would change if keys were repaired, with both sets of indicators."""
+    repaired_key = repair_key(F.col("cnpj")).alias("repaired_key")
+    summary = save(summarize_partners(partners, rules)).frame
+    repaired_summary = summary.groupBy(repaired_key).agg(
+        F.sum("qtde_socios").alias("repaired_qtde_socios"),
+        F.bool_or("flag_socio_estrangeiro").alias("repaired_foreign"),
+    )
+    keys = companies.groupBy("cnpj").agg(any_match(rules.has_target_size()).alias("has_target_size"))
+    keys = fill_defaults(keys.join(summary, "cnpj", "left"), WITHOUT_PARTNERS)
+    compared = keys.select("*", repaired_key).join(repaired_summary, "repaired_key")
+
+    count, repaired_count = F.col("qtde_socios"), F.col("repaired_qtde_socios")
+    differs = (count != repaired_count) | (F.col("flag_socio_estrangeiro") != F.col("repaired_foreign"))
+    return compared.where(differs).select(
+        "cnpj",
+        "repaired_key",
+        count,
+        "flag_socio_estrangeiro",
+        (F.col("has_target_size") & (count > rules.more_than)).alias("doc_alvo"),
+        repaired_count,
+        "repaired_foreign",
+        (F.col("has_target_size") & (repaired_count > rules.more_than)).alias("repaired_doc_alvo"),
+    )
+
+
 def recount_distinct_partners(companies: DataFrame, partners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List the company rows whose count includes a partner more than once, with the target flag under both counts."""
+    """List the company rows whose count includes a partner twice, with the target flag under both counts."""
     named = partners.dropna(subset=["cnpj", "nome_socio"])
     partnerships = named.groupBy(*PARTNERSHIP_KEY).agg(F.count("*").alias("n_rows"))
-    counts = partnerships.groupBy("cnpj").agg(F.sum("n_rows").alias("qtde_socios"), F.count("*").alias("distinct_socios"))
+    counts = partnerships.groupBy("cnpj").agg(
+        F.sum("n_rows").alias("qtde_socios"), F.count("*").alias("distinct_socios")
+    )
     inflated = counts.where(F.col("qtde_socios") != F.col("distinct_socios"))
-    rows = salted_join(companies.select("cnpj", "cod_porte"), inflated, "cnpj")
+    rows = balanced_join(companies.select("cnpj", "cod_porte"), inflated, "cnpj")
     rows = flag_where(rows, "doc_alvo", rules.is_target())
     return flag_where(rows, "doc_alvo_distinct", rules.is_target("distinct_socios")).drop("cod_porte")

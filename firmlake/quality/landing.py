@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import with_group_aggregates
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import COMPANIES, DATASETS, PARTNERS
 from firmlake.scratch import save
@@ -41,8 +41,7 @@ def audit_archives(files: DataFrame) -> DataFrame:
             F.arrow_udf(inspect, from_arrow_type(_CONTENT))("file_bytes").alias("content"),
         )
     )
-    originals = inspected.frame.groupBy("digest").agg(F.min("archive_name").alias("original"))
-    return salted_join(inspected, originals, "digest").select(
+    return with_group_aggregates(inspected, ["digest"], original=F.min("archive_name")).select(
         "archive_name",
         "n_bytes",
         F.col("content.unpacked_bytes").isNotNull().alias("readable"),
@@ -78,7 +77,7 @@ def ingest_with_quarantine(warehouse: Warehouse, lines: DataFrame, dialect: Dial
         checked = checked.withColumn("reason", line_defect(F.col("line_text"), dataset.width, dialect))
         sound = checked.where(F.col("reason").isNull()).select("line_text")
         warehouse.bronze(dataset).replace(split_lines(sound, dataset.width, dialect))
-        rejected.append(checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_text", "reason"))
+        rejected.append(checked.dropna(subset="reason").select("file_name", "line_no", "line_text", "reason"))
     return warehouse.table("bronze/quarantine").replace(DataFrame.unionByName(*rejected))
 
 

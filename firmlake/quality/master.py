@@ -27,7 +27,8 @@ def clean_companies(companies: DataFrame) -> DataFrame:
     )
     n_nulls = sum(F.isnull(name).cast("int") for name in _ATTRIBUTES)
     keys = cleaned.dropna(subset="cnpj").groupBy("cnpj")
-    best = keys.agg(F.min(F.struct(n_nulls, *nulls_last(*_ATTRIBUTES))).alias("best"), F.count("*").alias("n_source_rows"))
+    fullest = F.min(F.struct(n_nulls, *nulls_last(*_ATTRIBUTES)))
+    best = keys.agg(fullest.alias("best"), F.count("*").alias("n_source_rows"))
     return best.select("cnpj", *(f"best.{name}" for name in _ATTRIBUTES), "n_source_rows")
 
 

@@ -82,7 +82,8 @@ def check_corporate_documents(companies: DataFrame, partners: DataFrame) -> Data
 def _cells(name: str, table: DataFrame) -> DataFrame:
     """One row of weight 1 per cell, and one of weight 0 per column so that an empty table is profiled too."""
     cells = table.unpivot([], None, "column_name", "value").withColumn("n", F.lit(1))
-    headings = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"), F.lit(0).alias("n"))
+    column_name = F.explode(F.lit(table.columns)).alias("column_name")
+    headings = table.sparkSession.range(1, numPartitions=1).select(column_name, F.lit(0).alias("n"))
     return cells.unionByName(headings, allowMissingColumns=True).withColumn("dataset", F.lit(name))
 
 

@@ -8,9 +8,11 @@ from firmlake.operators.relational import Field
 # Partner types (tipo_socio).
 CORPORATE, PERSON, FOREIGN = 1, 2, 3
 
-# Company size codes (cod_porte): micro, small and other.
-SIZE_CODES = ("01", "03", "05")
-SMALL = "03"
+# Company size codes (cod_porte): micro, small and any larger.
+MICRO, SMALL, LARGER = SIZE_CODES = ("01", "03", "05")
+
+# The two oldest of the nine age bands of people.
+OLDEST_AGE_BANDS = (8, 9)
 
 # Kinds of change in a feed.
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -28,7 +30,7 @@ PARTNERSHIP_KEY = ("cnpj", *PARTNER_KEY)
 
 @dataclass(frozen=True)
 class Dataset:
-    """One of the registry's files: its table name, the suffix of its file names, what changes address, and its fields.
+    """One of the registry's files: its table name, its file name suffix, what a change addresses, and its fields.
 
     ``silver_layout`` gives the published silver table. ``full_layout`` gives every field, with money exact.
     """
@@ -44,6 +46,16 @@ class Dataset:
         """The number of fields on a line."""
         return len(self.full_layout)
 
+    @property
+    def raw_schema(self) -> str:
+        """The columns of the dataset as delivered: positional and all text."""
+        return ", ".join(f"{field.source} string" for field in self.full_layout)
+
+    @property
+    def feed_schema(self) -> str:
+        """The columns of the dataset's change feed."""
+        return ", ".join([*(f"{name} {dtype}" for name, dtype in FEED_COLUMNS.items()), self.raw_schema])
+
     @property
     def text_layout(self) -> tuple[Field, ...]:
         """Every field under its name but left as text, for comparing what was delivered."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.aggregates import exact_total
 from firmlake.operators.ordering import first_rows
 from firmlake.operators.quantiles import percent_of, ranked_values, value_at_percent
-from firmlake.operators.skew import lookup_join
+from firmlake.operators.skew import balanced_join
 from firmlake.plans.gold import summarize_partners
 from firmlake.scratch import save
 
@@ -47,19 +47,20 @@ def estimate_quantiles(companies: DataFrame, percents: Sequence[int] = PERCENTS,
         F.percentile_approx("estimate", [percent / 100 for percent in percents], accuracy).alias("estimates"),
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "estimate")
-    estimates = sketched.select("natureza_juridica", "n_amounts", by_percent)
+    estimates = save(sketched.select("natureza_juridica", "n_amounts", by_percent))
     # The sketch works in doubles, which lose the cents of huge amounts, so each estimate is traced to a real one.
-    traced = lookup_join(amounts, estimates, ["natureza_juridica", "estimate"], "inner", null_safe=True)
-    return traced.groupBy("natureza_juridica", "percent", "n_amounts").agg(F.min("capital_social").alias("capital_social"))
+    traced = balanced_join(amounts, estimates, ["natureza_juridica", "estimate"], null_safe=True)
+    quantiles = traced.groupBy("natureza_juridica", "percent", "n_amounts")
+    return quantiles.agg(F.min("capital_social").alias("capital_social"))
 
 
 def rank_by_capital(companies: DataFrame, partners: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` keys with the greatest capital in each legal form, ties to the smaller key, with their partner counts."""
+    """Each legal form's ``n`` keys with the greatest capital, ties to the smaller key, with their partner counts."""
     complete = companies.dropna(subset=["cnpj", "natureza_juridica", "capital_social"])
     keys = complete.groupBy("natureza_juridica", "cnpj").agg(F.max("capital_social").alias("capital_social"))
-    top = save(first_rows(keys, ["natureza_juridica"], [F.desc("capital_social"), "cnpj"], n)).frame
-    their_partners = lookup_join(partners, top.select("cnpj"), "cnpj", "semi")
-    counted = top.join(summarize_partners(their_partners), "cnpj", "left").fillna({"qtde_socios": 0})
+    top = save(first_rows(keys, ["natureza_juridica"], [F.desc("capital_social"), "cnpj"], n))
+    their_partners = balanced_join(partners, top, "cnpj", "semi")
+    counted = top.frame.join(summarize_partners(their_partners), "cnpj", "left").fillna({"qtde_socios": 0})
     return counted.select("natureza_juridica", "position", "cnpj", "capital_social", "qtde_socios")
 
 
@@ -71,7 +72,7 @@ def find_capital_outliers(companies: DataFrame, factor: int = 100, min_peers: in
     capital, median = F.col("capital_social"), F.col("peer_median")
     positive = companies.where(capital > 0).select("cnpj", *_PEERS, capital)
     ranked = ranked_values(positive, _PEERS, "capital_social").where(F.col("n_values") >= min_peers)
-    medians = ranked.groupBy(*_PEERS).agg(value_at_percent("capital_social", 50).alias("peer_median"))
+    medians = save(ranked.groupBy(*_PEERS).agg(value_at_percent("capital_social", 50).alias("peer_median")))
     direction = F.when(capital >= median * factor, "high").when(capital * factor <= median, "low")
-    judged = lookup_join(positive, medians, _PEERS, "inner", null_safe=True).withColumn("direction", direction)
+    judged = balanced_join(positive, medians, _PEERS, null_safe=True).withColumn("direction", direction)
     return judged.dropna(subset="direction").select("cnpj", *_PEERS, capital, median, "direction")

@@ -1,5 +1,6 @@
 WITH medians AS (
-    SELECT cod_porte, natureza_juridica, list(capital_social ORDER BY capital_social)[(count(*) + 1) // 2] AS peer_median
+    SELECT cod_porte, natureza_juridica,
+           list(capital_social ORDER BY capital_social)[(count(*) + 1) // 2] AS peer_median
     FROM companies
     WHERE capital_social > 0
     GROUP BY cod_porte, natureza_juridica

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from firmlake.functions.aggregates import nulls_last
 from firmlake.functions.conversions import lenient_int
 from firmlake.operators.relational import attach_summary, fill_defaults
-from firmlake.operators.skew import lookup_join
-from firmlake.registry import PARTNER_KEY
+from firmlake.operators.skew import balanced_join
+from firmlake.registry import OLDEST_AGE_BANDS, PARTNER_KEY, PERSON
+from firmlake.scratch import save
 
 # Coded column: its code list, and the column that takes the description.
 _DESCRIBED = {
@@ -21,7 +22,7 @@ def describe_codes(companies: DataFrame, codes: DataFrame) -> DataFrame:
     columns = ["cnpj", "razao_social"]
     for coded, (code_list, described) in _DESCRIBED.items():
         entries = codes.where(F.col("code_list") == code_list).select("code", "description").toDF(coded, described)
-        companies = lookup_join(companies, entries, coded)
+        companies = balanced_join(companies, save(entries), coded, "left")
         columns += [coded, described]
     return companies.select(*columns)
 
@@ -39,3 +40,16 @@ def name_responsible_partners(companies: DataFrame, partners: DataFrame) -> Data
     )
     rows = fill_defaults(attach_summary(companies.select("cnpj", role), holders, ["cnpj", role]), {"n_candidates": 0})
     return rows.select("cnpj", role, "n_candidates", "chosen.nome_socio", "chosen.documento_socio", "chosen.entered_on")
+
+
+def find_succession_candidates(key_indicators: DataFrame, partners: DataFrame) -> DataFrame:
+    """List the registered keys all of whose partners are people in the oldest age bands.
+
+    A partner of unknown type or age might be a successor, so one such row keeps a company off the list.
+    """
+    is_old = F.coalesce((F.col("tipo_socio") == PERSON) & F.col("age_band").isin(*OLDEST_AGE_BANDS), F.lit(False))
+    ages = partners.groupBy("cnpj").agg(
+        F.bool_and(is_old).alias("all_old"), F.min("age_band").alias("youngest_age_band")
+    )
+    candidates = key_indicators.join(ages.where("all_old"), "cnpj")
+    return candidates.select("cnpj", "youngest_age_band", "qtde_socios", "doc_alvo", "capital_social")

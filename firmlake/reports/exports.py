@@ -1,13 +1,12 @@
 """Files for other teams: the targets as delimited text, and companies with their partners as JSON documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.aggregates import nulls_last
 from firmlake.operators.ordering import OrderedGroups
-from firmlake.operators.skew import find_hot_keys, salted_join
+from firmlake.operators.skew import find_hot_keys, is_hot
 from firmlake.registry import PARTNER_KEY
-from firmlake.scratch import save
 from firmlake.sources.tables import Table
 
 PAGE_SIZE = 500
@@ -34,28 +33,34 @@ def export_targets(indicators: DataFrame, folder: Table) -> Table:
     return folder.replace(targets, "csv", _DELIMITED_OPTIONS)
 
 
-def page_partners(key_indicators: DataFrame, partners: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def page_partners(companies: DataFrame, partners: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Nest each company's distinct named partners, ordered by name and document, in pages numbered from 1.
 
-    A company without partners gets one empty page. Nearly all companies fit one page and need no ranking;
-    only the others go through the sliced sort, and no list ever grows beyond a page.
+    A company without partners gets one empty page. For ordinary companies, ranking, nesting and joining share
+    one shuffle by key. Only huge ones go through the sliced sort, and no list ever grows beyond a page.
     """
-    sizes = save(key_indicators.select("cnpj", "qtde_socios")).frame
-    n_named = F.col("qtde_socios")
-    named = partners.dropna(subset=["cnpj", "nome_socio"]).select("cnpj", F.struct(*nulls_last(*PARTNER_KEY)).alias("partner"))
-    hot = find_hot_keys(named, ["cnpj"])
+    keys = companies.select("cnpj").dropna().distinct()
+    partner = F.struct(*nulls_last(*PARTNER_KEY)).alias("partner")
+    named = partners.dropna(subset=["cnpj", "nome_socio"]).select("cnpj", partner)
+    huge = find_hot_keys(named, ["cnpj"])
+    is_huge = is_hot(["cnpj"], huge)
 
-    of_small = salted_join(named, sizes.where(n_named <= page_size), "cnpj", "semi", hot=hot)
-    of_large = salted_join(named, sizes.where(n_named > page_size), "cnpj", "semi", hot=hot).distinct()
-    of_large = OrderedGroups.of(of_large, ["cnpj"], ["partner"]).with_total_before("position", F.lit(1)).rows()
+    position = F.dense_rank().over(Window.partitionBy("cnpj").orderBy("partner")) - 1
+    filled = _nest(named.where(~is_huge).withColumn("position", position), page_size)
+    pages = keys.where(~is_huge).join(filled, "cnpj", "left")
+    pages = pages.withColumns({"page": F.coalesce("page", F.lit(1)), "partners": F.coalesce("partners", F.array())})
+    if not huge:
+        return pages
 
+    # There are at most MAX_HOT_KEYS huge keys to broadcast.
+    of_huge = named.where(is_huge).join(F.broadcast(keys.where(is_huge)), "cnpj", "semi").distinct()
+    of_huge = OrderedGroups.of(of_huge, ["cnpj"], ["partner"]).with_total_before("position", F.lit(1)).rows()
+    return pages.unionByName(_nest(of_huge, page_size))
+
+
+def _nest(numbered: DataFrame, page_size: int) -> DataFrame:
+    """Gather partners into pages by their ``position`` from 0."""
+    page = (F.floor(F.col("position") / page_size) + 1).cast("int").alias("page")
     in_order = F.sort_array(F.collect_set("partner"))
     listed = F.transform(in_order, lambda partner: F.struct(*(partner[name].alias(name) for name in PARTNER_KEY)))
-    first_page = F.lit(1).alias("page")
-    page = (F.floor(F.col("position") / page_size) + 1).cast("int").alias("page")
-    return (
-        of_large.groupBy("cnpj", page)
-        .agg(listed.alias("partners"))
-        .union(of_small.groupBy("cnpj").agg(first_page, listed))
-        .union(sizes.where(n_named == 0).select("cnpj", first_page, F.array()))
-    )
+    return numbered.groupBy("cnpj", page).agg(listed.alias("partners"))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from firmlake.plans.gold import attach_indicators, indicators_by_key
 from firmlake.plans.warehouse import Warehouse
 from firmlake.reports.capital import estimate_quantiles, find_capital_outliers, rank_by_capital, summarize_capital
-from firmlake.reports.companies import describe_codes, name_responsible_partners
+from firmlake.reports.companies import describe_codes, find_succession_candidates, name_responsible_partners
 from firmlake.reports.exports import export_targets, page_partners
 from firmlake.reports.partners import (
     count_foreign_by_country,
     count_monthly_entries,
     list_portfolios,
     measure_representatives,
+    measure_retention,
     tabulate_partner_mix,
 )
 from firmlake.reports.sketches import estimate_distinct, find_frequent_partners, sketch_entry_years
@@ -39,7 +40,7 @@ def target_since(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick one percent of the companies with each combination of flags for a manual audit, the same on every run."""
+    """Pick one percent of the companies with each combination of flags for a manual audit, the same every time."""
     extracts = Extracts(spark, data_dir)
     return draw_audit_sample(indicators_by_key(extracts.companies(), extracts.partners()))
 
@@ -77,6 +78,13 @@ def responsible_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_responsible_partners(extracts.companies(), extracts.partners())
 
 
+def succession_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the companies that are likely to change hands, because all of their partners are old."""
+    extracts = Extracts(spark, data_dir)
+    partners = extracts.partners()
+    return find_succession_candidates(indicators_by_key(extracts.companies(), partners), partners)
+
+
 def foreign_partners_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each country's foreign partners, the companies that they are in and the targets among those."""
     extracts = Extracts(spark, data_dir)
@@ -96,6 +104,12 @@ def monthly_partner_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_monthly_entries(Extracts(spark, data_dir).partners())
 
 
+def partner_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, by year of entry, what share of the earlier release's partners are still in their company."""
+    extracts = Extracts(spark, data_dir)
+    return measure_retention(extracts.prior_partners(), extracts.partners())
+
+
 def partner_mix_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the corporate, personal, foreign and other partners of each legal form."""
     extracts = Extracts(spark, data_dir)
@@ -108,7 +122,7 @@ def representative_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_partners(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a sketch per entry year, and estimate from those the distinct partners and companies by year and to date."""
+    """Store a sketch per entry year, and estimate from those the distinct partners and companies."""
     sketches = Warehouse.at(spark, warehouse_dir).table("gold/entry_year_sketches")
     return estimate_distinct(sketches.replace(sketch_entry_years(Extracts(spark, data_dir).partners())).read())
 
@@ -128,8 +142,7 @@ def target_company_export(spark: SparkSession, data_dir: str, warehouse_dir: str
 def company_partner_documents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write each company as JSON documents of up to 500 nested partners, and list what each document spans."""
     extracts = Extracts(spark, data_dir)
-    partners = extracts.partners()
-    pages = page_partners(indicators_by_key(extracts.companies(), partners), partners)
+    pages = page_partners(extracts.companies(), extracts.partners())
     documents = Warehouse.at(spark, warehouse_dir).table("exports/company_documents").replace(pages, "json").read()
     names = F.col("partners.nome_socio")
     return documents.select(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.changes.releases import follow_partnerships
 from firmlake.functions.aggregates import exact_total
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import balanced_join
 from firmlake.registry import CORPORATE, FOREIGN, PARTNER_KEY, PARTNERSHIP_KEY, PERSON
 
 _TYPE_COUNTS = {"n_corporate": CORPORATE, "n_person": PERSON, "n_foreign": FOREIGN}
@@ -26,7 +27,7 @@ def count_foreign_by_country(key_indicators: DataFrame, partners: DataFrame, cod
 def list_portfolios(key_indicators: DataFrame, partners: DataFrame, min_companies: int = 2) -> DataFrame:
     """Per named partner in several registered companies: their number, the targets among them and their capital."""
     named = partners.dropna(subset=["cnpj", "nome_socio"]).select(*PARTNERSHIP_KEY)
-    holdings = salted_join(named, key_indicators.select("cnpj", "doc_alvo", "capital_social"), "cnpj").distinct()
+    holdings = balanced_join(named, key_indicators.select("cnpj", "doc_alvo", "capital_social"), "cnpj").distinct()
     portfolios = holdings.groupBy(*PARTNER_KEY).agg(
         F.count("*").alias("n_companies"),
         F.count_if("doc_alvo").alias("n_targets"),
@@ -37,7 +38,8 @@ def list_portfolios(key_indicators: DataFrame, partners: DataFrame, min_companie
 
 def count_monthly_entries(partners: DataFrame) -> DataFrame:
     """Per partner type and month with entries: that month's, all so far, and those of the last twelve months."""
-    months = partners.dropna(subset="entered_on").groupBy("tipo_socio", F.trunc("entered_on", "month").alias("entry_month"))
+    month = F.trunc("entered_on", "month").alias("entry_month")
+    months = partners.dropna(subset="entered_on").groupBy("tipo_socio", month)
     # After the aggregation a type has one row per month, so the window is small however many partners there are.
     by_month = Window.partitionBy("tipo_socio").orderBy(F.year("entry_month") * 12 + F.month("entry_month"))
     return months.agg(F.count("*").alias("n_entries")).withColumns(
@@ -48,6 +50,13 @@ def count_monthly_entries(partners: DataFrame) -> DataFrame:
     )
 
 
+def measure_retention(prior: DataFrame, current: DataFrame) -> DataFrame:
+    """Per year of entry, null if unknown: the earlier release's named partnerships, and the share that lasted."""
+    cohorts = follow_partnerships(prior, current, entry_year=F.year("entered_on")).groupBy("entry_year")
+    counts = cohorts.agg(F.count("*").alias("n_partnerships"), F.count_if(~F.col("has_left")).alias("n_stayed"))
+    return counts.withColumn("retention", F.col("n_stayed") / F.col("n_partnerships"))
+
+
 def tabulate_partner_mix(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Per legal form: its distinct keys, and their partner rows by type. A key with several forms counts in each."""
     of_type = {name: F.count_if(F.col("tipo_socio") == code) for name, code in _TYPE_COUNTS.items()}

@@ -1,5 +1,6 @@
 WITH holders AS (
-    SELECT cnpj, READ_INT(codigo_qualificacao_socio) AS qualificacao_responsavel, nome_socio, documento_socio, entered_on
+    SELECT cnpj, READ_INT(codigo_qualificacao_socio) AS qualificacao_responsavel,
+           nome_socio, documento_socio, entered_on
     FROM partners
     WHERE nome_socio IS NOT NULL
 ), chosen AS (
@@ -8,6 +9,7 @@ WITH holders AS (
     WINDOW seat AS (PARTITION BY cnpj, qualificacao_responsavel)
     QUALIFY row_number() OVER (seat ORDER BY entered_on NULLS LAST, nome_socio, documento_socio NULLS LAST) = 1
 )
-SELECT cnpj, qualificacao_responsavel, coalesce(n_candidates, 0) AS n_candidates, nome_socio, documento_socio, entered_on
+SELECT cnpj, qualificacao_responsavel, coalesce(n_candidates, 0) AS n_candidates,
+       nome_socio, documento_socio, entered_on
 FROM companies
 LEFT JOIN chosen USING (cnpj, qualificacao_responsavel)

@@ -28,7 +28,8 @@ def cube_indicators(indicators: DataFrame) -> DataFrame:
     finest = indicators.groupBy(*dimensions).agg(*(measure.alias(name) for name, measure in measures.items()))
     level = F.lit(_CUBE_LEVELS)[F.grouping_id().cast("int")]
     cube = finest.cube(*dimensions).agg(level.alias("level"), *(F.sum(name).alias(name) for name in measures))
-    return cube.select("level", *dimensions, *measures, (F.col("n_targets") / F.col("n_companies")).alias("target_share"))
+    target_share = F.col("n_targets") / F.col("n_companies")
+    return cube.select("level", *dimensions, *measures, target_share.alias("target_share"))
 
 
 def sweep_thresholds(indicators: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake import folders
+from firmlake.functions.aggregates import total_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,10 +29,11 @@ def release_scratch(spark: SparkSession) -> None:
 
 @dataclass(frozen=True)
 class Saved:
-    """A result written to scratch, with its row count and the metrics that were measured while writing it."""
+    """A result written to scratch, with its size and the metrics that were measured while writing it."""
 
     frame: DataFrame
     n_rows: int
+    n_bytes: int | None
     metrics: dict[str, Any]
     _path: str
 
@@ -48,11 +50,16 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
+    measured = write_measured(frame, path, n_rows=F.count("*"), n_bytes=total_bytes(frame.schema), **metrics)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    return Saved(stored, measured.pop("n_rows"), measured.pop("n_bytes"), measured, path)
+
+
+def write_measured(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
+    """Write new Parquet files, and compute some aggregates over their rows in the same pass."""
     observation = Observation()
-    measures = [measure.alias(name) for name, measure in metrics.items()]
-    frame.observe(observation, F.count("*").alias("n_rows"), *measures).write.parquet(path)
-    measured = dict(observation.get)
-    return Saved(spark.read.schema(frame.schema).parquet(path), measured.pop("n_rows"), measured, path)
+    frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())).write.parquet(path)
+    return dict(observation.get)
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -7,10 +7,26 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.conversions import lenient_int
 from firmlake.operators.relational import apply_layout
-from firmlake.registry import COMPANIES, PARTNERS
+from firmlake.registry import COMPANIES, PARTNERS, Dataset
 from firmlake.scratch import scratch_path
 from firmlake.sources.landing import restore_binary_files, restore_text_files
 
+SCHEMAS = {
+    "raw_companies": COMPANIES.raw_schema,
+    "raw_partners": PARTNERS.raw_schema,
+    "prior_companies": COMPANIES.raw_schema,
+    "prior_partners": PARTNERS.raw_schema,
+    "company_changes": COMPANIES.feed_schema,
+    "partner_changes": PARTNERS.feed_schema,
+    "landed_archives": "archive_name string, file_bytes binary",
+    "landed_lines": "file_name string, line_no bigint, line_text string",
+    "registry_codes": "code_list string, code string, description string",
+}
+
+_CURRENT_RELEASE = {COMPANIES: "raw_companies", PARTNERS: "raw_partners"}
+_PRIOR_RELEASE = {COMPANIES: "prior_companies", PARTNERS: "prior_partners"}
+_FEED = {COMPANIES: "company_changes", PARTNERS: "partner_changes"}
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -18,7 +34,7 @@ class Extracts:
 
     - ``raw_companies``, ``raw_partners``: the current release, positional and all text.
     - ``prior_companies``, ``prior_partners``: an earlier release in the same form.
-    - ``company_changes``, ``partner_changes``: the feeds of changes since the current release.
+    - ``company_changes``, ``partner_changes``: the feeds of changes since the current release, in order of arrival.
     - ``landed_archives``, ``landed_lines``: downloaded files, and the lines of extracted ones.
     - ``registry_codes``: descriptions of legal forms, roles and countries.
     """
@@ -27,8 +43,20 @@ class Extracts:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        """A table with its declared columns."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def bronze(self, dataset: Dataset) -> DataFrame:
+        """The current release with the fields that its files really have, so that loading it notices a missing one."""
+        return self.spark.read.parquet(self._path(_CURRENT_RELEASE[dataset]))
+
+    def prior_bronze(self, dataset: Dataset) -> DataFrame:
+        """The earlier release, positional and all text."""
+        return self.table(_PRIOR_RELEASE[dataset])
+
+    def feed(self, dataset: Dataset) -> DataFrame:
+        """The changes since the current release, with their fields positional and all text."""
+        return self.table(_FEED[dataset])
 
     def companies(self) -> DataFrame:
         """The current companies with every field named and typed."""
@@ -40,11 +68,11 @@ class Extracts:
 
     def prior_companies(self) -> DataFrame:
         """The companies of the earlier release with every field named and typed."""
-        return apply_layout(self.table("prior_companies"), COMPANIES.full_layout)
+        return apply_layout(self.prior_bronze(COMPANIES), COMPANIES.full_layout)
 
     def prior_partners(self) -> DataFrame:
         """The partners of the earlier release with every field named and typed."""
-        return apply_layout(self.table("prior_partners"), PARTNERS.full_layout)
+        return apply_layout(self.prior_bronze(PARTNERS), PARTNERS.full_layout)
 
     def codes(self) -> DataFrame:
         """One row per ``code_list`` and readable integer ``code``, with the smallest of its descriptions."""
@@ -58,3 +86,6 @@ class Extracts:
     def landed_text_files(self) -> str:
         """Restore the extracted files into a new landing folder, and return it."""
         return restore_text_files(self.table("landed_lines"), scratch_path(self.spark, "text-files"))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -55,8 +55,13 @@ def write_file(folder: str, name: str, chunks: Iterable[bytes]) -> int:
     """
     file_system, path = _locate(folder)
     unfinished = f"{path}/.{uuid.uuid4().hex}.part"
-    with file_system.open_output_stream(unfinished, compression=None) as stream:
-        size = sum(stream.write(chunk) for chunk in chunks)
+    stream = file_system.open_output_stream(unfinished, compression=None)
+    try:
+        with stream:
+            size = sum(stream.write(chunk) for chunk in chunks)
+    except Exception:
+        file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, f"{path}/{name}")
     return size
 

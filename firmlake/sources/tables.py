@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.operators.skew import salted_join
 from firmlake import folders
+from firmlake.functions.aggregates import total_bytes
+from firmlake.operators.skew import Rows, balanced_join, equi_join, fits_broadcast, frame_of
+from firmlake.scratch import Saved, save, write_measured
 
 _REMOVED = "_removed"
 _LAYER = "_layer"
@@ -34,6 +36,7 @@ class _Commit:
     run_id: str | None = None
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    patched_key_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,20 @@ class Table:
         """The rows of a version, by default the current one. Later writes do not change the DataFrame."""
         return self._rows(self._load(version))
 
+    def read_keys(self, keys: Saved) -> DataFrame:
+        """The current rows that match some values of the table's key, or of a part of it.
+
+        The rows are picked before patches are applied, so the rest of the table is joined once instead of twice.
+        """
+        commit, columns = self._load(), keys.frame.columns
+        if not commit.patches:
+            return balanced_join(self._base(commit), keys, columns, "semi", null_safe=True)
+        if not set(columns) <= set(commit.key):
+            raise ValueError(f"{columns} is no part of {commit.key}, the key of {self.path}")
+        layers = _stack(self._base(commit), self._patches(commit))
+        picked = save(balanced_join(layers, keys, columns, "semi", null_safe=True))
+        return self._top_rows(commit, picked, picked.frame.where(F.col(_LAYER) > 0))
+
     def replace(
         self,
         rows: DataFrame,
@@ -92,28 +109,41 @@ class Table:
         if removed is not None:
             patch = patch.unionByName(removed.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         folder = self._new_folder(previous)
-        patch.write.parquet(f"{self.path}/{folder}")
+        measured = write_measured(patch, f"{self.path}/{folder}", key_bytes=total_bytes(rows.select(*key).schema))
 
-        patched = replace(commit, run_id=None, key=list(key), patches=[*commit.patches, folder])
+        patches, key_bytes = [*commit.patches, folder], commit.patched_key_bytes + measured["key_bytes"]
+        patched = replace(commit, run_id=None, key=list(key), patches=patches, patched_key_bytes=key_bytes)
         if len(patched.patches) > self.max_patches:
             return self.replace(self._rows(patched), commit.file_format, commit.options)
         return self._publish(patched, previous)
 
     def _rows(self, commit: _Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        base = self.spark.read.load(f"{self.path}/{commit.folder}", commit.file_format, schema, **commit.options)
         if not commit.patches:
-            return base
-        reader = self.spark.read.schema(StructType(list(schema)).add(_REMOVED, "boolean"))
+            return self._base(commit)
+        patches = self._patches(commit)
+        return self._top_rows(commit, _stack(self._base(commit), patches), patches)
+
+    def _base(self, commit: _Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        return self.spark.read.load(f"{self.path}/{commit.folder}", commit.file_format, schema, **commit.options)
+
+    def _patches(self, commit: _Commit) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema).add(_REMOVED, "boolean"))
         layers = [
             reader.parquet(f"{self.path}/{folder}").withColumn(_LAYER, F.lit(layer))
             for layer, folder in enumerate(commit.patches, start=1)
         ]
-        patches = reduce(DataFrame.unionByName, layers)
-        top_layers = patches.groupBy(*commit.key).agg(F.max(_LAYER).alias(_TOP_LAYER))
-        rows = base.withColumn(_LAYER, F.lit(0)).unionByName(patches.where(~F.col(_REMOVED)).drop(_REMOVED))
-        rows = salted_join(rows, top_layers, commit.key, "left", null_safe=True)
-        return rows.where(F.col(_LAYER) == F.coalesce(_TOP_LAYER, F.lit(0))).select(*schema.names)
+        return reduce(DataFrame.unionByName, layers)
+
+    def _top_rows(self, commit: _Commit, layers: Rows, patches: DataFrame) -> DataFrame:
+        """Keep, of each key, the rows of the last layer that mentions it."""
+        tops = patches.groupBy(*commit.key).agg(F.max(_LAYER).alias(_TOP_LAYER))
+        if fits_broadcast(self.spark, commit.patched_key_bytes):
+            rows = equi_join(frame_of(layers), F.broadcast(tops), commit.key, "left", null_safe=True)
+        else:
+            rows = balanced_join(layers, tops, commit.key, "left", null_safe=True)
+        on_top = F.col(_LAYER) == F.coalesce(_TOP_LAYER, F.lit(0))
+        return rows.where(on_top & ~F.col(_REMOVED)).drop(_LAYER, _TOP_LAYER, _REMOVED)
 
     def _load(self, version: int | None = None) -> _Commit:
         version = self.version() if version is None else version
@@ -133,3 +163,7 @@ class Table:
     @staticmethod
     def _new_folder(previous: int) -> str:
         return f"v{previous + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _stack(base: DataFrame, patches: DataFrame) -> DataFrame:
+    return base.withColumns({_REMOVED: F.lit(False), _LAYER: F.lit(0)}).unionByName(patches)

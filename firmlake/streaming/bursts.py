@@ -23,7 +23,8 @@ def live_sessions(warehouse: Warehouse, partner_changes: DataFrame, gap_seconds:
     only has to chain slots, and a late change that bridges two sessions needs no retraction.
     """
     changes = partner_changes.dropna(subset="cnpj").select("change_id", "cnpj", "changed_at", "change_kind")
-    slots = changes.dropDuplicates(["change_id"]).groupBy("cnpj", time_slot(F.col("changed_at"), gap_seconds).alias("slot"))
+    slot = time_slot(F.col("changed_at"), gap_seconds).alias("slot")
+    slots = changes.dropDuplicates(["change_id"]).groupBy("cnpj", slot)
     totals = slots.agg(
         F.min("changed_at").alias("first_at"),
         F.max("changed_at").alias("last_at"),

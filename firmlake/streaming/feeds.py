@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.changes.feeds import CHANGE_ORDER, is_delete, last_changes
+from firmlake.changes.feeds import CHANGE_ORDER, LATE_HOURS, is_delete, is_late, last_changes
 from firmlake.functions.conversions import utc_day
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import FEED_COLUMNS, FOREIGN, INSERT, PARTNERSHIP_KEY
@@ -11,14 +11,13 @@ from firmlake.scratch import save
 from firmlake.streaming.runner import LiveTable, append_to, upsert_into
 
 
-def live_change_log(warehouse: Warehouse, partner_changes: DataFrame, late_hours: int = 48) -> dict[str, LiveTable]:
-    """Log each distinct change once: in 'late' if published over ``late_hours`` after taking effect, else 'on_time'."""
+def live_change_log(warehouse: Warehouse, partner_changes: DataFrame, hours: int = LATE_HOURS) -> dict[str, LiveTable]:
+    """Log each distinct change once: in 'late' if published over ``hours`` after taking effect, else in 'on_time'."""
     changes = partner_changes.select(*FEED_COLUMNS, *PARTNERSHIP_KEY)
-    is_late = F.unix_micros("published_at") - F.unix_micros("changed_at") > late_hours * 3_600_000_000
     # Copies of a change take the same route, so each table needs to remember only its own ids.
     return {
         route: append_to(changes.where(on_route).dropDuplicates(["change_id"]), warehouse.path(f"live/changes_{route}"))
-        for route, on_route in {"on_time": ~is_late, "late": is_late}.items()
+        for route, on_route in {"on_time": ~is_late(hours), "late": is_late(hours)}.items()
     }
 
 
@@ -55,4 +54,4 @@ def live_foreign_alerts(warehouse: Warehouse, partner_changes: DataFrame, key_in
     alerts = first.select("cnpj", "hit.change_id", "hit.changed_at", "hit.nome_socio", "hit.pais")
     # Joining after the aggregation means that a busy company reaches the join as a single row.
     table = warehouse.table("live/foreign_partner_alerts")
-    return upsert_into(alerts, table, ["cnpj"], lambda changed: changed.join(watched, "cnpj"))
+    return upsert_into(alerts, table, ["cnpj"], lambda changed: changed.frame.join(watched, "cnpj"))

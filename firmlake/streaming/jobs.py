@@ -38,7 +38,7 @@ def stream_gold_indicators(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def stream_change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Log every partner change once, late ones in a table of their own, and return both logs with their route."""
-    replay = Replay.of_rows(Extracts(spark, data_dir).table("partner_changes"))
+    replay = Replay.of_rows(Extracts(spark, data_dir).feed(PARTNERS))
     logs = live_change_log(Warehouse.at(spark, warehouse_dir), watch_changes(spark, replay.inbox, PARTNERS))
     play([replay], *logs.values())
     return DataFrame.union(*(log.read().withColumn("route", F.lit(route)) for route, log in logs.items()))
@@ -46,7 +46,7 @@ def stream_change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def stream_daily_partner_moves(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep daily counts of partners joining, leaving and being updated, revised when changes come late."""
-    replay = Replay.of_rows(Extracts(spark, data_dir).table("partner_changes"))
+    replay = Replay.of_rows(Extracts(spark, data_dir).feed(PARTNERS))
     moves = live_daily_moves(Warehouse.at(spark, warehouse_dir), watch_changes(spark, replay.inbox, PARTNERS))
     play([replay], moves)
     return moves.read()
@@ -54,7 +54,7 @@ def stream_daily_partner_moves(spark: SparkSession, data_dir: str, warehouse_dir
 
 def stream_company_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each company's newest state, in whatever order its changes arrive."""
-    replay = Replay.of_rows(Extracts(spark, data_dir).table("company_changes"))
+    replay = Replay.of_rows(Extracts(spark, data_dir).feed(COMPANIES))
     state = live_company_state(Warehouse.at(spark, warehouse_dir), watch_changes(spark, replay.inbox, COMPANIES))
     play([replay], state)
     return state.read()
@@ -62,7 +62,7 @@ def stream_company_state(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def stream_filing_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Gather each company's partner changes into sessions that 30 quiet minutes end, which shows restructurings."""
-    replay = Replay.of_rows(Extracts(spark, data_dir).table("partner_changes"))
+    replay = Replay.of_rows(Extracts(spark, data_dir).feed(PARTNERS))
     sessions = live_sessions(Warehouse.at(spark, warehouse_dir), watch_changes(spark, replay.inbox, PARTNERS))
     play([replay], sessions)
     return sessions.read()
@@ -71,8 +71,8 @@ def stream_filing_sessions(spark: SparkSession, data_dir: str, warehouse_dir: st
 def stream_linked_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Pair partners who join a company with the updates of that company within an hour, across the two feeds."""
     extracts = Extracts(spark, data_dir)
-    of_partners = Replay.of_rows(extracts.table("partner_changes"))
-    of_companies = Replay.of_rows(extracts.table("company_changes"))
+    of_partners = Replay.of_rows(extracts.feed(PARTNERS))
+    of_companies = Replay.of_rows(extracts.feed(COMPANIES))
     pairs = live_linked_changes(
         Warehouse.at(spark, warehouse_dir),
         watch_changes(spark, of_partners.inbox, PARTNERS),
@@ -85,7 +85,7 @@ def stream_linked_changes(spark: SparkSession, data_dir: str, warehouse_dir: str
 def stream_foreign_partner_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep one alert for each registered company that gains its first foreign partner."""
     extracts = Extracts(spark, data_dir)
-    replay = Replay.of_rows(extracts.table("partner_changes"))
+    replay = Replay.of_rows(extracts.feed(PARTNERS))
     alerts = live_foreign_alerts(
         Warehouse.at(spark, warehouse_dir),
         watch_changes(spark, replay.inbox, PARTNERS),

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from firmlake.operators.relational import apply_layout, flag_where, project_output
-from firmlake.operators.skew import find_hot_keys, salted_join
+from firmlake.operators.skew import balanced_join
 from firmlake.plans.gold import DEFAULT_RULES, GOLD_COLUMNS, Rules, gold_without_partners, summarize_partners
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import Dataset
+from firmlake.scratch import Saved
 from firmlake.sources.delimited import EXTRACTED_DIALECT, Dialect, watch_delimited
 from firmlake.streaming.runner import LiveTable, append_to, upsert_into
 
@@ -18,7 +19,9 @@ def live_silver(warehouse: Warehouse, dataset: Dataset, folder: str, dialect: Di
     return append_to(typed, warehouse.path(f"live/{dataset.name}"))
 
 
-def live_gold(warehouse: Warehouse, companies: DataFrame, partners: DataFrame, rules: Rules = DEFAULT_RULES) -> LiveTable:
+def live_gold(
+    warehouse: Warehouse, companies: DataFrame, partners: DataFrame, rules: Rules = DEFAULT_RULES
+) -> LiveTable:
     """Keep gold current for stored companies and a stream of partner rows.
 
     Gold starts with every company at zero partners. The state is one summary per key, and each batch
@@ -28,10 +31,9 @@ def live_gold(warehouse: Warehouse, companies: DataFrame, partners: DataFrame, r
     gold = warehouse.table("live/gold")
     if not gold.exists():
         gold.replace(gold_without_partners(companies, rules))
-    hot = find_hot_keys(companies, ["cnpj"])
 
-    def to_gold(summaries: DataFrame) -> DataFrame:
-        rows = salted_join(companies, summaries, "cnpj", hot=hot)
+    def to_gold(summaries: Saved) -> DataFrame:
+        rows = balanced_join(companies, summaries, "cnpj")
         return project_output(flag_where(rows, "doc_alvo", rules.is_target()), GOLD_COLUMNS)
 
     return upsert_into(summarize_partners(partners, rules), gold, ["cnpj"], to_gold)

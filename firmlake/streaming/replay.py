@@ -1,17 +1,16 @@
-"""Backfill: feed stored data to a stream in several deliveries, the way it would have arrived."""
+"""Backfill a live table from stored history, in instalments, so that a failure costs one instalment and not all."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmlake import folders
 from firmlake.scratch import scratch_path
 from firmlake.sources.landing import restore_text_files
 from firmlake.streaming.runner import LiveTable, catch_up
 
-N_DELIVERIES = 3
+N_INSTALMENTS = 3
 
 
 class Replay:
@@ -24,10 +23,9 @@ class Replay:
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> "Replay":
-        """Deal all rows of a table out over the deliveries at random, so that they also come late and out of order."""
+        """Cut all rows of a table, unchanged, into files to be delivered in the order in which they are stored."""
         replay = cls(rows.sparkSession)
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * N_DELIVERIES))
-        dealt.write.partitionBy("delivery").parquet(replay._waiting)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / N_INSTALMENTS)).parquet(replay._waiting)
         return replay
 
     @classmethod
@@ -45,11 +43,11 @@ class Replay:
 
 
 def play(replays: Sequence[Replay], *tables: LiveTable) -> None:
-    """Make every delivery in turn. After each, the streams resume from their stored progress, catch up and stop."""
+    """Deliver every instalment in turn. After each, the streams resume from their progress, catch up and stop."""
     for table in tables:
         if table.has_progress():
             raise ValueError(f"{table.path} has been fed before; a replay would deliver its rows twice")
-    for n_remaining in range(N_DELIVERIES, 0, -1):
+    for n_remaining in range(N_INSTALMENTS, 0, -1):
         for replay in replays:
             replay.deliver(n_remaining)
         catch_up(*tables)

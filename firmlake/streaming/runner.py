@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firmlake import folders
 from firmlake.changes.feeds import typed_changes
-from firmlake.registry import FEED_COLUMNS, Dataset
-from firmlake.scratch import save
-from firmlake.sources.delimited import positional_schema
+from firmlake.registry import Dataset
+from firmlake.scratch import Saved, save
 from firmlake.sources.tables import Table
 
 # Used for a stream unless the session sets them itself.
@@ -64,13 +63,12 @@ def catch_up(*tables: LiveTable) -> None:
 
 def watch_rows(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """Stream the positional rows of a dataset from Parquet files that appear anywhere under a folder."""
-    return _watch(spark, folder, positional_schema(dataset.width))
+    return _watch(spark, folder, dataset.raw_schema)
 
 
 def watch_changes(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """Stream a dataset's change feed, named and typed, from Parquet files that appear anywhere under a folder."""
-    header = ", ".join(f"{name} {dtype}" for name, dtype in FEED_COLUMNS.items())
-    return typed_changes(_watch(spark, folder, f"{header}, {positional_schema(dataset.width)}"), dataset.full_layout)
+    return typed_changes(_watch(spark, folder, dataset.feed_schema), dataset.full_layout)
 
 
 def append_to(rows: DataFrame, path: str) -> LiveTable:
@@ -84,7 +82,7 @@ def upsert_into(
     aggregate: DataFrame,
     table: Table,
     key: Sequence[str],
-    to_rows: Callable[[DataFrame], DataFrame] | None = None,
+    to_rows: Callable[[Saved], DataFrame] | None = None,
 ) -> LiveTable:
     """Keep a table equal to a streaming aggregate by rewriting the keys that each batch changed.
 
@@ -101,7 +99,7 @@ def upsert_into(
             return
         # State is committed by computing the batch, which therefore has to happen exactly once and in full.
         saved = save(changed)
-        table.replace_keys(to_rows(saved.frame), key)
+        table.replace_keys(to_rows(saved), key)
         saved.discard()
 
     return LiveTable(spark, table.path, aggregate.writeStream.outputMode("update").foreachBatch(upsert), table.read)

@@ -5,7 +5,7 @@ WITH company_releases AS NOT MATERIALIZED (
 ), partner_releases AS NOT MATERIALIZED (
     SELECT is_current, _c0 AS cnpj, READ_INT(_c1) AS tipo_socio, _c2 AS nome_socio, _c3 AS documento_socio,
            _c4 AS codigo_qualificacao_socio, READ_DATE(_c5) AS entered_on, READ_INT(_c6) AS pais,
-           _c7 AS representative_document, _c8 AS representative_name
+           _c7 AS representative_document, _c8 AS representative_name, READ_INT(_c10) AS age_band
     FROM (SELECT true AS is_current, * FROM raw_partners UNION ALL SELECT false, * FROM prior_partners)
 ), companies AS NOT MATERIALIZED (
     SELECT * EXCLUDE (is_current) FROM company_releases WHERE is_current

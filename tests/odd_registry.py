@@ -14,17 +14,31 @@ _NAMES = [
     "LONGO " * 900,
 ]
 _DOCUMENTS = ["***111111**", "***222222**", "***333333**", " ***111111**", "***000000**", None, ""]
-_FORMS = ["2062"] * 8 + ["2135", "2135", "02062", " 2054\t", "2062.7", "+2135", ".5", "3,0", "1e2", "2147483648", "", None]
+_FORMS = ["2062"] * 8 + [
+    *("2135", "2135", "02062", " 2054\t", "2062.7", "+2135", ".5"),
+    *("3,0", "1e2", "2147483648", "", None),
+]
 _ROLES = ["49", "49", "05", "5", " 49", "22", "77", "X", None]
 _AMOUNTS = ["1000,00"] * 6 + [
-    *("0,00", "10,00", "100000,00", "0,005", "-3,5", " 7,25 ", "12.5", "1,000", ",5", "5,", "1.000,50", "N/D", "", None),
+    *("0,00", "10,00", "100000,00", "0,005", "-3,5", " 7,25 ", "12.5", "1,000", ",5", "5,"),
+    *("1.000,50", "N/D", "", None),
     *("9999999999999999,99", "9999999999999998,01", "10000000000000000,00"),
 ]
 _SIZES = ["03"] * 6 + ["01", "05", "00", "3", " 03", "N/D", "", None]
 _TYPES = ["2"] * 8 + ["1"] * 5 + ["3", "03", " 3", "3.7", "3,0", "X", None]
-_DATES = ["20200131", "20200131", "20200229", "20201231", "20210101", "19000101", "20991231", "18991231", "20230231", None]
+_DATES = [
+    *("20200131", "20200131", "20200229", "20201231", "20210101", "19000101", "20991231"),
+    *("18991231", "20230231", None),
+]
 _COUNTRIES = [None, None, "013", "13", "105", "999", "X"]
 _RING = [(10, 11), (11, 12), (12, 10), (12, 13), (13, 12), (14, 14)]
+# Cases that chance seldom draws: a target that a larger company owns, and companies of old partners.
+_RARE_COMPANIES = [(f"0000009{n}", "RARA", "2062", "49", None, size, None) for n, size in enumerate(["05", "03", "03"])]
+_RARE_PARTNERS = [
+    *[("00000091", "1", "RARA", "00000090000100")] * 2,
+    *(("00000090", "2", name, *[None] * 7, age_band) for name, age_band in [("ZÉ LIMA", "9"), (None, "08")]),
+    *(("00000092", "2", "ZÉ LIMA", *[None] * 7, age_band) for age_band in ("9", "N/D")),
+]
 _MINUTES = [0, 0, 29, 30, 60, 60.001, 61, 120, 121, 719, 1439.99, 1440, 3000]
 
 
@@ -33,6 +47,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     companies, partners = _with_repeats(draw, _company, 150), _with_repeats(draw, _partner, 450)
     partners += [(f"{owned:08d}", "1", "HOLDING", f"{owner:08d}000100") for owner, owned in _RING]
+    companies += _RARE_COMPANIES
+    partners += _RARE_PARTNERS
     files = {"A.EMPRECSV": companies[:90], "B.EMPRECSV": companies[90:], "A.SOCIOCSV": partners[:200]}
     files |= {"b c+%.SOCIOCSV": partners[200:], "A.sociocsv": partners[:5], "A.EMPRECSV.bak": companies[:5]}
     archives = [
@@ -48,10 +64,13 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "partner_changes": _feed(draw, partners[::5] + _with_repeats(draw, _partner, 120)),
         "landed_archives": [*archives, ("copy.ZIP", archives[0][1]), ("0.zip.tmp", archives[0][1][:50])],
         "landed_lines": [
-            (name, number, line) for name, rows in files.items() for number, line in enumerate(_lines(draw, rows, "\\"), 1)
+            (name, number, line)
+            for name, rows in files.items()
+            for number, line in enumerate(_lines(draw, rows, "\\"), 1)
         ],
         "registry_codes": [
-            *(("natureza", "2062", "b"), ("natureza", "02062", "a"), ("natureza", "2054", None), ("natureza", None, "c")),
+            *(("natureza", "2062", "b"), ("natureza", "02062", "a")),
+            *(("natureza", "2054", None), ("natureza", None, "c")),
             *(("qualificacao", "49", "d"), ("qualificacao", "49", None), ("qualificacao", "X", "e")),
             *(("pais", "013", "f"), ("pais", "013", "f"), ("PAIS", "105", "g")),
         ],

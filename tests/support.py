@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.cli import parse_arguments
 from firmlake.definitions import standalone
 
 _COMPANY = {f"_c{position}": pa.string() for position in range(7)}
@@ -94,6 +95,12 @@ def select(data_dir: str, query: str) -> list[tuple]:
     return list(bag(run_sql(data_dir, standalone(query))).elements())
 
 
+def run_command(spark: SparkSession, *argv) -> None:
+    """Run a command line in the session of the tests."""
+    arguments = parse_arguments([str(argument) for argument in argv])
+    arguments.run(spark, arguments)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, except that computing them fails."""
     name, dtype = rows.dtypes[0]

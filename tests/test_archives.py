@@ -142,4 +142,4 @@ def test_downloads_land_under_their_names(spark, tmp_path):
 def test_a_failed_download_raises_and_lands_nothing(spark, tmp_path):
     with pytest.raises(PythonException):
         download_files(spark, [(tmp_path / "missing.zip").as_uri()], str(tmp_path / "landing"))
-    assert not list((tmp_path / "landing").glob("*.zip"))
+    assert not list((tmp_path / "landing").iterdir())

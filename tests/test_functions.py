@@ -35,9 +35,15 @@ CASES = {
         **{"20200229": date(2020, 2, 29), "19000101": date(1900, 1, 1), "99991231": date(9999, 12, 31)},
         **dict.fromkeys(["20230231", "18991231", "00000000", "31/01/2020", " 20200229", "20200229\n", "", None]),
     },
-    repair_key: {"1": "00000001", " 12345678 ": "12345678", **dict.fromkeys(["", "123456789", "1\n", "\t1", "A", None])},
+    repair_key: {
+        **{"1": "00000001", " 12345678 ": "12345678"},
+        **dict.fromkeys(["", "123456789", "1\n", "\t1", "A", None]),
+    },
     registration_key: {"12345678000195": "12345678", **dict.fromkeys(["1234567800019", "12345678000195 ", None])},
-    has_valid_check_digits: {"12345678000195": True, "00000000000000": True, "12345678000185": False, "12345678000194": False},
+    has_valid_check_digits: {
+        **dict.fromkeys(["12345678000195", "00000000000000"], True),
+        **dict.fromkeys(["12345678000185", "12345678000194"], False),
+    },
     squeeze_spaces: {"  a   b ": "a b", "a  b": "a  b", "  ": None, None: None},
     trigrams: {"ABAB A": ["ABA", "BAB", "AB ", "B A"], "AAAA": ["AAA"], "AB": [], None: None},
 }
@@ -76,7 +82,8 @@ def test_numbers_agree_with_decimal_arithmetic(spark, texts):
 
 def test_folding_agrees_with_unicode_normalisation(spark):
     # Characters as old as Unicode 3.2 are known to Python and to the JVM alike.
-    letters = [chr(code) for code in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(code)) not in ("Cn", "Cs", "Co")]
+    category = unicodedata.ucd_3_2_0.category
+    letters = [letter for letter in map(chr, range(0x10000)) if category(letter) not in ("Cn", "Cs", "Co")]
     names = [f"a{letter}b" for letter in letters]
     assert evaluate(spark, fold_name, names) == {name: plain_fold(name) for name in names}
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from firmlake.graphs import reachability, scores
+from firmlake.graphs import components, reachability, scores
 from firmlake.network import jobs
 from tests.support import bag, select, write_extracts
 
@@ -25,12 +25,14 @@ def write_ownership(folder, edges, foreign=()):
 def tangled_dir(tmp_path_factory):
     """A long chain into rings of odd and even length, a ladder, rings in a row, a hub and a random tangle."""
     draw = random.Random(5)
-    edges = [*pairwise(draw.sample(range(100, 170), 70) + [1]), *pairwise([*range(1, 8), 1]), (7, 8), (8, 9), (9, 8), (9, 9)]
+    edges = [*pairwise(draw.sample(range(100, 170), 70) + [1]), *pairwise([*range(1, 8), 1])]
+    edges += [(7, 8), (8, 9), (9, 8), (9, 9)]
     edges += [(200 + step, 200 + step + reach) for step in range(12) for reach in (1, 2)]
     edges += [edge for n in range(300, 318, 3) for edge in pairwise([n, n + 1, n + 2, n, n + 3])]
     edges += [(n, 400) for n in range(401, 415)] + [(400, n) for n in range(414, 430)]
     edges += [(draw.randrange(500, 550), draw.randrange(500, 550)) for _ in range(65)]
-    return write_ownership(tmp_path_factory.mktemp("tangled"), edges, foreign=[edges[3][0], 200, 201, 301, 402, 405, 520])
+    foreign = [edges[3][0], 200, 201, 301, 402, 405, 520]
+    return write_ownership(tmp_path_factory.mktemp("tangled"), edges, foreign)
 
 
 @pytest.fixture(params=["sample_dir", "tangled_dir", "odd_dir", "empty_dir"])
@@ -78,15 +80,53 @@ def influence_by_iteration(data_dir):
     return {(node, len(owned[node]), n_owners[node]): score for node, score in influence.items()}
 
 
-def test_economic_groups(spark, data_dir):
+def groups_by_search(data_dir):
+    """Each registered key with the smallest key and the size of its group."""
     keys = registered_keys(data_dir)
-    graph = undirected(seat_edges(data_dir) + [edge for edge in select(data_dir, "FROM ownership") if keys >= set(edge)])
-    expected = {}
+    owned = [edge for edge in select(data_dir, "FROM ownership") if keys >= set(edge)]
+    graph, groups = undirected(seat_edges(data_dir) + owned), {}
     for start in sorted(keys):
-        if start not in expected:
-            group = distances(graph, start).keys() & keys
-            expected |= {member: (member, start, len(group)) for member in group}
-    assert bag(jobs.economic_groups(spark, data_dir)) == Counter(expected.values())
+        if start not in groups:
+            members = distances(graph, start).keys() & keys
+            groups |= dict.fromkeys(members, (start, len(members)))
+    return groups
+
+
+def test_economic_groups(spark, data_dir):
+    expected = [(cnpj, *group) for cnpj, group in groups_by_search(data_dir).items()]
+    assert bag(jobs.economic_groups(spark, data_dir)) == Counter(expected)
+
+
+def test_group_indicators(spark, data_dir):
+    groups, expected = groups_by_search(data_dir), Counter()
+    gold = select(data_dir, "SELECT cnpj, doc_alvo, flag_socio_estrangeiro, capital_social FROM gold_by_key")
+    for (group_id, size), members in neighbours((groups[row[0]], row[1:]) for row in gold).items():
+        targets, foreign, capitals = zip(*members, strict=True)
+        amounts = [capital for capital in capitals if capital is not None]
+        if size > 1:
+            expected[group_id, size, sum(targets), sum(foreign), sum(amounts) if amounts else None] += 1
+    assert bag(jobs.group_indicators(spark, data_dir)) == expected
+
+
+def test_components_of_a_graph_that_no_task_sees_much_of(spark, monkeypatch):
+    draw = random.Random(6)
+    chain, star = list(pairwise(draw.sample(range(2000), 2000))), [(2000, leaf) for leaf in range(2001, 3500)]
+    edges = chain + star + [(draw.randrange(4000, 5000), draw.randrange(4000, 5000)) for _ in range(600)]
+    contract, sizes = components._contract, []
+
+    def measured_contract(graph, seed):
+        sizes.append(graph.n_rows)
+        return contract(graph, seed)
+
+    monkeypatch.setattr(components, "MAX_TASK_EDGES", 200)
+    monkeypatch.setattr(components, "_contract", measured_contract)
+    labels = bag(components.connected_components(spark.createDataFrame(edges, "a int, b int")))
+
+    graph = undirected([(a, b) for a, b in edges if a != b])
+    assert sorted(node for node, _ in labels.elements()) == sorted(graph)
+    for members in neighbours((label, node) for node, label in labels).values():
+        assert set(members) == distances(graph, members[0]).keys()
+    assert sizes == sorted(sizes, reverse=True) and len(sizes) <= 8
 
 
 def test_influence(spark, data_dir):
@@ -111,7 +151,8 @@ def test_ultimate_owners(spark, tangled_dir):
 
 def test_indirect_foreign_partners(spark, tangled_dir):
     graph = neighbours(select(tangled_dir, "FROM ownership"))
-    reach = {source: distances(graph, source) for (source,) in select(tangled_dir, "SELECT cnpj FROM partners WHERE tipo_socio = 3")}
+    sources = select(tangled_dir, "SELECT cnpj FROM partners WHERE tipo_socio = 3")
+    reach = {source: distances(graph, source) for (source,) in sources}
     expected = [
         (node, *min(((found[node], source) for source, found in reach.items() if node in found), default=(None, None)))
         for node in registered_keys(tangled_dir)
@@ -119,7 +160,7 @@ def test_indirect_foreign_partners(spark, tangled_dir):
     assert bag(jobs.indirect_foreign_partners(spark, tangled_dir)) == Counter(expected)
 
 
-def test_rings(spark, tangled_dir):
+def test_rings(spark, tangled_dir, any_scale):
     graph = neighbours(select(tangled_dir, "FROM ownership"))
     reach = {node: distances(graph, node) for node in registered_keys(tangled_dir)}
     rings = {node: [other for other in found if node in reach[other]] for node, found in reach.items()}
@@ -156,7 +197,8 @@ def test_communities_are_connected_and_cover_every_company(spark, data_dir):
 
 def test_communities_keep_most_seats_inside_without_a_giant(spark, sample_dir):
     community = {row[0]: row[1] for row in bag(jobs.business_communities(spark, sample_dir))}
-    shared = [held for held in neighbours((p, community[c]) for c, p in seat_edges(sample_dir)).values() if len(held) > 1]
+    by_partner = neighbours((partner, community[cnpj]) for cnpj, partner in seat_edges(sample_dir))
+    shared = [held for held in by_partner.values() if len(held) > 1]
     inside = sum(Counter(held).most_common(1)[0][1] for held in shared)
     assert inside / sum(map(len, shared)) > 0.85
     assert max(Counter(community.values()).values()) < 0.02 * len(community)

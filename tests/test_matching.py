@@ -26,7 +26,8 @@ def test_variants_under_a_crowded_document_are_found_exactly(spark, tmp_path, an
                 letters[place : place + draw.randrange(2)] = draw.choice(["", "A", "b", "Ç"])
             names.append("".join(letters))
     data_dir = write_extracts(tmp_path, raw_partners=[("1", "2", name, "***123456**") for name in names])
-    assert bag(jobs.partner_name_variants(spark, data_dir)) == bag(run_sql(data_dir, definition("matching/partner_name_variants")))
+    expected = run_sql(data_dir, definition("matching/partner_name_variants"))
+    assert bag(jobs.partner_name_variants(spark, data_dir)) == bag(expected)
 
 
 def test_a_partner_of_many_companies_does_not_pair_them_up(spark, tmp_path, monkeypatch):
@@ -57,7 +58,11 @@ def test_similar_names_are_all_true_and_nearly_complete(spark, extracts, request
 def test_crowded_bands_give_fewer_candidates_but_keep_the_matches(spark):
     draw = random.Random(4)
     stems = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=16)) for _ in range(3000)]
-    rows = [(2 * n + twin, f"{stem} COMERCIO E SERVICOS LTDA{'S' * twin}") for n, stem in enumerate(stems) for twin in (0, 1)]
+    rows = [
+        (2 * n + twin, f"{stem} COMERCIO E SERVICOS LTDA{'S' * twin}")
+        for n, stem in enumerate(stems)
+        for twin in (0, 1)
+    ]
     names = spark.createDataFrame(rows, "item bigint, name string")
     refined = candidate_pairs(names, crowded_names=16)
     assert refined.count() < candidate_pairs(names, crowded_names=10**6).count() / 3
@@ -78,7 +83,10 @@ PARTNERS = {
     ],
     "a namesake with other digits": [("6", "2", "ANA MARIA LIMA", "***654321**")],
     "a namesake who could be either": [("7", "2", "ANA MARIA LIMA", "***000000**")],
-    "another person with the same digits": [("8", "2", "JOSÉ DE SOUZA", PERSON), ("9", "2", "JOSE DE SOUZA", "***000000**")],
+    "another person with the same digits": [
+        ("8", "2", "JOSÉ DE SOUZA", PERSON),
+        ("9", "2", "JOSE DE SOUZA", "***000000**"),
+    ],
     "no name, and no lead in the company": [("10", "2", None, PERSON)],
     "a holding": [
         ("1", "1", "ALFA S.A.", "12345678000195"),
@@ -98,7 +106,8 @@ PARTNERS = {
 
 def test_identities_follow_the_real_partners(spark, tmp_path, any_scale):
     rows = [row for mentions in PARTNERS.values() for row in mentions]
-    result = jobs.resolve_partner_identities(spark, write_extracts(tmp_path, raw_partners=rows[1:] * 2, prior_partners=rows[:3]))
+    data_dir = write_extracts(tmp_path, raw_partners=rows[1:] * 2, prior_partners=rows[:3])
+    result = jobs.resolve_partner_identities(spark, data_dir)
     by_mention, found = {}, defaultdict(set)
     for row in result.collect():
         by_mention[row[:3]] = row

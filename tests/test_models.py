@@ -10,7 +10,9 @@ from tests.support import bag, select, write_extracts
 
 HELD_OUT = "coalesce(right(cnpj, 1) IN ('0', '5'), false)"
 KNOWN_COLUMNS = {
-    jobs.impute_size_code: f"SELECT cnpj, if(cod_porte IN ('01', '03', '05'), cod_porte, NULL), {HELD_OUT} FROM companies",
+    jobs.impute_size_code: (
+        f"SELECT cnpj, if(cod_porte IN ('01', '03', '05'), cod_porte, NULL), {HELD_OUT} FROM companies"
+    ),
     jobs.estimate_capital: "SELECT cnpj FROM companies",
     jobs.legal_form_from_name: (
         f"SELECT cnpj, razao_social, natureza_juridica, {HELD_OUT} FROM companies WHERE razao_social IS NOT NULL"
@@ -30,7 +32,10 @@ def split(result, label):
 
 @pytest.mark.parametrize(
     ("job", "label", "prediction", "margin"),
-    [(jobs.impute_size_code, "known_size", "predicted_size", 0.2), (jobs.legal_form_from_name, "known_form", "predicted_form", 0.35)],
+    [
+        (jobs.impute_size_code, "known_size", "predicted_size", 0.2),
+        (jobs.legal_form_from_name, "known_form", "predicted_form", 0.35),
+    ],
 )
 def test_classifiers_beat_the_commonest_class(spark, sample_dir, job, label, prediction, margin):
     training, held_out = split(job(spark, sample_dir), label)
@@ -72,7 +77,8 @@ def test_every_odd_row_gets_a_prediction(spark, odd_dir, job):
 
 @pytest.mark.parametrize("training_forms", [["2062"], ["2062", "2135"]])
 def test_held_out_rows_teach_nothing(spark, tmp_path, training_forms):
-    companies = [("00000001", f"FORM {form}", form) for form in training_forms] + [("00000005", "HELD OUT", "9999")] * 50
+    companies = [("00000001", f"FORM {form}", form) for form in training_forms]
+    companies += [("00000005", "HELD OUT", "9999")] * 50
     result = jobs.legal_form_from_name(spark, write_extracts(tmp_path, raw_companies=companies))
     assert {row.predicted_form for row in result.collect()} == set(map(int, training_forms))
 

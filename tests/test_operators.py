@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from firmlake.operators.ordering import OrderedGroups, first_rows
 from firmlake.operators.pairs import pairs_sharing_signature
 from firmlake.operators.relational import preview, require_rows
-from firmlake.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, find_hot_keys, lookup_join, salted_join
+from firmlake.operators.skew import (
+    BROADCAST_SETTING,
+    HOT_KEY_SETTING,
+    balanced_join,
+    find_hot_keys,
+    with_group_aggregates,
+)
+from firmlake.scratch import save
 from tests.support import bag, largest_partition, physical_plan, settings
 
 ONLY_SHUFFLES = {
@@ -33,34 +40,52 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, null_safe):
     other = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (3, "d"), (4, "e")], "key bigint, y string")
     plain = rows.join(other, rows.key.eqNullSafe(other.key) if null_safe else rows.key == other.key, how)
     assert len(find_hot_keys(rows, ["key"])) == 3
-    assert bag(salted_join(rows, other, "key", how, null_safe=null_safe)) == bag(plain.drop(other.key))
+    assert bag(balanced_join(rows, other, "key", how, null_safe=null_safe)) == bag(plain.drop(other.key))
 
 
 def test_joins_that_salting_would_falsify_are_refused(skewed):
     with pytest.raises(ValueError, match="full"):
-        salted_join(skewed, skewed, "key", "full")
+        balanced_join(skewed, skewed, "key", "full")
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, skewed):
     with settings(spark, ONLY_SHUFFLES):
         summary = skewed.groupBy("key").count()
         assert largest_partition(skewed.join(summary, "key", "left")) > 10_000
-        assert largest_partition(salted_join(skewed, summary, "key", "left")) < 3_000
+        assert largest_partition(balanced_join(skewed, summary, "key", "left")) < 3_000
 
 
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, skewed):
     lookup = spark.range(1000).select(F.col("id").alias("key"), F.lit("x" * 100).alias("text"))
     for limit, is_broadcast in (("1000000", True), ("100000", False)):
         with settings(spark, ONLY_SHUFFLES | {BROADCAST_SETTING: limit}):
-            assert ("BroadcastHashJoin" in physical_plan(lookup_join(skewed, lookup, "key"))) == is_broadcast
+            assert ("BroadcastHashJoin" in physical_plan(balanced_join(skewed, save(lookup), "key"))) == is_broadcast
+
+
+def test_rows_of_unknown_size_are_never_broadcast(spark, skewed):
+    nested = save(spark.range(1).select(F.col("id").alias("key"), F.array("id").alias("items")))
+    with settings(spark, ONLY_SHUFFLES):
+        assert "Broadcast" not in physical_plan(balanced_join(skewed, nested, "key"))
+
+
+def test_group_aggregates_equal_a_window_but_spread_a_hot_group(spark, skewed):
+    aggregates = {"n": F.count("*"), "last": F.max("id")}
+    with settings(spark, ONLY_SHUFFLES):
+        plain = skewed.withColumns({name: value.over(Window.partitionBy("key")) for name, value in aggregates.items()})
+        balanced = with_group_aggregates(skewed, ["key"], **aggregates)
+        assert bag(balanced) == bag(plain)
+        assert largest_partition(balanced) < 3_000 < 10_000 < largest_partition(plain)
 
 
 def test_ordered_groups_equal_plain_windows(spark, any_scale):
     draw = random.Random(3)
-    data = [(draw.choice([None, None, "hot", "hot", str(n // 2)]), n, draw.choice([None] * 20 + [n])) for n in range(300)]
+    data = [
+        (draw.choice([None, None, "hot", "hot", str(n // 2)]), n, draw.choice([None] * 20 + [n])) for n in range(300)
+    ]
     rows = spark.createDataFrame([*data, ("hot", None, 7)], "key string, place int, value int")
     in_order, value = Window.partitionBy("key").orderBy("place"), F.col("value")
-    before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_order.rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select(
         "*",
         F.coalesce(F.sum(value).over(before), F.lit(0)),
@@ -87,7 +112,8 @@ def test_first_rows_are_cut_before_the_shuffle(skewed):
 
 def test_tiles_yield_each_pair_of_a_signature_once(spark, any_scale):
     groups = {"large": range(23), "small": (1, 2), "single": (5,)}
-    signed = spark.createDataFrame([(name, item) for name in groups for item in groups[name]], "signature string, item int")
+    rows = [(name, item) for name in groups for item in groups[name]]
+    signed = spark.createDataFrame(rows, "signature string, item int")
     expected = Counter(pair for items in groups.values() for pair in combinations(items, 2))
     assert bag(pairs_sharing_signature(signed, tile_items=4)) == expected
 

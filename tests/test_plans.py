@@ -5,6 +5,7 @@ import re
 import pytest
 
 from firmlake.plans.gold import build_gold
+from firmlake.reports.exports import page_partners
 from firmlake.sources.extracts import Extracts
 from tests.support import physical_plan, settings
 
@@ -17,7 +18,8 @@ def gold_plan(spark, sample_dir):
 
 
 def test_gold_reads_only_the_fields_it_needs(gold_plan):
-    assert re.findall(r"ReadSchema: struct<(.*?)>", gold_plan) == ["_c0:string,_c5:string", "_c0:string,_c1:string,_c2:string"]
+    read_schemas = re.findall(r"ReadSchema: struct<(.*?)>", gold_plan)
+    assert read_schemas == ["_c0:string,_c5:string", "_c0:string,_c1:string,_c2:string"]
     assert "PushedFilters: [IsNotNull(_c0)]" in gold_plan
 
 
@@ -28,3 +30,9 @@ def test_gold_shuffles_each_table_once_and_partners_already_summarised(gold_plan
 
 def test_gold_stays_in_the_jvm_and_forces_no_broadcast(gold_plan):
     assert not re.search("Python|Arrow|Broadcast", gold_plan)
+
+
+def test_paging_ordinary_companies_shuffles_each_table_once(spark, sample_dir):
+    extracts = Extracts(spark, sample_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(page_partners(extracts.companies(), extracts.partners())).count("Exchange") == 2

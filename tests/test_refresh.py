@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
-from firmlake.cli import main, parse_arguments
+from firmlake.cli import main
 from firmlake.plans import refresh as refresh_module
 from firmlake.plans.bronze import ExtractedDelivery, ZippedDelivery
 from firmlake.plans.gold import Rules
@@ -13,7 +13,7 @@ from firmlake.plans.silver import store_silver, to_silver
 from firmlake.registry import COMPANIES, PARTNERS
 from firmlake.sources.jdbc import URL_VARIABLE, Database
 from firmlake.sources.tables import Table
-from tests.support import bag, change, failing, land, write_extracts, zip_bytes
+from tests.support import bag, change, failing, land, run_command, write_extracts, zip_bytes
 
 # A delivery that is made up for the tests.
 FILES = {
@@ -78,11 +78,6 @@ def zipped(tmp_path):
     return ZippedDelivery(land(tmp_path / "archives", archives))
 
 
-def run_command(spark, *argv):
-    arguments = parse_arguments([str(argument) for argument in argv])
-    arguments.run(spark, arguments)
-
-
 @pytest.mark.parametrize("kind", ["zipped", "extracted"])
 def test_a_delivery_reaches_the_database_and_a_rerun_changes_nothing(spark, warehouse, kind, request):
     database = Database.embedded(spark)

@@ -38,7 +38,8 @@ def test_distinct_estimates_are_within_three_percent(spark, data_dir):
 def test_estimated_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
     rows = select(data_dir, "SELECT natureza_juridica, capital_social FROM companies WHERE capital_social IS NOT NULL")
     result = jobs.approx_capital_quantiles(spark, data_dir).collect()
-    assert Counter(row[:2] for row in result) == Counter({(form, p) for form, _ in rows for p in (10, 25, 50, 75, 90, 99)})
+    expected_keys = {(form, percent) for form, _ in rows for percent in (10, 25, 50, 75, 90, 99)}
+    assert Counter(row[:2] for row in result) == Counter(expected_keys)
     for form, percent, n, capital in result:
         amounts = sorted(amount for of_form, amount in rows if of_form == form)
         first, last, slack = bisect_left(amounts, capital) + 1, bisect_right(amounts, capital), n / 1000 + 1
@@ -64,8 +65,13 @@ def test_exported_names_survive_any_character(spark, tmp_path):
 def test_documents_hold_every_partner_once_and_in_order(spark, tmp_path, any_scale):
     in_order = [(f"N{n:04d}", document) for n in range(400) for document in ("", "***1", None)]
     sizes = {"none": 0, "full": 500, "over": 501, "huge": 1200}
-    partners = [(key, "2", *partner) for key, size in sizes.items() for partner in reversed(in_order[:size] + in_order[: size // 9])]
-    documents = jobs.company_partner_documents(spark, write_extracts(tmp_path, raw_companies=[(key,) for key in sizes], raw_partners=partners))
+    partners = [
+        (key, "2", *partner)
+        for key, size in sizes.items()
+        for partner in reversed(in_order[:size] + in_order[: size // 9])
+    ]
+    data_dir = write_extracts(tmp_path, raw_companies=[(key,) for key in sizes], raw_partners=partners)
+    documents = jobs.company_partner_documents(spark, data_dir)
     pages = {
         (page["cnpj"], page["page"]): [(item["nome_socio"], item.get("documento_socio")) for item in page["partners"]]
         for path in files_of(documents)
@@ -81,7 +87,8 @@ def test_documents_hold_every_partner_once_and_in_order(spark, tmp_path, any_sca
 def test_every_checked_line_is_in_bronze_or_in_quarantine(spark, odd_dir, warehouse):
     quarantine = quarantine_bad_lines(spark, odd_dir, warehouse.root)
     for dataset in DATASETS:
-        checked = select(odd_dir, f"SELECT COLUMNS('_c') FROM landed_rows WHERE ends_with(file_name, '{dataset.suffix}')")
+        query = f"SELECT COLUMNS('_c') FROM landed_rows WHERE ends_with(file_name, '{dataset.suffix}')"
+        checked = select(odd_dir, query)
         sound = bag(warehouse.bronze(dataset).read())
         assert sound <= Counter(row[: dataset.width] for row in checked)
         assert sound.total() + quarantine.where(quarantine.file_name.endswith(dataset.suffix)).count() == len(checked)
@@ -91,4 +98,5 @@ def test_the_master_and_its_rejects_add_up_to_the_input(spark, odd_dir, warehous
     master = clean_company_master(spark, odd_dir, warehouse.root)
     rejected = select(odd_dir, "FROM raw_companies WHERE _c0 IS NULL OR NOT regexp_full_match(_c0, ' *[0-9]{1,8} *')")
     assert bag(warehouse.table("silver/rejected_companies").read()) == Counter(rejected)
-    assert sum(row.n_source_rows for row in master.collect()) + len(rejected) == len(select(odd_dir, "FROM raw_companies"))
+    n_cleaned = sum(row.n_source_rows for row in master.collect())
+    assert n_cleaned + len(rejected) == len(select(odd_dir, "FROM raw_companies"))

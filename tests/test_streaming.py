@@ -15,7 +15,8 @@ from firmlake.streaming.feeds import live_change_log, live_company_state, live_d
 from firmlake.streaming.jobs import stream_landed_files
 from firmlake.streaming.layers import live_gold, live_silver
 from firmlake.streaming.runner import catch_up, watch_changes, watch_rows
-from tests.support import at, bag, change, extract_table, land
+from firmlake.streaming.watch import feed_tables, watch_feeds
+from tests.support import at, bag, change, extract_table, land, run_command
 
 
 @pytest.fixture
@@ -37,7 +38,8 @@ def test_files_are_loaded_once_across_restarts(warehouse, inbox):
     first = {("1.SOCIOCSV", "1", 2, "A", None, None): 2}
     assert caught_up(live_silver(warehouse, PARTNERS, inbox)) == first
     land(Path(inbox), {"0 é.SOCIOCSV": b"2"})
-    assert caught_up(live_silver(warehouse, PARTNERS, inbox)) == first | {("0 é.SOCIOCSV", "2", None, None, None, None): 1}
+    second = {("0 é.SOCIOCSV", "2", None, None, None, None): 1}
+    assert caught_up(live_silver(warehouse, PARTNERS, inbox)) == first | second
 
 
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, warehouse, inbox, monkeypatch):
@@ -96,3 +98,21 @@ def test_a_backfill_refuses_a_table_that_already_has_rows(spark, odd_dir, wareho
     stream_landed_files(spark, odd_dir, warehouse.root)
     with pytest.raises(ValueError, match="twice"):
         stream_landed_files(spark, odd_dir, warehouse.root)
+
+
+def test_the_watch_command_updates_every_live_table(spark, warehouse, tmp_path):
+    of_companies, of_partners = land(tmp_path / "companies", {}), land(tmp_path / "partners", {})
+    deliver(of_companies, "company_changes", change(1, "U", 0, "1"))
+    deliver(of_partners, "partner_changes", change(1, "I", 5, "1", "2"), (2, "D", at(6), at(9000), "1", "2"))
+    feeds = ("--company-changes", of_companies, "--partner-changes", of_partners)
+    run_command(spark, "watch", "--warehouse", warehouse.root, *feeds)
+    tables = feed_tables(warehouse, of_companies, of_partners)
+    assert {name: table.read().count() for name, table in tables.items()} == dict.fromkeys(tables, 1)
+
+
+def test_one_failing_stream_stops_the_watch(spark, warehouse, inbox, tmp_path):
+    # A feed file that is damaged on purpose.
+    of_companies = land(tmp_path / "companies", {"0.parquet": b"not Parquet"})
+    with pytest.raises(StreamingQueryException, match="0.parquet"):
+        watch_feeds(warehouse, of_companies, inbox, every_seconds=1)
+    assert not spark.streams.active

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
+from firmlake.scratch import save
 from firmlake.sources.tables import Table
 from tests.support import bag, failing
 
@@ -47,12 +48,14 @@ def test_keyed_updates_agree_with_a_list_across_compactions(spark, table, any_sc
     draw, keys = random.Random(1), [None, "", "a", "b", "c", "d"]
     expected = [("a", 0)] * 9 + [(key, 0) for key in keys]
     table.replace(spark.createDataFrame(expected, SCHEMA))
+    some_keys = save(spark.createDataFrame([(key,) for key in keys[:3]], "key string"))
     for step in range(1, 8):
         rows, removed = [(draw.choice(keys), step) for _ in range(3)], draw.sample(keys, 2)
         gone = spark.createDataFrame([(key,) for key in removed], "key string")
         table.replace_keys(spark.createDataFrame(rows, SCHEMA), ["key"], gone)
         expected = [row for row in expected if row[0] not in [*removed, *dict(rows)]] + rows
         assert bag(table.read()) == Counter(expected)
+        assert bag(table.read_keys(some_keys)) == Counter(row for row in expected if row[0] in keys[:3])
 
 
 def test_an_update_writes_only_the_change(spark, table, tmp_path):
@@ -67,5 +70,7 @@ def test_updates_must_fit_the_table(spark, table):
     table.replace(rows).replace_keys(rows, ["key"])
     with pytest.raises(ValueError, match="updated by"):
         table.replace_keys(rows, ["value"])
+    with pytest.raises(ValueError, match="no part of"):
+        table.read_keys(save(rows.select("value")))
     with pytest.raises(ValueError, match="holds"):
         table.replace_keys(rows.selectExpr("key", "string(value) AS value"), ["key"])
