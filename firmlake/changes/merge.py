@@ -7,7 +7,7 @@ from firmlake.plans.gold import DEFAULT_RULES, Rules, build_gold
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import COMPANIES, FEED_COLUMNS, PARTNERS, Dataset
 from firmlake.scratch import save
-from firmlake.sources.tables import Table
+from firmlake.sources.tables import REMOVED, Table
 
 
 def merge_changes(warehouse: Warehouse, dataset: Dataset, feed: DataFrame) -> Table:
@@ -18,8 +18,7 @@ def merge_changes(warehouse: Warehouse, dataset: Dataset, feed: DataFrame) -> Ta
     times, so successive batches must be merged in order; merging a batch twice is harmless.
     """
     last = last_changes(typed_changes(feed, dataset.silver_layout).dropna(subset="cnpj"), dataset.key)
-    rows = last.where(~is_delete()).drop(*FEED_COLUMNS)
-    return warehouse.silver(dataset).replace_keys(rows, dataset.key, removed=last.where(is_delete()))
+    return warehouse.silver(dataset).patch(last.withColumn(REMOVED, is_delete()).drop(*FEED_COLUMNS), dataset.key)
 
 
 def update_gold(

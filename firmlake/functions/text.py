@@ -26,11 +26,6 @@ def fold_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.upper(strip_accents(name)), "[^A-Z0-9]+", " "))
 
 
-def trigrams(text: Column) -> Column:
-    """The distinct three-character substrings of a text, found in one pass over it."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))
-
-
 @cache
 def _accent_table() -> tuple[str, str]:
     """Composed Latin letters and their base letters. Spark has no Unicode normalisation of its own."""

@@ -24,8 +24,8 @@ from firmlake.operators.skew import balanced_join, find_hot_keys, with_group_agg
 from firmlake.registry import FOREIGN, PARTNERSHIP_KEY
 from firmlake.scratch import Saved, save
 
-# Normalised names that stand for "not given".
-_PLACEHOLDERS = ["", "N D"]
+# The normalised name that stands for "not given".
+_PLACEHOLDER = "N D"
 _COMPANY, _PERSON, _FOREIGNER = "company:", "person:", "foreigner:"
 # A name of fewer words is too common to count as the beginning of a longer one.
 _FULL_NAME_WORDS = 3
@@ -51,9 +51,9 @@ def resolve_identities(prior: DataFrame, current: DataFrame) -> DataFrame:
 
 def normalise_name(name: Column) -> Column:
     """Upper-case words of any script, without accents, punctuation or a quoted nickname; null for a placeholder."""
-    without_nickname = F.regexp_replace(name, r'(?<=\S)\s+"[^"]*"', "")
-    words = F.trim(F.regexp_replace(F.upper(strip_accents(without_nickname)), r"[^\p{L}\p{N}]+", " "))
-    return F.when(~words.isin(_PLACEHOLDERS), words)
+    without_nickname = F.regexp_replace(strip_accents(name), r'(?<=\S)\s+"[^"]*"', "")
+    words = F.trim(F.regexp_replace(F.upper(without_nickname), r"[^\p{L}\p{N}]+", " "))
+    return F.nullif(F.nullif(words, F.lit("")), F.lit(_PLACEHOLDER))
 
 
 def _mentions(prior: DataFrame, current: DataFrame) -> DataFrame:

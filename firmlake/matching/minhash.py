@@ -1,10 +1,9 @@
 """Candidates for a join on trigram similarity, by MinHash banding (Broder 1997; Indyk and Motwani 1998)."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.matching.trigrams import band_hashes
 from firmlake.operators.pairs import pairs_sharing_signature
 from firmlake.operators.skew import with_group_aggregates
 from firmlake.scratch import save
@@ -23,7 +22,7 @@ def candidate_pairs(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> Dat
     that fell wholly on common words such as 'LOGISTICA LTDA' is shared by ever more unrelated names as the
     registry grows, so there they have to agree on a second band as well.
     """
-    banded = save(names.select("item", band_hashes(F.col("name")).alias("bands")))
+    banded = save(names.select("item", band_hashes(F.col("name"), N_BANDS, BAND_ROWS).alias("bands")))
     filed = banded.frame.select("item", F.explode("bands").alias("band"))
     shared = save(with_group_aggregates(filed, ["band"], n_names=F.count("*")).where(F.col("n_names") > 1))
     banded.discard()
@@ -39,32 +38,3 @@ def candidate_pairs(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> Dat
     pairs = pairs_sharing_signature(single.unionByName(double))
     shared.discard()
     return pairs.distinct()
-
-
-def band_hashes(name: Column) -> Column:
-    """One 64-bit hash per band of a name's MinHash signature over all of its trigrams."""
-    return F.arrow_udf(_band_hashes, "array<bigint>")(name)
-
-
-def _band_hashes(names: pa.Array) -> pa.Array:
-    """Hash a batch of names at once: each hash function is one multiplication over all trigrams of the batch."""
-    texts = names.to_pylist()
-    letters = np.frombuffer("".join(texts).encode("ascii"), np.uint8).astype(np.uint64)
-    n_trigrams = np.array([len(text) - 2 for text in texts], np.int64)
-    starts = np.cumsum(n_trigrams) - n_trigrams
-    at = np.arange(n_trigrams.sum()) + np.repeat(2 * np.arange(len(texts)), n_trigrams)
-    trigrams = _scramble(letters[at] << 16 | letters[at + 1] << 8 | letters[at + 2]).astype(np.uint32)
-
-    multipliers = _scramble(np.arange(1, N_BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    bands = np.zeros((N_BANDS, len(texts)), np.uint64)
-    for row, multiplier in enumerate(multipliers):
-        band = row // BAND_ROWS
-        bands[band] = _scramble(bands[band] + np.minimum.reduceat(trigrams * multiplier, starts))
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_BANDS, bands.T.ravel().view(np.int64))
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31

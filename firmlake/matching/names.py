@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.text import fold_name, trigrams
+from firmlake.functions.text import fold_name
 from firmlake.matching.edits import near_name_pairs
 from firmlake.matching.minhash import candidate_pairs
+from firmlake.matching.trigrams import trigram_similarity
 from firmlake.operators.skew import join_both_ends
 from firmlake.registry import PERSON, UNKNOWN_DOCUMENT
 from firmlake.scratch import save
@@ -31,8 +32,6 @@ def find_similar_names(companies: DataFrame) -> DataFrame:
     names = names.where(F.length("name") >= 3).withColumn("item", F.xxhash64("name"))
 
     pairs = join_both_ends(save(candidate_pairs(names)), names, "item")
-    pairs = pairs.withColumns({"of_a": trigrams(F.col("name_a")), "of_b": trigrams(F.col("name_b"))})
-    n_common = F.size(F.array_intersect("of_a", "of_b"))
     ends = [F.struct(F.col(f"name_{end}").alias("name"), F.col(f"cnpj_{end}").alias("cnpj")) for end in "ab"]
     first, second = F.least(*ends), F.greatest(*ends)
     measured = pairs.select(
@@ -40,6 +39,6 @@ def find_similar_names(companies: DataFrame) -> DataFrame:
         second["name"].alias("name_b"),
         first["cnpj"].alias("cnpj_a"),
         second["cnpj"].alias("cnpj_b"),
-        (n_common / (F.size("of_a") + F.size("of_b") - n_common)).alias("similarity"),
+        trigram_similarity(F.col("name_a"), F.col("name_b")).alias("similarity"),
     )
     return measured.where(F.col("similarity") >= MIN_SIMILARITY)

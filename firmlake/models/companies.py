@@ -3,47 +3,49 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.aggregates import any_match, count_present
 from firmlake.functions.conversions import lenient_int
 from firmlake.functions.text import fold_name
-from firmlake.models.learning import categories, doubling_band, predict_class, predict_number
-from firmlake.operators.relational import attach_summary
-from firmlake.registry import CORPORATE, FOREIGN, SIZE_CODES
+from firmlake.models.learning import Inputs, Learner, doubling_band
+from firmlake.registry import SIZE_CODES
 
-_CAPITAL_BANDS_PER_DIGIT = 4
+# Capitals in powers of ten. One outside the plausible range is a placeholder or a typing error, and tells nothing.
+_PLAUSIBLE_MAGNITUDES = (1, 10)
+_USUAL_MAGNITUDE = 4.5
 
 
-def profile_companies(companies: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each company row's codes and capital, with what the models know of its partners: nulls if it has none."""
-    summary = partners.groupBy("cnpj").agg(
-        count_present("nome_socio").alias("qtde_socios"),
-        any_match(F.col("tipo_socio") == FOREIGN).alias("has_foreign_partner"),
-        any_match(F.col("tipo_socio") == CORPORATE).alias("has_corporate_partner"),
-    )
-    return attach_summary(companies.drop("razao_social", "governing_body"), summary, "cnpj")
-
+def predict_size(indicators: DataFrame) -> DataFrame:
+    """Predict every company row's size code from its legal form, its capital and whether a partner is foreign.
 
-def predict_size(profiles: DataFrame) -> DataFrame:
-    """Predict every company row's size code from its legal form, role, capital and partners."""
-    capital = F.col("capital_social")
-    tokens = categories(
-        **_form_and_partners(),
-        capital_sign=F.signum(capital),
-        capital_band=F.floor(_log_capital() * _CAPITAL_BANDS_PER_DIGIT),
+    Role and partner count are left out: they follow from the legal form, and only added noise in cross-validation.
+    """
+    is_plausible = _log_capital().between(*_PLAUSIBLE_MAGNITUDES)
+    inputs = Inputs(
+        categories={
+            "form": F.col("natureza_juridica"),
+            "foreign": F.col("flag_socio_estrangeiro"),
+            "is_plausible": is_plausible,
+        },
+        numbers={"magnitude": F.when(is_plausible, F.round(_log_capital() - _USUAL_MAGNITUDE, 1)).otherwise(0)},
     )
-    known_size = F.when(F.col("cod_porte").isin(*SIZE_CODES), F.col("cod_porte"))
-    rows = profiles.withColumn("known_size", known_size)
-    predicted = predict_class(rows, tokens, "known_size", "predicted_size")
-    return predicted.select("cnpj", "known_size", "held_out", "predicted_size")
+    rows = indicators.withColumn("known_size", F.when(F.col("cod_porte").isin(*SIZE_CODES), F.col("cod_porte")))
+    return Learner(rows, ["cnpj"], "known_size", inputs).predict_class("predicted_size")
 
 
-def predict_capital(profiles: DataFrame) -> DataFrame:
+def predict_capital(indicators: DataFrame) -> DataFrame:
     """Predict the base-10 logarithm of every company row's capital from its legal form, role, size and partners."""
     size = lenient_int(F.col("cod_porte"))
-    tokens = categories(**_form_and_partners(), size=size, form_and_size=F.array("natureza_juridica", size))
-    rows = profiles.withColumn("log_capital", _log_capital())
-    predicted = predict_number(rows, tokens, "log_capital", "predicted_log_capital")
-    return predicted.select("cnpj", "log_capital", "held_out", "predicted_log_capital")
+    inputs = Inputs(
+        categories={
+            "form": F.col("natureza_juridica"),
+            "role": F.col("qualificacao_responsavel"),
+            "size": size,
+            "form_and_size": F.array("natureza_juridica", size),
+            "partners": doubling_band(F.col("qtde_socios")),
+            "foreign": F.col("flag_socio_estrangeiro"),
+        }
+    )
+    rows = indicators.withColumn("log_capital", _log_capital())
+    return Learner(rows, ["cnpj"], "log_capital", inputs).predict_number("predicted_log_capital")
 
 
 def predict_legal_form(companies: DataFrame) -> DataFrame:
@@ -52,31 +54,20 @@ def predict_legal_form(companies: DataFrame) -> DataFrame:
     All words count, and the last ones once more, since that is where 'LTDA' or 'S A' stands. Word endings
     tell the personal names of sole traders from trade names even where the words were never seen.
     """
-    named = companies.dropna(subset="razao_social").withColumn("folded", fold_name(F.col("razao_social")))
+    named = companies.dropna(subset="razao_social").withColumnRenamed("natureza_juridica", "known_form")
+    rows = named.withColumn("folded", fold_name(F.col("razao_social")))
     words = F.split("folded", " ")
-    tokens = F.concat(
-        words,
-        F.transform(words, lambda word: F.concat(F.lit("-"), F.right(word, F.lit(3)))),
-        categories(
-            last_word=F.substring_index("folded", " ", -1),
-            last_two_words=F.substring_index("folded", " ", -2),
-            n_words=F.size(words),
-        ),
+    endings = F.transform(words, lambda word: F.concat(F.lit("-"), F.right(word, F.lit(3))))
+    inputs = Inputs(
+        categories={
+            "last_word": F.substring_index("folded", " ", -1),
+            "last_two_words": F.substring_index("folded", " ", -2),
+            "n_words": F.size(words),
+        },
+        word_lists={"words": words, "endings": endings},
     )
-    rows = named.select("cnpj", "razao_social", "folded", F.col("natureza_juridica").alias("known_form"))
-    predicted = predict_class(rows, tokens, "known_form", "predicted_form")
-    return predicted.select("cnpj", "razao_social", "known_form", "held_out", "predicted_form")
+    return Learner(rows, ["cnpj", "razao_social"], "known_form", inputs).predict_class("predicted_form")
 
 
 def _log_capital() -> Column:
     return F.when(F.col("capital_social") > 0, F.log10("capital_social"))
-
-
-def _form_and_partners() -> dict[str, Column]:
-    return {
-        "form": F.col("natureza_juridica"),
-        "role": F.col("qualificacao_responsavel"),
-        "partners": doubling_band(F.col("qtde_socios")),
-        "foreign": F.col("has_foreign_partner"),
-        "corporate": F.col("has_corporate_partner"),
-    }

@@ -1,18 +1,21 @@
-"""Linear models over tokens such as 'form=2062'.
+"""Linear models over the rows of a table.
 
-Every input is a category, so null and unreadable values are simply categories of their own. Rows with equal
-tokens and label are merged into one weighted row before training: the optimiser's many passes then run over
-the distinct cases instead of over the table. Held-out rows take no part in any step of training.
+Rows with equal inputs and label are merged into one weighted case before training, so the optimiser's many
+passes run over the distinct cases instead of over the table. Held-out rows take no part in any step of training.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.scratch import Saved, save, scratch_path
+from firmlake.scratch import save, scratch_path
 
 # These bound the size of a model, which every executor holds.
 MAX_TOKENS = 1_000
@@ -22,74 +25,97 @@ _REGULARISATION = 1e-4
 _MAX_ITERATIONS = 40
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What a model sees of a row.
+
+    In ``categories``, null is a category like any other. ``numbers`` must never be null, and should be rounded
+    so that rows still merge. ``word_lists`` are arrays of texts.
+    """
+
+    categories: Mapping[str, Column]
+    numbers: Mapping[str, Column] = field(default_factory=dict)
+    word_lists: Mapping[str, Column] = field(default_factory=dict)
+
+    def columns(self) -> dict[str, Column]:
+        """All inputs by name."""
+        return {**self.categories, **self.numbers, **self.word_lists}
+
+    def tokens(self) -> Column:
+        """Over the named inputs: every word, and every category as a text such as 'form=2062'."""
+        named = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in self.categories]
+        return F.concat(F.array(*named), *self.word_lists)
+
+
+class Learner:
+    """Learns a ``label`` column from some inputs. A prediction has the ``kept`` columns, the label and ``held_out``."""
+
+    def __init__(self, rows: DataFrame, kept: Sequence[str], label: str, inputs: Inputs):
+        self._label, self._inputs, self._shown = label, inputs, [*kept, label, "held_out"]
+        prepared = rows.withColumns({**inputs.columns(), "held_out": is_held_out()})
+        self._rows = save(prepared.select(*self._shown, *inputs.columns()))
+
+    def predict_class(self, output: str) -> DataFrame:
+        """Add the likeliest value of the label, chosen among its commonest values in training."""
+        if not self._rows.n_rows:
+            return self._result(self._rows.frame, output, F.col(self._label))
+        rows, cases = self._featurise()
+        commonest = cases.groupBy(self._label).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), self._label)
+        classes = [row[self._label] for row in commonest.take(MAX_CLASSES)]
+        if len(classes) == 1:
+            return self._result(rows, output, F.lit(classes[0]))
+        numbered = cases.withColumn("label", F.array_position(F.lit(classes), F.col(self._label)) - 1)
+        model = _fit_classifier(numbered.where(F.col("label") >= 0))
+        return self._result(model.transform(rows), output, F.lit(classes)[F.col("prediction").cast("int")])
+
+    def predict_probability(self, output: str) -> DataFrame:
+        """Add the probability that a boolean label is true."""
+        if not self._rows.n_rows:
+            return self._result(self._rows.frame, output, F.lit(0.0))
+        rows, cases = self._featurise()
+        model = _fit_classifier(cases.withColumn("label", F.col(self._label).cast("int")))
+        return self._result(model.transform(rows), output, vector_to_array("probability")[1])
+
+    def predict_number(self, output: str) -> DataFrame:
+        """Add a least-squares estimate of a numeric label."""
+        if not self._rows.n_rows:
+            return self._result(self._rows.frame, output, F.lit(0.0))
+        rows, cases = self._featurise()
+        regression = LinearRegression(
+            labelCol=self._label, weightCol="weight", regParam=_REGULARISATION, standardization=False
+        )
+        return self._result(regression.fit(cases).transform(rows), output, F.col("prediction"))
+
+    def _featurise(self) -> tuple[DataFrame, DataFrame]:
+        """All rows with their ``features``, and the distinct training cases with theirs and their ``weight``."""
+        examples = self._rows.frame.where(~F.col("held_out")).dropna(subset=self._label)
+        merged = save(examples.groupBy(*self._inputs.columns(), self._label).agg(F.count("*").alias("weight")))
+        if not merged.n_rows:
+            raise ValueError(f"No row outside the held-out ones has a {self._label} to learn from")
+        rows, cases = (saved.frame.withColumn("tokens", self._inputs.tokens()) for saved in (self._rows, merged))
+
+        uses = cases.select(F.explode("tokens").alias("token"), "weight")
+        commonest = uses.groupBy("token").agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), "token")
+        vocabulary = [row.token for row in commonest.take(MAX_TOKENS)]
+        flags = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "token_flags", binary=True)
+        assembler = VectorAssembler(inputCols=["token_flags", *self._inputs.numbers], outputCol="features")
+        vectorizer = PipelineModel([flags, assembler])
+        return vectorizer.transform(rows), vectorizer.transform(cases)
+
+    def _result(self, rows: DataFrame, output: str, prediction: Column) -> DataFrame:
+        return rows.select(*self._shown, prediction.alias(output))
+
+
 def is_held_out() -> Column:
     """Whether a row is kept out of training to assess the model: about a fifth, chosen by the key's last digit."""
     return F.coalesce(F.right("cnpj", F.lit(1)).isin("0", "5"), F.lit(False))
 
 
-def categories(**inputs: Column) -> Column:
-    """One token per input."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in inputs.items()))
-
-
 def doubling_band(number: Column) -> Column:
     """Turn a count into a category: 0, 1, 2 to 3, 4 to 7 and so on."""
     return F.ceil(F.log2(number + 1))
 
 
-def predict_class(rows: DataFrame, tokens: Column, label: str, output: str) -> DataFrame:
-    """Add ``held_out`` and the likeliest value of ``label``, chosen among its commonest values in training."""
-    prepared = _prepare(rows, tokens)
-    if not prepared.n_rows:
-        return prepared.frame.withColumn(output, F.col(label))
-    featured, cases = _featurise(prepared, label)
-    commonest = cases.groupBy(label).agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), label)
-    classes = [row[label] for row in commonest.take(MAX_CLASSES)]
-    if len(classes) == 1:
-        return featured.withColumn(output, F.lit(classes[0]))
-    numbered = cases.withColumn("label", F.array_position(F.lit(classes), F.col(label)) - 1)
-    predicted = _fit_classifier(numbered.where(F.col("label") >= 0)).transform(featured)
-    return predicted.withColumn(output, F.lit(classes)[F.col("prediction").cast("int")])
-
-
-def predict_probability(rows: DataFrame, tokens: Column, label: str, output: str) -> DataFrame:
-    """Add ``held_out`` and the probability that a boolean ``label`` is true."""
-    prepared = _prepare(rows, tokens)
-    if not prepared.n_rows:
-        return prepared.frame.withColumn(output, F.lit(0.0))
-    featured, cases = _featurise(prepared, label)
-    model = _fit_classifier(cases.withColumn("label", F.col(label).cast("int")))
-    return model.transform(featured).withColumn(output, vector_to_array("probability")[1])
-
-
-def predict_number(rows: DataFrame, tokens: Column, label: str, output: str) -> DataFrame:
-    """Add ``held_out`` and a least-squares estimate of a numeric ``label``."""
-    prepared = _prepare(rows, tokens)
-    if not prepared.n_rows:
-        return prepared.frame.withColumn(output, F.lit(0.0))
-    featured, cases = _featurise(prepared, label)
-    regression = LinearRegression(
-        labelCol=label, predictionCol=output, weightCol="weight", regParam=_REGULARISATION, standardization=False
-    )
-    return regression.fit(cases).transform(featured)
-
-
-def _prepare(rows: DataFrame, tokens: Column) -> Saved:
-    return save(rows.withColumns({"held_out": is_held_out(), "tokens": tokens}))
-
-
-def _featurise(prepared: Saved, label: str) -> tuple[DataFrame, DataFrame]:
-    """All rows with their ``features``, and the distinct training cases with theirs and their ``weight``."""
-    examples = prepared.frame.where(~F.col("held_out")).dropna(subset=label)
-    cases = save(examples.groupBy("tokens", label).agg(F.count("*").alias("weight")))
-    if not cases.n_rows:
-        raise ValueError(f"No row outside the held-out ones has a {label} to learn from")
-    counts = cases.frame.select(F.explode("tokens").alias("token"), "weight").groupBy("token").sum("weight")
-    vocabulary = [row.token for row in counts.orderBy(F.desc("sum(weight)"), "token").take(MAX_TOKENS)]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    return vectorizer.transform(prepared.frame), vectorizer.transform(cases.frame)
-
-
 def _fit_classifier(cases: DataFrame) -> LogisticRegressionModel:
     # Without standardisation the penalty holds back rare tokens most, which is what keeps them from overfitting.
     model = LogisticRegression(

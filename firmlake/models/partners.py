@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.changes.releases import follow_partnerships
 from firmlake.functions.conversions import lenient_int
-from firmlake.models.learning import categories, doubling_band, predict_probability
+from firmlake.models.learning import Inputs, Learner, doubling_band
 from firmlake.operators.relational import attach_summary
 from firmlake.plans.gold import summarize_partners
 from firmlake.registry import PARTNERSHIP_KEY
@@ -18,7 +18,7 @@ def predict_exits(prior: DataFrame, current: DataFrame) -> DataFrame:
     of entry and age band, whether they have a document, and the company's number of partners, all as of the
     earlier release.
     """
-    inputs = {
+    attributes = {
         "type": F.col("tipo_socio"),
         "role": lenient_int(F.col("codigo_qualificacao_socio")),
         "entry_year": F.year("entered_on"),
@@ -26,7 +26,6 @@ def predict_exits(prior: DataFrame, current: DataFrame) -> DataFrame:
         "has_document": F.col("documento_socio").isNotNull(),
         "partners": doubling_band(F.col("qtde_socios")),
     }
-    rows = follow_partnerships(attach_summary(prior, summarize_partners(prior), "cnpj"), current, **inputs)
-    tokens = categories(**{name: F.col(name) for name in inputs})
-    predicted = predict_probability(rows, tokens, "has_left", "exit_risk")
-    return predicted.select(*PARTNERSHIP_KEY, "has_left", "held_out", "exit_risk")
+    rows = follow_partnerships(attach_summary(prior, summarize_partners(prior), "cnpj"), current, **attributes)
+    inputs = Inputs({name: F.col(name) for name in attributes})
+    return Learner(rows, PARTNERSHIP_KEY, "has_left", inputs).predict_probability("exit_risk")

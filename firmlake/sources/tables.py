@@ -20,7 +20,8 @@ from firmlake.functions.aggregates import total_bytes
 from firmlake.operators.skew import Rows, balanced_join, equi_join, fits_broadcast, frame_of
 from firmlake.scratch import Saved, save, write_measured
 
-_REMOVED = "_removed"
+REMOVED = "_removed"
+
 _LAYER = "_layer"
 _TOP_LAYER = "_top_layer"
 
@@ -60,6 +61,13 @@ class Table:
         """The id that the writer of the current version gave to ``replace``."""
         return self._load().run_id if self.exists() else None
 
+    def files_folder(self) -> str:
+        """The folder that holds the current version as plain files, for readers that know nothing of commits."""
+        commit = self._load()
+        if commit.patches:
+            raise ValueError(f"{self.path} has been patched, so its rows are not in one folder")
+        return f"{self.path}/{commit.folder}"
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not change the DataFrame."""
         return self._rows(self._load(version))
@@ -92,7 +100,14 @@ class Table:
         return self._publish(commit, previous)
 
     def replace_keys(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> "Table":
-        """Give each key that occurs in ``rows`` or ``removed`` exactly its rows in ``rows``; other keys stay.
+        """Give each key that occurs in ``rows`` or ``removed`` exactly its rows in ``rows``; other keys stay."""
+        changes = rows.withColumn(REMOVED, F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
+        return self.patch(changes, key)
+
+    def patch(self, changes: DataFrame, key: Sequence[str]) -> "Table":
+        """Give each key that occurs in ``changes`` exactly its rows there whose ``REMOVED`` column is false.
 
         In keys, null equals null. Only the change is written, so an update costs what it holds rather
         than what the table holds, and repeating it changes nothing.
@@ -102,14 +117,12 @@ class Table:
         if commit.patches and commit.key != list(key):
             raise ValueError(f"{self.path} is being updated by {commit.key}, not by {list(key)}")
         stored_types = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
-        if dict(rows.dtypes) != stored_types:
-            raise ValueError(f"{self.path} holds {stored_types}, not {dict(rows.dtypes)}")
+        given_types = dict(changes.drop(REMOVED).dtypes)
+        if given_types != stored_types:
+            raise ValueError(f"{self.path} holds {stored_types}, not {given_types}")
 
-        patch = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            patch = patch.unionByName(removed.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         folder = self._new_folder(previous)
-        measured = write_measured(patch, f"{self.path}/{folder}", key_bytes=total_bytes(rows.select(*key).schema))
+        measured = write_measured(changes, f"{self.path}/{folder}", key_bytes=total_bytes(changes.select(*key).schema))
 
         patches, key_bytes = [*commit.patches, folder], commit.patched_key_bytes + measured["key_bytes"]
         patched = replace(commit, run_id=None, key=list(key), patches=patches, patched_key_bytes=key_bytes)
@@ -128,7 +141,7 @@ class Table:
         return self.spark.read.load(f"{self.path}/{commit.folder}", commit.file_format, schema, **commit.options)
 
     def _patches(self, commit: _Commit) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema).add(_REMOVED, "boolean"))
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema).add(REMOVED, "boolean"))
         layers = [
             reader.parquet(f"{self.path}/{folder}").withColumn(_LAYER, F.lit(layer))
             for layer, folder in enumerate(commit.patches, start=1)
@@ -143,7 +156,7 @@ class Table:
         else:
             rows = balanced_join(layers, tops, commit.key, "left", null_safe=True)
         on_top = F.col(_LAYER) == F.coalesce(_TOP_LAYER, F.lit(0))
-        return rows.where(on_top & ~F.col(_REMOVED)).drop(_LAYER, _TOP_LAYER, _REMOVED)
+        return rows.where(on_top & ~F.col(REMOVED)).drop(_LAYER, _TOP_LAYER, REMOVED)
 
     def _load(self, version: int | None = None) -> _Commit:
         version = self.version() if version is None else version
@@ -166,4 +179,4 @@ class Table:
 
 
 def _stack(base: DataFrame, patches: DataFrame) -> DataFrame:
-    return base.withColumns({_REMOVED: F.lit(False), _LAYER: F.lit(0)}).unionByName(patches)
+    return base.withColumns({REMOVED: F.lit(False), _LAYER: F.lit(0)}).unionByName(patches)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firmlake import folders
 from firmlake.changes.feeds import typed_changes
+from firmlake.operators.skew import shuffle_width
 from firmlake.registry import Dataset
 from firmlake.scratch import Saved, save
 from firmlake.sources.tables import Table
@@ -42,7 +43,7 @@ class LiveTable:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger, such as ``processingTime="1 minute"`` or ``availableNow=True``."""
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _defaults(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": _state_partitions(self.spark)}):
             return self.writer.trigger(**trigger).start(checkpointLocation=self._progress)
 
     @property
@@ -109,6 +110,12 @@ def _watch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """Each partition has a state store of its own, for good: one per core on a single machine, more on a cluster."""
+    context = spark.sparkContext
+    return str(context.defaultParallelism if context.master.startswith("local") else shuffle_width(spark))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A stream copies them as it starts, so they need not last."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.aggregates import any_match, count_present
 from firmlake.functions.conversions import compact_date, decimal_comma, exact_amount, lenient_int, utc_day
 from firmlake.functions.identifiers import has_valid_check_digits, registration_key, repair_key
-from firmlake.functions.text import fold_name, squeeze_spaces, trigrams
+from firmlake.functions.text import fold_name, squeeze_spaces
 from tests.support import at, bag, settings
 
 CASES = {
@@ -45,7 +45,6 @@ CASES = {
         **dict.fromkeys(["12345678000185", "12345678000194"], False),
     },
     squeeze_spaces: {"  a   b ": "a b", "a  b": "a  b", "  ": None, None: None},
-    trigrams: {"ABAB A": ["ABA", "BAB", "AB ", "B A"], "AAAA": ["AAA"], "AB": [], None: None},
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmlake.definitions import definition
 from firmlake.matching import jobs
 from firmlake.matching.minhash import candidate_pairs
+from firmlake.matching.trigrams import trigram_similarity
 from firmlake.network import sisters
 from firmlake.network.jobs import shared_partner_pairs
 from tests.support import bag, run_sql, select, write_extracts
@@ -55,6 +56,18 @@ def test_similar_names_are_all_true_and_nearly_complete(spark, extracts, request
     assert len(found) >= 0.97 * len(expected)
 
 
+def test_similarity_counts_each_trigram_of_the_whole_name_once(spark):
+    expected = {
+        ("ABAB A", "ABAB"): 2 / 4,
+        ("AAAA", "AAA"): 1.0,
+        ("ABC", "BCD"): 0.0,
+        ("A" * 6000 + "B", "A" * 6000 + "C"): 1 / 3,
+    }
+    pairs = spark.createDataFrame(list(expected), "a string, b string").coalesce(1)
+    measured = bag(pairs.withColumn("similarity", trigram_similarity(F.col("a"), F.col("b"))))
+    assert {(a, b): similarity for a, b, similarity in measured} == expected
+
+
 def test_crowded_bands_give_fewer_candidates_but_keep_the_matches(spark):
     draw = random.Random(4)
     stems = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=16)) for _ in range(3000)]

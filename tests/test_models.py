@@ -43,6 +43,12 @@ def test_classifiers_beat_the_commonest_class(spark, sample_dir, job, label, pre
     assert (held_out[label] == held_out[prediction]).mean() > baseline + margin
 
 
+def test_size_predictions_improve_with_more_companies(spark, large_sample_dir):
+    training, held_out = split(jobs.impute_size_code(spark, large_sample_dir), "known_size")
+    baseline = (held_out.known_size == training.known_size.mode()[0]).mean()
+    assert (held_out.known_size == held_out.predicted_size).mean() > baseline + 0.23
+
+
 def test_capital_estimates_beat_the_mean(spark, sample_dir):
     training, held_out = split(jobs.estimate_capital(spark, sample_dir), "log_capital")
     baseline = (held_out.log_capital - training.log_capital.mean()).abs().mean()

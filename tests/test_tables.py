@@ -65,6 +65,14 @@ def test_an_update_writes_only_the_change(spark, table, tmp_path):
     assert spark.read.parquet(str(patch)).count() == 1
 
 
+def test_only_an_unpatched_version_is_a_folder_of_plain_files(spark, table):
+    rows = spark.createDataFrame([("a", 1)], SCHEMA)
+    table.replace(rows.union(rows)).replace(rows)
+    assert bag(spark.read.parquet(table.files_folder())) == bag(rows)
+    with pytest.raises(ValueError, match="patched"):
+        table.replace_keys(rows, ["key"]).files_folder()
+
+
 def test_updates_must_fit_the_table(spark, table):
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
     table.replace(rows).replace_keys(rows, ["key"])
