@@ -37,7 +37,8 @@ def size_as_of(partner_changes: DataFrame, company_changes: DataFrame, companies
     else 'unknown'. All three inputs are sorted into one timeline per key, which avoids a join in which every
     partner change of a busy company would meet every one of its company changes.
     """
-    released = companies.dropna(subset="cnpj").groupBy("cnpj").agg(_size(F.min("cod_porte"), F.lit("release")))
+    released = companies.groupBy("cnpj").agg(_size(F.min("cod_porte"), F.lit("release")))
+    released = _mentioned_in(partner_changes, released)
     changed = company_changes.dropna(subset="cnpj").select(
         "cnpj",
         "changed_at",
@@ -63,7 +64,7 @@ def find_conflicts(company_changes: DataFrame, companies: DataFrame) -> DataFram
     """
     columns = ("change_id", "cnpj", "changed_at", "change_kind")
     changes = company_changes.select(*columns, (~is_delete()).alias("exists"))
-    released = companies.select("cnpj", F.lit(True).alias("exists"))
+    released = _mentioned_in(changes, companies.select("cnpj").distinct()).withColumn("exists", F.lit(True))
     events = changes.unionByName(released, allowMissingColumns=True).dropna(subset="cnpj").distinct()
 
     # The release has no time and so comes first.
@@ -77,5 +78,10 @@ def find_conflicts(company_changes: DataFrame, companies: DataFrame) -> DataFram
     return timeline.select(*columns, conflict.alias("conflict")).dropna(subset="conflict")
 
 
+def _mentioned_in(changes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Of a table with one row per key, the rows that a feed touches: usually a small part of the registry."""
+    return keys.join(changes.select("cnpj").distinct(), "cnpj")
+
+
 def _size(code: Column, source: Column) -> Column:
     return F.struct(code.alias("cod_porte"), source.alias("source")).alias("size")

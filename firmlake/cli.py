@@ -14,7 +14,7 @@ from firmlake.plans.bronze import ExtractedDelivery, ZippedDelivery
 from firmlake.plans.gold import DEFAULT_RULES, Rules, preview_gold
 from firmlake.plans.refresh import refresh
 from firmlake.plans.serving import sync_gold
-from firmlake.plans.warehouse import GOLD_TABLE, Warehouse
+from firmlake.plans.warehouse import GOLD_TABLE, NativeWarehouse, Warehouse
 from firmlake.scratch import release_scratch
 from firmlake.sources.jdbc import POSTGRES_VARIABLES, URL_VARIABLE, Database
 from firmlake.sources.landing import download_files
@@ -59,6 +59,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command.add_argument("--encoding", help="default: ISO-8859-1 in archives, UTF-8 in text files")
     command.add_argument("--escape", help='what escapes a quote; default: " in archives, \\ in text files')
     command.add_argument("--run-id", help="repeat the id of a run that stopped to skip the tables that it finished")
+    command.add_argument("--table-format", help="store the layers in a transactional format such as delta")
     command.set_defaults(run=_refresh)
 
     feeds = argparse.ArgumentParser(add_help=False)
@@ -91,8 +92,9 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     delivery = replace(delivery, dialect=replace(delivery.dialect, **overrides))
     if arguments.download:
         download_files(spark, arguments.download, arguments.landing)
+    root, table_format = arguments.warehouse, arguments.table_format
     gold = refresh(
-        Warehouse(spark, arguments.warehouse),
+        NativeWarehouse(spark, root, table_format) if table_format else Warehouse(spark, root),
         delivery,
         database,
         database_table=arguments.database_table,

@@ -1,55 +1,73 @@
-"""Communities of a bipartite graph by label propagation under modularity (Barber and Clark, Phys. Rev. E 2009)."""
+"""Communities by merging along strongest ties (affinity clustering, Bateni et al., NeurIPS 2017) under modularity.
+
+Every node starts as a community. In a pass, each community picks the neighbour whose tie most exceeds what
+their sizes would give by chance, and all picks are carried out at once. The graph of the merged communities
+is far smaller than the one before, so few passes are needed.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.graphs.components import connected_components
-from firmlake.operators.skew import balanced_join, find_hot_keys, with_group_aggregates
+from firmlake.operators.skew import balanced_join, find_hot_keys, join_both_ends
 from firmlake.scratch import Saved, save
 
 
-def bipartite_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
-    """Give each ``node`` on side ``a`` of the edges (``a``, ``b``, ``weight``) a ``community``.
+def weighted_communities(edges: DataFrame, min_tie: float = 0.05, min_gain: float = 0.005) -> DataFrame:
+    """Give each ``node`` of the distinct undirected edges (``a``, ``b``, ``weight``) an arbitrary ``community`` label.
 
-    The sides take turns. With the labels of one side fixed, every node of the other can take its best label
-    independently, so labels do not oscillate. Turns end when modularity gains less than ``min_gain``. Labels
-    are then split into their connected parts; a node that is left alone has no row. A higher ``resolution``
-    gives smaller communities. With integer weights the result does not depend on partitioning.
+    Communities are connected. A tie counts only if it is at least the share ``min_tie`` of the weight at the
+    community that picks it; modularity alone would let communities grow with the graph until they are no longer
+    closely knit. Passes end with one whose ties are less than the share ``min_gain`` of all weight. Weights must
+    be large integers, which makes the result independent of partitioning.
     """
-    graph = _with_strength(_with_strength(save(edges), "a"), "b")
-    total = graph.metrics["total"] or 1
-    hot = {side: find_hot_keys(graph, [side]) for side in "ab"}
-
-    def take_turn(side: str, other_side: str, labels: Saved) -> Saved:
-        """Each node takes the neighbouring label whose pull most exceeds what the label's volume gives by chance."""
-        neighbours = with_group_aggregates(labels, ["label"], volume=F.sum("strength"))
-        neighbours = neighbours.select(F.col("node").alias(other_side), "label", "volume")
-        offers = balanced_join(graph, neighbours, other_side, hot=hot[other_side])
-        offers = offers.withColumnsRenamed({side: "node", f"strength_{side}": "strength"})
-        gain = F.sum("weight") - F.col("strength") * (F.col("volume") * (resolution / total))
-        gains = offers.groupBy("node", "strength", "label", "volume").agg(gain.alias("gain"))
-        best = gains.groupBy("node", "strength").agg(F.max(F.struct("gain", "label")).alias("best"))
-        chosen = save(best.select("node", "strength", "best.*"), modularity=F.sum("gain") / total)
-        labels.discard()
-        return chosen
-
-    nodes = graph.frame.select(F.col("a").alias("node"), F.col("strength_a").alias("strength")).distinct()
-    labels, modularity = save(nodes.withColumn("label", F.xxhash64("node"))), float("-inf")
+    graph = save(edges.withColumn("rank", F.xxhash64("a", "b")), total_volume=2 * F.sum("weight"))
+    total_volume = graph.metrics["total_volume"] or 1
+    members = save(_volumes(graph).select("node", F.col("node").alias("community")))
     while True:
-        labels = take_turn("a", "b", take_turn("b", "a", labels))
-        previous, modularity = modularity, labels.metrics["modularity"] or 0.0
-        if modularity - previous < min_gain:
-            break
-
-    labelled = save(balanced_join(graph, labels.frame.select(F.col("node").alias("a"), "label"), "a", hot=hot["a"]))
-    stars = with_group_aggregates(labelled, ["b", "label"], hub=F.min("a"))
-    parts = connected_components(stars.select(F.col("hub").alias("a"), F.col("a").alias("b")))
-    return parts.withColumnRenamed("component", "community")
-
-
-def _with_strength(edges: Saved, side: str) -> Saved:
-    """Add to every edge the total weight at its node on one side."""
-    strength = {f"strength_{side}": F.sum("weight")}
-    extended = save(with_group_aggregates(edges, [side], **strength), total=F.sum("weight"))
-    edges.discard()
-    return extended
+        picked = save(_strongest_ties(graph, total_volume, min_tie), gain=F.sum("excess") / total_volume)
+        merges = save(connected_components(picked.frame))
+        relabelled = _relabel(members, ["community"], merges)
+        if (picked.metrics["gain"] or 0) < min_gain:
+            return relabelled
+        used = (graph, members, picked, merges)
+        graph, members = save(_contract(graph, merges)), save(relabelled)
+        for saved in used:
+            saved.discard()
+
+
+def _volumes(graph: Saved) -> DataFrame:
+    """The weight at each node. A loop holds the edges inside a community, and so counts for both of its ends."""
+    ends = graph.frame.select(F.explode(F.array("a", "b")).alias("node"), "weight")
+    return ends.groupBy("node").agg(F.sum("weight").alias("volume"))
+
+
+def _strongest_ties(graph: Saved, total_volume: int, min_tie: float) -> DataFrame:
+    """For each node ``b`` that has a tie worth following, the node ``a`` at the other end of its best one."""
+    ties = join_both_ends(graph, _volumes(graph), "node").where(F.col("a") != F.col("b"))
+    excess = F.col("weight") - F.col("volume_a") / total_volume * F.col("volume_b")
+    views = [
+        F.struct(F.col(far).alias("a"), F.col(near).alias("b"), F.col(f"volume_{near}").alias("volume"))
+        for near, far in ("ab", "ba")
+    ]
+    offers = ties.select(F.round(excess).alias("excess"), "rank", F.inline(F.array(*views)))
+    strong = offers.where(F.col("excess") >= min_tie * F.col("volume"))
+    return strong.groupBy("b").agg(F.max(F.struct("excess", "rank", "a")).alias("best")).select("b", "best.*")
+
+
+def _contract(graph: Saved, merges: Saved) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    merged = _relabel(graph, ["a", "b"], merges).groupBy(*ends)
+    return merged.agg(F.sum("weight").alias("weight"), F.max("rank").alias("rank"))
+
+
+def _relabel(rows: Saved, columns: Sequence[str], merges: Saved) -> DataFrame:
+    """Replace the nodes in some columns by what they were merged into, if anything."""
+    relabelled = rows.frame
+    for column in columns:
+        lookup = merges.frame.withColumnRenamed("node", column)
+        relabelled = balanced_join(relabelled, lookup, column, "left", hot=find_hot_keys(rows, [column]))
+        relabelled = relabelled.withColumn(column, F.coalesce("component", column)).drop("component")
+    return relabelled

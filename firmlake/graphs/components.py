@@ -21,9 +21,9 @@ MAX_TASK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the undirected edges (``a``, ``b``) an arbitrary ``component`` label. Loops are ignored.
+    """Give each ``node`` of the undirected edges (``a``, ``b``) its ``component``, named after any of its nodes.
 
-    Edges with the same ``a`` tend to share a task, so put the hub of a star on that side.
+    Loops are ignored. Edges with the same ``a`` tend to share a task, so put the hub of a star on that side.
     """
     levels: list[Saved] = []
     while not levels or levels[-1].metrics["n_undecided"]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.aggregates import exact_total
-from firmlake.graphs.communities import bipartite_communities
+from firmlake.graphs.communities import weighted_communities
 from firmlake.graphs.components import connected_components, name_groups
 from firmlake.network.links import company_keys, ownership_edges, seats
 from firmlake.operators.skew import balanced_join, join_both_ends, with_group_aggregates
@@ -12,6 +12,8 @@ from firmlake.scratch import Saved, save
 
 # Weights are integers, so that their sums do not depend on the order of addition.
 _FULL_WEIGHT = 1_000_000
+# The first letter of a node tells its kind.
+_COMPANY, _PARTNER = "c", "p"
 
 
 def find_economic_groups(companies: DataFrame, partners: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def total_by_group(groups: DataFrame, key_indicators: DataFrame) -> DataFrame:
     )
 
 
-def find_communities(companies: DataFrame, partners: DataFrame, resolution: float = 1.0) -> DataFrame:
+def find_communities(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Put every registered key in a connected community of companies that mostly share partners with each other.
 
     A few nominees and holdings tie much of the registry into one economic group. Here a seat of a partner
@@ -45,9 +47,13 @@ def find_communities(companies: DataFrame, partners: DataFrame, resolution: floa
     community's smallest key; a company that shares no partner is a community of one.
     """
     keys = save(company_keys(companies))
-    weight = F.ceil(_FULL_WEIGHT / (F.col("n_companies") - 1)).alias("weight")
-    edges = _shared_seats(keys, partners).select(F.col("cnpj").alias("a"), F.col("partner").alias("b"), weight)
-    members = bipartite_communities(edges, resolution).withColumnRenamed("node", "cnpj")
+    edges = _shared_seats(keys, partners).select(
+        F.concat(F.lit(_COMPANY), "cnpj").alias("a"),
+        F.concat(F.lit(_PARTNER), F.base64("partner")).alias("b"),
+        F.ceil(_FULL_WEIGHT / (F.col("n_companies") - 1)).alias("weight"),
+    )
+    members = weighted_communities(edges).where(F.col("node").startswith(_COMPANY))
+    members = members.select(F.substr(F.col("node"), F.lit(2)).alias("cnpj"), "community")
     return _with_loners(keys, name_groups(members, "cnpj", "community", "community"), "community")
 
 

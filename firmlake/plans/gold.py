@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.aggregates import any_match, count_present
 from firmlake.operators.relational import attach_summary, fill_defaults, flag_where, preview, project_output
+from firmlake.operators.skew import balanced_join
 from firmlake.registry import FOREIGN, SMALL
+from firmlake.scratch import save
 
 GOLD_COLUMNS = ("cnpj", "qtde_socios", "flag_socio_estrangeiro", "doc_alvo")
 WITHOUT_PARTNERS = {"qtde_socios": 0, "flag_socio_estrangeiro": False}
@@ -79,3 +81,16 @@ def indicators_by_key(companies: DataFrame, partners: DataFrame, rules: Rules =
 def preview_gold(gold: DataFrame, n: int = 10) -> DataFrame:
     """The first gold rows by key, null last: the same rows on every run."""
     return preview(gold, n, [F.col("cnpj").asc_nulls_last(), "doc_alvo"])
+
+
+def build_gold_preview(
+    companies: DataFrame, partners: DataFrame, n: int = 10, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What ``preview_gold`` would show, without building gold or shuffling either table.
+
+    Among the rows of one key, only those of the target size can be targets. The first company rows in that
+    order are therefore the ones to show, and only their partners need to be summarised.
+    """
+    order = [F.col("cnpj").asc_nulls_last(), F.coalesce(rules.has_target_size(), F.lit(False))]
+    first = save(preview(companies.select("cnpj", "cod_porte"), n, order))
+    return preview_gold(build_gold(first.frame, balanced_join(partners, first, "cnpj", "semi"), rules), n)

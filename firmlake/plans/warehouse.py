@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from firmlake.registry import Dataset
 from firmlake.scratch import scratch_path
-from firmlake.sources.tables import Table
+from firmlake.sources.tables import NativeTable, Table
 
 GOLD_TABLE = "resultado_final"
 
@@ -43,3 +43,14 @@ class Warehouse:
     def gold(self) -> Table:
         """The indicators of every company."""
         return self.table(f"gold/{GOLD_TABLE}")
+
+
+@dataclass(frozen=True)
+class NativeWarehouse(Warehouse):
+    """A warehouse whose tables other tools read in a format such as 'delta'. It takes full refreshes only."""
+
+    table_format: str
+
+    def table(self, name: str) -> NativeTable:
+        """The table at a path inside the warehouse."""
+        return NativeTable(self.spark, self.path(name), self.table_format)

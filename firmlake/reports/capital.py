@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.aggregates import exact_total
+from firmlake.functions.conversions import AMOUNT_TYPE
 from firmlake.operators.ordering import first_rows
 from firmlake.operators.quantiles import percent_of, ranked_values, value_at_percent
 from firmlake.operators.skew import balanced_join
@@ -17,6 +18,8 @@ PERCENTS = (10, 25, 50, 75, 90, 99)
 _PEERS = ("cod_porte", "natureza_juridica")
 # Wide enough for any row count, and narrow enough that its product with an amount keeps its cents.
 _COUNT_TYPE = "decimal(19,0)"
+# A double keeps 15 digits, of which two are cents.
+_EXACT_AS_DOUBLE = 1e13
 
 
 def summarize_capital(companies: DataFrame) -> DataFrame:
@@ -47,11 +50,13 @@ def estimate_quantiles(companies: DataFrame, percents: Sequence[int] = PERCENTS,
         F.percentile_approx("estimate", [percent / 100 for percent in percents], accuracy).alias("estimates"),
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "estimate")
-    estimates = save(sketched.select("natureza_juridica", "n_amounts", by_percent))
+    estimates = save(sketched.select("natureza_juridica", "n_amounts", by_percent), largest=F.max(F.abs("estimate")))
+    columns = ("natureza_juridica", "percent", "n_amounts")
+    if (estimates.metrics["largest"] or 0) < _EXACT_AS_DOUBLE:
+        return estimates.frame.select(*columns, F.col("estimate").cast(AMOUNT_TYPE).alias("capital_social"))
     # The sketch works in doubles, which lose the cents of huge amounts, so each estimate is traced to a real one.
     traced = balanced_join(amounts, estimates, ["natureza_juridica", "estimate"], null_safe=True)
-    quantiles = traced.groupBy("natureza_juridica", "percent", "n_amounts")
-    return quantiles.agg(F.min("capital_social").alias("capital_social"))
+    return traced.groupBy(*columns).agg(F.min("capital_social").alias("capital_social"))
 
 
 def rank_by_capital(companies: DataFrame, partners: DataFrame, n: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.aggregates import nulls_last
 from firmlake.operators.ordering import OrderedGroups
 from firmlake.operators.skew import find_hot_keys, is_hot
+from firmlake.plans.gold import DEFAULT_RULES, Rules, attach_indicators
 from firmlake.registry import PARTNER_KEY
 from firmlake.sources.tables import Table
 
@@ -27,8 +28,9 @@ _DELIMITED_OPTIONS = {
 }
 
 
-def export_targets(indicators: DataFrame, folder: Table) -> Table:
+def export_targets(companies: DataFrame, partners: DataFrame, folder: Table, rules: Rules = DEFAULT_RULES) -> Table:
     """Replace a folder with the target company rows as ';'-delimited UTF-8 files, each with a header line."""
+    indicators = attach_indicators(companies.where(rules.has_target_size()), partners, rules)
     targets = indicators.where("doc_alvo").select(*_TARGET_COLUMNS).replace("", None, ["cnpj", "razao_social"])
     return folder.replace(targets, "csv", _DELIMITED_OPTIONS)
 

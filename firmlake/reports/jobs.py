@@ -136,7 +136,7 @@ def target_company_export(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Write the targets with their names and capital as delimited files, and read them back."""
     extracts = Extracts(spark, data_dir)
     folder = Warehouse.at(spark, warehouse_dir).table("exports/targets")
-    return export_targets(attach_indicators(extracts.companies(), extracts.partners()), folder).read()
+    return export_targets(extracts.companies(), extracts.partners(), folder).read()
 
 
 def company_partner_documents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

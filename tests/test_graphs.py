@@ -8,7 +8,8 @@ import pytest
 
 from firmlake.graphs import components, reachability, scores
 from firmlake.network import jobs
-from tests.support import bag, select, write_extracts
+from firmlake.operators.skew import HOT_KEY_SETTING
+from tests.support import bag, select, settings, write_extracts
 
 
 def key(number):
@@ -202,3 +203,21 @@ def test_communities_keep_most_seats_inside_without_a_giant(spark, sample_dir):
     inside = sum(Counter(held).most_common(1)[0][1] for held in shared)
     assert inside / sum(map(len, shared)) > 0.85
     assert max(Counter(community.values()).values()) < 0.02 * len(community)
+
+
+def test_communities_split_the_largest_group_with_high_modularity(spark, large_sample_dir):
+    community = {row[0]: row[1] for row in bag(jobs.business_communities(spark, large_sample_dir))}
+    groups = groups_by_search(large_sample_dir)
+    largest = max(groups.values(), key=lambda group: group[1])
+    seats = [(partner, community[cnpj]) for cnpj, partner in seat_edges(large_sample_dir) if groups[cnpj] == largest]
+    shared = [held for held in neighbours(seats).values() if len(held) > 1]
+    volumes = Counter(label for held in shared for label in held)
+    inside = sum(n * (n - 1) / (len(held) - 1) for held in shared for n in Counter(held).values())
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    assert inside / volumes.total() - by_chance > 0.75
+
+
+def test_communities_do_not_depend_on_partitioning(spark, sample_dir):
+    expected = bag(jobs.business_communities(spark, sample_dir))
+    with settings(spark, {HOT_KEY_SETTING: "500", "spark.sql.shuffle.partitions": "3"}):
+        assert bag(jobs.business_communities(spark, sample_dir)) == expected

@@ -144,6 +144,13 @@ def test_refresh_and_update_from_the_command_line(spark, warehouse, zipped, tmp_
     assert bag(read_published(database)) == Counter([*kept, ("00000002", 2, True, True)])
 
 
+def test_layers_can_be_stored_in_a_format_that_other_tools_read(spark, zipped, tmp_path):
+    # ORC stands in for a transactional format, whose jar the tests do without.
+    for _ in range(2):
+        run_command(spark, "refresh", "--landing", zipped.folder, "--warehouse", tmp_path, "--table-format", "orc")
+        assert bag(spark.read.orc(f"{tmp_path}/gold/resultado_final")) == GOLD
+
+
 def test_jobs_can_be_listed_and_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     main(["list"])
     assert "gold_preview" in capsys.readouterr().out
