@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 from firmlake.catalog import AREAS, all_jobs, jobs_of
 from firmlake.changes.merge import update_gold
+from firmlake.operators.relational import preview
 from firmlake.plans.bronze import ExtractedDelivery, ZippedDelivery
 from firmlake.plans.gold import DEFAULT_RULES, Rules, preview_gold
 from firmlake.plans.refresh import refresh
 from firmlake.plans.serving import sync_gold
-from firmlake.plans.warehouse import GOLD_TABLE, NativeWarehouse, Warehouse
+from firmlake.plans.warehouse import GOLD_TABLE, DeltaWarehouse, Warehouse
+from firmlake.quality.landing import audit_folder
+from firmlake.registry import DATASETS
 from firmlake.scratch import release_scratch
+from firmlake.sources.archives import Archives
 from firmlake.sources.jdbc import POSTGRES_VARIABLES, URL_VARIABLE, Database
 from firmlake.sources.landing import download_files
 from firmlake.sources.tables import Table
@@ -42,30 +46,24 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     """The command's options. Except for ``list``, ``run`` is the function that carries it out in a session."""
     parser = argparse.ArgumentParser(prog="firmlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    landing, gold, feeds = _landing_options(), _gold_options(), _feed_options()
 
-    gold = argparse.ArgumentParser(add_help=False)
-    gold.add_argument("--warehouse", required=True, help="folder of the bronze, silver and gold tables")
-    gold.add_argument("--publish", action="store_true", help="also write gold to the database in the environment")
-    gold.add_argument("--database-table", default=GOLD_TABLE, help="default: %(default)s")
-    gold.add_argument("--size-code", default=DEFAULT_RULES.size_code, help="size of a target (default: %(default)s)")
-    gold.add_argument(
-        "--more-than", type=int, default=DEFAULT_RULES.more_than, help="partners that a target exceeds (default: 1)"
-    )
+    command = commands.add_parser("audit", parents=[landing], help="show damaged and duplicate downloads")
+    command.set_defaults(run=_audit)
+
+    command = commands.add_parser("unpack", parents=[landing], help="extract the archives of a landing folder")
+    command.add_argument("--into", required=True, help="folder for the extracted files")
+    command.set_defaults(run=_unpack)
 
-    command = commands.add_parser("refresh", parents=[gold], help="rebuild every layer from a landing folder")
-    command.add_argument("--landing", required=True, help="folder of *.zip files")
+    command = commands.add_parser("refresh", parents=[landing, gold], help="rebuild every layer from a landing folder")
     command.add_argument("--download", nargs="+", default=[], metavar="URL", help="fetch these into it first")
     command.add_argument("--extracted", action="store_true", help="the folder holds text files instead of archives")
     command.add_argument("--encoding", help="default: ISO-8859-1 in archives, UTF-8 in text files")
     command.add_argument("--escape", help='what escapes a quote; default: " in archives, \\ in text files')
     command.add_argument("--run-id", help="repeat the id of a run that stopped to skip the tables that it finished")
-    command.add_argument("--table-format", help="store the layers in a transactional format such as delta")
+    command.add_argument("--delta", action="store_true", help="store the layers as Delta Lake tables")
     command.set_defaults(run=_refresh)
 
-    feeds = argparse.ArgumentParser(add_help=False)
-    feeds.add_argument("--company-changes", required=True, help="folder of Parquet files of the company feed")
-    feeds.add_argument("--partner-changes", required=True, help="folder of Parquet files of the partner feed")
-
     command = commands.add_parser("update", parents=[gold, feeds], help="apply a batch of changes to silver and gold")
     command.set_defaults(run=_update)
 
@@ -85,22 +83,57 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def _landing_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--landing", required=True, help="folder of *.zip files")
+    return options
+
+
+def _gold_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="folder of the bronze, silver and gold tables")
+    options.add_argument("--publish", action="store_true", help="also write gold to the database in the environment")
+    options.add_argument("--database-table", default=GOLD_TABLE, help="default: %(default)s")
+    options.add_argument("--size-code", default=DEFAULT_RULES.size_code, help="size of a target (default: %(default)s)")
+    options.add_argument(
+        "--more-than", type=int, default=DEFAULT_RULES.more_than, help="partners to exceed (default: %(default)s)"
+    )
+    return options
+
+
+def _feed_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--company-changes", required=True, help="folder of Parquet files of the company feed")
+    options.add_argument("--partner-changes", required=True, help="folder of Parquet files of the partner feed")
+    return options
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    audit_folder(spark, arguments.landing).where("NOT readable OR copy_of IS NOT NULL").show(truncate=False)
+
+
+def _unpack(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Archives(spark, arguments.landing).unpack(arguments.into).show(truncate=False)
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     database = _database(spark, arguments)
+    warehouse = (DeltaWarehouse if arguments.delta else Warehouse)(spark, arguments.warehouse)
     delivery = (ExtractedDelivery if arguments.extracted else ZippedDelivery)(arguments.landing)
     overrides = {name: getattr(arguments, name) for name in ("encoding", "escape") if getattr(arguments, name)}
     delivery = replace(delivery, dialect=replace(delivery.dialect, **overrides))
     if arguments.download:
         download_files(spark, arguments.download, arguments.landing)
-    root, table_format = arguments.warehouse, arguments.table_format
     gold = refresh(
-        NativeWarehouse(spark, root, table_format) if table_format else Warehouse(spark, root),
+        warehouse,
         delivery,
         database,
         database_table=arguments.database_table,
         rules=_rules(arguments),
         run_id=arguments.run_id,
     )
+    for dataset in DATASETS:
+        preview(warehouse.silver(dataset).read(), 5).show()
     preview_gold(gold).show(truncate=False)
 
 
@@ -122,7 +155,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stores_tables = "warehouse_dir" in inspect.signature(job).parameters
     result = job(spark, arguments.extracts, arguments.warehouse) if stores_tables else job(spark, arguments.extracts)
     if arguments.output:
-        Table(spark, arguments.output).replace(result)
+        print(Table(spark, arguments.output).replace(result).files_folder())
     else:
         result.show()
 

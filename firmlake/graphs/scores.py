@@ -1,5 +1,6 @@
 """Scores that flow along weighted edges, as in PageRank."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,63 +19,76 @@ def solve_scores(edges: DataFrame, base: DataFrame, tolerance: float = 1e-10) ->
     ``base`` has every ``node`` with a positive ``score``, and the weights of the edges into any ``b`` must add
     up to less than 1. Every score that is returned is within the relative ``tolerance`` of the solution.
 
-    The solution adds up the flow along paths of all lengths. Each pass doubles the lengths covered by
-    squaring the edge table, so a handful of passes do the work of over a hundred, and nodes that are on no
-    path that long take no further part. The size of the square is counted beforehand; if hubs would blow
-    it up, the passes go on with the paths that they have.
+    The solution adds up the flow along paths of all lengths. A pass doubles the lengths covered by squaring
+    the edge table, so a handful of passes do the work of over a hundred, and nodes that are on no path that
+    long take no further part. The size of the square is counted beforehand. If hubs would blow it up, the
+    pass moves the flow one step instead, which drains the leaves around the hubs.
     """
     is_settled = F.col("n_starting") + F.col("n_ending") == 0
     metrics = {
-        "change": F.max(F.col("flow") / F.col("floor")),
+        "change": F.max(F.try_divide("gain", "floor")),
         "n_settled": F.count_if(is_settled),
+        "n_drained": F.count_if((F.col("gain") == 0) & (F.col("n_ending") > 0)),
         "n_two_edge_paths": F.sum(F.col("n_starting").cast("double") * F.col("n_ending")),
     }
     paths = save(edges)
     budget = MAX_GROWTH * paths.n_rows
-    active, settled, previous, squaring = base, [], None, True
+    # The flow is the part of a score that has yet to be passed on. The floor is the flow at the last squaring.
+    active = base.withColumns({"flow": F.col("score"), "floor": F.col("score")})
+    settled, previous, squared = [], None, True
     while True:
-        # While squaring, the whole score flows on. Afterwards only the last gain does, and the floor stays put.
-        if squaring:
-            active = active.withColumns({"flow": F.col("score"), "floor": F.col("score")})
-            hot = find_hot_keys(paths, ["b"])
-        scores = save(_add_flow(active, paths.frame, hot), **metrics)
+        hot = find_hot_keys(paths, ["b"])
+        scores = save(_pass_flow_on(active, paths.frame, hot), **metrics)
         if previous and not previous.metrics["n_settled"]:
             previous.discard()
 
-        # After a gain of e times the floor, at most e times the solution is missing, and e squared while squaring.
+        # After a gain of e times the floor, at most e times the solution is missing; just after squaring, e squared.
         change = scores.metrics["change"] or 0
-        if (change**2 if squaring else change) <= tolerance:
+        if change <= (math.sqrt(tolerance) if squared else tolerance):
             paths.discard()
             return reduce(DataFrame.unionByName, settled, scores.frame).select("node", "score")
 
         if scores.metrics["n_settled"]:
             settled.append(scores.frame.where(is_settled))
         active, previous = scores.frame.where(~is_settled), scores
-        squaring = squaring and scores.metrics["n_two_edge_paths"] <= budget
-        if squaring:
+        squared = scores.metrics["n_two_edge_paths"] <= budget
+        if squared:
+            active = active.withColumns(dict.fromkeys(("flow", "floor"), F.col("flow") + F.col("gain")))
             paths = _square(paths, hot)
+        else:
+            active = active.withColumn("flow", F.col("gain"))
+            if scores.metrics["n_drained"]:
+                paths = _still_carrying(paths, active, hot)
 
 
-def _add_flow(scores: DataFrame, paths: DataFrame, hot: list[int]) -> DataFrame:
-    """Send every node's ``flow`` along the paths once, and count the paths that start and that end at it."""
+def _pass_flow_on(scores: DataFrame, paths: DataFrame, hot: list[int]) -> DataFrame:
+    """Add to each score its ``gain`` from the flow along the paths, and count the paths that start and end there."""
     carrying = balanced_join(paths, scores.select(F.col("node").alias("b"), "flow"), "b", hot=hot)
-    gain = (F.col("weight") * F.col("flow")).alias("gain")
     parts = [
-        scores.select("node", "score", "floor"),
-        carrying.select(F.col("a").alias("node"), gain),
+        scores.select("node", "score", "flow", "floor"),
+        carrying.select(F.col("a").alias("node"), (F.col("weight") * F.col("flow")).alias("arriving")),
         paths.select(F.col("b").alias("node"), F.lit(True).alias("is_end")),
     ]
     rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-    flow = F.coalesce(F.sum("gain"), F.lit(0.0))
+    gain = F.coalesce(F.sum("arriving"), F.lit(0.0))
     return rows.groupBy("node").agg(
-        (F.sum("score") + flow).alias("score"),
-        flow.alias("flow"),
+        (F.sum("score") + gain).alias("score"),
+        gain.alias("gain"),
+        F.sum("flow").alias("flow"),
         F.sum("floor").alias("floor"),
-        F.count("gain").alias("n_starting"),
+        F.count("arriving").alias("n_starting"),
         F.count("is_end").alias("n_ending"),
     )
 
 
+def _still_carrying(paths: Saved, scores: DataFrame, hot: list[int]) -> Saved:
+    """A node without flow has no path left that is long enough, so it never gets any again."""
+    flowing = scores.where(F.col("flow") > 0).select(F.col("node").alias("b"))
+    remaining = save(balanced_join(paths, flowing, "b", "semi", hot=hot))
+    paths.discard()
+    return remaining
+
+
 def _square(paths: Saved, hot: list[int]) -> Saved:
     onward = paths.frame.select("a", "b", "weight").toDF("b", "end", "onward_weight")
     joined = balanced_join(paths, onward, "b", hot=hot).groupBy("a", F.col("end").alias("b"))

@@ -3,17 +3,21 @@
 Cut a name into four segments, and two edits leave two of them intact. Each name is therefore filed under
 every pair of its segments, and looks itself up under the pairs that a name of its length, or up to two
 characters shorter, could have left in it. Only names that meet this way are compared.
+
+Very many names can share two segments, such as a common first name. Those are filed instead under everything
+that is left of them after deleting up to two letters, which costs more per name but only near names share.
 """
 
 import json
 from collections.abc import Callable
+from functools import partial
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.pairs import pairs_sharing_signature
-from firmlake.operators.skew import join_both_ends, with_group_aggregates
+from firmlake.operators.pairs import Refinement, pairs_sharing_signature
+from firmlake.operators.skew import join_both_ends, shuffle_width, with_group_aggregates
 from firmlake.scratch import save
 
 MAX_EDITS = 2
@@ -37,7 +41,11 @@ def near_name_pairs(names: DataFrame, fold: Callable[[Column], Column] | None =
     numbered = save(accompanied.withColumns({"folded": folded, "id": F.monotonically_increasing_id()})).frame
     distinct.discard()
 
-    candidates = pairs_sharing_signature(_sign(numbered.where(F.col("folded") != "")))
+    item = F.struct("id", _letter_parities(F.col("folded")).alias("parities"))
+    items = numbered.where(F.col("folded") != "").withColumn("item", item)
+    is_crowded = F.col("n_items") > F.col("crowded_from")
+    refinement = Refinement(is_crowded, partial(_sign_by_deletions, items), is_exact=True)
+    candidates = pairs_sharing_signature(_sign_by_segments(items), refinement)
     plausible = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * MAX_EDITS
     candidates = candidates.where(plausible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     pairs = join_both_ends(save(candidates), numbered, "id").where(F.col("block_a") == F.col("block_b"))
@@ -50,11 +58,10 @@ def near_name_pairs(names: DataFrame, fold: Callable[[Column], Column] | None =
     return measured.where(F.col("distance") >= 0)
 
 
-def _sign(names: DataFrame) -> DataFrame:
+def _sign_by_segments(items: DataFrame) -> DataFrame:
     """The signatures under which each name is filed, and those under which it probes for others."""
     cuts = F.when(F.col("block_size") > _SMALL_BLOCK, F.from_json(F.lit(json.dumps(_cuts())), _CUTS_TYPE))
-    item = F.struct("id", _letter_parities(F.col("folded")).alias("parities"))
-    cut = names.withColumn("item", item).select("*", F.inline_outer(cuts))
+    cut = items.select("*", F.inline_outer(cuts))
 
     # In a small block there is no cut, so everything but the block is null and drops out of the hash.
     length = F.length("folded") - F.col("longer_by")
@@ -63,9 +70,27 @@ def _sign(names: DataFrame) -> DataFrame:
         F.xxhash64("block", length, *segments).alias("signature"),
         "item",
         F.coalesce("is_probe", F.lit(False)).alias("is_probe"),
+        # Deletions give about length squared signatures, so they pay off where a name would meet more others.
+        F.greatest(F.pow(length, 2), F.lit(_SMALL_BLOCK)).alias("crowded_from"),
     )
 
 
+def _sign_by_deletions(items: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Sign the names that have a crowded signature with what is left of them after up to two deletions."""
+    name, past_end = F.col("folded"), F.length("folded") + 1
+
+    def without(text: Column, place: Column) -> Column:
+        return F.overlay(text, F.lit(""), place, 1)
+
+    def starting_at(first: Column) -> Column:
+        places = F.sequence(first, past_end)
+        return F.transform(places, lambda second: F.xxhash64("block", without(without(name, first), second)))
+
+    signatures = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), past_end), starting_at)))
+    chosen = items.join(crowded.select("item.id").distinct(), "id").repartition(shuffle_width(items.sparkSession), "id")
+    return chosen.select(F.explode(signatures).alias("signature"), "item")
+
+
 def _letter_parities(name: Column) -> Column:
     """One bit per letter, set if it occurs an odd number of times. An edit flips at most two of the bits."""
 

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.matching.trigrams import band_hashes
-from firmlake.operators.pairs import pairs_sharing_signature
-from firmlake.operators.skew import with_group_aggregates
-from firmlake.scratch import save
+from firmlake.operators.pairs import Refinement, pairs_sharing_signature
 
 # Two names of similarity 0.8 agree on some band with probability 0.99, and on two bands with 0.95.
 N_BANDS = 26
@@ -22,19 +20,15 @@ def candidate_pairs(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> Dat
     that fell wholly on common words such as 'LOGISTICA LTDA' is shared by ever more unrelated names as the
     registry grows, so there they have to agree on a second band as well.
     """
-    banded = save(names.select("item", band_hashes(F.col("name"), N_BANDS, BAND_ROWS).alias("bands")))
-    filed = banded.frame.select("item", F.explode("bands").alias("band"))
-    shared = save(with_group_aggregates(filed, ["band"], n_names=F.count("*")).where(F.col("n_names") > 1))
-    banded.discard()
-
-    is_crowded = F.col("n_names") > crowded_names
-    single = shared.frame.where(~is_crowded).select(F.col("band").alias("signature"), "item")
-    # Names that agree on an uncrowded band meet anyway, so only crowded bands need to be combined.
-    crowded = shared.frame.where(is_crowded).groupBy("item").agg(F.collect_list("band").alias("bands"))
-    combined = crowded.withColumn("first", F.explode("bands")).withColumn("second", F.explode("bands"))
-    combined = combined.where(F.col("first") < F.col("second"))
-    double = combined.select(F.xxhash64("first", "second").alias("signature"), "item")
-
-    pairs = pairs_sharing_signature(single.unionByName(double))
-    shared.discard()
-    return pairs.distinct()
+    # Unlike a plain explode, the outer one makes Spark add no filter that would compute the hashes a second time.
+    bands = F.explode_outer(band_hashes(F.col("name"), N_BANDS, BAND_ROWS))
+    refinement = Refinement(F.col("n_items") > crowded_names, _sign_with_two_bands)
+    return pairs_sharing_signature(names.select(bands.alias("signature"), "item"), refinement).distinct()
+
+
+def _sign_with_two_bands(crowded: DataFrame) -> DataFrame:
+    """Names that agree on an uncrowded band meet anyway, so only a name's crowded bands need to be combined."""
+    items = crowded.groupBy("item").agg(F.collect_list("signature").alias("bands"))
+    combined = items.withColumn("first", F.explode("bands")).withColumn("second", F.explode("bands"))
+    ordered = combined.where(F.col("first") < F.col("second"))
+    return ordered.select(F.xxhash64("first", "second").alias("signature"), "item")

@@ -10,7 +10,7 @@ from firmlake.sources.extracts import Extracts
 
 
 def impute_size_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a size code for every company, so that those without a valid one can be judged too."""
+    """Predict a size code for every company, so that those without a valid one can be classed too."""
     extracts = Extracts(spark, data_dir)
     return predict_size(attach_indicators(extracts.companies(), extracts.partners()))
 

@@ -1,15 +1,32 @@
 """The candidate step of similarity joins. Callers choose signatures that only likely matches share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.skew import shuffle_width, with_group_aggregates
-from firmlake.scratch import save
+from firmlake.scratch import Saved, save
 
 TILE_ITEMS = 256
 
 
-def pairs_sharing_signature(signed: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
+class Refinement(NamedTuple):
+    """What to do with signatures that so many items share that pairing them all would be quadratic.
+
+    ``is_crowded`` picks such signatures by their ``n_items``, and ``sign_again`` turns their rows into rows with
+    finer signatures. ``is_exact`` promises that those find every match among the items that get them.
+    """
+
+    is_crowded: Column
+    sign_again: Callable[[DataFrame], DataFrame]
+    is_exact: bool = False
+
+
+def pairs_sharing_signature(
+    signed: DataFrame, refinement: Refinement | None = None, tile_items: int = TILE_ITEMS
+) -> DataFrame:
     """From distinct rows of (``signature``, ``item``), one row (``a`` < ``b``) per two items and common signature.
 
     If there is an ``is_probe`` column, rows where it is true meet only rows where it is false.
@@ -19,11 +36,29 @@ def pairs_sharing_signature(signed: DataFrame, tile_items: int = TILE_ITEMS) ->
     """
     if "is_probe" not in signed.columns:
         signed = signed.withColumn("is_probe", F.lit(False))
+    is_crowded = refinement.is_crowded if refinement else F.lit(False)
     rows = save(signed)
     counted = with_group_aggregates(rows, ["signature"], n_items=F.count("*"), only_probes=F.bool_and("is_probe"))
-    shared = save(counted.where((F.col("n_items") > 1) & ~F.col("only_probes"))).frame
+    shared = save(counted.where((F.col("n_items") > 1) & ~F.col("only_probes")), n_crowded=F.count_if(is_crowded))
     rows.discard()
 
+    ordinary, crowded = shared.frame.where(~is_crowded), shared.frame.where(is_crowded)
+    if not shared.metrics["n_crowded"]:
+        return _pair_in_tiles(ordinary, tile_items)
+    if refinement.is_exact:
+        ordinary = _reaching_beyond(ordinary, save(crowded.select("item").distinct()))
+    refined_pairs = pairs_sharing_signature(refinement.sign_again(crowded), tile_items=tile_items)
+    return _pair_in_tiles(ordinary, tile_items).unionByName(refined_pairs)
+
+
+def _reaching_beyond(shared: DataFrame, items: Saved) -> DataFrame:
+    """Drop the signatures that none but the given items have. Both are usually few, so nothing large is shuffled."""
+    of_items = balanced_join(shared, items, "item", "semi").groupBy("signature", "n_items").count()
+    covered = save(of_items.where(F.col("count") == F.col("n_items")).select("signature"))
+    return balanced_join(shared, covered, "signature", "anti")
+
+
+def _pair_in_tiles(shared: DataFrame, tile_items: int) -> DataFrame:
     # Each item belongs to one strip. On the left it fills that row of tiles, and on the right that column.
     n_strips = F.ceil(F.col("n_items") / tile_items).cast("int")
     own_strip, every_strip = F.pmod(F.hash("item"), n_strips), F.explode(F.sequence(F.lit(0), n_strips - 1))
@@ -35,7 +70,7 @@ def pairs_sharing_signature(signed: DataFrame, tile_items: int = TILE_ITEMS) ->
     )
 
     # Tiles are small going in and large coming out, so Spark must not coalesce them by their input size.
-    tile, width = ["signature", "tile_row", "tile_column"], shuffle_width(signed.sparkSession)
+    tile, width = ["signature", "tile_row", "tile_column"], shuffle_width(shared.sparkSession)
     pairs = left.repartition(width, *tile).join(right.repartition(width, *tile), tile)
     a, b = F.col("a"), F.col("b")
     once = pairs.where((a < b) | (F.col("is_probe") & (a > b)))

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from firmlake.registry import Dataset
 from firmlake.scratch import scratch_path
-from firmlake.sources.tables import NativeTable, Table
+from firmlake.sources.delta import DeltaTable
+from firmlake.sources.tables import Table
 
 GOLD_TABLE = "resultado_final"
 
@@ -45,12 +46,9 @@ class Warehouse:
         return self.table(f"gold/{GOLD_TABLE}")
 
 
-@dataclass(frozen=True)
-class NativeWarehouse(Warehouse):
-    """A warehouse whose tables other tools read in a format such as 'delta'. It takes full refreshes only."""
-
-    table_format: str
+class DeltaWarehouse(Warehouse):
+    """A warehouse of Delta Lake tables, which other tools can read. It takes full refreshes only."""
 
-    def table(self, name: str) -> NativeTable:
+    def table(self, name: str) -> DeltaTable:
         """The table at a path inside the warehouse."""
-        return NativeTable(self.spark, self.path(name), self.table_format)
+        return DeltaTable(self.spark, self.path(name))

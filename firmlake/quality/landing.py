@@ -1,55 +1,55 @@
 """Checks on landed files, before anything is loaded."""
 
+import hashlib
 import io
 import zipfile
 from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmlake.operators.skew import with_group_aggregates
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import COMPANIES, DATASETS, PARTNERS
 from firmlake.scratch import save
-from firmlake.sources.archives import inflate
+from firmlake.sources.archives import CHUNK_BYTES, inflate
 from firmlake.sources.delimited import EXTRACTED_DIALECT, Dialect, is_blank, split_lines
+from firmlake.sources.files import list_files, open_file
 from firmlake.sources.tables import Table
 
 _MEMBER_COUNTS = {COMPANIES.suffix: "company_members", PARTNERS.suffix: "partner_members"}
 _CONTENT_COLUMNS = (*_MEMBER_COUNTS.values(), "other_members", "unpacked_bytes")
-_CONTENT = pa.struct({name: pa.int64() for name in _CONTENT_COLUMNS})
+_FINDINGS = pa.schema(
+    {"archive_name": "string", "n_bytes": "int64", "digest": "binary", **dict.fromkeys(_CONTENT_COLUMNS, "int64")}
+)
 
 
 def audit_archives(files: DataFrame) -> DataFrame:
-    """Describe each row of (``archive_name``, ``file_bytes``): is it a sound ZIP, what is in it, is it a copy?
+    """Describe each file: is it a sound ZIP, what is in it, is it a copy?
 
+    A file is a row with an ``archive_name`` and either its ``file_bytes`` or the ``uri`` to read them from.
     The member counts and the unpacked size are null unless the file is ``readable``. ``copy_of`` is the
     smallest name among files with the same bytes, or null for that file itself. Only digests are shuffled.
     """
-
-    def inspect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([_content_of(content.as_py()) for content in batch], _CONTENT)
-
-    inspected = save(
-        files.select(
-            "archive_name",
-            F.octet_length("file_bytes").cast("bigint").alias("n_bytes"),
-            F.sha2("file_bytes", 256).alias("digest"),
-            F.arrow_udf(inspect, from_arrow_type(_CONTENT))("file_bytes").alias("content"),
-        )
-    )
+    inspected = save(files.mapInArrow(_inspect_files, from_arrow_schema(_FINDINGS)))
     return with_group_aggregates(inspected, ["digest"], original=F.min("archive_name")).select(
         "archive_name",
         "n_bytes",
-        F.col("content.unpacked_bytes").isNotNull().alias("readable"),
-        "content.*",
+        F.col("unpacked_bytes").isNotNull().alias("readable"),
+        *_CONTENT_COLUMNS,
         F.nullif(F.col("original"), F.col("archive_name")).alias("copy_of"),
     )
 
 
+def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit every file of a landing folder, whatever its name or size."""
+    return audit_archives(list_files(spark, folder, suffix="").withColumnRenamed("name", "archive_name"))
+
+
 def line_defect(line: Column, width: int, dialect: Dialect = EXTRACTED_DIALECT) -> Column:
     """Null for a sound line, else the first of 'bad_quoting', 'too_few_fields', 'too_many_fields' and 'bad_key'."""
 
@@ -81,11 +81,25 @@ def ingest_with_quarantine(warehouse: Warehouse, lines: DataFrame, dialect: Dial
     return warehouse.table("bronze/quarantine").replace(DataFrame.unionByName(*rejected))
 
 
-def _content_of(content: bytes) -> dict[str, int] | None:
-    """Count an archive's members and unpacked bytes; None if anything at all stops it from unpacking."""
+def _inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([_inspect(file) for file in batch.to_pylist()], _FINDINGS)
+
+
+def _inspect(file: dict) -> dict:
+    with open_file(file["uri"]) if "uri" in file else io.BytesIO(file["file_bytes"]) as stream:
+        digest = hashlib.sha256()
+        for chunk in iter(partial(stream.read, CHUNK_BYTES), b""):
+            digest.update(chunk)
+        identity = {"archive_name": file["archive_name"], "n_bytes": stream.tell(), "digest": digest.digest()}
+        return identity | _content_of(stream)
+
+
+def _content_of(stream: BinaryIO) -> dict[str, int]:
+    """Count an archive's members and unpacked bytes; nothing if anything at all stops it from unpacking."""
     found = dict.fromkeys(_CONTENT_COLUMNS, 0)
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(stream) as archive:
             for entry in archive.infolist():
                 kinds = (name for suffix, name in _MEMBER_COUNTS.items() if entry.filename.endswith(suffix))
                 found[next(kinds, "other_members")] += 1
@@ -93,5 +107,5 @@ def _content_of(content: bytes) -> dict[str, int] | None:
     except MemoryError:
         raise
     except Exception:
-        return None
+        return {}
     return found

@@ -9,7 +9,8 @@ from firmlake.operators.relational import Field
 CORPORATE, PERSON, FOREIGN = 1, 2, 3
 
 # Company size codes (cod_porte): micro, small and any larger.
-MICRO, SMALL, LARGER = SIZE_CODES = ("01", "03", "05")
+MICRO, SMALL, LARGER = "01", "03", "05"
+SIZE_CODES = (MICRO, SMALL, LARGER)
 
 # The two oldest of the nine age bands of people.
 OLDEST_AGE_BANDS = (8, 9)

@@ -72,12 +72,12 @@ def rank_by_capital(companies: DataFrame, partners: DataFrame, n: int = 10) -> D
 def find_capital_outliers(companies: DataFrame, factor: int = 100, min_peers: int = 20) -> DataFrame:
     """List the rows whose capital is at least ``factor`` times above or below the median of their peers.
 
-    Peers share size code and legal form. Only positive capitals count, and small peer groups are not judged.
+    Peers share size code and legal form. Only positive capitals count, and small peer groups are skipped.
     """
     capital, median = F.col("capital_social"), F.col("peer_median")
     positive = companies.where(capital > 0).select("cnpj", *_PEERS, capital)
     ranked = ranked_values(positive, _PEERS, "capital_social").where(F.col("n_values") >= min_peers)
     medians = save(ranked.groupBy(*_PEERS).agg(value_at_percent("capital_social", 50).alias("peer_median")))
     direction = F.when(capital >= median * factor, "high").when(capital * factor <= median, "low")
-    judged = balanced_join(positive, medians, _PEERS, null_safe=True).withColumn("direction", direction)
-    return judged.dropna(subset="direction").select("cnpj", *_PEERS, capital, median, "direction")
+    compared = balanced_join(positive, medians, _PEERS, null_safe=True).withColumn("direction", direction)
+    return compared.dropna(subset="direction").select("cnpj", *_PEERS, capital, median, "direction")

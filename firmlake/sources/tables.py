@@ -178,26 +178,5 @@ class Table:
         return f"v{previous + 1:010d}-{uuid.uuid4().hex[:8]}"
 
 
-@dataclass(frozen=True)
-class NativeTable:
-    """A table in a format that has transactions of its own, such as 'delta', and so can be overwritten in place."""
-
-    spark: SparkSession
-    path: str
-    table_format: str
-
-    def run_id(self) -> None:
-        """Runs are not recorded, so a restarted refresh writes the table again."""
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.spark.read.load(self.path, self.table_format)
-
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> "NativeTable":
-        """Overwrite the table with the rows."""
-        rows.write.save(self.path, self.table_format, mode="overwrite")
-        return self
-
-
 def _stack(base: DataFrame, patches: DataFrame) -> DataFrame:
     return base.withColumns({REMOVED: F.lit(False), _LAYER: F.lit(0)}).unionByName(patches)

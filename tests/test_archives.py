@@ -9,10 +9,11 @@ from pyspark.errors import PythonException
 
 from firmlake.plans.jobs import full_refresh, scan_archives, unpack_archives
 from firmlake.quality.jobs import landing_audit
+from firmlake.quality.landing import audit_folder
 from firmlake.sources import archives
 from firmlake.sources.archives import Archives, scan_zipped
 from firmlake.sources.landing import download_files
-from tests.support import bag, land, run_sql, write_extracts, zip_bytes
+from tests.support import bag, land, run_command, run_sql, write_extracts, zip_bytes
 
 SOUND = zip_bytes({"a.DATA": b"1\n", "notes.txt": b"made-up notes"}, zipfile.ZIP_STORED)
 # Archives that are damaged on purpose.
@@ -96,6 +97,21 @@ def test_audit_describes_damaged_files_and_copies(spark, tmp_path, any_scale):
     }
 
 
+def test_auditing_a_folder_agrees_with_auditing_the_stored_bytes(spark, data_dir, tmp_path):
+    files = landed_files(data_dir) | DAMAGED
+    stored = landing_audit(spark, write_extracts(tmp_path / "extracts", landed_archives=files.items()))
+    assert bag(audit_folder(spark, land(tmp_path / "landing", files))) == bag(stored)
+
+
+def test_audit_and_unpack_from_the_command_line(spark, tmp_path, capsys):
+    folder = land(tmp_path / "landing", {"good.zip": SOUND, "broken.zip.tmp": DAMAGED["cut off"]})
+    run_command(spark, "audit", "--landing", folder)
+    shown = capsys.readouterr().out
+    assert "broken.zip.tmp" in shown and "good.zip" not in shown
+    run_command(spark, "unpack", "--landing", folder, "--into", tmp_path / "extracted")
+    assert (tmp_path / "extracted" / "a.DATA").read_bytes() == b"1\n"
+
+
 @pytest.mark.parametrize("damage", DAMAGED)
 def test_a_damaged_archive_fails_the_run_by_name(spark, tmp_path, damage):
     folder = land(tmp_path / "landing", {"good.zip": SOUND, "bad.zip": DAMAGED[damage]})

@@ -142,6 +142,16 @@ def test_influence_when_squaring_is_too_costly(spark, tmp_path, monkeypatch):
     assert result == pytest.approx(influence_by_iteration(data_dir), rel=1e-9)
 
 
+def test_influence_goes_back_to_squaring_once_a_hub_is_drained(spark, tmp_path, monkeypatch):
+    ring = list(pairwise([1, 200, 201, 202, 200]))
+    data_dir = write_ownership(tmp_path, [(n, 0) for n in range(1, 60)] + [(0, n) for n in range(59, 120)] + ring)
+    pass_flow_on, passes = scores._pass_flow_on, []
+    monkeypatch.setattr(scores, "_pass_flow_on", lambda *arguments: passes.append(1) or pass_flow_on(*arguments))
+    result = {row[:3]: row[3] for row in bag(jobs.ownership_influence(spark, data_dir))}
+    assert result == pytest.approx(influence_by_iteration(data_dir), rel=1e-9)
+    assert len(passes) <= 12
+
+
 def test_ultimate_owners(spark, tangled_dir):
     edges = select(tangled_dir, "FROM ownership")
     graph = neighbours(edges)

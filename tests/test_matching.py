@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.definitions import definition
-from firmlake.matching import jobs
+from firmlake.matching import edits, jobs
 from firmlake.matching.minhash import candidate_pairs
 from firmlake.matching.trigrams import trigram_similarity
 from firmlake.network import sisters
@@ -31,6 +31,19 @@ def test_variants_under_a_crowded_document_are_found_exactly(spark, tmp_path, an
     assert bag(jobs.partner_name_variants(spark, data_dir)) == bag(expected)
 
 
+def test_names_with_a_long_common_beginning_are_not_all_paired(spark, tmp_path, monkeypatch):
+    draw = random.Random(8)
+    names = ["MARIA APARECIDA " + "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=7)) for _ in range(1500)]
+    for name in names[:40]:
+        names += [name[1:], name[:-2], f"{name}AB", f"X{name[1:-1]}", name.replace("I", "Y", 2), name.lower()]
+    data_dir = write_extracts(tmp_path, raw_partners=[("1", "2", name, "***123456**") for name in names])
+    find, candidates = edits.pairs_sharing_signature, []
+    monkeypatch.setattr(edits, "pairs_sharing_signature", lambda *args: candidates.append(find(*args)) or candidates[0])
+    expected = run_sql(data_dir, definition("matching/partner_name_variants"))
+    assert bag(jobs.partner_name_variants(spark, data_dir)) == bag(expected)
+    assert candidates[0].distinct().count() < 10 * len(names)
+
+
 def test_a_partner_of_many_companies_does_not_pair_them_up(spark, tmp_path, monkeypatch):
     partners = [(f"{n:04d}", "2", name, "***123456**") for n in range(2000) for name in ("NOMINEE", f"OWNER {n // 2}")]
     find, candidates = sisters.pairs_sharing_signature, []

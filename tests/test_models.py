@@ -1,4 +1,4 @@
-"""The models, judged on the rows that they did not learn from."""
+"""The models, assessed on the rows that they did not learn from."""
 
 from collections import Counter
 

@@ -144,10 +144,11 @@ def test_refresh_and_update_from_the_command_line(spark, warehouse, zipped, tmp_
     assert bag(read_published(database)) == Counter([*kept, ("00000002", 2, True, True)])
 
 
-def test_layers_can_be_stored_in_a_format_that_other_tools_read(spark, zipped, tmp_path):
-    # ORC stands in for a transactional format, whose jar the tests do without.
+def test_a_delta_warehouse_writes_each_layer_straight_to_its_path(spark, zipped, tmp_path, monkeypatch):
+    # ORC stands in for Delta Lake, whose jar the tests do without.
+    monkeypatch.setattr("firmlake.sources.delta.FORMAT", "orc")
     for _ in range(2):
-        run_command(spark, "refresh", "--landing", zipped.folder, "--warehouse", tmp_path, "--table-format", "orc")
+        run_command(spark, "refresh", "--landing", zipped.folder, "--warehouse", tmp_path, "--delta")
         assert bag(spark.read.orc(f"{tmp_path}/gold/resultado_final")) == GOLD
 
 
