@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from firmlake.functions.conversions import TOTAL_TYPE
 
@@ -31,12 +31,13 @@ def exact_total(amount: Column) -> Column:
 
 
 def total_bytes(schema: StructType) -> Column:
-    """Measure what the columns of a schema take in memory over all rows; null, for unknown, if any is nested."""
-    if not all(isinstance(field.dataType, AtomicType) for field in schema):
+    """Measure what the columns of a schema take in memory over all rows; null, for unknown, if any is a collection."""
+    leaves = [leaf for field in schema for leaf in _leaves(F.col(field.name), field.dataType)]
+    if not all(isinstance(dtype, AtomicType) for _, dtype in leaves):
         return F.lit(None).cast("bigint")
-    texts = [field.name for field in schema if isinstance(field.dataType, StringType | BinaryType)]
-    contents = sum(F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts)
-    return F.count("*") * (_ROW_BYTES + _FIELD_BYTES * len(schema)) + contents
+    texts = [value for value, dtype in leaves if isinstance(dtype, StringType | BinaryType)]
+    contents = sum(F.coalesce(F.sum(F.octet_length(text)), F.lit(0)) for text in texts)
+    return F.count("*") * (_ROW_BYTES + _FIELD_BYTES * len(leaves)) + contents
 
 
 def nulls_last(*names: str) -> list[Column]:
@@ -46,3 +47,10 @@ def nulls_last(*names: str) -> list[Column]:
     whole group in one task.
     """
     return [field for name in names for field in (F.isnull(name).alias(f"{name}_is_null"), F.col(name))]
+
+
+def _leaves(value: Column, dtype: DataType) -> list[tuple[Column, DataType]]:
+    """A value with its type or, for a struct, all of its fields at any depth."""
+    if not isinstance(dtype, StructType):
+        return [(value, dtype)]
+    return [leaf for field in dtype for leaf in _leaves(value[field.name], field.dataType)]

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import shuffle_width, with_group_aggregates
+from firmlake.operators.skew import balanced_join, shuffle_width, with_group_aggregates
 from firmlake.scratch import Saved, save
 
 TILE_ITEMS = 256
