@@ -26,17 +26,18 @@ def find_sister_pairs(partners: DataFrame) -> DataFrame:
     )
     companies = save(companies.where(F.col("n_shared") > 1).drop("n_shared")).frame
 
-    kept = balanced_join(ranked, companies, "cnpj").where(is_shared & (rank < F.col("busiest")))
+    shared_seats = ranked.frame.where(is_shared)
+    kept = balanced_join(shared_seats, companies, "cnpj").where(rank < F.col("busiest"))
     found = pairs_sharing_signature(kept.select(F.col("partner").alias("signature"), F.col("cnpj").alias("item")))
     pairs = join_both_ends(save(found.groupBy("a", "b").agg(F.count("*").alias("n_kept"))), companies, "cnpj")
 
     # Only the less busy of the two partners that were set aside can also sit in the other company.
     other = F.when(F.col("busiest_a") <= F.col("busiest_b"), F.col("b")).otherwise(F.col("a"))
     pairs = save(pairs.withColumns({"cnpj": other, "partner": F.least("busiest_a", "busiest_b")["partner"]}))
-    shared_seats = ranked.frame.where(is_shared).select("cnpj", "partner", F.lit(1).alias("n_set_aside"))
+    looked_up = shared_seats.select("cnpj", "partner", F.lit(1).alias("n_set_aside"))
     n_shared = F.col("n_kept") + F.coalesce("n_set_aside", F.lit(0))
     return (
-        balanced_join(pairs, shared_seats, ["cnpj", "partner"], "left")
+        balanced_join(pairs, looked_up, ["cnpj", "partner"], "left")
         .where(n_shared > 1)
         .select("a", "b", n_shared, n_shared / (F.col("n_partners_a") + F.col("n_partners_b") - n_shared))
         .toDF("cnpj_a", "cnpj_b", "n_shared", "jaccard")

@@ -55,6 +55,15 @@ def test_a_salted_join_spreads_a_hot_key(spark, skewed):
         assert largest_partition(balanced_join(skewed, summary, "key", "left")) < 3_000
 
 
+def test_rows_keep_their_salt_when_lost_shuffle_output_is_recomputed(spark, skewed):
+    with settings(spark, ONLY_SHUFFLES):
+        partitions = balanced_join(skewed, skewed.groupBy("key").count(), "key", "left").rdd.glom().map(set)
+        before = partitions.collect()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert partitions.collect() == before
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, skewed):
     lookup = spark.range(1000).select(F.col("id").alias("key"), F.lit("x" * 100).alias("text"))
     for limit, is_broadcast in (("1000000", True), ("100000", False)):
