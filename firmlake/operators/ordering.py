@@ -15,6 +15,8 @@ from firmlake.scratch import save
 
 _SLICE = "_slice"
 _CARRY = "_carry"
+# Windows assign slices to tasks by hash, which evens out only if there are several per task.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class OrderedGroups:
         whole = saved.frame.withColumn(_SLICE, F.lit(None).cast("int"))
         if not hot:
             return cls(whole, keys, order, False)
-        n_slices = shuffle_width(rows.sparkSession)
+        n_slices = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
         ranges = saved.frame.where(is_hot(keys, hot)).repartitionByRange(n_slices, *keys, *order)
         # Range bounds come from a sample. Saving pins them, so that rows and summaries agree on the slices.
         slices = save(ranges.withColumn(_SLICE, F.spark_partition_id())).frame
