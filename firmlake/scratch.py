@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,10 @@ class Saved:
     metrics: dict[str, Any]
     _path: str
 
+    def select(self, *columns: Column | str) -> Self:
+        """Pick or rename columns. The measured size still bounds what is left."""
+        return replace(self, frame=self.frame.select(*columns))
+
     def discard(self) -> None:
         """Free the files that ``save`` wrote, once nothing reads ``frame`` any more."""
         _remove(self.frame.sparkSession, self._path)
