@@ -3,32 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.matching.trigrams import band_hashes
-from firmlake.operators.pairs import Refinement, pairs_sharing_signature
+from firmlake.matching.trigrams import sketch_trigrams
+from firmlake.operators.pairs import pairs_sharing_signature
 
-# Two names of similarity 0.8 agree on some band with probability 0.99, and on two bands with 0.95.
-N_BANDS = 26
-BAND_ROWS = 8
+MIN_SIMILARITY = 0.8
 
-CROWDED_NAMES = 64
+# Two names agree on some band with probability 0.999 at a similarity of 0.8, 0.06 at 0.5 and 0.0004 at 0.3.
+N_BANDS = 60
+BAND_ROWS = 10
 
 
-def candidate_pairs(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFrame:
+def candidate_pairs(names: DataFrame) -> DataFrame:
     """From rows of (``item``, ``name``), distinct pairs of items (``a`` < ``b``) whose names may be similar.
 
-    Names are ASCII and at least three characters long. Two are candidates if they agree on a band. A band
-    that fell wholly on common words such as 'LOGISTICA LTDA' is shared by ever more unrelated names as the
-    registry grows, so there they have to agree on a second band as well.
+    Names are ASCII and at least three characters long. Two are candidates if they agree on a band, however many
+    others do, and if their numbers of trigrams are close enough to allow ``MIN_SIMILARITY``.
     """
-    # Unlike a plain explode, the outer one makes Spark add no filter that would compute the hashes a second time.
-    bands = F.explode_outer(band_hashes(F.col("name"), N_BANDS, BAND_ROWS))
-    refinement = Refinement(F.col("n_items") > crowded_names, _sign_with_two_bands)
-    return pairs_sharing_signature(names.select(bands.alias("signature"), "item"), refinement).distinct()
-
-
-def _sign_with_two_bands(crowded: DataFrame) -> DataFrame:
-    """Names that agree on an uncrowded band meet anyway, so only a name's crowded bands need to be combined."""
-    items = crowded.groupBy("item").agg(F.collect_list("signature").alias("bands"))
-    combined = items.withColumn("first", F.explode("bands")).withColumn("second", F.explode("bands"))
-    ordered = combined.where(F.col("first") < F.col("second"))
-    return ordered.select(F.xxhash64("first", "second").alias("signature"), "item")
+    sketched = names.select("item", sketch_trigrams(F.col("name"), N_BANDS, BAND_ROWS).alias("sketch"))
+    signed = sketched.select(F.explode("sketch.bands").alias("signature"), F.struct("item", "sketch.size").alias("item"))
+    fits = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= MIN_SIMILARITY
+    return pairs_sharing_signature(signed).where(fits).select("a.item", "b.item").toDF("a", "b").distinct()

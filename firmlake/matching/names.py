@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.text import fold_name
 from firmlake.matching.edits import near_name_pairs
-from firmlake.matching.minhash import candidate_pairs
+from firmlake.matching.minhash import MIN_SIMILARITY, candidate_pairs
 from firmlake.matching.trigrams import trigram_similarity
 from firmlake.operators.skew import join_both_ends
 from firmlake.registry import PERSON, UNKNOWN_DOCUMENT
 from firmlake.scratch import save
 
-MIN_SIMILARITY = 0.8
-
 
 def find_name_variants(partners: DataFrame) -> DataFrame:
     """List the pairs of spellings under one person's masked document that, folded, are at most two edits apart."""
@@ -25,7 +23,7 @@ def find_similar_names(companies: DataFrame) -> DataFrame:
     """List the pairs of folded company names whose trigrams have a Jaccard similarity of at least 0.8.
 
     Each name comes with the smallest key that bears it. Every pair is verified exactly, but candidates come
-    from hashing: a pair right at the threshold is missed with a chance of 1 to 5%, closer ones far more rarely.
+    from hashing: a pair right at the threshold is missed once in a thousand, closer ones far more rarely.
     """
     folded = companies.dropna(subset="cnpj").select(fold_name(F.col("razao_social")).alias("name"), "cnpj")
     names = save(folded.groupBy("name").agg(F.min("cnpj").alias("cnpj"))).frame

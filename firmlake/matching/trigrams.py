@@ -20,13 +20,16 @@ def trigram_similarity(first: Column, second: Column) -> Column:
     return F.arrow_udf(_similarities, "double").asNondeterministic()(first, second)
 
 
-def band_hashes(name: Column, n_bands: int, band_rows: int) -> Column:
-    """One 64-bit hash per band of a name's MinHash signature over all of its trigrams."""
+def sketch_trigrams(name: Column, n_bands: int, band_rows: int) -> Column:
+    """The ``size`` of a name's set of trigrams, and its MinHash signature as one 64-bit hash for each of ``bands``."""
 
-    def hash_bands(names: pa.Array) -> pa.Array:
-        return _band_hashes(names, n_bands, band_rows)
+    def sketch(names: pa.Array) -> pa.Array:
+        codes, owners = _cut(names)
+        sizes = np.bincount(_distinct(owners << _TRIGRAM_BITS | codes) >> _TRIGRAM_BITS)
+        starts = np.searchsorted(owners, np.arange(len(names)))
+        return pa.StructArray.from_arrays([sizes, _band_hashes(codes, starts, n_bands, band_rows)], ["size", "bands"])
 
-    return F.arrow_udf(hash_bands, "array<bigint>")(name)
+    return F.arrow_udf(sketch, "size bigint, bands array<bigint>").asNondeterministic()(name)
 
 
 def _similarities(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -37,18 +40,16 @@ def _similarities(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(n_both / (n_first + n_second - n_both))
 
 
-def _band_hashes(names: pa.Array, n_bands: int, band_rows: int) -> pa.Array:
+def _band_hashes(codes: np.ndarray, starts: np.ndarray, n_bands: int, band_rows: int) -> pa.Array:
     """Each hash function is one multiplication over all trigrams of the batch."""
-    codes, owners = _cut(names)
-    starts = np.searchsorted(owners, np.arange(len(names)))
     scrambled = _scramble(codes.astype(np.uint64)).astype(np.uint32)
 
     multipliers = _scramble(np.arange(1, n_bands * band_rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    bands = np.zeros((n_bands, len(names)), np.uint64)
+    bands = np.zeros((n_bands, len(starts)), np.uint64)
     for row, multiplier in enumerate(multipliers):
         band = row // band_rows
         bands[band] = _scramble(bands[band] + np.minimum.reduceat(scrambled * multiplier, starts))
-    return pa.ListArray.from_arrays(np.arange(len(names) + 1) * n_bands, bands.T.ravel().view(np.int64))
+    return pa.ListArray.from_arrays(np.arange(len(starts) + 1) * n_bands, bands.T.ravel().view(np.int64))
 
 
 def _cut(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
