@@ -2,11 +2,12 @@
 
 Each mention gets an anchor, the hardest evidence on its row, and a normalised name:
 
-- A company is anchored by the key in its registration number, which settles its identity alone.
+- A company is anchored by the key in its registration number, which settles its identity alone if the check
+  digits are right. If they are not, its name must be like another under that key.
 - A person is anchored by the six visible digits of their document. Many people share those, so the names
-  must also be alike: at most two edits apart, or one the other with words added.
-- A foreigner has no document and is anchored by that of their legal representative, with the same test on
-  names. Foreigners of one country who have the very same name are one partner as well.
+  must also be alike: an edit apart per five letters, two at most, or one the other with words added.
+- A foreigner has no document and is anchored by their country and the document of their legal representative, with
+  the same test on names. Foreigners of one country who have the very same name are one partner as well.
 
 A mention that lacks its anchor or its name joins the only identity that fits the rest, looking first in
 its own company. If none or several fit, it is not guessed at.
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.changes.releases import both_releases
-from firmlake.functions.identifiers import registration_key
+from firmlake.functions.identifiers import has_valid_check_digits, registration_key
 from firmlake.functions.text import strip_accents
 from firmlake.graphs.components import connected_components
 from firmlake.matching.edits import near_name_pairs
@@ -29,6 +30,7 @@ _PLACEHOLDER = "N D"
 _COMPANY, _PERSON, _FOREIGNER = "company:", "person:", "foreigner:"
 # A name of fewer words is too common to count as the beginning of a longer one.
 _FULL_NAME_WORDS = 3
+_LETTERS_PER_EDIT = 5
 
 
 def resolve_identities(prior: DataFrame, current: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def resolve_identities(prior: DataFrame, current: DataFrame) -> DataFrame:
     ``canonical_name`` is the identity's commonest spelling, ``matched_by`` the evidence that placed the
     mention, and ``in_prior`` and ``in_current`` tell which releases have it.
     """
-    mentions = save(_mentions(prior, current))
+    mentions = save(_with_anchors(save(_mentions(prior, current))))
     anchored = save(_identify_anchored(mentions))
     placed = save(_place_incomplete(anchored.frame))
 
@@ -66,13 +68,26 @@ def _mentions(prior: DataFrame, current: DataFrame) -> DataFrame:
         F.min(F.when(is_foreign, F.col("pais"))).alias("country"),
         F.min(F.when(is_foreign, _visible_digits(F.col("representative_document")))).alias("representative"),
     )
+    return mentions.withColumn("name", normalise_name(F.col("nome_socio")))
+
+
+def _with_anchors(mentions: Saved) -> DataFrame:
+    """Add each mention's ``anchor``, and whether that ``is_conclusive`` without a name."""
+    # A foreigner's missing country is the one that this name has elsewhere with this representative, if only one.
+    foreigners = mentions.frame.dropna(subset=["representative", "country"]).groupBy("representative", "name")
+    usual = foreigners.agg(F.when(F.min("country") == F.max("country"), F.min("country")).alias("usual"))
+    rows = balanced_join(mentions, save(usual), ["representative", "name"], "left")
+    rows = rows.withColumn("country", F.coalesce("country", "usual"))
+
     document = F.trim("documento_socio")
+    key = registration_key(document)
     anchor = F.coalesce(
-        F.concat(F.lit(_COMPANY), registration_key(document)),
+        F.concat(F.lit(_COMPANY), key),
         F.concat(F.lit(_PERSON), _visible_digits(document)),
-        F.concat(F.lit(_FOREIGNER), "representative"),
+        F.concat(F.lit(_FOREIGNER), "representative", F.lit("/"), F.concat_ws("", "country")),
     )
-    return mentions.withColumns({"anchor": anchor, "name": normalise_name(F.col("nome_socio"))}).drop("representative")
+    is_conclusive = F.when(key.isNotNull(), has_valid_check_digits(document)).otherwise(False)
+    return rows.withColumns({"anchor": anchor, "is_conclusive": is_conclusive}).drop("representative", "usual")
 
 
 def _visible_digits(masked_document: Column) -> Column:
@@ -82,34 +97,41 @@ def _visible_digits(masked_document: Column) -> Column:
 
 def _identify_anchored(mentions: Saved) -> DataFrame:
     """Add the ``identity`` of every mention that has enough evidence of its own, and null for the others."""
-    anchor = F.col("anchor")
-    is_company = anchor.startswith(_COMPANY)
-    people = mentions.frame.where(~is_company).dropna(subset="name")
-    profiles = save(people.select("anchor", "name", "country").distinct())
-
-    alike = near_name_pairs(profiles.frame.select(anchor.alias("block"), "name"))
-    alike = alike.select(_profile("block", "name_a").alias("a"), _profile("block", "name_b").alias("b"))
-    linked = save(connected_components(alike.union(_longer_names(profiles)).union(_foreign_namesakes(profiles))))
+    anchor, is_conclusive = F.col("anchor"), F.col("is_conclusive")
+    named = mentions.frame.dropna(subset=["anchor", "name"])
+    profiles = save(named.select("anchor", "name", "country", "is_conclusive").distinct())
+
+    registered = profiles.frame.where(is_conclusive).select(anchor.alias("a"), _profile("anchor", "name").alias("b"))
+    edges = registered.union(_misspelt_names(profiles)).union(_longer_names(profiles))
+    linked = save(connected_components(edges.union(_foreign_namesakes(profiles))))
     merged = with_group_aggregates(linked, ["component"], merged=F.min("node"))
     merged = merged.select(F.col("node").alias("profile"), "merged")
 
-    rows = mentions.frame.withColumn("profile", F.when(is_company, anchor).otherwise(_profile("anchor", "name")))
+    rows = mentions.frame.withColumn("profile", F.when(is_conclusive, anchor).otherwise(_profile("anchor", "name")))
     evidence = (
-        F.when(is_company, "registration_number")
-        .when(anchor.startswith(_PERSON), "document_and_name")
-        .otherwise("representative_and_name")
+        F.when(is_conclusive, "registration_number")
+        .when(anchor.startswith(_FOREIGNER), "representative_and_name")
+        .otherwise("document_and_name")
     )
     identified = {"identity": F.coalesce("merged", "profile"), "matched_by": evidence}
     return balanced_join(rows, merged, "profile", "left").withColumns(identified).drop("profile", "merged")
 
 
+def _misspelt_names(profiles: Saved) -> DataFrame:
+    """Edges between the profiles under one anchor whose names are few edits apart for their length."""
+    near = near_name_pairs(profiles.frame.select(F.col("anchor").alias("block"), "name"))
+    alike = near.where(F.col("distance") * _LETTERS_PER_EDIT <= F.greatest(F.length("name_a"), F.length("name_b")))
+    return alike.select(_profile("block", "name_a").alias("a"), _profile("block", "name_b").alias("b"))
+
+
 def _longer_names(profiles: Saved) -> DataFrame:
-    """Edges from a profile to the one under the same anchor whose whole name its own continues."""
-    opening = F.substring_index("name", " ", _FULL_NAME_WORDS)
-    rows = profiles.frame.select("anchor", "name", opening.alias("opening"))
-    rows = with_group_aggregates(rows, ["anchor", "opening"], shortest=F.min("name"))
-    longer = rows.where(F.col("name").startswith(F.concat("shortest", F.lit(" "))))
-    return longer.select(_profile("anchor", "shortest").alias("a"), _profile("anchor", "name").alias("b"))
+    """Edges from a profile to every one under the same anchor whose whole name its own continues."""
+    n_words = F.size(F.split("name", " "))
+    longer = profiles.frame.where(n_words > _FULL_NAME_WORDS)
+    cuts = longer.withColumn("n_kept", F.explode(F.sequence(F.lit(_FULL_NAME_WORDS), n_words - 1)))
+    openings = cuts.withColumn("opening", F.expr("substring_index(name, ' ', n_kept)"))
+    edges = openings.select(_profile("anchor", "opening").alias("a"), _profile("anchor", "name").alias("b"))
+    return balanced_join(edges, profiles.frame.select(_profile("anchor", "name").alias("a")), "a", "semi")
 
 
 def _foreign_namesakes(profiles: Saved) -> DataFrame:

@@ -1,6 +1,9 @@
 """Name matching against exhaustive comparison. All names and documents are made up for the tests."""
 
+import math
 import random
+import statistics
+import string
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -81,7 +84,7 @@ def test_similarity_counts_each_trigram_of_the_whole_name_once(spark):
     assert {(a, b): similarity for a, b, similarity in measured} == expected
 
 
-def test_crowded_bands_give_fewer_candidates_but_keep_the_matches(spark):
+def test_names_with_common_words_give_few_candidates_but_keep_the_matches(spark):
     draw = random.Random(4)
     stems = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=16)) for _ in range(3000)]
     rows = [
@@ -89,10 +92,31 @@ def test_crowded_bands_give_fewer_candidates_but_keep_the_matches(spark):
         for n, stem in enumerate(stems)
         for twin in (0, 1)
     ]
-    names = spark.createDataFrame(rows, "item bigint, name string")
-    refined = candidate_pairs(names, crowded_names=16)
-    assert refined.count() < candidate_pairs(names, crowded_names=10**6).count() / 3
-    assert refined.where(F.shiftright("a", 1) == F.shiftright("b", 1)).count() == len(stems)
+    candidates = bag(candidate_pairs(spark.createDataFrame(rows, "item bigint, name string")))
+    assert len(candidates) < 0.02 * math.comb(len(rows), 2)
+    assert sum(a // 2 == b // 2 for a, b in candidates) == len(stems)
+
+
+def test_large_families_just_above_the_threshold_are_found(spark, tmp_path):
+    draw = random.Random(5)
+    stems = [
+        "LABORATORIO PROGRESSO LTDA FILIAL ",
+        "TRANSPORTADORA VALE DO SUL UNIDADE N ",
+        "COOPERATIVA AGRICOLA BOM JESUS POSTO ",
+        "FARMACIA E DROGARIA POPULAR LOJA NUM ",
+    ]
+    symbols = string.ascii_uppercase + string.digits
+    families = [sorted({stem + "".join(draw.choices(symbols, k=4)) for _ in range(420)}) for stem in stems]
+    data_dir = write_extracts(tmp_path, raw_companies=[("1", name) for family in families for name in family])
+    found = set(bag(jobs.similar_company_names(spark, data_dir).select("name_a", "name_b")))
+    for family in families:
+        grams = {name: {name[n : n + 3] for n in range(len(name) - 2)} for name in family}
+        similarity = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in combinations(family, 2)}
+        expected = {pair for pair, value in similarity.items() if value >= 0.8}
+        assert 0.8 <= statistics.median(similarity.values()) <= 0.82
+        assert len(found & expected) >= 0.97 * len(expected)
+        found -= expected
+    assert not found
 
 
 PERSON, ABROAD = "***123456**", (None, "37", None, "013", "***777777**")
@@ -126,6 +150,25 @@ PARTNERS = {
         ("3", None, "ИВАН ПЕТРОВ", *ABROAD[:-1], "***888888**"),
     ],
     "another foreigner with that representative": [("1", "3", "ОЛЬГА СМИРНОВА", *ABROAD)],
+    "a name that is continued": [
+        ("1", "2", "ANA MARIA SILVA COSTA", "***222222**"),
+        ("2", "2", "ANA MARIA SILVA COSTA JUNIOR", "***222222**"),
+    ],
+    "a name that opens like it and sorts first": [("3", "2", "ANA MARIA SILVA ALVES", "***222222**")],
+    "a short name": [("1", "3", "王伟", None, "37", None, "160", "***333333**")],
+    "a short name two edits away": [("2", "3", "李娜", None, "37", None, "249", "***333333**")],
+    "a short name from the same country": [("3", "3", "张敏", None, "37", None, "160", "***333333**")],
+    "a foreigner whose country is not always given": [
+        ("1", "3", "JOHANN SCHMIDT", None, "37", None, "023", "***333333**"),
+        ("2", "3", "JOHANN SCHMIDT", None, "37", None, None, "***333333**"),
+    ],
+    "a like name from another country": [("3", "3", "JOHAN SCHMIDT", None, "37", None, "764", "***333333**")],
+    "a company whose number is once mistyped": [
+        ("1", "1", "ALFA LTDA", "11222333000181"),
+        ("2", "1", "ALFA LTDA.", "11222333000199"),
+        ("3", "1", "ALVA LTDA", "11222333000100"),
+    ],
+    "a company whose wrong number has that key": [("4", "1", "OMEGA MINERACAO SA", "11222333999999")],
     "nothing at all": [(None, None, None, None)],
 }
 
@@ -145,6 +188,38 @@ def test_identities_follow_the_real_partners(spark, tmp_path, any_scale):
     assert by_mention["1", "ANA MARIA LIMA", PERSON][-2:] == (True, False)
 
 
+def generated_mentions(n_partners):
+    """Partner rows with the number of the real partner: crowded documents, typos, added words and gaps."""
+    draw = random.Random(6)
+    words = ["".join(draw.choices("ABCDEILMNORSTU", k=draw.randint(3, 8))) for _ in range(60)]
+    for partner in range(n_partners):
+        name, digits = " ".join(draw.choices(words, k=3)), f"***{draw.randint(1, 400):06d}**"
+        country = str(draw.randint(1, 5))
+        for mention in range(draw.randint(1, 5)):
+            place = draw.randrange(len(name))
+            typo = f"{name[:place]}X{name[place + 1 :]}"
+            spelling = draw.choice([name, name.lower(), typo, f"{name} FILHO"]) if mention else name
+            company = f"{partner}-{mention}"
+            if partner % 10 == 0:
+                yield partner, (company, "3", spelling, None, "37", None, country, digits)
+            else:
+                yield partner, (company, "2", spelling, digits if draw.random() < 0.97 else "***000000**")
+
+
+def test_generated_partners_are_resolved_with_high_precision_and_recall(spark, tmp_path):
+    mentions = list(generated_mentions(3000))
+    truth = {row[0]: partner for partner, row in mentions}
+    result = jobs.resolve_partner_identities(spark, write_extracts(tmp_path, raw_partners=[row for _, row in mentions]))
+    found = dict(bag(result.select("cnpj", "partner_id")).keys())
+
+    def n_pairs(labels):
+        return sum(math.comb(size, 2) for size in Counter(labels).values())
+
+    n_right = n_pairs((truth[mention], found[mention]) for mention in truth)
+    assert n_right / n_pairs(found.values()) > 0.995
+    assert n_right / n_pairs(truth.values()) > 0.96
+
+
 @pytest.mark.parametrize("extracts", ["odd_dir", "empty_dir"])
 def test_every_mention_gets_exactly_one_identity(spark, extracts, request):
     data_dir = request.getfixturevalue(extracts)
