@@ -16,7 +16,10 @@ CONVERSIONS_SQL = {
         r" THEN TRY_CAST(regexp_extract(@, '[+-]?[0-9]+') AS INTEGER)"
         rf" WHEN regexp_full_match(@, '{_SPACE}[+-]?\.[0-9]+{_SPACE}') THEN 0 END)"
     ),
-    "READ_FLOAT": "TRY_CAST(replace(@, ',', '.') AS FLOAT)",
+    "READ_FLOAT": (
+        rf"(CASE WHEN regexp_full_match(@, '(?i){_SPACE}[+-]?([0-9.,]+(e[+-]?[0-9]+)?|inf|infinity){_SPACE}')"
+        rf" OR regexp_full_match(@, '(?i){_SPACE}nan{_SPACE}') THEN TRY_CAST(replace(@, ',', '.') AS FLOAT) END)"
+    ),
     "READ_AMOUNT": (
         rf"(CASE WHEN regexp_full_match(@, '{_SPACE}[+-]?([0-9]+[.,]?[0-9]*|[.,][0-9]+){_SPACE}')"
         " THEN TRY_CAST(replace(@, ',', '.') AS DECIMAL(18, 2)) END)"

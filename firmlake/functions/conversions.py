@@ -9,6 +9,7 @@ TOTAL_TYPE = "decimal(38,2)"
 _INTEGER = r"\A\s*[+-]?[0-9]+(\.[0-9]*)?\s*\z"
 _BARE_FRACTION = r"\A\s*[+-]?\.[0-9]+\s*\z"
 _AMOUNT = r"\A\s*[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\s*\z"
+_NUMBER = r"(?i)\A\s*([+-]?(([0-9]+([.,][0-9]*)?|[.,][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan)\s*\z"
 _DATE_SINCE_1900 = r"\A(19|[2-9][0-9])[0-9]{6}\z"
 _SECONDS_PER_DAY = 86_400
 
@@ -20,13 +21,21 @@ def lenient_int(text: Column) -> Column:
 
 
 def decimal_comma(text: Column, dtype: str = "float") -> Column:
-    """Read a number written with a decimal comma. There is no thousands separator, so '1.000,50' is null."""
-    return F.replace(text, F.lit(","), F.lit(".")).try_cast(dtype)
+    """Read a number written with a decimal comma, and maybe an exponent; as a float, also 'NaN' and 'Infinity'.
+
+    There is no thousands separator, so '1.000,50' is null. So are '12f' and '0x1p3', which a bare cast would read.
+    """
+    return F.when(text.rlike(_NUMBER), _with_point(text).try_cast(dtype))
 
 
 def exact_amount(text: Column) -> Column:
     """Read plain digits with at most one decimal comma or point as money, rounded half away from zero to cents."""
-    return F.when(text.rlike(_AMOUNT), decimal_comma(text, AMOUNT_TYPE))
+    return F.when(text.rlike(_AMOUNT), _with_point(text).try_cast(AMOUNT_TYPE))
+
+
+def intended_amount(text: Column) -> Column:
+    """Guess the amount that was meant despite a sign, a currency or thousands separators, as in 'R$ 1.000,50'."""
+    return F.abs(F.coalesce(exact_amount(text), exact_amount(F.regexp_replace(text, r"R\$|\.", ""))))
 
 
 def compact_date(text: Column) -> Column:
@@ -43,3 +52,7 @@ def time_slot(instant: Column, seconds: int) -> Column:
 def utc_day(instant: Column) -> Column:
     """The UTC day of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(time_slot(instant, _SECONDS_PER_DAY).cast("int"))
+
+
+def _with_point(text: Column) -> Column:
+    return F.replace(text, F.lit(","), F.lit("."))

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firmlake.functions.aggregates import any_match, count_present
-from firmlake.functions.conversions import compact_date, decimal_comma, exact_amount, lenient_int, utc_day
+from firmlake.functions.conversions import (
+    compact_date,
+    decimal_comma,
+    exact_amount,
+    intended_amount,
+    lenient_int,
+    utc_day,
+)
 from firmlake.functions.identifiers import has_valid_check_digits, registration_key, repair_key
 from firmlake.functions.text import fold_name, squeeze_spaces
 from tests.support import at, bag, settings
@@ -23,8 +30,12 @@ CASES = {
     },
     decimal_comma: {
         **{"000000001000,50": 1000.5, " 7,25 ": 7.25, "-3,5": -3.5, "12.5": 12.5, "1,000": 1.0},
-        **{"123456789,12": 123456792.0},
-        **dict.fromkeys(["1.000,50", "1,2,3", "abc", "", None]),
+        **{"123456789,12": 123456792.0, "1e2": 100.0, "2,5E-1": 0.25, "-Infinity": float("-inf")},
+        **dict.fromkeys(["1.000,50", "1,2,3", "abc", "12f", "5D", "0x1p3", "1e", "1_0", "", None]),
+    },
+    intended_amount: {
+        **{"R$ 1.000,50": Decimal("1000.50"), "-300,00": Decimal(300), "12.5": Decimal("12.5")},
+        **dict.fromkeys(["1,2,3", "N/D", "", None]),
     },
     exact_amount: {
         **{"123456789,12": Decimal("123456789.12"), "0,005": Decimal("0.01"), "-0,005": Decimal("-0.01")},
