@@ -19,16 +19,20 @@ def predict_size(indicators: DataFrame) -> DataFrame:
     Role and partner count are left out: they follow from the legal form, and only added noise in cross-validation.
     """
     is_plausible = _log_capital().between(*_PLAUSIBLE_MAGNITUDES)
+    magnitude = F.when(is_plausible, F.round(_log_capital() - _USUAL_MAGNITUDE, 2)).otherwise(0)
     inputs = Inputs(
         categories={
             "form": F.col("natureza_juridica"),
             "foreign": F.col("flag_socio_estrangeiro"),
             "is_plausible": is_plausible,
+            # The form says much more about a company whose capital says nothing.
+            "form_without_capital": F.when(~F.coalesce(is_plausible, F.lit(False)), F.col("natureza_juridica")),
         },
-        numbers={"magnitude": F.when(is_plausible, F.round(_log_capital() - _USUAL_MAGNITUDE, 1)).otherwise(0)},
+        # The square lets the sizes differ in how widely their capitals spread.
+        numbers={"magnitude": magnitude, "squared_magnitude": magnitude * magnitude},
     )
     rows = indicators.withColumn("known_size", F.when(F.col("cod_porte").isin(*SIZE_CODES), F.col("cod_porte")))
-    return Learner(rows, ["cnpj"], "known_size", inputs).predict_class("predicted_size")
+    return Learner(rows, ["cnpj"], "known_size", inputs).predict_class("predicted_size", SIZE_CODES)
 
 
 def predict_capital(indicators: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def predict_legal_form(companies: DataFrame) -> DataFrame:
         },
         word_lists={"words": words, "endings": endings},
     )
-    return Learner(rows, ["cnpj", "razao_social"], "known_form", inputs).predict_class("predicted_form")
+    return Learner(rows, ["cnpj", "razao_social"], "known_form", inputs).predict_label("predicted_form")
 
 
 def _log_capital() -> Column:

@@ -2,17 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.functions.conversions import intended_amount
 from firmlake.models.companies import predict_capital, predict_legal_form, predict_size
 from firmlake.models.partners import predict_exits
 from firmlake.models.segments import segment_companies
+from firmlake.operators.relational import apply_layout
 from firmlake.plans.gold import attach_indicators
+from firmlake.registry import COMPANIES
 from firmlake.sources.extracts import Extracts
 
 
 def impute_size_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a size code for every company, so that those without a valid one can be classed too."""
     extracts = Extracts(spark, data_dir)
-    return predict_size(attach_indicators(extracts.companies(), extracts.partners()))
+    # A misspelt capital is no amount to report, but it tells as much about the size as any other.
+    forgiving = {"capital_social": intended_amount}
+    layout = [field._replace(convert=forgiving.get(field.name, field.convert)) for field in COMPANIES.full_layout]
+    return predict_size(attach_indicators(apply_layout(extracts.table("raw_companies"), layout), extracts.partners()))
 
 
 def estimate_capital(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Linear models over the rows of a table.
+"""Models over the rows of a table.
 
 Rows with equal inputs and label are merged into one weighted case before training, so the optimiser's many
 passes run over the distinct cases instead of over the table. Held-out rows take no part in any step of training.
@@ -9,18 +9,18 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.models.bayes import likeliest_labels
+from firmlake.operators.skew import balanced_join
 from firmlake.scratch import save, scratch_path
 
-# These bound the size of a model, which every executor holds.
-MAX_TOKENS = 1_000
-MAX_CLASSES = 200
-
+# Every token is hashed to one of these, which fixes the size of a linear model without leaving any token out.
+_N_FEATURES = 1 << 15
 _REGULARISATION = 1e-4
 _MAX_ITERATIONS = 40
 
@@ -44,7 +44,7 @@ class Inputs:
     def tokens(self) -> Column:
         """Over the named inputs: every word, and every category as a text such as 'form=2062'."""
         named = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in self.categories]
-        return F.concat(F.array(*named), *self.word_lists)
+        return F.array_distinct(F.concat(F.array(*named), *self.word_lists))
 
 
 class Learner:
@@ -55,18 +55,24 @@ class Learner:
         prepared = rows.withColumns({**inputs.columns(), "held_out": is_held_out()})
         self._rows = save(prepared.select(*self._shown, *inputs.columns()))
 
-    def predict_class(self, output: str) -> DataFrame:
-        """Add the likeliest value of the label, chosen among its commonest values in training."""
+    def predict_class(self, output: str, classes: Sequence[str]) -> DataFrame:
+        """Add the likeliest value of a label that is always one of a few ``classes``, by logistic regression."""
         if not self._rows.n_rows:
             return self._result(self._rows.frame, output, F.col(self._label))
         rows, cases = self._featurise()
-        commonest = cases.groupBy(self._label).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), self._label)
-        classes = [row[self._label] for row in commonest.take(MAX_CLASSES)]
-        if len(classes) == 1:
-            return self._result(rows, output, F.lit(classes[0]))
-        numbered = cases.withColumn("label", F.array_position(F.lit(classes), F.col(self._label)) - 1)
-        model = _fit_classifier(numbered.where(F.col("label") >= 0))
-        return self._result(model.transform(rows), output, F.lit(classes)[F.col("prediction").cast("int")])
+        names = F.lit(list(classes))
+        model = _fit_classifier(cases.withColumn("label", F.array_position(names, F.col(self._label)) - 1))
+        return self._result(model.transform(rows), output, names[F.col("prediction").cast("int")])
+
+    def predict_label(self, output: str) -> DataFrame:
+        """Add the likeliest value of a label that has any number of values, by naive Bayes. Numbers are not used."""
+        if not self._rows.n_rows:
+            return self._result(self._rows.frame, output, F.col(self._label))
+        tokens = self._inputs.tokens()
+        rows = self._rows.frame.withColumns({"tokens": tokens, "item": F.md5(F.to_json(tokens))})
+        items = save(rows.select("item", "tokens").dropDuplicates(["item"]))
+        labels = likeliest_labels(self._cases().withColumnRenamed(self._label, "label"), items)
+        return self._result(balanced_join(rows, labels, "item"), output, F.col("label"))
 
     def predict_probability(self, output: str) -> DataFrame:
         """Add the probability that a boolean label is true."""
@@ -82,25 +88,25 @@ class Learner:
             return self._result(self._rows.frame, output, F.lit(0.0))
         rows, cases = self._featurise()
         regression = LinearRegression(
-            labelCol=self._label, weightCol="weight", regParam=_REGULARISATION, standardization=False
+            labelCol=self._label, weightCol="weight", regParam=_REGULARISATION, standardization=False, tol=1e-4
         )
         return self._result(regression.fit(cases).transform(rows), output, F.col("prediction"))
 
-    def _featurise(self) -> tuple[DataFrame, DataFrame]:
-        """All rows with their ``features``, and the distinct training cases with theirs and their ``weight``."""
+    def _cases(self) -> DataFrame:
+        """The distinct training cases with their ``tokens`` and ``weight``."""
         examples = self._rows.frame.where(~F.col("held_out")).dropna(subset=self._label)
         merged = save(examples.groupBy(*self._inputs.columns(), self._label).agg(F.count("*").alias("weight")))
         if not merged.n_rows:
             raise ValueError(f"No row outside the held-out ones has a {self._label} to learn from")
-        rows, cases = (saved.frame.withColumn("tokens", self._inputs.tokens()) for saved in (self._rows, merged))
+        return merged.frame.withColumn("tokens", self._inputs.tokens())
 
-        uses = cases.select(F.explode("tokens").alias("token"), "weight")
-        commonest = uses.groupBy("token").agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), "token")
-        vocabulary = [row.token for row in commonest.take(MAX_TOKENS)]
-        flags = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "token_flags", binary=True)
+    def _featurise(self) -> tuple[DataFrame, DataFrame]:
+        """All rows and the training cases, each with their ``features``."""
+        flags = HashingTF(inputCol="tokens", outputCol="token_flags", numFeatures=_N_FEATURES, binary=True)
         assembler = VectorAssembler(inputCols=["token_flags", *self._inputs.numbers], outputCol="features")
         vectorizer = PipelineModel([flags, assembler])
-        return vectorizer.transform(rows), vectorizer.transform(cases)
+        rows = self._rows.frame.withColumn("tokens", self._inputs.tokens())
+        return vectorizer.transform(rows), vectorizer.transform(self._cases())
 
     def _result(self, rows: DataFrame, output: str, prediction: Column) -> DataFrame:
         return rows.select(*self._shown, prediction.alias(output))

@@ -5,18 +5,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.scratch import Saved, save
-
-_CELLS_PER_DEVIATION = 64
-_MIN_CELLS = 100
+from firmlake.scratch import save
 
 
 def segment_companies(indicators: DataFrame, n_segments: int = 6, n_starts: int = 3) -> DataFrame:
     """Assign every company row with a capital of 0 or more to one of ``n_segments`` k-means segments.
 
     A row's point is the logarithms of its capital and its partner count, standardised. Segments are numbered
-    by the capital of their centre. K-means runs on the weighted cells of a fine grid rather than on the rows,
-    so its passes and its ``n_starts`` attempts cost the same for any number of companies.
+    by the capital of their centre. K-means runs on the distinct points, each weighted by its rows, which gives
+    the same centres for less work. The best of ``n_starts`` attempts is used.
     """
     axes = {"x": F.log1p("capital_social"), "y": F.log1p("qtde_socios")}
     moments = {name: F.array(F.avg(axis), F.stddev_pop(axis)) for name, axis in axes.items()}
@@ -26,11 +23,10 @@ def segment_companies(indicators: DataFrame, n_segments: int = 6, n_starts: int
         return rows.frame.withColumn("segment", F.lit(0))
     points = rows.frame.withColumns({name: _standardised(axis, *rows.metrics[name]) for name, axis in axes.items()})
 
-    cells = _weighted_cells(points, [F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in axes])
-    if cells.n_rows < _MIN_CELLS:
-        cells = _weighted_cells(points, [F.col(name) for name in axes])
+    weighted = points.groupBy(*axes).agg(F.count("*").alias("weight"))
+    distinct = save(weighted.select(array_to_vector(F.array(*axes)).alias("features"), "weight")).frame
     attempts = [KMeans(k=n_segments, weightCol="weight", maxIter=100, tol=1e-3, seed=seed) for seed in range(n_starts)]
-    best = min((attempt.fit(cells.frame) for attempt in attempts), key=lambda model: model.summary.trainingCost)
+    best = min((attempt.fit(distinct) for attempt in attempts), key=lambda model: model.summary.trainingCost)
 
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
     distances = F.array(*(F.hypot(F.col("x") - x, F.col("y") - y) for x, y in centres))
@@ -40,9 +36,3 @@ def segment_companies(indicators: DataFrame, n_segments: int = 6, n_starts: int
 
 def _standardised(axis: Column, mean: float, deviation: float) -> Column:
     return (axis - mean) / (deviation or 1.0)
-
-
-def _weighted_cells(points: DataFrame, cell: list[Column]) -> Saved:
-    centre = array_to_vector(F.array(F.avg("x"), F.avg("y")))
-    cells = points.groupBy(*cell).agg(centre.alias("features"), F.count("*").alias("weight"))
-    return save(cells.select("features", "weight"))

@@ -1,5 +1,6 @@
 """The models, assessed on the rows that they did not learn from."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -62,8 +63,21 @@ def test_exit_risks_rank_leavers_higher_and_are_calibrated(spark, sample_dir):
     assert held_out.exit_risk.mean() == pytest.approx(held_out.has_left.mean(), abs=0.02)
 
 
-def test_segments_are_tight(spark, sample_dir):
-    result = jobs.company_segments(spark, sample_dir).toPandas()
+def test_every_one_of_many_forms_is_learned_from_its_rare_word(spark, tmp_path):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=8)) for _ in range(1430)]
+    tellers, fillers = words[:230], words[230:]
+    named = [(key, form, teller) for form, teller in enumerate(tellers) for key in ("1", "2", "3", "5")]
+    companies = [(key, f"{draw.choice(fillers)} {teller}", str(form)) for key, form, teller in named]
+    companies += [("1", " ".join(draw.choices(fillers, k=4)), "2062") for _ in range(3000)]
+    data_dir = write_extracts(tmp_path, raw_companies=companies)
+    _, held_out = split(jobs.legal_form_from_name(spark, data_dir), "known_form")
+    assert len(held_out) == 230 and (held_out.known_form == held_out.predicted_form).all()
+
+
+@pytest.mark.parametrize("extracts", ["sample_dir", "large_sample_dir"])
+def test_segments_are_tight(spark, extracts, request):
+    result = jobs.company_segments(spark, request.getfixturevalue(extracts)).toPandas()
     points = np.log1p(result[["capital_social", "qtde_socios"]].to_numpy(float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(result.segment) == set(range(6))
