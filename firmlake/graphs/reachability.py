@@ -1,17 +1,19 @@
-"""Spread labels along directed edges (``a`` to ``b``) in far fewer passes than the longest path has edges.
+"""Spread labels along directed edges (``a`` to ``b``), sending each label along a link only once.
 
 Each node holds labels, which name the sources known to reach it, and links, which name the nodes whose
-labels it still has to inherit. In a pass, a node inherits the labels at the far end of each link. If the
-node at the far end has a single link itself, the link also jumps ahead to that link's end, so a chain of n
-edges is crossed in log n passes. Links never multiply, which keeps a pass no larger than the graph plus the result.
+labels it still has to inherit. In a pass, a node inherits the labels at the far end of each link: all of them if
+the link is new, and otherwise those that are new. If the node at the far end has a single link itself, the link
+also jumps ahead to that link's end, so a chain of n edges is crossed in log n passes; a node with several links
+takes a pass to cross. Links never multiply, and the labels of nodes that no link touches any more are set aside.
 """
 
 from enum import Enum, auto
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import balanced_join, find_hot_keys
+from firmlake.operators.skew import balanced_join, find_hot_keys, hot_key_rows
 from firmlake.scratch import Saved, save
 
 # A row of the state is a label or a link of ``node``. Its ``target`` is the label itself, or the linked node.
@@ -36,14 +38,31 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, keep: Keep) -> DataFrame:
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     links = edges.select("b", "a", one, F.lit(False)).toDF(*_STATE)
     labels = seeds.select("node", "label", zero, F.lit(True)).toDF(*_STATE)
-    n_links, n_improved = F.count_if(~F.col("is_label")), F.count_if(F.col("is_label") & F.col("is_new"))
-    state = save(links.unionByName(labels).withColumn("is_new", F.lit(True)), n_links=n_links, n_improved=n_improved)
-    n_edges = state.metrics["n_links"]
+    metrics = {"n_links": F.count_if(~F.col("is_label")), "n_improved": F.count_if(F.col("is_label") & F.col("is_new"))}
+    state = save(links.unionByName(labels).withColumn("is_new", F.lit(True)), **metrics)
+    n_edges = n_links_at_sweep = state.metrics["n_links"]
+    finished = []
     while state.metrics["n_links"] and state.metrics["n_improved"]:
-        following = save(_advance(state, keep, n_edges), n_links=n_links, n_improved=n_improved)
+        # A sweep costs a pass, so it waits until labels are most of the state and a good part of the links has gone.
+        n_links = state.metrics["n_links"]
+        if state.n_rows > max(2 * n_links, hot_key_rows(edges.sparkSession)) and n_links <= 0.75 * n_links_at_sweep:
+            done, state = _sweep(state, metrics)
+            finished, n_links_at_sweep = [*finished, done.frame], n_links
+        following = save(_advance(state, keep, n_edges), **metrics)
         state.discard()
         state = following
-    return state.frame.where("is_label").select("node", F.col("target").alias("label"), "hops")
+    reached = reduce(DataFrame.unionByName, finished, state.frame.where("is_label"))
+    return reached.select("node", F.col("target").alias("label"), "hops")
+
+
+def _sweep(state: Saved, metrics: dict[str, Column]) -> tuple[Saved, Saved]:
+    """Split the state into the labels of nodes that neither have nor are the end of a link, and the rest."""
+    links = state.frame.where(~F.col("is_label"))
+    busy = save(links.select(F.explode(F.array("node", "target")).alias("node")).distinct())
+    done, rest = (save(balanced_join(state, busy, "node", how), **metrics) for how in ("anti", "semi"))
+    state.discard()
+    busy.discard()
+    return done, rest
 
 
 def _advance(state: Saved, keep: Keep, n_edges: int) -> DataFrame:
@@ -55,8 +74,8 @@ def _advance(state: Saved, keep: Keep, n_edges: int) -> DataFrame:
     # A link that has come back to its node, or is longer than any shortest path, has gone around a cycle.
     followed = followed.where(is_label | ((target != node) & (hops <= n_edges)))
 
-    held = state.frame.where(is_label).withColumn("is_new", F.lit(False))
-    candidates = held.unionByName(followed.withColumn("is_new", F.lit(True)))
+    held = state.frame.where(is_label).select(*_STATE).withColumn("is_new", F.lit(False))
+    candidates = held.unionByName(followed)
     # Rows compete if they have the same target or, unless every label is kept, if both are labels.
     contest = target if keep is Keep.EVERY else F.when(~is_label, target)
     best = F.min(F.struct(hops, target, "is_new")).alias("best")
@@ -64,8 +83,8 @@ def _advance(state: Saved, keep: Keep, n_edges: int) -> DataFrame:
 
 
 def _follow_links(state: Saved) -> DataFrame:
-    """Replace each link by the labels of its target and, if the target has links of its own, by a link onward."""
-    rows = state.frame.select(*_STATE)
+    """Replace each link by the labels of its target that it has not carried yet and, if need be, a link onward."""
+    rows = state.frame.select(*_STATE, "is_new")
     labels, links = rows.where("is_label"), rows.where(~F.col("is_label"))
 
     # A node with one link passes that on. A node with several has to be asked again in the next pass.
@@ -74,8 +93,13 @@ def _follow_links(state: Saved) -> DataFrame:
         F.when(has_one, F.max("target")).otherwise(F.col("node")).alias("target"),
         F.when(has_one, F.max("hops")).otherwise(0).alias("hops"),
         F.lit(False).alias("is_label"),
+        F.lit(True).alias("is_new"),
     )
-    offers = labels.unionByName(onward).withColumnRenamed("node", "via")
-    asking = links.select("node", F.col("target").alias("via"), F.col("hops").alias("hops_to_via"))
-    answered = balanced_join(asking, offers, "via", hot=find_hot_keys(state, ["target"]))
-    return answered.withColumn("hops", F.col("hops_to_via") + F.col("hops")).select(*_STATE)
+    # What is new is offered to every link, and what is old to new links only.
+    audience = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new"))))
+    offers = labels.unionByName(onward).withColumnRenamed("node", "via").withColumn("is_new", audience)
+    asking = links.select("node", F.col("target").alias("via"), F.col("hops").alias("hops_to_via"), "is_new")
+    answered = balanced_join(asking, offers, ["via", "is_new"], hot=find_hot_keys(state, ["target", "is_new"]))
+    has_jumped = F.col("hops") > 0
+    extended = {"hops": F.col("hops_to_via") + F.col("hops"), "is_new": F.col("is_label") | has_jumped}
+    return answered.withColumns(extended).select(*_STATE, "is_new")

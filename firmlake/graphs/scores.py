@@ -12,6 +12,10 @@ from firmlake.scratch import Saved, save
 # Edges are replaced by two-edge paths only while those are at most this many times the original edges.
 MAX_GROWTH = 4
 
+_STEPS_PER_PASS = 4
+# Each round of bypassing doubles the length of the chains that it has cut out.
+_BYPASS_ROUNDS = 8
+
 
 def solve_scores(edges: DataFrame, base: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Solve ``score(a) = base(a) + sum of weight * score(b)`` over the edges (``a``, ``b``, ``weight``).
@@ -22,7 +26,8 @@ def solve_scores(edges: DataFrame, base: DataFrame, tolerance: float = 1e-10) ->
     The solution adds up the flow along paths of all lengths. A pass doubles the lengths covered by squaring
     the edge table, so a handful of passes do the work of over a hundred, and nodes that are on no path that
     long take no further part. The size of the square is counted beforehand. If hubs would blow it up, the
-    pass moves the flow one step instead, which drains the leaves around the hubs.
+    nodes of low degree around them are first eliminated from the equations. Where that is not enough, a pass moves
+    the flow a few steps instead of squaring.
     """
     is_settled = F.col("n_starting") + F.col("n_ending") == 0
     metrics = {
@@ -33,6 +38,7 @@ def solve_scores(edges: DataFrame, base: DataFrame, tolerance: float = 1e-10) ->
     }
     paths = save(edges)
     budget = MAX_GROWTH * paths.n_rows
+    paths, base = _bypass_small_nodes(paths, base, budget)
     # The flow is the part of a score that has yet to be passed on. The floor is the flow at the last squaring.
     active = base.withColumns({"flow": F.col("score"), "floor": F.col("score")})
     settled, previous, squared = [], None, True
@@ -59,6 +65,46 @@ def solve_scores(edges: DataFrame, base: DataFrame, tolerance: float = 1e-10) ->
             active = active.withColumn("flow", F.col("gain"))
             if scores.metrics["n_drained"]:
                 paths = _still_carrying(paths, active, hot)
+            active = _run_ahead(active, paths.frame, hot)
+
+
+def _bypass_small_nodes(paths: Saved, base: DataFrame, budget: int) -> tuple[Saved, DataFrame]:
+    """An equivalent system in which hubs lead past their small neighbours, so that it can be squared.
+
+    The equation of each node with few edges is substituted wherever its score is used. Edges that leave a hub and
+    come back to it through such nodes then merge into one loop, and edges to leaves disappear.
+    """
+    n_starting, n_ending = F.col("n_starting").cast("double"), F.col("n_ending")
+    is_small = n_starting <= MAX_GROWTH
+    n_onward = F.when(is_small, n_starting).otherwise(1)
+    sizes = {"squared": F.sum(n_starting * n_ending), "bypassed": F.sum(n_onward * n_ending)}
+    for _ in range(_BYPASS_ROUNDS):
+        ends = paths.frame.select(F.posexplode(F.array("a", "b")).alias("end", "node")).groupBy("node")
+        degrees = save(ends.agg(F.sum(1 - F.col("end")).alias("n_starting"), F.sum("end").alias("n_ending")), **sizes)
+        if not paths.n_rows or not degrees.metrics["bypassed"] <= budget < degrees.metrics["squared"]:
+            break
+        hot = find_hot_keys(paths, ["b"])
+        small = base.join(degrees.frame.where(is_small), "node", "semi").select(F.col("node").alias("b"), "score")
+        marked = save(balanced_join(paths, small, "b", "left", hot=hot))
+        bypassed, others = marked.frame.dropna(subset="score"), marked.frame.where(F.isnull("score"))
+        gains = bypassed.select(F.col("a").alias("node"), (F.col("weight") * F.col("score")).alias("score"))
+        base = save(base.unionByName(gains).groupBy("node").agg(F.sum("score").alias("score"))).frame
+        shortened = _merged(_extended(bypassed, paths.frame, hot).unionByName(others.select("a", "b", "weight")))
+        marked.discard()
+        paths.discard()
+        paths = shortened
+    return paths, base
+
+
+def _run_ahead(scores: DataFrame, paths: DataFrame, hot: list[int]) -> DataFrame:
+    """Move the flow along all steps of a pass but its last, without saving in between."""
+    steps = [scores.select("node", "flow")]
+    for _ in range(_STEPS_PER_PASS - 1):
+        carrying = balanced_join(paths, steps[-1].toDF("b", "flow"), "b", hot=hot).groupBy(F.col("a").alias("node"))
+        steps.append(carrying.agg(F.sum(F.col("weight") * F.col("flow")).alias("flow")))
+    parts = [scores.select("node", "score", "floor"), *(step.toDF("node", "score") for step in steps[1:]), steps[-1]]
+    totals = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("score", "flow", "floor"))
+    return _stacked(parts).groupBy("node").agg(*totals)
 
 
 def _pass_flow_on(scores: DataFrame, paths: DataFrame, hot: list[int]) -> DataFrame:
@@ -69,9 +115,8 @@ def _pass_flow_on(scores: DataFrame, paths: DataFrame, hot: list[int]) -> DataFr
         carrying.select(F.col("a").alias("node"), (F.col("weight") * F.col("flow")).alias("arriving")),
         paths.select(F.col("b").alias("node"), F.lit(True).alias("is_end")),
     ]
-    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
     gain = F.coalesce(F.sum("arriving"), F.lit(0.0))
-    return rows.groupBy("node").agg(
+    return _stacked(parts).groupBy("node").agg(
         (F.sum("score") + gain).alias("score"),
         gain.alias("gain"),
         F.sum("flow").alias("flow"),
@@ -90,8 +135,21 @@ def _still_carrying(paths: Saved, scores: DataFrame, hot: list[int]) -> Saved:
 
 
 def _square(paths: Saved, hot: list[int]) -> Saved:
-    onward = paths.frame.select("a", "b", "weight").toDF("b", "end", "onward_weight")
-    joined = balanced_join(paths, onward, "b", hot=hot).groupBy("a", F.col("end").alias("b"))
-    squared = save(joined.agg(F.sum(F.col("weight") * F.col("onward_weight")).alias("weight")))
+    squared = _merged(_extended(paths.frame, paths.frame, hot))
     paths.discard()
     return squared
+
+
+def _extended(edges: DataFrame, paths: DataFrame, hot: list[int]) -> DataFrame:
+    """Each edge continued by each path that starts where it ends."""
+    onward = paths.select("a", "b", "weight").toDF("b", "end", "onward_weight")
+    joined = balanced_join(edges, onward, "b", hot=hot)
+    return joined.select("a", F.col("end").alias("b"), (F.col("weight") * F.col("onward_weight")).alias("weight"))
+
+
+def _merged(paths: DataFrame) -> Saved:
+    return save(paths.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

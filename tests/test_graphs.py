@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from firmlake.graphs import components, reachability, scores
@@ -152,6 +153,49 @@ def test_influence_goes_back_to_squaring_once_a_hub_is_drained(spark, tmp_path,
     assert len(passes) <= 12
 
 
+def test_a_hub_in_mutual_ownership_equals_a_direct_solve_in_few_passes(spark, tmp_path, monkeypatch):
+    edges = [edge for n in range(1, 21) for edge in ((0, n), (n, 0))]
+    weights = np.zeros((21, 21))
+    weights[tuple(zip(*edges, strict=True))] = 1
+    expected = np.linalg.solve(np.eye(21) - 0.85 * weights / weights.sum(axis=0), np.full(21, 0.15))
+    pass_flow_on, passes = scores._pass_flow_on, []
+    monkeypatch.setattr(scores, "_pass_flow_on", lambda *arguments: passes.append(1) or pass_flow_on(*arguments))
+    result = sorted(bag(jobs.ownership_influence(spark, write_ownership(tmp_path, edges))))
+    assert [row[3] for row in result] == pytest.approx(expected, rel=1e-9)
+    assert len(passes) <= 8
+
+
+def test_a_ladder_sends_no_label_twice_and_sets_finished_rungs_aside(spark, tmp_path, monkeypatch, as_if_large):
+    depth = 12
+    edges = [(2 * rung + a, 2 * rung + 2 + b) for rung in range(depth) for a in (0, 1) for b in (0, 1)]
+    follow_links, n_sent, n_held = reachability._follow_links, [], []
+
+    def measured_follow_links(state):
+        followed = follow_links(state)
+        n_sent.append(followed.where("is_label").count())
+        n_held.append(state.n_rows - state.metrics["n_links"])
+        return followed
+
+    monkeypatch.setattr(reachability, "_follow_links", measured_follow_links)
+    owners = bag(jobs.ultimate_owners(spark, write_ownership(tmp_path, edges)))
+    assert owners == Counter((key(n), key(top), n // 2) for n in range(2, 2 * depth + 2) for top in (0, 1))
+    assert sum(n_sent) <= 2 * len(edges)
+    assert n_held[-1] < len(owners) / 4
+
+
+def test_labels_are_not_sent_again_along_links_that_a_ring_keeps_open(spark, tmp_path, monkeypatch):
+    ladder = [(2 * rung + a, (2 * rung + 2 + b) % 16) for rung in range(8) for a in (0, 1) for b in (0, 1)]
+    follow_links, n_sent = reachability._follow_links, []
+
+    def measured_follow_links(state):
+        n_sent.append(follow_links(state).where("is_label").count())
+        return follow_links(state)
+
+    monkeypatch.setattr(reachability, "_follow_links", measured_follow_links)
+    assert jobs.ultimate_owners(spark, write_ownership(tmp_path, [*ladder, (99, 0)])).count() == 16
+    assert sum(n_sent) <= len(ladder) + 1
+
+
 def test_ultimate_owners(spark, tangled_dir):
     edges = select(tangled_dir, "FROM ownership")
     graph = neighbours(edges)
