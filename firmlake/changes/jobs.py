@@ -7,12 +7,12 @@ from firmlake.changes.feeds import typed_changes
 from firmlake.changes.history import build_history, find_conflicts, size_as_of
 from firmlake.changes.merge import merge_changes, update_gold
 from firmlake.changes.releases import diff_companies, diff_gold, diff_partners, explain_target_changes
+from firmlake.concurrency import side_by_side
 from firmlake.operators.relational import apply_layout, attach_summary, fill_defaults
 from firmlake.plans.gold import build_gold
-from firmlake.plans.silver import to_silver
+from firmlake.plans.silver import replace_silver
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import COMPANIES, PARTNERS
-from firmlake.scratch import save
 from firmlake.sources.extracts import Extracts
 
 
@@ -54,26 +54,29 @@ def company_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_company_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the silver companies of the current release, then merge the company feed into them."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    warehouse.silver(COMPANIES).replace(to_silver(COMPANIES, extracts.bronze(COMPANIES)))
+    replace_silver(warehouse, COMPANIES, extracts.bronze(COMPANIES))
     return merge_changes(warehouse, COMPANIES, extracts.feed(COMPANIES)).read()
 
 
 def merge_partner_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the silver partners of the current release, then merge the partner feed into them by partnership."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    warehouse.silver(PARTNERS).replace(to_silver(PARTNERS, extracts.bronze(PARTNERS)))
+    replace_silver(warehouse, PARTNERS, extracts.bronze(PARTNERS))
     return merge_changes(warehouse, PARTNERS, extracts.feed(PARTNERS)).read()
 
 
 def incremental_gold_update(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the current release's gold, then update it from both feeds; ``touched`` marks the recomputed rows."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    companies = warehouse.silver(COMPANIES).replace(to_silver(COMPANIES, extracts.bronze(COMPANIES)))
-    partners = warehouse.silver(PARTNERS).replace(to_silver(PARTNERS, extracts.bronze(PARTNERS)))
-    warehouse.gold.replace(build_gold(companies.read(), partners.read()))
+    side_by_side(
+        spark,
+        lambda: replace_silver(warehouse, COMPANIES, extracts.bronze(COMPANIES)),
+        lambda: replace_silver(warehouse, PARTNERS, extracts.bronze(PARTNERS)),
+        lambda: warehouse.gold.replace(build_gold(extracts.companies(), extracts.partners())),
+    )
 
     touched = update_gold(warehouse, extracts.feed(COMPANIES), extracts.feed(PARTNERS))
-    marked = attach_summary(warehouse.gold.read(), save(touched.withColumn("touched", F.lit(True))), "cnpj")
+    marked = attach_summary(warehouse.gold.read(), touched.select("cnpj", F.lit(True).alias("touched")), "cnpj")
     return fill_defaults(marked, {"touched": False})
 
 

@@ -1,12 +1,16 @@
-"""Apply a batch of changes to the stored layers, at a cost that follows the batch rather than the tables."""
+"""Apply a batch of changes to the stored layers.
+
+What is written and shuffled follows the batch rather than the tables. So does what is read, for a batch of few keys.
+"""
 
 from pyspark.sql import DataFrame
 
 from firmlake.changes.feeds import is_delete, last_changes, typed_changes
+from firmlake.concurrency import side_by_side
 from firmlake.plans.gold import DEFAULT_RULES, Rules, build_gold
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import COMPANIES, FEED_COLUMNS, PARTNERS, Dataset
-from firmlake.scratch import save
+from firmlake.scratch import Saved, save
 from firmlake.sources.tables import REMOVED, Table
 
 
@@ -23,13 +27,18 @@ def merge_changes(warehouse: Warehouse, dataset: Dataset, feed: DataFrame) -> Ta
 
 def update_gold(
     warehouse: Warehouse, company_feed: DataFrame, partner_feed: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+) -> Saved:
     """Merge both feeds into silver, recompute gold for the keys that they mention, and return those keys.
 
     The result equals a gold table built afresh. Every step can be repeated, so after a failure call it again.
     """
-    touched = save(company_feed.select("_c0").union(partner_feed.select("_c0")).toDF("cnpj").dropna().distinct())
-    companies = merge_changes(warehouse, COMPANIES, company_feed).read_keys(touched)
-    partners = merge_changes(warehouse, PARTNERS, partner_feed).read_keys(touched)
-    warehouse.gold.replace_keys(build_gold(companies, partners, rules), ["cnpj"], removed=touched.frame)
-    return touched.frame
+    mentioned = company_feed.select("_c0").union(partner_feed.select("_c0")).toDF("cnpj")
+    touched, companies, partners = side_by_side(
+        warehouse.spark,
+        lambda: save(mentioned.dropna().distinct()),
+        lambda: merge_changes(warehouse, COMPANIES, company_feed),
+        lambda: merge_changes(warehouse, PARTNERS, partner_feed),
+    )
+    fresh = build_gold(companies.read_keys(touched), partners.read_keys(touched), rules)
+    warehouse.gold.replace_keys(fresh, ["cnpj"], removed=touched.frame)
+    return touched

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.aggregates import any_match
+from firmlake.operators.skew import balanced_join
 from firmlake.plans.gold import DEFAULT_RULES, Rules
 from firmlake.registry import PARTNERSHIP_KEY
+from firmlake.scratch import save
 
 COMPARED_FIELDS = ("razao_social", "natureza_juridica", "qualificacao_responsavel", "capital_social", "cod_porte")
 
@@ -24,10 +26,13 @@ def both_releases(prior: DataFrame, current: DataFrame, columns: Sequence[Column
 def diff_companies(prior: DataFrame, current: DataFrame, fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
     """List the keys that were 'added', 'removed' or 'changed', naming the changed fields.
 
-    A field has changed if the set of its values among the key's rows has, so repeated rows do not matter.
+    A field has changed if the set of its values among the key's rows has, so repeated rows do not matter. Whole rows
+    are compared first, and only the few keys that differ there are split into fields.
     """
     rows = _keyed_rows(prior, current, ["cnpj", *fields])
-    cells = rows.select("cnpj", "is_current", F.posexplode(F.array(*fields)).alias("field", "value"))
+    differing = save(_presence(rows, ["cnpj", *fields]).where(_is_one_sided()).select("cnpj").distinct())
+    suspects = balanced_join(rows, differing, "cnpj", "semi")
+    cells = suspects.select("cnpj", "is_current", F.posexplode(F.array(*fields)).alias("field", "value"))
     changed_names = [
         F.when(F.bool_or(_is_one_sided() & (F.col("field") == position)), name) for position, name in enumerate(fields)
     ]

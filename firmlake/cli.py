@@ -14,7 +14,7 @@ from firmlake.operators.relational import preview
 from firmlake.plans.bronze import ExtractedDelivery, ZippedDelivery
 from firmlake.plans.gold import DEFAULT_RULES, Rules, preview_gold
 from firmlake.plans.refresh import refresh
-from firmlake.plans.serving import sync_gold
+from firmlake.plans.serving import advance_gold, sync_gold
 from firmlake.plans.warehouse import GOLD_TABLE, DeltaWarehouse, Warehouse
 from firmlake.quality.landing import audit_folder
 from firmlake.registry import DATASETS
@@ -65,6 +65,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("update", parents=[gold, feeds], help="apply a batch of changes to silver and gold")
+    command.add_argument("--repair", action="store_true", help="compare with the database's rows, to undo manual edits")
     command.set_defaults(run=_update)
 
     command = commands.add_parser("watch", parents=[feeds], help="update the live tables from new feed files")
@@ -79,6 +80,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command.add_argument("--output", help="store the result as a table here instead of showing its first rows")
     command.set_defaults(run=_run_job)
 
+    command = commands.add_parser("expired", help="print the folders of a table that only its old versions need")
+    command.add_argument("table", help="folder of a stored table")
+    command.add_argument("--keep-versions", type=int, default=10, help="default: %(default)s")
+    command.set_defaults(run=_print_expired)
+
     commands.add_parser("list", help="list the ready-made jobs")
     return parser.parse_args(argv)
 
@@ -141,8 +147,10 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     database, warehouse = _database(spark, arguments), Warehouse(spark, arguments.warehouse)
     feeds = spark.read.parquet(arguments.company_changes), spark.read.parquet(arguments.partner_changes)
     update_gold(warehouse, *feeds, _rules(arguments))
-    if database is not None:
+    if database is not None and arguments.repair:
         sync_gold(database, warehouse.gold.read(), arguments.database_table)
+    elif database is not None:
+        advance_gold(database, warehouse.gold, arguments.database_table)
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -160,6 +168,11 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _print_expired(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in Table(spark, arguments.table).expired_folders(arguments.keep_versions):
+        print(folder)
+
+
 def _list_jobs() -> None:
     for area in AREAS:
         print(f"{area}:")

@@ -34,6 +34,12 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must not exist yet."""
     file_system, destination = resolve(spark, target)

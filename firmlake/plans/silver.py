@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from firmlake.operators.lookup import laid_out_by
 from firmlake.operators.relational import apply_layout, require_rows
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import Dataset
@@ -15,5 +16,9 @@ def to_silver(dataset: Dataset, bronze: DataFrame) -> DataFrame:
 
 def store_silver(warehouse: Warehouse, dataset: Dataset, bronze: DataFrame, run_id: str | None = None) -> Table:
     """Replace a silver table. Empty input means that a delivery went wrong, so it raises and the table stays."""
-    rows = to_silver(dataset, require_rows(bronze, f"bronze/{dataset.name}"))
-    return warehouse.silver(dataset).replace(rows, run_id=run_id)
+    return replace_silver(warehouse, dataset, require_rows(bronze, f"bronze/{dataset.name}"), run_id)
+
+
+def replace_silver(warehouse: Warehouse, dataset: Dataset, bronze: DataFrame, run_id: str | None = None) -> Table:
+    """Replace a silver table with any rows, laid out by company so that an update finds its few without a full scan."""
+    return warehouse.silver(dataset).replace(laid_out_by(to_silver(dataset, bronze), "cnpj"), run_id=run_id)

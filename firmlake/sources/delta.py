@@ -17,6 +17,9 @@ class DeltaTable:
     def run_id(self) -> None:
         """Runs are not recorded, so a restarted refresh writes the table again."""
 
+    def stamp(self) -> None:
+        """Versions are not named, so a database cannot note which one it holds."""
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.spark.read.load(self.path, FORMAT)

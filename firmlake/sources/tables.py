@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from firmlake import folders
 from firmlake.functions.aggregates import total_bytes
-from firmlake.operators.skew import Rows, balanced_join, equi_join, fits_broadcast, frame_of
-from firmlake.scratch import Saved, save, write_measured
+from firmlake.operators.lookup import laid_out_by, narrowed_to
+from firmlake.operators.skew import balanced_join, equi_join, fits_broadcast
+from firmlake.scratch import Saved, write_measured
 
 REMOVED = "_removed"
 
@@ -39,14 +40,22 @@ class _Commit:
     patches: list[str] = field(default_factory=list)
     patched_key_bytes: int = 0
 
+    def folders(self) -> list[str]:
+        return [self.folder, *self.patches]
+
 
 @dataclass(frozen=True)
 class Table:
-    """A versioned table at a path. After ``max_patches`` keyed updates, the next one rewrites it in one piece."""
+    """A versioned table at a path.
+
+    Keyed updates are stored as patches. Beyond ``max_patches``, the newest are merged with each other. The table is
+    rewritten in one piece only once its patches have grown to ``max_patch_share`` of its bytes.
+    """
 
     spark: SparkSession
     path: str
     max_patches: int = 8
+    max_patch_share: float = 0.25
 
     def version(self) -> int:
         """The number of the current version, counted from 1; 0 if nothing has been stored yet."""
@@ -61,6 +70,23 @@ class Table:
         """The id that the writer of the current version gave to ``replace``."""
         return self._load().run_id if self.exists() else None
 
+    def stamp(self, version: int | None = None) -> str:
+        """A name for a version that no other has, not even one of an earlier table at the same path."""
+        return self._load(version).folders()[-1]
+
+    def read_stamped(self, stamp: str) -> DataFrame | None:
+        """The rows of the version that has a stamp, or None if this table has no such version."""
+        version = int(stamp.removeprefix("v").partition("-")[0])
+        return self.read(version) if version <= self.version() and self.stamp(version) == stamp else None
+
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The folders that the last ``keep_versions`` versions can do without. Removing them is left to the owner."""
+        last = self.version()
+        kept = range(max(1, last - max(1, keep_versions) + 1), last + 1)
+        needed = {folder for version in kept for folder in self._load(version).folders()}
+        finished = (name for name in folders.list_names(self.spark, self.path) if "v" < name < f"v{last + 1:010d}")
+        return [f"{self.path}/{name}" for name in finished if name not in needed]
+
     def files_folder(self) -> str:
         """The folder that holds the current version as plain files, for readers that know nothing of commits."""
         commit = self._load()
@@ -75,16 +101,15 @@ class Table:
     def read_keys(self, keys: Saved) -> DataFrame:
         """The current rows that match some values of the table's key, or of a part of it.
 
-        The rows are picked before patches are applied, so the rest of the table is joined once instead of twice.
+        A few keys are looked up in the scan itself, which skips most of a table that was ``laid_out_by`` them.
         """
         commit, columns = self._load(), keys.frame.columns
-        if not commit.patches:
-            return balanced_join(self._base(commit), keys, columns, "semi", null_safe=True)
-        if not set(columns) <= set(commit.key):
+        if commit.patches and not set(columns) <= set(commit.key):
             raise ValueError(f"{columns} is no part of {commit.key}, the key of {self.path}")
-        layers = _stack(self._base(commit), self._patches(commit))
-        picked = save(balanced_join(layers, keys, columns, "semi", null_safe=True))
-        return self._top_rows(commit, picked, picked.frame.where(F.col(_LAYER) > 0))
+        layers = _stack(self._base(commit), self._patches(commit)) if commit.patches else self._base(commit)
+        layers = narrowed_to(layers, keys, columns[0])
+        picked = balanced_join(layers, keys, columns, "semi", null_safe=True)
+        return _present(self._top_layers(commit, picked, layers.where(F.col(_LAYER) > 0))) if commit.patches else picked
 
     def replace(
         self,
@@ -126,15 +151,25 @@ class Table:
 
         patches, key_bytes = [*commit.patches, folder], commit.patched_key_bytes + measured["key_bytes"]
         patched = replace(commit, run_id=None, key=list(key), patches=patches, patched_key_bytes=key_bytes)
-        if len(patched.patches) > self.max_patches:
-            return self.replace(self._rows(patched), commit.file_format, commit.options)
+        if len(patches) > self.max_patches:
+            return self._compact(patched, previous)
         return self._publish(patched, previous)
 
+    def _compact(self, commit: _Commit, previous: int) -> "Table":
+        base_bytes, *sizes = (folders.size_of(self.spark, f"{self.path}/{folder}") for folder in commit.folders())
+        if sum(sizes) > self.max_patch_share * base_bytes:
+            return self.replace(laid_out_by(self._rows(commit), commit.key[0]), commit.file_format, commit.options)
+        # A patch that outweighs all later ones stays, so a row is merged again only when its patch can double.
+        n_kept = next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), max(0, len(sizes) - 2))
+        newest, folder = self._patches(commit).where(F.col(_LAYER) > n_kept), self._new_folder(previous)
+        self._top_layers(commit, newest, newest).hint("rebalance").write.parquet(f"{self.path}/{folder}")
+        return self._publish(replace(commit, patches=[*commit.patches[:n_kept], folder]), previous)
+
     def _rows(self, commit: _Commit) -> DataFrame:
         if not commit.patches:
             return self._base(commit)
         patches = self._patches(commit)
-        return self._top_rows(commit, _stack(self._base(commit), patches), patches)
+        return _present(self._top_layers(commit, _stack(self._base(commit), patches), patches))
 
     def _base(self, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -148,15 +183,14 @@ class Table:
         ]
         return reduce(DataFrame.unionByName, layers)
 
-    def _top_rows(self, commit: _Commit, layers: Rows, patches: DataFrame) -> DataFrame:
+    def _top_layers(self, commit: _Commit, layers: DataFrame, patches: DataFrame) -> DataFrame:
         """Keep, of each key, the rows of the last layer that mentions it."""
         tops = patches.groupBy(*commit.key).agg(F.max(_LAYER).alias(_TOP_LAYER))
         if fits_broadcast(self.spark, commit.patched_key_bytes):
-            rows = equi_join(frame_of(layers), F.broadcast(tops), commit.key, "left", null_safe=True)
+            rows = equi_join(layers, F.broadcast(tops), commit.key, "left", null_safe=True)
         else:
             rows = balanced_join(layers, tops, commit.key, "left", null_safe=True)
-        on_top = F.col(_LAYER) == F.coalesce(_TOP_LAYER, F.lit(0))
-        return rows.where(on_top & ~F.col(REMOVED)).drop(_LAYER, _TOP_LAYER, REMOVED)
+        return rows.where(F.col(_LAYER) == F.coalesce(_TOP_LAYER, F.lit(0))).drop(_LAYER, _TOP_LAYER)
 
     def _load(self, version: int | None = None) -> _Commit:
         version = self.version() if version is None else version
@@ -180,3 +214,7 @@ class Table:
 
 def _stack(base: DataFrame, patches: DataFrame) -> DataFrame:
     return base.withColumns({REMOVED: F.lit(False), _LAYER: F.lit(0)}).unionByName(patches)
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED)).drop(REMOVED)

@@ -1,12 +1,15 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from firmlake.changes.jobs import incremental_gold_update, merge_partner_changes
+from firmlake.changes.jobs import incremental_gold_update, merge_company_changes, merge_partner_changes
 from firmlake.changes.merge import merge_changes, update_gold
+from firmlake.changes.releases import diff_companies
 from firmlake.plans.gold import build_gold
+from firmlake.plans.jobs import silver_companies
+from firmlake.quality.jobs import conversion_losses
 from firmlake.registry import COMPANIES, PARTNERS
 from firmlake.sources.extracts import Extracts
-from tests.support import bag, failing
+from tests.support import bag, change, failing, physical_plan, write_extracts
 
 
 def test_applying_the_feeds_again_changes_nothing(spark, odd_dir, warehouse):
@@ -23,3 +26,20 @@ def test_a_failed_merge_leaves_the_previous_rows(spark, odd_dir, warehouse):
     with pytest.raises(PySparkException):
         merge_changes(warehouse, PARTNERS, feed.union(failing(feed)))
     assert bag(warehouse.silver(PARTNERS).read()) == before
+
+
+def test_literals_of_programming_languages_are_no_capital(spark, tmp_path):
+    expected = {"12f": None, "5D": None, "0x1p3": None, "1e2": "100.0", "NaN": "NaN"}
+    rows = [(text, "NAME", "2062", "49", text) for text in expected]
+    feed = [change(number, "U", 0, *row) for number, row in enumerate(rows)]
+    data_dir = write_extracts(tmp_path, raw_companies=rows, company_changes=feed)
+    for job in (silver_companies, merge_company_changes):
+        assert dict(job(spark, data_dir).selectExpr("cnpj", "string(capital_social)").collect()) == expected
+    losses = {("capital_social", text, 1) for text, number in expected.items() if number is None}
+    assert set(bag(conversion_losses(spark, data_dir))) == losses
+
+
+def test_only_the_companies_that_differ_are_split_into_fields(spark, sample_dir):
+    extracts = Extracts(spark, sample_dir)
+    plan = physical_plan(diff_companies(extracts.prior_companies(), extracts.companies()))
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("LeftSemi")

@@ -1,12 +1,14 @@
 import random
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
+from firmlake.operators.lookup import laid_out_by
 from firmlake.scratch import save
 from firmlake.sources.tables import Table
-from tests.support import bag, failing
+from tests.support import bag, failing, physical_plan, settings
 
 SCHEMA = "key string, value int"
 
@@ -65,6 +67,42 @@ def test_an_update_writes_only_the_change(spark, table, tmp_path):
     assert spark.read.parquet(str(patch)).count() == 1
 
 
+def large_table(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=2).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    return Table(spark, str(tmp_path / "large"), max_patches=3).replace(laid_out_by(rows, "key"))
+
+
+def test_a_few_keys_are_looked_up_in_the_scan(spark, tmp_path):
+    table = large_table(spark, tmp_path).replace_keys(spark.createDataFrame([("new", 0)], SCHEMA), ["key"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read_keys(save(spark.sql("SELECT md5('7') AS key")))
+        assert [row.value for row in found.collect()] == [7]
+    assert "EqualTo(key,8f14e45f" in physical_plan(found)
+    base_scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < base_scan.metrics().apply("numOutputRows").value() <= 400_000 / 8
+
+
+def test_many_tiny_updates_never_rewrite_a_large_table(spark, tmp_path):
+    table = large_table(spark, tmp_path)
+    base_files = set(table.read().inputFiles())
+    for step in range(20):
+        rows = spark.sql(f"SELECT 'key {step % 5}' AS key, {-1 - step} AS value")
+        table.replace_keys(rows, ["key"], removed=spark.sql(f"SELECT md5('{step}') AS key"))
+    assert base_files <= set(table.read().inputFiles())
+    assert bag(table.read().where("value < 20")) == {(f"key {step % 5}", -1 - step): 1 for step in range(15, 20)}
+
+
+def test_the_kept_versions_do_not_need_the_expired_folders(spark, table):
+    table.replace(spark.sql("SELECT 'a' AS key, 1 AS value"))
+    for version in range(2, 7):
+        table.replace_keys(spark.sql(f"SELECT 'a' AS key, {version} AS value"), ["key"])
+    expired = table.expired_folders(keep_versions=2)
+    assert len(expired) == 4
+    for folder in expired:
+        shutil.rmtree(folder)
+    assert [bag(table.read(version)) for version in (5, 6)] == [{("a", 5): 1}, {("a", 6): 1}]
+
+
 def test_only_an_unpatched_version_is_a_folder_of_plain_files(spark, table):
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
     table.replace(rows.union(rows)).replace(rows)
