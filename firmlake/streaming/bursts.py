@@ -13,6 +13,8 @@ from firmlake.streaming.runner import LiveTable, append_to, upsert_into
 
 _MICROS = 1_000_000
 _SESSION_COUNTS = ("n_changes", "n_joined", "n_left")
+# It is part of the key of the join's state, so a stream cannot be resumed with another number.
+_LINK_SALTS = 8
 
 
 def live_sessions(warehouse: Warehouse, partner_changes: DataFrame, gap_seconds: int = 1800) -> LiveTable:
@@ -42,7 +44,8 @@ def live_linked_changes(
     """Pair each partner's arrival with every update of its company at most ``reach_seconds`` before or after it.
 
     The streams join on the company and a slot of time. That spreads a busy company over many tasks, and
-    an arrival is compared only with updates near it instead of with the company's whole past.
+    an arrival is compared only with updates near it instead of with the company's whole past. Arrivals are
+    also salted by their id and updates replicated, so that several tasks share even a burst within one slot.
     """
     slot_seconds = 2 * reach_seconds
     arrivals = _distinct_of_kind(partner_changes, INSERT, "nome_socio")
@@ -55,8 +58,10 @@ def live_linked_changes(
     first_slot = time_slot(F.timestamp_seconds(F.unix_seconds("updated_at") - reach_seconds), slot_seconds)
     updates = updates.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
 
+    arrivals = arrivals.withColumn("salt", F.pmod(F.hash("partner_change_id"), F.lit(_LINK_SALTS)))
+    updates = updates.withColumn("salt", F.explode(F.lit(list(range(_LINK_SALTS)))))
     within_reach = F.abs(F.unix_micros("joined_at") - F.unix_micros("updated_at")) <= reach_seconds * _MICROS
-    pairs = arrivals.join(updates, ["cnpj", "slot"]).where(within_reach)
+    pairs = arrivals.join(updates, ["cnpj", "slot", "salt"]).where(within_reach)
     columns = ("partner_change_id", "company_change_id", "cnpj", "joined_at", "updated_at", "nome_socio", "cod_porte")
     return append_to(pairs.select(*columns), warehouse.path("live/linked_changes"))
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from firmlake.changes.feeds import CHANGE_ORDER, LATE_HOURS, is_delete, is_late, last_changes
 from firmlake.functions.conversions import utc_day
+from firmlake.operators.lookup import laid_out_by, narrowed_to
+from firmlake.operators.skew import balanced_join
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import FEED_COLUMNS, FOREIGN, INSERT, PARTNERSHIP_KEY
-from firmlake.scratch import save
+from firmlake.scratch import Saved
 from firmlake.streaming.runner import LiveTable, append_to, upsert_into
 
 
@@ -47,11 +49,19 @@ def live_foreign_alerts(warehouse: Warehouse, partner_changes: DataFrame, key_in
     """Hold one alert per registered company that had no foreign partner and gets one.
 
     The alert shows the earliest such change and is corrected if an earlier one arrives. Exits withdraw nothing.
+    The watched companies are stored at the first start, so that gold being updated first cannot suppress an alert.
     """
-    watched = save(key_indicators.where(~F.col("flag_socio_estrangeiro")).select("cnpj")).frame
+    watch_list = warehouse.table("live/watched_companies")
+    if not watch_list.exists():
+        without_foreigners = key_indicators.where(~F.col("flag_socio_estrangeiro")).select("cnpj").distinct()
+        watch_list.replace(laid_out_by(without_foreigners, "cnpj"))
+    watched = watch_list.read()
     hits = partner_changes.where((F.col("tipo_socio") == FOREIGN) & ~is_delete())
     first = hits.groupBy("cnpj").agg(F.min(F.struct(*CHANGE_ORDER, "nome_socio", "pais")).alias("hit"))
     alerts = first.select("cnpj", "hit.change_id", "hit.changed_at", "hit.nome_socio", "hit.pais")
+
     # Joining after the aggregation means that a busy company reaches the join as a single row.
-    table = warehouse.table("live/foreign_partner_alerts")
-    return upsert_into(alerts, table, ["cnpj"], lambda changed: changed.frame.join(watched, "cnpj"))
+    def of_watched(changed: Saved) -> DataFrame:
+        return balanced_join(narrowed_to(watched, changed, "cnpj"), changed, "cnpj")
+
+    return upsert_into(alerts, warehouse.table("live/foreign_partner_alerts"), ["cnpj"], of_watched)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from firmlake.operators.lookup import laid_out_by, narrowed_to
 from firmlake.operators.relational import apply_layout, flag_where, project_output
 from firmlake.operators.skew import balanced_join
 from firmlake.plans.gold import DEFAULT_RULES, GOLD_COLUMNS, Rules, gold_without_partners, summarize_partners
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import Dataset
-from firmlake.scratch import Saved
+from firmlake.scratch import Saved, save
 from firmlake.sources.delimited import EXTRACTED_DIALECT, Dialect, watch_delimited
 from firmlake.streaming.runner import LiveTable, append_to, upsert_into
 
@@ -25,15 +26,15 @@ def live_gold(
     """Keep gold current for stored companies and a stream of partner rows.
 
     Gold starts with every company at zero partners. The state is one summary per key, and each batch
-    rewrites only the companies whose summary it changed.
+    looks up and rewrites only the companies whose summary it changed.
     """
-    companies = companies.select("cnpj", "cod_porte")
+    companies = save(laid_out_by(companies.select("cnpj", "cod_porte"), "cnpj")).frame
     gold = warehouse.table("live/gold")
     if not gold.exists():
         gold.replace(gold_without_partners(companies, rules))
 
     def to_gold(summaries: Saved) -> DataFrame:
-        rows = balanced_join(companies, summaries, "cnpj")
+        rows = balanced_join(narrowed_to(companies, summaries, "cnpj"), summaries, "cnpj")
         return project_output(flag_where(rows, "doc_alvo", rules.is_target()), GOLD_COLUMNS)
 
     return upsert_into(summarize_partners(partners, rules), gold, ["cnpj"], to_gold)

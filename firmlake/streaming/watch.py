@@ -3,21 +3,24 @@
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import COMPANIES, PARTNERS
 from firmlake.streaming.bursts import live_linked_changes, live_sessions
-from firmlake.streaming.feeds import live_change_log, live_company_state, live_daily_moves
+from firmlake.streaming.feeds import live_change_log, live_company_state, live_daily_moves, live_foreign_alerts
 from firmlake.streaming.runner import LiveTable, catch_up, watch_changes
 
 
 def feed_tables(warehouse: Warehouse, company_folder: str, partner_folder: str) -> dict[str, LiveTable]:
-    """The live tables over the feed files that appear in two folders, by name."""
+    """The live tables over the feed files that appear in two folders, by name. Alerts need a stored gold table."""
     of_companies = watch_changes(warehouse.spark, company_folder, COMPANIES)
     of_partners = watch_changes(warehouse.spark, partner_folder, PARTNERS)
-    return {
+    tables = {
         **{f"changes_{route}": log for route, log in live_change_log(warehouse, of_partners).items()},
         "daily_partner_moves": live_daily_moves(warehouse, of_partners),
         "company_state": live_company_state(warehouse, of_companies),
         "filing_sessions": live_sessions(warehouse, of_partners),
         "linked_changes": live_linked_changes(warehouse, of_partners, of_companies),
     }
+    if warehouse.gold.exists():
+        tables["foreign_partner_alerts"] = live_foreign_alerts(warehouse, of_partners, warehouse.gold.read())
+    return tables
 
 
 def watch_feeds(warehouse: Warehouse, company_folder: str, partner_folder: str, every_seconds: int | None) -> None:

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from firmlake.plans.silver import to_silver
 from firmlake.registry import COMPANIES, PARTNERS
 from firmlake.sources.tables import Table
-from firmlake.streaming.bursts import live_sessions
+from firmlake.streaming.bursts import live_linked_changes, live_sessions
 from firmlake.streaming.feeds import live_change_log, live_company_state, live_daily_moves
 from firmlake.streaming.jobs import stream_landed_files
 from firmlake.streaming.layers import live_gold, live_silver
@@ -88,6 +88,16 @@ def test_a_late_change_joins_two_sessions(spark, warehouse, inbox):
     assert caught_up(sessions) == {("1", at(0), at(60), 3, 1, 1): 1}
 
 
+def test_a_burst_at_one_company_is_paired_by_several_tasks(spark, warehouse, inbox, tmp_path):
+    of_companies = land(tmp_path / "companies", {})
+    deliver(of_companies, "company_changes", *(change(n, "U", n, "1") for n in range(5)))
+    deliver(inbox, "partner_changes", *(change(n, "I", 9, "1") for n in range(400)))
+    feeds = watch_changes(spark, inbox, PARTNERS), watch_changes(spark, of_companies, COMPANIES)
+    links = live_linked_changes(warehouse, *feeds)
+    assert sorted(row[:2] for row in caught_up(links).elements()) == [(a, b) for a in range(400) for b in range(5)]
+    assert max(bag(links.read().selectExpr("input_file_name()")).values()) < 1000
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, warehouse, inbox):
     before = spark.conf.getAll
     catch_up(live_silver(warehouse, PARTNERS, inbox))
@@ -103,10 +113,12 @@ def test_a_backfill_refuses_a_table_that_already_has_rows(spark, odd_dir, wareho
 def test_the_watch_command_updates_every_live_table(spark, warehouse, tmp_path):
     of_companies, of_partners = land(tmp_path / "companies", {}), land(tmp_path / "partners", {})
     deliver(of_companies, "company_changes", change(1, "U", 0, "1"))
-    deliver(of_partners, "partner_changes", change(1, "I", 5, "1", "2"), (2, "D", at(6), at(9000), "1", "2"))
+    deliver(of_partners, "partner_changes", change(1, "I", 5, "1", "3"), (2, "D", at(6), at(9000), "1", "3"))
+    warehouse.gold.replace(spark.range(2).selectExpr("'1' AS cnpj", "false AS flag_socio_estrangeiro"))
     feeds = ("--company-changes", of_companies, "--partner-changes", of_partners)
     run_command(spark, "watch", "--warehouse", warehouse.root, *feeds)
     tables = feed_tables(warehouse, of_companies, of_partners)
+    assert "foreign_partner_alerts" in tables
     assert {name: table.read().count() for name, table in tables.items()} == dict.fromkeys(tables, 1)
 
 
