@@ -2,9 +2,10 @@
 
 import hashlib
 import io
+import operator
 import zipfile
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -71,14 +72,16 @@ def ingest_with_quarantine(warehouse: Warehouse, lines: DataFrame, dialect: Dial
 
     Every non-blank line of a company or partner file ends up in exactly one of the two. Returns the quarantine.
     """
-    rejected = []
-    for dataset in DATASETS:
-        checked = lines.where(F.col("file_name").endswith(dataset.suffix) & ~is_blank(F.col("line_text")))
-        checked = checked.withColumn("reason", line_defect(F.col("line_text"), dataset.width, dialect))
-        sound = checked.where(F.col("reason").isNull()).select("line_text")
+    line, belongs = F.col("line_text"), {dataset: F.col("file_name").endswith(dataset.suffix) for dataset in DATASETS}
+    reason = F.coalesce(*(F.when(test, line_defect(line, dataset.width, dialect)) for dataset, test in belongs.items()))
+    relevant = lines.where(reduce(operator.or_, belongs.values()) & ~is_blank(line))
+    judged = save(relevant.select("file_name", "line_no", line, reason.alias("reason")))
+    for dataset, test in belongs.items():
+        sound = judged.frame.where(test & F.isnull("reason")).select(line)
         warehouse.bronze(dataset).replace(split_lines(sound, dataset.width, dialect))
-        rejected.append(checked.dropna(subset="reason").select("file_name", "line_no", "line_text", "reason"))
-    return warehouse.table("bronze/quarantine").replace(DataFrame.unionByName(*rejected))
+    quarantine = warehouse.table("bronze/quarantine").replace(judged.frame.dropna(subset="reason"))
+    judged.discard()
+    return quarantine
 
 
 def _inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

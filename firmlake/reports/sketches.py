@@ -1,6 +1,6 @@
 """Answers about all partners from summaries of bounded size, without shuffling the partner table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from firmlake.registry import PARTNER_KEY
@@ -39,9 +39,11 @@ def find_frequent_partners(partners: DataFrame, one_in: int = 500) -> DataFrame:
     A second scan counts only those.
     """
     named = partners.dropna(subset="nome_socio").select(*PARTNER_KEY, _partner_fingerprint().alias("fingerprint"))
-    (candidates,) = named.freqItems(["fingerprint"], support=1 / (2 * one_in)).first()
+    first_scan = Observation()
+    counted = named.observe(first_scan, F.count("*").alias("n_rows"))
+    (candidates,) = counted.freqItems(["fingerprint"], support=1 / (2 * one_in)).collect()[0]
     counts = named.where(F.col("fingerprint").isin(candidates)).groupBy(*PARTNER_KEY).agg(F.count("*").alias("n_rows"))
-    return counts.where(F.col("n_rows") * one_in >= named.count())
+    return counts.where(F.col("n_rows") * one_in >= first_scan.get["n_rows"])
 
 
 def _partner_fingerprint() -> Column:
