@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from firmlake.functions.conversions import TOTAL_TYPE
 
@@ -31,13 +31,21 @@ def exact_total(amount: Column) -> Column:
 
 
 def total_bytes(schema: StructType) -> Column:
-    """Measure what the columns of a schema take in memory over all rows; null, for unknown, if any is a collection."""
+    """Measure what the columns of a schema take in memory over all rows.
+
+    The result is null, for unknown, if any is a collection other than an array of numbers.
+    """
     leaves = [leaf for field in schema for leaf in _leaves(F.col(field.name), field.dataType)]
-    if not all(isinstance(dtype, AtomicType) for _, dtype in leaves):
-        return F.lit(None).cast("bigint")
-    texts = [value for value, dtype in leaves if isinstance(dtype, StringType | BinaryType)]
-    contents = sum(F.coalesce(F.sum(F.octet_length(text)), F.lit(0)) for text in texts)
-    return F.count("*") * (_ROW_BYTES + _FIELD_BYTES * len(leaves)) + contents
+    contents = []
+    for value, dtype in leaves:
+        if isinstance(dtype, StringType | BinaryType):
+            contents.append(F.octet_length(value))
+        elif isinstance(dtype, ArrayType) and isinstance(dtype.elementType, NumericType):
+            contents.append((F.array_size(value).cast("bigint") + 2) * _FIELD_BYTES)
+        elif not isinstance(dtype, AtomicType):
+            return F.lit(None).cast("bigint")
+    fixed = F.count("*") * (_ROW_BYTES + _FIELD_BYTES * len(leaves))
+    return fixed + sum(F.coalesce(F.sum(size), F.lit(0)) for size in contents)
 
 
 def nulls_last(*names: str) -> list[Column]:
