@@ -126,9 +126,12 @@ class LanguageModel:
         # The bar is set on the shorter half alone, so that easy texts cannot make up for errors on hard ones.
         hard = np.flatnonzero(sizes <= np.median(sizes))
         order = hard[np.argsort(-scores[hard])]
-        precisions = np.cumsum((logits.argmax(axis=1) == truth)[order]) / np.arange(1, len(order) + 1)
+        n_errors = np.cumsum((logits.argmax(axis=1) != truth)[order])
+        # Errors are counted with a margin for chance. Where the cases are too few to tell, the score itself decides.
+        precisions = 1 - (n_errors + np.sqrt(n_errors + 1)) / np.arange(1, len(order) + 1)
         n_accepted = np.flatnonzero(precisions >= precision).max(initial=-1) + 1
-        return replace(best, min_score=float(scores[order[n_accepted:]].max(initial=self.min_score)))
+        highest_rejected = scores[order[n_accepted:]].max(initial=self.min_score)
+        return replace(best, min_score=min(precision, float(highest_rejected)))
 
 
 def subword_bags(texts: pa.Array) -> Bags:
