@@ -36,8 +36,7 @@ class Corpus:
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table. Texts are costly to process, so a small table in few files is dealt out to all cores."""
     table, n_cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    file_system, location = folders.resolve(spark, path)
-    if len(table.inputFiles()) < n_cores and file_system.getContentSummary(location).getLength() <= _SMALL_TABLE_BYTES:
+    if len(table.inputFiles()) < n_cores and folders.size_of(spark, path) <= _SMALL_TABLE_BYTES:
         return table.repartition(n_cores)
     return table
 
