@@ -8,14 +8,16 @@
 4. Union-find joins the verified links into components, and the first line of each stays.
 """
 
+import operator
 import random
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.corpus import document_key, readable
-from firmlake.llm.staging import stage
+from firmlake.llm.staging import setting, stage
 from firmlake.llm.union_find import find_roots
 from firmlake.operators.skew import balanced_join, shuffle_width, with_group_aggregates
 from firmlake.scratch import Saved
@@ -25,15 +27,16 @@ _LINE = ["high", "low"]
 _PADDING = " \t\x0b\x0c\r"
 _CHAR_BYTES = 4
 _LOW_BITS = (1 << 31) - 1
-_FEW_SHINGLES_PER_ROW = 13
+_FEW_SHINGLES = 64
+_BAND_GROUPS = 2
 
 
 @dataclass(frozen=True)
 class LineRule:
     """Lines are alike if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``threshold``.
 
-    No link is ever false. With the default bands, a pair right at the threshold is found with probability 0.997, and
-    one at 0.85 with 0.9999. A tile compares about ``strip_lines`` lines with as many others.
+    No link is ever false. With the default bands, a pair right at the threshold is found with probability over 0.99,
+    and one at 0.85 with 0.999. A tile compares about ``strip_lines`` lines with as many others.
     """
 
     shingle_chars: int = 7
@@ -42,6 +45,10 @@ class LineRule:
     band_rows: int = 5
     strip_lines: int = 256
 
+    def __post_init__(self):
+        if self.n_bands not in range(_BAND_GROUPS, 33, _BAND_GROUPS):
+            raise ValueError("There must be an even number of bands, up to 32")
+
 
 def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Of all lines that chains of likeness connect, keep only the first: by ``doc_id``, then by position.
@@ -54,96 +61,133 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
     Rows that agree in id and text are the same document, and get the same result.
     """
     lines = _lines(docs)
-    nodes = stage(_sign(lines, rule))
+    # Signing looks up a group for every shingle, and a task has more groups than Spark's fast map holds by default.
+    with setting(docs.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
+        nodes = stage(_sign(lines, rule))
     members = _neighbourhoods(nodes)
-    involved = members.frame.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    candidates = stage(balanced_join(nodes.frame.select(*_LINE, "node"), stage(involved), "node"))
+    contested = _contested(nodes, members)
     nodes.discard()
 
-    # One more pass gives the place of every line, and the text of those that have candidates.
-    placed = balanced_join(lines, candidates, _LINE, "left")
-    placed = stage(placed.withColumn("line", F.when(F.col("node").isNotNull(), F.col("line"))))
-    texts = placed.frame.where(F.col("node").isNotNull()).select("node", "line").dropDuplicates(["node"])
+    # A second pass gives the places of the lines that may have to go, and the text of those that have candidates.
+    placed = balanced_join(lines, contested, _LINE)
+    text = F.when(F.col("is_member"), F.col("line")).alias("line")
+    placed = stage(placed.select("node", F.struct("document", "line_no").alias("place"), text))
+    texts = stage(placed.frame.select("node", "line").dropna().distinct())
     roots = stage(find_roots(_verified_links(members, texts, rule)))
     return _rewrite(docs, stage(_later_lines(placed, roots)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    numbered = docs.select(document_key(), F.posexplode(F.split(readable(), "\n")).alias("line_no", "line"))
-    filled = numbered.withColumn("line", F.btrim("line", F.lit(_PADDING))).where(F.col("line") != "")
+    numbered = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Trimming a set of characters decodes the whole line, so it is done only where trimming spaces is not enough.
+    line = F.trim("line")
+    is_padded = reduce(operator.or_, (line.startswith(blank) | line.endswith(blank) for blank in _PADDING.strip(" ")))
+    trimmed = numbered.withColumn("line", F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line))
+    filled = trimmed.where(F.col("line") != "")
     return filled.withColumns({name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(_LINE)})
 
 
 def _chars(line: str) -> Column:
     """A line at a fixed width per character, so that cutting out a shingle takes constant time."""
-    return F.encode(line, "UTF-32").alias("chars")
+    return F.encode(readable(line), "UTF-32")
+
+
+def _shingle_starts(chars: Column, rule: LineRule) -> Column:
+    last = F.greatest(F.lit(1), F.length(chars) - _CHAR_BYTES * rule.shingle_chars + 1)
+    return F.sequence(F.lit(1), last.cast("long"), F.lit(_CHAR_BYTES))
 
 
-def _shingle_starts(rule: LineRule) -> Column:
-    last = F.greatest(F.lit(1), F.length("chars") - _CHAR_BYTES * rule.shingle_chars + 1)
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+def _shingle(chars: Column, start: Column, rule: LineRule) -> Column:
+    return F.substring(chars, start, _CHAR_BYTES * rule.shingle_chars)
 
 
-def _shingle(start: Column, rule: LineRule) -> Column:
-    return F.substring("chars", start, _CHAR_BYTES * rule.shingle_chars)
+def _shingle_hashes(line: str, rule: LineRule) -> Column:
+    def hashes(chars: Column) -> Column:
+        return F.transform(_shingle_starts(chars, rule), lambda start: F.xxhash64(_shingle(chars, start, rule)))
+
+    # The line is bound to a variable, because a binary column would be copied whole for every shingle.
+    return F.transform(F.array(_chars(line)), hashes)[0]
 
 
 def _sign(lines: DataFrame, rule: LineRule) -> DataFrame:
     """Each distinct line with its ``buckets`` and a ``node`` number, which is smaller for more frequent lines.
 
-    Shingles are dealt by hash to the rows of a band, and a row takes its minima, one per band, over its own shingles
-    only. That divides the work by the number of rows. Lines with few distinct shingles may leave a row without a
-    common one, so they also get bands in which every row sees every shingle, in further readings of the line.
-    All three aggregations use the partitioning of the first, so no shingle is shuffled.
+    Bands come in two groups. Each shingle is dealt by hash to one row of one group, and a row takes its minima, one
+    per band of the group, over its own shingles only. That divides the work by the number of all rows. Lines with few
+    distinct shingles may leave a row without a common one, so they also get bands in which every row sees every
+    shingle. All three aggregations use the partitioning of the first, so no shingle is shuffled.
     """
     distinct = lines.groupBy(*_LINE).agg(F.first("line").alias("line"), F.floor(F.log2(F.count("*"))).alias("weight"))
-    n_readings = F.when(_distinct_shingles_guess(rule) <= _FEW_SHINGLES_PER_ROW * rule.band_rows, rule.band_rows)
-    readings = distinct.withColumn("reading", F.explode(F.sequence(F.lit(0), n_readings.otherwise(0))))
-    starts = readings.withColumn("chars", _chars("line")).withColumn("start", F.explode(_shingle_starts(rule)))
-    shingles = starts.withColumn("hash", F.xxhash64("reading", _shingle(F.col("start"), rule)))
-
-    dealt_row = F.shiftrightunsigned("hash", 33) % rule.band_rows
-    row = F.when(F.col("reading") == 0, dealt_row).otherwise(-F.col("reading")).alias("row")
-    values = shingles.select(*_LINE, "weight", row, F.col("hash").bitwiseAND(_LOW_BITS).alias("value"))
+    n_rows = _BAND_GROUPS * rule.band_rows
     draw = random.Random(0)
-    factors = {f"band_{band}": draw.getrandbits(31) | 1 for band in range(rule.n_bands)}
-    minima = values.groupBy(*_LINE, "weight", "row").agg(
+    factors = {f"band_{band}": draw.getrandbits(31) | 1 for band in range(rule.n_bands // _BAND_GROUPS)}
+    minima = _dealt_shingles(distinct, n_rows, rule).groupBy(*_LINE, "weight", "row")
+    minima = minima.agg(
         *(F.min((F.col("value") * factor).bitwiseAND(_LOW_BITS)).alias(band) for band, factor in factors.items())
     )
 
-    families = (F.col("row") >= 0, F.col("row") < 0)
-    buckets = [F.bit_xor(F.when(family, F.xxhash64("row", band))) for family in families for band in factors]
-    signed = minima.groupBy(*_LINE, "weight").agg(F.array_compact(F.array(*buckets)).alias("buckets"))
-    return signed.select(*_LINE, (F.monotonically_increasing_id() - F.shiftleft("weight", 56)).alias("node"), "buckets")
+    groups = [F.col("row").between(row, row + rule.band_rows - 1) for row in range(-n_rows, n_rows, rule.band_rows)]
+    buckets = [F.bit_xor(F.when(group, F.xxhash64("row", band))) for group in groups for band in factors]
+    signed = minima.groupBy(*_LINE, "weight").agg(F.array(*buckets).alias("buckets"))
+    node = F.monotonically_increasing_id() - F.shiftleft("weight", 56)
+    return signed.select(*_LINE, node.alias("node"), (F.col("weight") > 0).alias("has_copies"), "buckets")
+
+
+def _dealt_shingles(distinct: DataFrame, n_rows: int, rule: LineRule) -> DataFrame:
+    """A random ``value`` and a ``row`` for each shingle. Few shingles are read again for every row, counted from -1."""
+    chars, few, item, reading = map(F.col, ("chars", "few", "item", "reading"))
+    listed = F.when(_may_have_few_shingles(chars, rule), F.array_distinct(_shingle_hashes("line", rule)))
+    n_readings = F.when(F.array_size(few) <= _FEW_SHINGLES, n_rows).otherwise(0)
+    readings = distinct.withColumn("chars", _chars("line")).withColumn("few", listed)
+    readings = readings.withColumn("reading", F.explode(F.sequence(F.lit(0), n_readings)))
 
+    # An item is a shingle's hash if those have been listed, and otherwise its start, which is far cheaper to list.
+    items = readings.withColumn("item", F.explode(F.coalesce(few, _shingle_starts(chars, rule))))
+    hashed = F.xxhash64(reading, F.when(few.isNull(), F.xxhash64(_shingle(chars, item, rule))).otherwise(item))
+    dealt_row = F.shiftright(F.shiftrightunsigned("hash", 40) * n_rows, 24)
+    row, value = F.when(reading == 0, dealt_row).otherwise(-reading), F.col("hash").bitwiseAND(_LOW_BITS)
+    return items.withColumn("hash", hashed).withColumns({"row": row, "value": value})
 
-def _distinct_shingles_guess(rule: LineRule) -> Column:
-    """A line's shingles divided by how often its middle one occurs, which sees through rulers and stutters."""
-    n_chars, width = F.length("line"), rule.shingle_chars
-    middle = F.substring("line", F.shiftright(n_chars, 1), width)
-    n_occurrences = (F.octet_length("line") - F.octet_length(F.replace("line", middle))) / F.octet_length(middle)
-    return (n_chars - width + 1) / n_occurrences
+
+def _may_have_few_shingles(chars: Column, rule: LineRule) -> Column:
+    """Whether a line is short, or its middle shingle soon comes again, as in rulers and stutters."""
+    reach = _CHAR_BYTES * (_FEW_SHINGLES + rule.shingle_chars - 1)
+    middle = _CHAR_BYTES * F.floor(F.length(chars) / (2 * _CHAR_BYTES)) + 1
+    comes_again = F.contains(F.substring(chars, middle + _CHAR_BYTES, reach), _shingle(chars, middle, rule))
+    return (F.length(chars) <= reach) | comes_again
 
 
 def _neighbourhoods(nodes: Saved) -> Saved:
     """Each ``node`` with each ``leader`` that it has in some bucket, and a ``band_mask`` of those buckets."""
-    entries = nodes.frame.select("node", F.posexplode("buckets").alias("band", "bucket"))
+    entries = nodes.frame.select("node", F.posexplode("buckets").alias("band", "bucket")).dropna(subset="bucket")
     led = with_group_aggregates(entries, ["bucket"], leader=F.min("node")).where(F.col("leader") != F.col("node"))
     return stage(led.groupBy("leader", "node").agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("band_mask")))
 
 
-def _verified_links(members: Saved, texts: DataFrame, rule: LineRule) -> DataFrame:
+def _contested(nodes: Saved, members: Saved) -> Saved:
+    """The lines that have copies or candidates. All others stay where they are."""
+    involved = stage(members.frame.select(F.explode(F.array("node", "leader")).alias("node")).distinct())
+    marks = involved.select("node", F.lit(True).alias("is_member"))
+    marked = balanced_join(nodes.frame.drop("buckets"), marks, "node", "left", hot=())
+    return stage(marked.where(F.col("is_member") | F.col("has_copies")).drop("has_copies"))
+
+
+def _verified_links(members: Saved, texts: Saved, rule: LineRule) -> DataFrame:
     """Links (``a``, ``b``) between alike lines that connect whatever all alike pairs within buckets connect."""
-    shingles = F.array_distinct(F.transform(_shingle_starts(rule), lambda start: F.xxhash64(_shingle(start, rule))))
-    sets = stage(texts.select("node", _chars("line")).select("node", shingles.alias("own")))
-    paired = balanced_join(members, sets.frame.toDF("leader", "theirs"), "leader").join(sets.frame, "node")
+    leaders = texts.frame.toDF("leader", "leader_line")
+    paired = balanced_join(members, leaders, "leader").repartition(shuffle_width(leaders.sparkSession), "node")
+    shingled = {"own": _shingle_hashes("line", rule), "theirs": _shingle_hashes("leader_line", rule)}
+    differences = {
+        "added": F.array_except("own", "theirs"),
+        "lost": F.array_except("theirs", "own"),
+        "size": F.size(F.array_distinct("own")),
+    }
+    measured = paired.join(texts.frame, "node").withColumns(shingled).withColumns(differences)
 
     # Two members differ exactly where one of them differs from the leader, so these short lists stand for their sets.
-    changes = F.concat(F.array_except("own", "theirs"), F.array_except("theirs", "own"))
-    sizes = {"size": F.size("own"), "leader_size": F.size("theirs"), "changes": changes}
-    matches = _is_alike(F.col("size") + F.col("leader_size"), F.size("changes"), rule)
-    compared = stage(paired.withColumns(sizes).drop("own", "theirs").withColumn("matches", matches))
-    sets.discard()
+    changes = F.concat("added", "lost").alias("changes")
+    matches = (F.col("size") - F.size("added")) / (F.col("size") + F.size("lost")) >= rule.threshold
+    compared = stage(measured.select("leader", "node", "band_mask", "size", changes, matches.alias("matches")))
 
     to_leaders = compared.frame.where("matches").select(F.col("leader").alias("a"), F.col("node").alias("b"))
     return to_leaders.unionByName(_links_of_outliers(compared, rule))
@@ -180,25 +224,15 @@ def _is_alike(both_sizes: Column, n_differing: Column, rule: LineRule) -> Column
 
 def _later_lines(placed: Saved, roots: Saved) -> DataFrame:
     """Per ``document``, the ``removed_lines``: those that are not the first of their component."""
-    is_alone = F.col("node").isNull()
-    component = {
-        "high": F.when(is_alone, F.col("high")).otherwise(F.coalesce("root", "node")),
-        "low": F.when(is_alone, F.col("low")).otherwise(0),
-    }
-    rooted = balanced_join(placed.frame.where(~is_alone), roots, "node", "left")
-    lines = placed.frame.where(is_alone).unionByName(rooted, allowMissingColumns=True).withColumns(component)
-    lines = lines.select(*_LINE, F.struct("document", "line_no").alias("place"))
-
-    repeated = stage(lines.groupBy(*_LINE).count().where(F.col("count") > 1).drop("count"))
-    contested = stage(balanced_join(lines, repeated, _LINE))
-    firsts = stage(contested.frame.groupBy(*_LINE).agg(F.min("place").alias("first")))
-    later = balanced_join(contested, firsts, _LINE).where(F.col("place") != F.col("first")).select("place.*")
+    rooted = balanced_join(placed, roots, "node", "left").select(F.coalesce("root", "node").alias("root"), "place")
+    firsts = stage(rooted.groupBy("root").agg(F.min("place").alias("first")))
+    later = balanced_join(rooted, firsts, "root").where(F.col("place") != F.col("first")).select("place.*")
     return later.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
 
 
 def _rewrite(docs: DataFrame, removals: Saved) -> DataFrame:
     marked = balanced_join(docs.select(document_key(), "text"), removals, "document", "left")
-    split = marked.withColumn("lines", F.split(readable(), "\n"))
+    split = marked.withColumn("lines", F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     shortened = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))

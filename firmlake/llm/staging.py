@@ -1,10 +1,11 @@
 """Intermediate results of jobs whose shuffles are as large as the corpus."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from firmlake.scratch import Saved, save
+from pyspark.sql import Column, DataFrame, SparkSession
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from firmlake.scratch import Saved, save
 
 
 def stage(frame: DataFrame, **metrics: Column) -> Saved:
@@ -13,10 +14,16 @@ def stage(frame: DataFrame, **metrics: Column) -> Saved:
     Left alone, they stay until a garbage collection happens to find them, and a job needs disk for all its
     shuffles at once. No recovery can need them, since the saved result has no lineage.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return save(frame, **metrics)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
