@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.corpus import readable
 
-CHUNK_BYTES = 4 << 20
-
 
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``distinct`` taken at ``codes[offsets[i]:offsets[i + 1]]``."""
@@ -27,16 +25,20 @@ class Words(NamedTuple):
 def text_function(compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """A column computed from texts, which ``compute`` gets a chunk at a time and never as null."""
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts)])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in chunks(texts):
+                yield compute(texts[rows])
+        # The worker outlives the task, and should not sit on freed memory while the executor does other work.
+        pa.default_memory_pool().release_unused()
 
     # The result is deterministic, but saying so would let the optimiser compute it again wherever it is used.
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(readable(text))
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts, every ``CHUNK_BYTES`` or so, to bound the working memory of a task."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+def chunks(texts: pa.Array, n_bytes: int = 2 << 20) -> Iterator[slice]:
+    """Cut a batch between texts, every ``n_bytes`` or so, to bound the working memory of a task."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // n_bytes
     cuts = np.flatnonzero(np.diff(filled)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 

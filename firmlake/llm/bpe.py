@@ -43,6 +43,15 @@ class BytePairCodec:
 
         return F.arrow_udf(decode, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``token_ids`` and what they are ``decoded`` to, from one Python worker instead of two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_lists(ids)], ["token_ids", "decoded"])
+
+        return text_function(there_and_back, text, "token_ids array<int>, decoded string")
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """What ``encode`` does to a chunk of texts within a task."""
         words = pre_tokenize(texts, [special.decode() for special in self._specials])

@@ -27,6 +27,7 @@ from firmlake.scratch import Saved
 DOCUMENT = ["doc_id", "variant"]
 
 _BUCKET_EDGES = 500_000
+_CHUNK_BYTES = 4 << 20
 
 # A later visit; or the first visit known so far of an edge that one document has, or that several have.
 _LATER, _PRIVATE, _SHARED = range(3)
@@ -83,7 +84,7 @@ def _repeated_edges(texts: DataFrame, k: int, share: int, n_shares: int, n_bucke
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in arrays.chunks(batch["text"]):
+            for rows in arrays.chunks(batch["text"], _CHUNK_BYTES):
                 yield _pack(_merge(_walk(batch[rows], k, share, n_shares)), n_buckets)
 
     def receive(packs: pa.Table) -> pa.Table:

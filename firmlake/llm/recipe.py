@@ -90,9 +90,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir:
     The ids are decoded again, and ``decoded_sha256`` lets a consumer check them against the original text.
     """
     codec = BytePairCodec(vocabulary(tokenizer_dir))
-    encoded = docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids"))
-    n_tokens, decoded = F.size("token_ids").cast("long"), codec.decode("token_ids")
-    return encoded.withColumns({"n_tokens": n_tokens, "decoded_sha256": F.sha2(decoded, 256)})
+    encoded = docs.select("doc_id", "lang", "source", codec.round_trip("text").alias("trip"))
+    n_tokens, digest = F.size("trip.token_ids").cast("long"), F.sha2("trip.decoded", 256)
+    return encoded.select(
+        "doc_id", "lang", "source", "trip.token_ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256")
+    )
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:

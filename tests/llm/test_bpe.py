@@ -11,10 +11,12 @@ from tokenizers import Tokenizer
 from firmlake.llm import jobs, recipe
 from firmlake.llm.bpe import BytePairCodec
 from firmlake.llm.vocabulary import ByteVocabulary, tokenizer_path
-from tests.llm.support import read_rows
+from firmlake.scratch import save
+from tests.llm.support import documents, odd_documents, read_rows
 from tests.support import bag, physical_plan
 
-FRAGMENTS = [*" \n\t\xa0\x1c'.!aé1½你🙂s", "  ", "'s", "'ll", "'re", "'S", "aaaa", "the", "<|endoftext|>", "<|end", "|>"]
+FRAGMENTS = [*" \n\t\xa0\x1c'.!aé1½你🙂s", "  ", "'s", "'ll", "'re", "'S", "aaaa", "the"]
+FRAGMENTS += ["<|endoftext|>", "<|end", "|>"]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,11 @@ def test_the_job_equals_the_tokenizers_library(spark, any_corpus, library):
     assert bag(jobs.token_round_trip(spark, any_corpus)) == expected
 
 
+def test_encoded_columns_can_be_decoded_later(spark, codec):
+    stored = save(documents(spark, odd_documents()).select("text", codec.encode("text").alias("ids"))).frame
+    assert all((text or "") == decoded for text, decoded in bag(stored.select("text", codec.decode("ids"))))
+
+
 def test_each_text_is_encoded_once(spark, sample_dir):
     assert physical_plan(jobs.token_round_trip(spark, sample_dir)).count("in_chunks(") == 1
 
@@ -58,7 +65,8 @@ def test_any_texts_get_the_ids_of_the_library_and_come_back(codec, library, text
 
 def test_every_character_is_classed_as_in_the_library(codec, library):
     points = [*range(0xD800), *range(0xE000, 0x34000)]
-    texts = ["".join(f"{chr(point)}'s" for point in points[start : start + 500]) for start in range(0, len(points), 500)]
+    words = [f"{chr(point)}'s" for point in points]
+    texts = ["".join(words[start : start + 500]) for start in range(0, len(words), 500)]
     assert codec.encode_texts(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
