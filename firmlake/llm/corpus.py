@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from firmlake import folders
 from firmlake.functions.aggregates import nulls_last
+from firmlake.llm.staging import stage
+from firmlake.operators.skew import balanced_join
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -60,7 +62,15 @@ def document_key() -> Column:
     return F.struct(*nulls_last("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document")
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``document`` key that is listed."""
-    packed = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["document"])
-    return packed.join(keys.select("document"), "document", "semi").select("row.*")
+def keep_documents(docs: DataFrame, fates: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each key that is kept.
+
+    ``fates`` has the ``document`` key of every row and whether it is ``kept``. Only keys that several rows have need
+    their texts to be aggregated.
+    """
+    keys = fates.groupBy("document").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("is_repeated"))
+    keys = stage(keys.where("kept"), n_repeated=F.count_if("is_repeated"))
+    chosen = balanced_join(docs.select(document_key(), F.struct("*").alias("row")), keys, "document")
+    if keys.metrics["n_repeated"]:
+        chosen = chosen.where(~F.col("is_repeated")).union(chosen.where("is_repeated").dropDuplicates(["document"]))
+    return chosen.select("row.*")

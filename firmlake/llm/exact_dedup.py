@@ -82,7 +82,8 @@ class DigestIndex:
         new = self.unseen(groups.frame.select("digest", first_id))
         new.repartition(self.n_buckets, "digest").write.insertInto(self._table)
 
-        owned = groups.frame.join(self.entries().hint("merge"), "digest")
+        owned = stage(groups.frame.join(self.entries().hint("merge"), "digest"))
+        groups.discard()
         kept = (place == F.col("first")) & first_id.eqNullSafe(F.col("keep_id"))
         return balanced_join(rows, owned, "digest").select(
             "document", "document.doc_id", "keep_id", "group_size", kept.alias("kept"), "digest"
@@ -90,4 +91,4 @@ class DigestIndex:
 
     def new_documents(self, docs: DataFrame) -> DataFrame:
         """Ingest a delivery and return the rows that are kept, with all their columns."""
-        return keep_documents(docs, self.ingest(docs).where("kept"))
+        return keep_documents(docs, self.ingest(docs))

@@ -121,7 +121,7 @@ def similarity_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """Keep the row with the smallest id of each similarity class, with all its columns."""
-    return keep_documents(docs, similarity_classes(docs, rule).where("kept"))
+    return keep_documents(docs, similarity_classes(docs, rule))
 
 
 def _collapse_copies(docs: DataFrame, rule: JaccardRule) -> tuple[Saved, Saved]:
