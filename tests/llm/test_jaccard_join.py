@@ -85,5 +85,6 @@ def test_pruning_spares_similar_pairs_and_drops_the_others(similarity, least, mo
         n, before, surviving = values.stop - values.start, surviving, Counter()
         for matches, chance in before.items():
             for more in range(max(0, fewest - matches), n + 1):
-                surviving[matches + more] += chance * math.comb(n, more) * similarity**more * (1 - similarity) ** (n - more)
+                likelihood = math.comb(n, more) * similarity**more * (1 - similarity) ** (n - more)
+                surviving[matches + more] += chance * likelihood
     assert least <= surviving.total() <= most

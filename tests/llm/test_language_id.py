@@ -43,7 +43,9 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_the_job_answers_for_every_row(spark, any_corpus):
     rows = read_rows(any_corpus, "documents", "doc_id", "text")
-    expected = Counter((doc_id, is_held_out(doc_id), not any(map(str.isalpha, text or "")), True) for doc_id, text in rows)
+    expected = Counter(
+        (doc_id, is_held_out(doc_id), not any(map(str.isalpha, text or "")), True) for doc_id, text in rows
+    )
     result = jobs.document_languages(spark, any_corpus)
     assert bag(result.selectExpr("doc_id", "held_out", "lang_pred = 'und'", "score BETWEEN 0 AND 1")) == expected
 

@@ -54,7 +54,8 @@ def test_the_job_reports_on_every_row_without_python(spark, any_corpus):
 
 def test_odd_rows_equal_brute_force(spark):
     long = " ".join(prose(random.Random(0), 20_000))
-    texts = [None, "", "\n \n\n", "ab\nab\r\n ab\nabc", "你好，世界🙂" * 3 + "\nab", long, f"{long}!\n\nend", "-" * 300 + "\n" + "-" * 9]
+    texts = [None, "", "\n \n\n", "ab\nab\r\n ab\nabc", "你好，世界🙂" * 3 + "\nab"]
+    texts += [long, f"{long}!\n\nend", "-" * 300 + "\n" + "-" * 9]
     rows = [*enumerate(texts), (3, texts[3]), (None, "end\nnew"), (-1, "abc")]
     assert cleaned(spark, rows) == brute_force(rows)
 

@@ -10,6 +10,8 @@ from firmlake.llm.top_k import Shard, top_k
 from tests.llm.support import run_sql
 from tests.support import bag
 
+SMALL_MATRICES = arrays(np.int64, st.tuples(st.integers(1, 40), st.integers(1, 12)), elements=st.integers(-3, 3))
+
 
 def brute_force(vectors, query_id, k):
     scores = vectors @ vectors[query_id]
@@ -28,7 +30,7 @@ def test_the_job_equals_its_definition(spark, any_corpus):
     assert bag(found) == bag(run_sql(any_corpus, NEAREST_EMBEDDINGS_SQL))
 
 
-@given(arrays(np.int64, st.tuples(st.integers(1, 40), st.integers(1, 12)), elements=st.integers(-3, 3)), st.integers(1, 5))
+@given(SMALL_MATRICES, st.integers(1, 5))
 def test_a_shard_finds_what_brute_force_finds(vectors, k):
     ids, scores = Shard(np.arange(len(vectors)), vectors, k).search(vectors[0], own_id=0)
     assert list(zip(ids, scores, strict=True)) == brute_force(vectors, 0, k)
