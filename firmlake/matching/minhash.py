@@ -20,6 +20,7 @@ def candidate_pairs(names: DataFrame) -> DataFrame:
     others do, and if their numbers of trigrams are close enough to allow ``MIN_SIMILARITY``.
     """
     sketched = names.select("item", sketch_trigrams(F.col("name"), N_BANDS, BAND_ROWS).alias("sketch"))
-    signed = sketched.select(F.explode("sketch.bands").alias("signature"), F.struct("item", "sketch.size").alias("item"))
+    sized_item = F.struct("item", "sketch.size").alias("item")
+    signed = sketched.select(F.explode("sketch.bands").alias("signature"), sized_item)
     fits = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= MIN_SIMILARITY
     return pairs_sharing_signature(signed).where(fits).select("a.item", "b.item").toDF("a", "b").distinct()
