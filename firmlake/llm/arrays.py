@@ -66,6 +66,12 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(total)
 
 
+def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
+    """For each row of MinHash values, one 64-bit key per band. Different bands give different keys."""
+    weighted = signatures * odd_factors(signatures.shape[1])
+    return weighted.reshape(len(signatures), n_bands, -1).sum(axis=2).view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64: a permutation of 64-bit values in which every bit affects all others."""
     values = values.astype(np.uint64)

@@ -130,7 +130,7 @@ def _collapse_copies(docs: DataFrame, rule: JaccardRule) -> tuple[Saved, Saved]:
     def outline(texts: pa.Array) -> pa.Array:
         sets, signatures = _sketch(texts, rule)
         digests = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
-        bands = pa.array(list(_band_keys(signatures, rule)), pa.list_(pa.int64()))
+        bands = pa.array(list(arrays.band_keys(signatures, rule.n_bands)), pa.list_(pa.int64()))
         is_blank = pa.array([not len(shingles) for shingles in sets], pa.bool_())
         return pa.StructArray.from_arrays([digests, bands], ["digest", "bands"], mask=is_blank)
 
@@ -220,11 +220,6 @@ def _sketch(texts: pa.Array, rule: JaccardRule) -> tuple[list[np.ndarray], np.nd
     return sets, signatures
 
 
-def _band_keys(signatures: np.ndarray, rule: JaccardRule) -> np.ndarray:
-    weighted = signatures * arrays.odd_factors(signatures.shape[1])
-    return weighted.reshape(-1, rule.n_bands, rule.band_rows).sum(axis=2).view(np.int64)
-
-
 _Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
@@ -249,7 +244,8 @@ def _surviving_candidates(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """The pairs that this tile answers for and that pruning leaves: those of whose buckets it has the first."""
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint32).reshape(tile.num_rows, -1)
-    bands, masks, strips = _band_keys(signatures, rule), tile["band_mask"].to_numpy(), tile["strip"].to_numpy()
+    bands = arrays.band_keys(signatures, rule.n_bands)
+    masks, strips = tile["band_mask"].to_numpy(), tile["strip"].to_numpy()
     is_diagonal = tile["tile"][0]["low"] == tile["tile"][0]["high"]
     for row in range(tile.num_rows - 1):
         later = slice(row + 1, None)

@@ -1,7 +1,8 @@
-"""Removal of lines that repeat across a corpus, exactly or nearly. It uses built-in Spark functions only.
+"""Removal of lines that repeat across a corpus, exactly or nearly.
 
 1. Each distinct line gets a MinHash signature of its character shingles, and each band of it is a bucket.
-2. A bucket is led by its most frequent line, most likely the original. Every member is compared with the leader.
+2. A bucket is led by its most frequent line, most likely the original. Every member is compared with the leader,
+   on all shingles.
 3. Members that match the leader are connected through it and need not meet. Those that do not are compared with the
    rest of their bucket, in tiles. So a family of near copies costs little more than a comparison per line, and the
    components are still those that all pairs would give.
@@ -9,14 +10,13 @@
 """
 
 import operator
-import random
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.corpus import document_key, readable
+from firmlake.llm.corpus import document_key
+from firmlake.llm.line_signatures import LineRule, shingle_hashes, with_buckets
 from firmlake.llm.staging import setting, stage
 from firmlake.llm.union_find import find_roots
 from firmlake.operators.skew import balanced_join, shuffle_width, with_group_aggregates
@@ -25,29 +25,6 @@ from firmlake.scratch import Saved
 # A line is known by two independent 64-bit hashes.
 _LINE = ["high", "low"]
 _PADDING = " \t\x0b\x0c\r"
-_CHAR_BYTES = 4
-_LOW_BITS = (1 << 31) - 1
-_FEW_SHINGLES = 64
-_BAND_GROUPS = 2
-
-
-@dataclass(frozen=True)
-class LineRule:
-    """Lines are alike if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``threshold``.
-
-    No link is ever false. With the default bands, a pair right at the threshold is found with probability over 0.99,
-    and one at 0.85 with 0.999. A tile compares about ``strip_lines`` lines with as many others.
-    """
-
-    shingle_chars: int = 7
-    threshold: float = 0.8
-    n_bands: int = 16
-    band_rows: int = 5
-    strip_lines: int = 256
-
-    def __post_init__(self):
-        if self.n_bands not in range(_BAND_GROUPS, 33, _BAND_GROUPS):
-            raise ValueError("There must be an even number of bands, up to 32")
 
 
 def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -61,9 +38,7 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
     Rows that agree in id and text are the same document, and get the same result.
     """
     lines = _lines(docs)
-    # Signing looks up a group for every shingle, and a task has more groups than Spark's fast map holds by default.
-    with setting(docs.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
-        nodes = stage(_sign(lines, rule))
+    nodes = _sign(lines, rule)
     members = _neighbourhoods(nodes)
     contested = _contested(nodes, members)
     nodes.discard()
@@ -87,74 +62,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     return filled.withColumns({name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(_LINE)})
 
 
-def _chars(line: str) -> Column:
-    """A line at a fixed width per character, so that cutting out a shingle takes constant time."""
-    return F.encode(readable(line), "UTF-32")
-
-
-def _shingle_starts(chars: Column, rule: LineRule) -> Column:
-    last = F.greatest(F.lit(1), F.length(chars) - _CHAR_BYTES * rule.shingle_chars + 1)
-    return F.sequence(F.lit(1), last.cast("long"), F.lit(_CHAR_BYTES))
-
-
-def _shingle(chars: Column, start: Column, rule: LineRule) -> Column:
-    return F.substring(chars, start, _CHAR_BYTES * rule.shingle_chars)
-
-
-def _shingle_hashes(line: str, rule: LineRule) -> Column:
-    def hashes(chars: Column) -> Column:
-        return F.transform(_shingle_starts(chars, rule), lambda start: F.xxhash64(_shingle(chars, start, rule)))
-
-    # The line is bound to a variable, because a binary column would be copied whole for every shingle.
-    return F.transform(F.array(_chars(line)), hashes)[0]
-
-
-def _sign(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Each distinct line with its ``buckets`` and a ``node`` number, which is smaller for more frequent lines.
-
-    Bands come in two groups. Each shingle is dealt by hash to one row of one group, and a row takes its minima, one
-    per band of the group, over its own shingles only. That divides the work by the number of all rows. Lines with few
-    distinct shingles may leave a row without a common one, so they also get bands in which every row sees every
-    shingle. All three aggregations use the partitioning of the first, so no shingle is shuffled.
-    """
+def _sign(lines: DataFrame, rule: LineRule) -> Saved:
+    """Each distinct line with its ``buckets`` and a ``node`` number, which is smaller for more frequent lines."""
     distinct = lines.groupBy(*_LINE).agg(F.first("line").alias("line"), F.floor(F.log2(F.count("*"))).alias("weight"))
-    n_rows = _BAND_GROUPS * rule.band_rows
-    draw = random.Random(0)
-    factors = {f"band_{band}": draw.getrandbits(31) | 1 for band in range(rule.n_bands // _BAND_GROUPS)}
-    minima = _dealt_shingles(distinct, n_rows, rule).groupBy(*_LINE, "weight", "row")
-    minima = minima.agg(
-        *(F.min((F.col("value") * factor).bitwiseAND(_LOW_BITS)).alias(band) for band, factor in factors.items())
-    )
-
-    groups = [F.col("row").between(row, row + rule.band_rows - 1) for row in range(-n_rows, n_rows, rule.band_rows)]
-    buckets = [F.bit_xor(F.when(group, F.xxhash64("row", band))) for group in groups for band in factors]
-    signed = minima.groupBy(*_LINE, "weight").agg(F.array(*buckets).alias("buckets"))
-    node = F.monotonically_increasing_id() - F.shiftleft("weight", 56)
-    return signed.select(*_LINE, node.alias("node"), (F.col("weight") > 0).alias("has_copies"), "buckets")
-
-
-def _dealt_shingles(distinct: DataFrame, n_rows: int, rule: LineRule) -> DataFrame:
-    """A random ``value`` and a ``row`` for each shingle. Few shingles are read again for every row, counted from -1."""
-    chars, few, item, reading = map(F.col, ("chars", "few", "item", "reading"))
-    listed = F.when(_may_have_few_shingles(chars, rule), F.array_distinct(_shingle_hashes("line", rule)))
-    n_readings = F.when(F.array_size(few) <= _FEW_SHINGLES, n_rows).otherwise(0)
-    readings = distinct.withColumn("chars", _chars("line")).withColumn("few", listed)
-    readings = readings.withColumn("reading", F.explode(F.sequence(F.lit(0), n_readings)))
-
-    # An item is a shingle's hash if those have been listed, and otherwise its start, which is far cheaper to list.
-    items = readings.withColumn("item", F.explode(F.coalesce(few, _shingle_starts(chars, rule))))
-    hashed = F.xxhash64(reading, F.when(few.isNull(), F.xxhash64(_shingle(chars, item, rule))).otherwise(item))
-    dealt_row = F.shiftright(F.shiftrightunsigned("hash", 40) * n_rows, 24)
-    row, value = F.when(reading == 0, dealt_row).otherwise(-reading), F.col("hash").bitwiseAND(_LOW_BITS)
-    return items.withColumn("hash", hashed).withColumns({"row": row, "value": value})
-
-
-def _may_have_few_shingles(chars: Column, rule: LineRule) -> Column:
-    """Whether a line is short, or its middle shingle soon comes again, as in rulers and stutters."""
-    reach = _CHAR_BYTES * (_FEW_SHINGLES + rule.shingle_chars - 1)
-    middle = _CHAR_BYTES * F.floor(F.length(chars) / (2 * _CHAR_BYTES)) + 1
-    comes_again = F.contains(F.substring(chars, middle + _CHAR_BYTES, reach), _shingle(chars, middle, rule))
-    return (F.length(chars) <= reach) | comes_again
+    node = (F.monotonically_increasing_id() - F.shiftleft("weight", 56)).alias("node")
+    nodes = with_buckets(distinct, rule).select(*_LINE, node, (F.col("weight") > 0).alias("has_copies"), "buckets")
+    # Signing by aggregates looks up a group for every shingle, and has more groups than fit the default fast map.
+    with setting(lines.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
+        return stage(nodes)
 
 
 def _neighbourhoods(nodes: Saved) -> Saved:
@@ -176,7 +91,7 @@ def _verified_links(members: Saved, texts: Saved, rule: LineRule) -> DataFrame:
     """Links (``a``, ``b``) between alike lines that connect whatever all alike pairs within buckets connect."""
     leaders = texts.frame.toDF("leader", "leader_line")
     paired = balanced_join(members, leaders, "leader").repartition(shuffle_width(leaders.sparkSession), "node")
-    shingled = {"own": _shingle_hashes("line", rule), "theirs": _shingle_hashes("leader_line", rule)}
+    shingled = {"own": shingle_hashes("line", rule), "theirs": shingle_hashes("leader_line", rule)}
     differences = {
         "added": F.array_except("own", "theirs"),
         "lost": F.array_except("theirs", "own"),

@@ -2,8 +2,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from firmlake.llm import jobs
-from firmlake.llm.line_dedup import LineRule, remove_repeated_lines
+from firmlake.llm.line_dedup import remove_repeated_lines
+from firmlake.llm.line_signatures import LineRule, with_buckets
 from firmlake.llm.union_find import find_roots
 from tests.llm.support import components, documents, edited, prose, read_rows
 from tests.support import bag, physical_plan
@@ -40,24 +43,34 @@ def cleaned(spark, rows, rule=LineRule()):
     return bag(remove_repeated_lines(documents(spark, rows), rule).drop("removed_lines"))
 
 
+@pytest.fixture(params=[False, True], ids=["arrow", "builtin"])
+def any_rule(request):
+    return LineRule(builtin_only=request.param)
+
+
+def test_signing_by_aggregates_needs_neither_python_nor_a_shuffle(spark):
+    lines = spark.range(9).selectExpr("id", "string(id) AS line").repartition("id")
+    plan = physical_plan(with_buckets(lines, LineRule(builtin_only=True)))
+    assert "Python" not in plan and plan.count("Exchange") == 1
+
+
 def test_a_sample_equals_brute_force(spark, sample_dir):
     rows = read_rows(sample_dir, "documents", "doc_id", "text")[:150]
     assert cleaned(spark, rows) == brute_force(rows)
 
 
-def test_the_job_reports_on_every_row_without_python(spark, any_corpus):
+def test_the_job_reports_on_every_row(spark, any_corpus):
     result = jobs.repeated_lines(spark, any_corpus)
-    assert "Python" not in physical_plan(result)
     assert bag(result.select("doc_id")) == Counter(read_rows(any_corpus, "documents", "doc_id"))
     assert result.where("n_removed <> size(removed_lines) OR n_removed > n_lines").isEmpty()
 
 
-def test_odd_rows_equal_brute_force(spark):
+def test_odd_rows_equal_brute_force(spark, any_rule):
     long = " ".join(prose(random.Random(0), 20_000))
     texts = [None, "", "\n \n\n", "ab\nab\r\n ab\nabc", "你好，世界🙂" * 3 + "\nab"]
     texts += [long, f"{long}!\n\nend", "-" * 300 + "\n" + "-" * 9]
     rows = [*enumerate(texts), (3, texts[3]), (None, "end\nnew"), (-1, "abc")]
-    assert cleaned(spark, rows) == brute_force(rows)
+    assert cleaned(spark, rows, any_rule) == brute_force(rows)
 
 
 def test_families_with_outliers_and_chains_equal_brute_force(spark, any_scale):
@@ -79,12 +92,12 @@ def test_outliers_meet_each_other_under_a_leader_that_neither_matches(spark):
     assert cleaned(spark, rows, LineRule(n_bands=2, band_rows=1)) == brute_force(rows)
 
 
-def test_nearly_all_pairs_just_above_the_threshold_are_found_at_any_length(spark):
-    draw = random.Random(3)
-    for n_shingles in (10, 40, 100):
-        lines = ["".join(draw.choices("abcdefghijklmnop", k=n_shingles + 6)) for _ in range(500)]
-        rows = [(doc_id, f"{line}\n{line[n_shingles // 5 :]}") for doc_id, line in enumerate(lines)]
-        assert sum(row[-1] for row in cleaned(spark, rows)) >= 0.99 * len(rows)
+def test_nearly_all_pairs_right_at_the_threshold_are_found_at_any_length(spark, any_rule):
+    draw, sizes = random.Random(3), [size for size in (10, 40, 100) for _ in range(500)]
+    lines = ["".join(draw.choices("abcdefghijklmnop", k=size + 6)) for size in sizes]
+    rows = [(doc_id, f"{line}\n{line[sizes[doc_id] // 5 :]}") for doc_id, line in enumerate(lines)]
+    found = Counter(sizes[doc_id] for doc_id, *_, n_removed in cleaned(spark, rows, any_rule) if n_removed)
+    assert all(found[size] >= 0.99 * 500 for size in sizes)
 
 
 def test_union_find_names_each_component_after_its_smallest_node(spark, any_scale):
