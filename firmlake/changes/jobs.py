@@ -10,9 +10,9 @@ from firmlake.changes.releases import diff_companies, diff_gold, diff_partners,
 from firmlake.concurrency import side_by_side
 from firmlake.operators.relational import apply_layout, attach_summary, fill_defaults
 from firmlake.plans.gold import build_gold
-from firmlake.plans.silver import replace_silver
+from firmlake.plans.silver import replace_silver, to_silver
 from firmlake.plans.warehouse import Warehouse
-from firmlake.registry import COMPANIES, PARTNERS
+from firmlake.registry import COMPANIES, PARTNERS, Dataset
 from firmlake.sources.extracts import Extracts
 
 
@@ -54,14 +54,14 @@ def company_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_company_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the silver companies of the current release, then merge the company feed into them."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    replace_silver(warehouse, COMPANIES, extracts.bronze(COMPANIES))
+    _store_release(warehouse, extracts, COMPANIES)
     return merge_changes(warehouse, COMPANIES, extracts.feed(COMPANIES)).read()
 
 
 def merge_partner_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the silver partners of the current release, then merge the partner feed into them by partnership."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    replace_silver(warehouse, PARTNERS, extracts.bronze(PARTNERS))
+    _store_release(warehouse, extracts, PARTNERS)
     return merge_changes(warehouse, PARTNERS, extracts.feed(PARTNERS)).read()
 
 
@@ -70,8 +70,8 @@ def incremental_gold_update(spark: SparkSession, data_dir: str, warehouse_dir: s
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     side_by_side(
         spark,
-        lambda: replace_silver(warehouse, COMPANIES, extracts.bronze(COMPANIES)),
-        lambda: replace_silver(warehouse, PARTNERS, extracts.bronze(PARTNERS)),
+        lambda: _store_release(warehouse, extracts, COMPANIES),
+        lambda: _store_release(warehouse, extracts, PARTNERS),
         lambda: warehouse.gold.replace(build_gold(extracts.companies(), extracts.partners())),
     )
 
@@ -92,3 +92,7 @@ def partner_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     partner_changes = typed_changes(extracts.feed(PARTNERS), PARTNERS.full_layout)
     company_changes = typed_changes(extracts.feed(COMPANIES), COMPANIES.full_layout)
     return size_as_of(partner_changes, company_changes, extracts.companies())
+
+
+def _store_release(warehouse: Warehouse, extracts: Extracts, dataset: Dataset) -> None:
+    replace_silver(warehouse, dataset, to_silver(dataset, extracts.bronze(dataset)))

@@ -16,9 +16,10 @@ def to_silver(dataset: Dataset, bronze: DataFrame) -> DataFrame:
 
 def store_silver(warehouse: Warehouse, dataset: Dataset, bronze: DataFrame, run_id: str | None = None) -> Table:
     """Replace a silver table. Empty input means that a delivery went wrong, so it raises and the table stays."""
-    return replace_silver(warehouse, dataset, require_rows(bronze, f"bronze/{dataset.name}"), run_id)
+    rows = to_silver(dataset, require_rows(bronze, f"bronze/{dataset.name}"))
+    return replace_silver(warehouse, dataset, rows, run_id)
 
 
-def replace_silver(warehouse: Warehouse, dataset: Dataset, bronze: DataFrame, run_id: str | None = None) -> Table:
-    """Replace a silver table with any rows, laid out by company so that an update finds its few without a full scan."""
-    return warehouse.silver(dataset).replace(laid_out_by(to_silver(dataset, bronze), "cnpj"), run_id=run_id)
+def replace_silver(warehouse: Warehouse, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> Table:
+    """Store typed rows as a silver table, laid out by company so that an update finds its few without a full scan."""
+    return warehouse.silver(dataset).replace(laid_out_by(rows, "cnpj"), run_id=run_id)

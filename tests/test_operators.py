@@ -64,15 +64,16 @@ def test_rows_keep_their_salt_when_lost_shuffle_output_is_recomputed(spark, skew
         assert partitions.collect() == before
 
 
-def test_a_lookup_is_broadcast_only_below_the_limit(spark, skewed):
-    lookup = spark.range(1000).select(F.col("id").alias("key"), F.lit("x" * 100).alias("text"))
+@pytest.mark.parametrize("content", ["x" * 100, list(range(12))], ids=["text", "numbers"])
+def test_a_lookup_is_broadcast_only_below_the_limit(spark, skewed, content):
+    lookup = spark.range(1000).select(F.col("id").alias("key"), F.lit(content).alias("content"))
     for limit, is_broadcast in (("1000000", True), ("100000", False)):
         with settings(spark, ONLY_SHUFFLES | {BROADCAST_SETTING: limit}):
             assert ("BroadcastHashJoin" in physical_plan(balanced_join(skewed, save(lookup), "key"))) == is_broadcast
 
 
 def test_rows_of_unknown_size_are_never_broadcast(spark, skewed):
-    nested = save(spark.range(1).select(F.col("id").alias("key"), F.array("id").alias("items")))
+    nested = save(spark.range(1).select(F.col("id").alias("key"), F.array(F.lit("text")).alias("items")))
     with settings(spark, ONLY_SHUFFLES):
         assert "Broadcast" not in physical_plan(balanced_join(skewed, nested, "key"))
 
