@@ -7,7 +7,7 @@ from firmlake.llm import recipe
 from firmlake.llm.corpus import Corpus
 from firmlake.llm.exact_dedup import DigestIndex
 from firmlake.llm.jaccard_join import similarity_classes
-from firmlake.llm.language_id import LanguageModel
+from firmlake.llm.language_id import fit_languages
 from firmlake.llm.line_dedup import remove_repeated_lines
 from firmlake.llm.quality import is_accepted
 from firmlake.llm.substring_dedup import remove_repeated_spans
@@ -66,7 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language from its text. A quarter is held out of training, to judge the model by."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     docs = Corpus(spark, data_dir).documents()
-    model = LanguageModel.fit(docs.where(~held_out))
+    model = fit_languages(docs.where(~held_out))
     predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("prediction"))
     return predicted.select("doc_id", "held_out", "prediction.*").withColumnRenamed("lang", "lang_pred")
 

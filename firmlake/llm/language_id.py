@@ -7,7 +7,6 @@ travels with the tasks, and prediction needs no shuffle.
 import math
 from dataclasses import dataclass, replace
 from itertools import product
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -43,31 +42,6 @@ class LanguageModel:
     shortness: float = 0.0
     min_score: float = 0.5
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, max_rows: int = 4_000, n_dimensions: int = 16, n_epochs: int = 3, precision: float = 0.99
-    ) -> Self:
-        """Learn from ``text`` and ``lang`` of at most ``max_rows`` rows; those without a language or letter are unused.
-
-        A fifth of them is set aside to calibrate the scores, and to place the bar for rejection so that accepted
-        predictions reach ``precision``. A model that had nothing to learn from finds every text undetermined.
-        """
-        sample = draw_sample(docs.select("text", F.col("lang").alias("label")), subword_bags, max_rows)
-        random = np.random.default_rng(0)
-        output = random.normal(0, 1 / math.sqrt(n_dimensions), (n_dimensions, len(sample.classes)))
-        # Embeddings start at zero, so subwords that training never saw count for no language.
-        embeddings = np.zeros((1 << _BUCKET_BITS, n_dimensions), np.float32)
-        model = cls(sample.classes.tolist(), embeddings, output.astype(np.float32))
-        if not model.languages:
-            return model
-
-        by_language = [np.flatnonzero(sample.targets == target) for target in range(len(sample.classes))]
-        set_aside = np.concatenate([rows[: int(len(rows) * _CALIBRATION_SHARE)] for rows in by_language])
-        training = np.setdiff1d(np.arange(len(sample.targets)), set_aside)
-        n_epochs = max(n_epochs, math.ceil(_FEWEST_STEPS / len(training)))
-        model._descend(sample, np.concatenate([random.permutation(training) for _ in range(n_epochs)]))
-        return model._calibrated(sample, set_aside, precision) if len(set_aside) else model
-
     def predict(self, text: Column | str) -> Column:
         """The likeliest ``lang`` of a whole text, its calibrated ``score`` and whether that is ``accepted``.
 
@@ -81,57 +55,43 @@ class LanguageModel:
         sizes = np.diff(bags.offsets)
         rows = np.flatnonzero(sizes)
         if self.languages and len(rows):
-            probabilities = self._probabilities(np.array([self._logits(*bags.of(row)) for row in rows]), sizes[rows])
+            probabilities = self.probabilities(np.array([self.logits(*bags.of(row)) for row in rows]), sizes[rows])
             best[rows], score[rows] = probabilities.argmax(axis=1), probabilities.max(axis=1)
         lang = pa.array([*self.languages, UNDETERMINED], pa.string()).take(best)
         return pa.StructArray.from_arrays([lang, score, score > self.min_score], ["lang", "score", "accepted"])
 
-    def _logits(self, buckets: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    def logits(self, buckets: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """One per language, from the mean embedding of a bag of subwords."""
         return (shares @ self.embeddings.take(buckets, axis=0) @ self.output).astype(np.float64)
 
-    def _probabilities(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
+    def probabilities(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
+        """The calibrated probabilities for rows of logits."""
         return _softmax(logits / (self.temperature * (1 + self.shortness / n_subwords[:, None])))
 
-    def _descend(self, sample: Sample, order: np.ndarray) -> None:
-        """Take one step per example. Each embedding has its own AdaGrad rate, so rare subwords learn as fast."""
-        squared = np.full(len(self.embeddings), 1e-12, np.float32)
-        for step, row in enumerate(order):
-            buckets, shares = sample.bags.of(row)
-            vectors = self.embeddings.take(buckets, axis=0)
-            hidden = shares @ vectors
-            error = _softmax(hidden @ self.output)
-            error[sample.targets[row]] -= 1
-            gradient, rate = self.output @ error, _LEARNING_RATE * (1 - step / len(order))
-            self.output[:] -= rate / (1 + hidden @ hidden) * np.outer(hidden, error)
-            squared[buckets] += shares**2 * (gradient @ gradient)
-            self.embeddings[buckets] = vectors - np.outer(rate * shares / np.sqrt(squared[buckets]), gradient)
-
-    def _calibrated(self, sample: Sample, rows: np.ndarray, precision: float) -> Self:
-        """Fit the temperature and the bar. Errors come from short texts, so examples are also judged on excerpts."""
-        excerpts = [(sample.excerpts[row].split(), row) for row in rows]
-        snippets = [(" ".join(words[1 : 1 + size]), row) for words, row in excerpts for size in _SNIPPET_WORDS]
-        short = subword_bags(pa.array([text for text, _ in snippets]))
-        cases = [(sample.bags.of(row), row) for row in rows]
-        cases += [(short.of(number), snippets[number][1]) for number in np.flatnonzero(np.diff(short.offsets))]
-        logits, sizes = np.array([self._logits(*bag) for bag, _ in cases]), np.array([len(bag[0]) for bag, _ in cases])
-        truth = sample.targets[[row for _, row in cases]]
-
-        def log_loss(model: LanguageModel) -> float:
-            return -np.log(model._probabilities(logits, sizes)[np.arange(len(truth)), truth] + 1e-12).mean()
-
-        grid = product(np.geomspace(0.05, 5, 21).tolist(), np.geomspace(1, 4096, 25).tolist())
-        best = min((replace(self, temperature=heat, shortness=shortness) for heat, shortness in grid), key=log_loss)
-        scores = best._probabilities(logits, sizes).max(axis=1)
-
-        # The bar is set on the shorter half alone, so that easy texts cannot make up for errors on hard ones.
-        hard = np.flatnonzero(sizes <= np.median(sizes))
-        order = hard[np.argsort(-scores[hard])]
-        n_errors = np.cumsum((logits.argmax(axis=1) != truth)[order])
-        # Errors are counted with a margin for chance. Where the cases are too few to tell, the score itself decides.
-        precisions = 1 - (n_errors + np.sqrt(n_errors + 1)) / np.arange(1, len(order) + 1)
-        n_accepted = np.flatnonzero(precisions >= precision).max(initial=-1) + 1
-        highest_rejected = scores[order[n_accepted:]].max(initial=self.min_score)
-        return replace(best, min_score=min(precision, float(highest_rejected)))
+
+def fit_languages(
+    docs: DataFrame, max_rows: int = 4_000, n_dimensions: int = 16, n_epochs: int = 3, precision: float = 0.99
+) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of at most ``max_rows`` rows; those without a language or letter are unused.
+
+    A fifth of them is set aside to calibrate the scores, and to place the bar for rejection so that accepted
+    predictions reach ``precision``. A model that had nothing to learn from finds every text undetermined.
+    """
+    sample = draw_sample(docs.select("text", F.col("lang").alias("label")), subword_bags, max_rows)
+    random = np.random.default_rng(0)
+    output = random.normal(0, 1 / math.sqrt(n_dimensions), (n_dimensions, len(sample.classes)))
+    # Embeddings start at zero, so subwords that training never saw count for no language.
+    embeddings = np.zeros((1 << _BUCKET_BITS, n_dimensions), np.float32)
+    model = LanguageModel(sample.classes.tolist(), embeddings, output.astype(np.float32))
+    if not model.languages:
+        return model
+
+    by_language = [np.flatnonzero(sample.targets == target) for target in range(len(sample.classes))]
+    set_aside = np.concatenate([rows[: int(len(rows) * _CALIBRATION_SHARE)] for rows in by_language])
+    training = np.setdiff1d(np.arange(len(sample.targets)), set_aside)
+    n_epochs = max(n_epochs, math.ceil(_FEWEST_STEPS / len(training)))
+    _descend(model, sample, np.concatenate([random.permutation(training) for _ in range(n_epochs)]))
+    return _calibrated(model, sample, set_aside, precision) if len(set_aside) else model
 
 
 def subword_bags(texts: pa.Array) -> Bags:
@@ -157,6 +117,48 @@ def subword_bags(texts: pa.Array) -> Bags:
     return Bags(np.concatenate(buckets), np.concatenate(shares), offsets_of([len(part) for part in buckets[1:]]))
 
 
+def _descend(model: LanguageModel, sample: Sample, order: np.ndarray) -> None:
+    """Take one step per example. Each embedding has its own AdaGrad rate, so rare subwords learn as fast."""
+    squared = np.full(len(model.embeddings), 1e-12, np.float32)
+    for step, row in enumerate(order):
+        buckets, shares = sample.bags.of(row)
+        vectors = model.embeddings.take(buckets, axis=0)
+        hidden = shares @ vectors
+        error = _softmax(hidden @ model.output)
+        error[sample.targets[row]] -= 1
+        gradient, rate = model.output @ error, _LEARNING_RATE * (1 - step / len(order))
+        model.output[:] -= rate / (1 + hidden @ hidden) * np.outer(hidden, error)
+        squared[buckets] += shares**2 * (gradient @ gradient)
+        model.embeddings[buckets] = vectors - np.outer(rate * shares / np.sqrt(squared[buckets]), gradient)
+
+def _calibrated(model: LanguageModel, sample: Sample, rows: np.ndarray, precision: float) -> LanguageModel:
+    """Fit the temperature and the bar. Errors come from short texts, so examples are also judged on excerpts."""
+    excerpts = [(sample.excerpts[row].split(), row) for row in rows]
+    snippets = [(" ".join(words[1 : 1 + size]), row) for words, row in excerpts for size in _SNIPPET_WORDS]
+    short = subword_bags(pa.array([text for text, _ in snippets]))
+    cases = [(sample.bags.of(row), row) for row in rows]
+    cases += [(short.of(number), snippets[number][1]) for number in np.flatnonzero(np.diff(short.offsets))]
+    logits, sizes = np.array([model.logits(*bag) for bag, _ in cases]), np.array([len(bag[0]) for bag, _ in cases])
+    truth = sample.targets[[row for _, row in cases]]
+
+    def log_loss(candidate: LanguageModel) -> float:
+        return -np.log(candidate.probabilities(logits, sizes)[np.arange(len(truth)), truth] + 1e-12).mean()
+
+    grid = product(np.geomspace(0.05, 5, 21).tolist(), np.geomspace(1, 4096, 25).tolist())
+    best = min((replace(model, temperature=heat, shortness=shortness) for heat, shortness in grid), key=log_loss)
+    scores = best.probabilities(logits, sizes).max(axis=1)
+
+    # The bar is set on the shorter half alone, so that easy texts cannot make up for errors on hard ones.
+    hard = np.flatnonzero(sizes <= np.median(sizes))
+    order = hard[np.argsort(-scores[hard])]
+    n_errors = np.cumsum((logits.argmax(axis=1) != truth)[order])
+    # Errors are counted with a margin for chance. Where the cases are too few to tell, the score itmodel decides.
+    precisions = 1 - (n_errors + np.sqrt(n_errors + 1)) / np.arange(1, len(order) + 1)
+    n_accepted = np.flatnonzero(precisions >= precision).max(initial=-1) + 1
+    highest_rejected = scores[order[n_accepted:]].max(initial=model.min_score)
+    return replace(best, min_score=min(precision, float(highest_rejected)))
+
+
 def _letter_table(points: np.ndarray) -> np.ndarray:
     table = np.zeros(points.max() + 1, bool)
     table[points] = True

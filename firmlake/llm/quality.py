@@ -6,7 +6,6 @@ travels with the tasks, and grading needs no shuffle.
 """
 
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -35,21 +34,6 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    @classmethod
-    def fit(cls, rated: DataFrame, max_rows: int = 6_000, sparsity: float = 0.03, n_steps: int = 200) -> Self:
-        """Learn from ``text`` and numeric ``grade`` of at most ``max_rows`` rows, by penalised maximum likelihood.
-
-        ``sparsity`` is the L1 penalty on the weights. Rows without a grade or without words are unused, repeated ones
-        count once, and a text with several grades counts once for each.
-        """
-        sample = draw_sample(rated.select("text", F.col("grade").cast("double").alias("label")), text_bags, max_rows)
-        weights = np.zeros(1 << _BUCKET_BITS, np.float32)
-        if len(sample.classes) < 2:
-            return cls(sample.classes, weights, np.zeros(0))
-        buckets, fitted, thresholds = _maximise_likelihood(sample, sparsity, n_steps)
-        weights[buckets] = fitted
-        return cls(sample.classes, weights, thresholds)
-
     def grade(self, text: Column | str, min_grade: float) -> Column:
         """The ``expected_grade`` of a whole text, and its ``tail_probability`` of having ``min_grade`` or better.
 
@@ -78,6 +62,21 @@ class OrdinalModel:
         return -np.diff(tails, axis=1, prepend=1, append=0)
 
 
+def fit_grades(rated: DataFrame, max_rows: int = 6_000, sparsity: float = 0.03, n_steps: int = 200) -> OrdinalModel:
+    """Learn from ``text`` and numeric ``grade`` of at most ``max_rows`` rows, by penalised maximum likelihood.
+
+    ``sparsity`` is the L1 penalty on the weights. Rows without a grade or without words are unused, repeated ones
+    count once, and a text with several grades counts once for each.
+    """
+    sample = draw_sample(rated.select("text", F.col("grade").cast("double").alias("label")), text_bags, max_rows)
+    weights = np.zeros(1 << _BUCKET_BITS, np.float32)
+    if len(sample.classes) < 2:
+        return OrdinalModel(sample.classes, weights, np.zeros(0))
+    buckets, fitted, thresholds = _maximise_likelihood(sample, sparsity, n_steps)
+    weights[buckets] = fitted
+    return OrdinalModel(sample.classes, weights, thresholds)
+
+
 def is_accepted(tail_probability: Column, min_probability: float = 0.5) -> Column:
     """Whether a text is likely enough to be good; a tie is. Without a probability, there is no ground to reject it."""
     return F.coalesce(tail_probability >= min_probability, F.lit(True))

@@ -13,7 +13,7 @@ from firmlake.llm.corpus import WORD_PATTERN, Corpus, read_texts, readable
 from firmlake.llm.exact_dedup import DigestIndex
 from firmlake.llm.jaccard_join import drop_near_duplicates
 from firmlake.llm.mixing import Dimension, Mixture, topic_by_keywords
-from firmlake.llm.quality import OrdinalModel
+from firmlake.llm.quality import OrdinalModel, fit_grades
 from firmlake.llm.staging import stage
 from firmlake.llm.vocabulary import ByteVocabulary, tokenizer_path
 from firmlake.operators.skew import balanced_join
@@ -47,7 +47,7 @@ def quality_model(corpus: Corpus) -> OrdinalModel:
     """Fit grades to the corpus's rated documents. A rating that lacks either of its two marks is unused."""
     grade = (2 * F.col("quality") + 1 - F.col("toxic")).alias("grade")
     ratings = stage(corpus.labels().select("doc_id", grade).dropna().distinct())
-    return OrdinalModel.fit(balanced_join(corpus.documents().select("doc_id", "text"), ratings, "doc_id"))
+    return fit_grades(balanced_join(corpus.documents().select("doc_id", "text"), ratings, "doc_id"))
 
 
 def count_words(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from firmlake.llm import jobs
-from firmlake.llm.language_id import LanguageModel, subword_bags
+from firmlake.llm.language_id import fit_languages, subword_bags
 from firmlake.llm.training import draw_sample
 from tests.llm.support import documents, prose, read_rows, write_corpus
 from tests.support import bag
@@ -27,7 +27,7 @@ def is_held_out(doc_id):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(documents(spark, texts(0, 600, 30)))
+    return fit_languages(documents(spark, texts(0, 600, 30)))
 
 
 def predict(spark, model, rows):

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from firmlake.llm import jobs
-from firmlake.llm.quality import OrdinalModel
+from firmlake.llm.quality import fit_grades
 from tests.llm.support import documents, odd_documents, prose, read_rows, write_corpus
 from tests.support import bag
 
@@ -22,7 +22,7 @@ def rated_texts(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return OrdinalModel.fit(spark.createDataFrame([*rated_texts(0, 400), (None, 1), ("unrated", None)], RATED))
+    return fit_grades(spark.createDataFrame([*rated_texts(0, 400), (None, 1), ("unrated", None)], RATED))
 
 
 def test_expected_grades_and_tails_follow_held_out_ratings(spark, model):
@@ -63,5 +63,5 @@ def test_selection_keeps_whole_rows_and_rejects_blank_texts(spark, model):
 
 @pytest.mark.parametrize(("ratings", "n_kept"), [([], 1), ([("a", 3)], 1), ([("a", 1)], 0), ([("a", 3), ("?", 1)], 1)])
 def test_too_few_ratings_still_give_a_model(spark, ratings, n_kept):
-    model = OrdinalModel.fit(spark.createDataFrame(ratings, RATED))
+    model = fit_grades(spark.createDataFrame(ratings, RATED))
     assert model.select(documents(spark, [(1, "a")]), min_grade=3).count() == n_kept
