@@ -11,7 +11,7 @@ ends are paired there, in a single step.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ DOCUMENT = ["doc_id", "variant"]
 
 _BUCKET_EDGES = 500_000
 _CHUNK_BYTES = 4 << 20
+_FAN_OUT = 8_192
 
 # A later visit; or the first visit known so far of an edge that one document has, or that several have.
 _LATER, _PRIVATE, _SHARED = range(3)
@@ -40,6 +41,8 @@ _FIELDS = {
     "entering": "long",
     "leaving": "long",
 }
+_PLAIN = ", ".join(f"{name} {dtype}" for name, dtype in _FIELDS.items())
+_PACKED = ", ".join(["bucket int", *(f"{name} array<{dtype}>" for name, dtype in _FIELDS.items())])
 
 _Visits = dict[str, np.ndarray]
 
@@ -79,21 +82,38 @@ def _repeated_edges(texts: DataFrame, k: int, share: int, n_shares: int, n_bucke
     """For a share of the edges: the sources of those that several documents have, and all later visits.
 
     Nearly all edges are visited once, so they cross the shuffle packed into arrays and never become rows. A chunk of
-    texts sends each of its edges once, however frequent it is; its later visits are spread over all buckets.
+    texts sends each of its edges once, however frequent it is; its later visits are spread over all buckets. So that
+    the arrays stay long, no task addresses more than ``_FAN_OUT`` ranges of buckets: relays divide the ranges further.
     """
+    span = 1
+    while span * _FAN_OUT < n_buckets:
+        span *= _FAN_OUT
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.chunks(batch["text"], _CHUNK_BYTES):
-                yield _pack(_merge(_walk(batch[rows], k, share, n_shares)), n_buckets)
+                yield _pack(_merge(_walk(batch[rows], k, share, n_shares)), n_buckets, range(0, n_buckets, span))
 
     def receive(packs: pa.Table) -> pa.Table:
-        visits = _merge({name: pc.list_flatten(packs[name]).to_numpy().copy() for name in _FIELDS})
+        visits = _merge(_unpack(packs))
         return pa.table(visits).filter(visits["role"] != _PRIVATE)
 
-    packed = ", ".join(f"{name} array<{dtype}>" for name, dtype in _FIELDS.items())
-    plain = ", ".join(f"{name} {dtype}" for name, dtype in _FIELDS.items())
-    return texts.mapInArrow(send, f"bucket int, {packed}").groupBy("bucket").applyInArrow(receive, plain)
+    packs = texts.mapInArrow(partial(send, span), _PACKED)
+    while span > 1:
+        packs, span = _relay(packs, n_buckets, span), span // _FAN_OUT
+    return packs.groupBy("bucket").applyInArrow(receive, _PLAIN)
+
+
+def _relay(packs: DataFrame, n_buckets: int, span: int) -> DataFrame:
+    """Repack what was sent to ranges of ``span`` buckets for narrower ones, a bucket's worth at a time."""
+
+    def repack(received: pa.Table) -> pa.Table:
+        first = received["bucket"][0].as_py()
+        targets = range(first, min(first + span, n_buckets), span // _FAN_OUT)
+        return pa.table(_pack(_merge(_unpack(received)), n_buckets, targets))
+
+    part = F.pmod(F.xxhash64("edge", "doc_id"), F.lit(span))
+    return packs.withColumn("part", part).groupBy("bucket", "part").applyInArrow(repack, _PACKED)
 
 
 def _walk(chunk: pa.RecordBatch, k: int, share: int, n_shares: int) -> _Visits:
@@ -141,12 +161,20 @@ def _merge(visits: _Visits) -> _Visits:
     return visits
 
 
-def _pack(visits: _Visits, n_buckets: int) -> pa.RecordBatch:
-    """One row of arrays per bucket. Visits keep their order, in which their coordinates compress well."""
-    salt = np.where(visits["role"] == _LATER, visits["doc_id"] + np.arange(len(visits["role"])), 0)
-    buckets = ((visits["edge"] + salt).astype(np.uint32) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    starts = np.flatnonzero(arrays.run_starts(buckets[order]))
+def _pack(visits: _Visits, n_buckets: int, targets: range) -> pa.RecordBatch:
+    """One row of arrays for each range of buckets that begins at one of ``targets``.
+
+    Visits keep their order, in which their coordinates compress well.
+    """
+    own_place = visits["edge"].astype(np.uint32) % n_buckets - targets.start
+    any_place = (visits["edge"] + np.arange(len(own_place))).astype(np.uint32) % (targets.stop - targets.start)
+    numbers = np.where(visits["role"] == _LATER, any_place, own_place) // targets.step
+    order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    starts = np.flatnonzero(arrays.run_starts(numbers[order]))
     offsets = pa.array(np.append(starts, len(order)), pa.int32())
     columns = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in visits.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **columns})
+    return pa.record_batch({"bucket": np.array(targets, np.int32)[numbers[order[starts]]], **columns})
+
+
+def _unpack(packs: pa.Table) -> _Visits:
+    return {name: pc.list_flatten(packs[name]).to_numpy().copy() for name in _FIELDS}

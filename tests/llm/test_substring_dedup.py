@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from firmlake.llm import jobs
+from firmlake.llm import de_bruijn, jobs
 from firmlake.llm.de_bruijn import repeated_path_visits
 from firmlake.llm.definitions import REPEATED_PASSAGES_SQL
 from firmlake.llm.substring_dedup import remove_repeated_spans, verified_repeats
@@ -29,11 +29,22 @@ def test_the_job_equals_its_definition(spark, any_corpus):
     assert bag(jobs.repeated_passages(spark, any_corpus)) == bag(run_sql(any_corpus, REPEATED_PASSAGES_SQL))
 
 
+def tangled_rows(letters, seed):
+    draw = random.Random(seed)
+    rows = [(draw.randrange(60), " ".join(draw.choices(letters, k=draw.randrange(30)) * 2)) for _ in range(70)]
+    return rows + [(doc_id, rows[0][1]) for doc_id in range(50, 85)] + rows[:5]
+
+
+def test_relays_between_texts_and_buckets_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(de_bruijn, "_FAN_OUT", 3)
+    monkeypatch.setattr(de_bruijn, "_CHUNK_BYTES", 300)
+    rows = tangled_rows("abc", seed=0)
+    assert bag(remove_repeated_spans(documents(spark, rows), 6).drop("removed")) == Counter(brute_force(rows, 6))
+
+
 @pytest.mark.parametrize(("letters", "window", "n_passes"), [("ab", 9, 1), ("abcde", 4, 3)])
 def test_graphs_full_of_branches_and_cycles_equal_brute_force(spark, any_scale, letters, window, n_passes):
-    draw = random.Random(window)
-    rows = [(draw.randrange(60), " ".join(draw.choices(letters, k=draw.randrange(30)) * 2)) for _ in range(70)]
-    rows += [(doc_id, rows[0][1]) for doc_id in range(50, 85)] + rows[:5]
+    rows = tangled_rows(letters, seed=window)
     cleaned = remove_repeated_spans(documents(spark, rows), window, n_passes)
     assert bag(cleaned.drop("removed")) == Counter(brute_force(rows, window))
 
