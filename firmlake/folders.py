@@ -28,10 +28,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in _matches(spark, f"{folder}/[^._]*")]
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest name among the paths that match a glob pattern, or None if nothing matches."""
-    matches = _matches(spark, pattern)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    return len(_matches(spark, pattern)) > 0
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
 
 
 def size_of(spark: SparkSession, path: str) -> int:

@@ -7,9 +7,11 @@ commit files only, so they never see a write that failed or is still running. A
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +61,13 @@ class Table:
 
     def version(self) -> int:
         """The number of the current version, counted from 1; 0 if nothing has been stored yet."""
-        name = folders.last_name(self.spark, f"{self.path}/_commits/[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+
+        def is_missing(version: int) -> bool:
+            return not folders.exists(self.spark, self._commit_path(version))
+
+        # Commits are numbered without gaps, so a few probes find the last one however many there are.
+        beyond = next(1 << power for power in count() if is_missing(1 << power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def exists(self) -> bool:
         """Whether any write has completed."""
