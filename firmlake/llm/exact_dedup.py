@@ -38,7 +38,7 @@ class DigestIndex:
         self._spark, self._folder = spark, folders.qualified(spark, folder)
         self._table = f"digest_index_{uuid.uuid4().hex}"
         layout = f"{self._folder}/_buckets"
-        if not folders.last_name(spark, layout):
+        if not folders.exists(spark, layout):
             folders.write_text(spark, layout, str(n_buckets or shuffle_width(spark)))
         self.n_buckets = int(folders.read_text(spark, layout))
         if n_buckets not in (None, self.n_buckets):
@@ -85,7 +85,7 @@ class DigestIndex:
         owned = stage(groups.frame.join(self.entries().hint("merge"), "digest"))
         groups.discard()
         kept = (place == F.col("first")) & first_id.eqNullSafe(F.col("keep_id"))
-        return balanced_join(rows, owned, "digest").select(
+        return balanced_join(rows, owned.frame, "digest").select(
             "document", "document.doc_id", "keep_id", "group_size", kept.alias("kept"), "digest"
         )
 
