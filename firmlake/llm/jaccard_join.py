@@ -50,7 +50,7 @@ class JaccardRule:
     band_rows: int = 5
     tolerance: float = 1e-7
     step: int = 32
-    strip_nodes: int = 384
+    strip_nodes: int = 224
 
     def __post_init__(self):
         if not 0 < self.threshold < 1 or not 0 < self.n_bands < 64:
