@@ -63,7 +63,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each document's language from its text. A quarter is held out of training, to judge the model by."""
+    """Predict each document's language from its text. A quarter is held out of training, to assess the model on."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     docs = Corpus(spark, data_dir).documents()
     model = fit_languages(docs.where(~held_out))

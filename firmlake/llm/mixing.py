@@ -2,7 +2,7 @@
 
 Spark adds up the tokens of each cell, a combination of one value per dimension. Iterative proportional fitting
 (Deming and Stephan, 1940) then rakes the cells' sampling rates until every dimension has its target marginal, and each
-document is drawn at the rate of its cell. Documents are never shuffled, and no document is drawn twice.
+document is drawn at the rate of its cell. The number of cells is bounded by the dimensions, whatever the corpus.
 """
 
 import operator
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.corpus import readable, uniform
 from firmlake.llm.staging import stage
+from firmlake.operators.skew import balanced_join
 
 OTHER = "(other)"
-MAX_CELLS = 250_000
+MAX_CELLS = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,8 @@ class Mixture:
         the mixture has not seen has the probability 0.
         """
         chance = uniform("doc_id", "text", F.lit(seed)).alias("chance")
-        rates = F.broadcast(self.rates.select("cell", "probability"))
-        rated = docs.select(F.struct("*").alias("row"), self.cell, chance).join(rates, "cell", "left")
+        rates = stage(self.rates.select("cell", "probability"))
+        rated = balanced_join(docs.select(F.struct("*").alias("row"), self.cell, chance), rates, "cell", "left")
         rated = rated.fillna({"probability": 0.0})
         return rated.select("row", "cell", "probability", (F.col("chance") < F.col("probability")).alias("sampled"))
 

@@ -58,8 +58,11 @@ def count_words(text: Column | str) -> Column:
 def mixture(docs: DataFrame) -> Mixture:
     """Calibrate the standard mixture of sources, languages and topics on some documents."""
     topic = topic_by_keywords("text", TOPIC_KEYWORDS, default="general")
-    values = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}
-    dimensions = {name: Dimension(value, exponent=MIXTURE_EXPONENT) for name, value in values.items()}
+    dimensions = {
+        "source": Dimension(F.col("source"), exponent=MIXTURE_EXPONENT, max_values=1_000),
+        "lang": Dimension(F.col("lang"), exponent=MIXTURE_EXPONENT, max_values=300),
+        "topic": Dimension(topic, exponent=MIXTURE_EXPONENT),
+    }
     return Mixture.fit(docs, dimensions, count_words("text"), MIXTURE_BUDGET)
 
 

@@ -17,6 +17,7 @@ from firmlake.scratch import Saved
 
 _HITS = pa.schema(dict.fromkeys(("query_row", "query_id", "vec_id", "score"), pa.int64()))
 _SEED_TERMS = 8
+_MAX_SCORE = 9.2e18
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -39,7 +40,7 @@ def top_k(
     """
     asked, indexed = _stage_vectors(queries), _stage_vectors(vectors)
     n_terms = max(asked.metrics["n_terms"] or 1, indexed.metrics["n_terms"] or 1)
-    if (asked.metrics["mass"] or 0) * (indexed.metrics["mass"] or 0) >= 2**61:
+    if (asked.metrics["mass"] or 0) * (indexed.metrics["peak"] or 0) > _MAX_SCORE:
         raise OverflowError("These vectors' inner products may not fit 64 bits; quantize them on a smaller scale")
 
     n_blocks = max(1, math.ceil(asked.n_rows * n_terms / block_cells))
@@ -113,8 +114,9 @@ def _stage_vectors(table: DataFrame) -> Saved:
     numbered = usable.select(
         F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
     )
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x.cast("double")))
-    return stage(numbered, n_terms=F.max(F.size("vector")), mass=F.max(mass))
+    magnitudes = F.transform("vector", lambda x: F.abs(x.cast("double")))
+    mass = F.aggregate(magnitudes, F.lit(0.0), lambda total, x: total + x)
+    return stage(numbered, n_terms=F.max(F.size("vector")), mass=F.max(mass), peak=F.max(F.array_max(magnitudes)))
 
 
 def _one_of(count: int) -> Column:

@@ -52,11 +52,14 @@ class Sample(NamedTuple):
     excerpts: list[str]
 
 
-def draw_sample(labelled: DataFrame, featurize: Callable[[pa.Array], Bags], max_rows: int) -> Sample:
+def draw_sample(
+    labelled: DataFrame, featurize: Callable[[pa.Array], Bags], max_rows: int, max_values: int = 1 << 24
+) -> Sample:
     """Fetch the features of at most ``max_rows`` distinct examples (``text``, ``label``), each from its whole text.
 
     Every label has the same quota, so that a rare one is not lost beside a dominant one. Examples are picked by the
     hash of their text, whatever the partitioning. Those with a null label or text, or without features, are left out.
+    If texts are so long that their features would exceed ``max_values``, at 8 bytes each, fewer examples are drawn.
     """
     examples = labelled.select("label", "text").dropna()
     counts = stage(examples.groupBy("label").count())
@@ -70,8 +73,9 @@ def draw_sample(labelled: DataFrame, featurize: Callable[[pa.Array], Bags], max_
     excerpt = F.substring(readable(), middle, _EXCERPT_CHARS).alias("excerpt")
     featured = stage(spread.select("draw", "label", "rate", excerpt, bag.alias("bag")))
     usable = featured.frame.where(F.size("bag.buckets") > 0)
-    cutoff = usable.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-    sample = usable.where(F.col("draw") <= F.lit(cutoff)).toArrow().sort_by("draw")
+    draws, sizes = usable.select("draw", F.size("bag.buckets")).orderBy("draw").limit(max_rows).toArrow().columns
+    cutoff = draws.to_numpy()[np.cumsum(sizes) <= max_values].max(initial=-1)
+    sample = usable.where(F.col("draw") <= cutoff).toArrow().sort_by("draw")
     featured.discard()
 
     classes, targets = np.unique(sample["label"].to_numpy(), return_inverse=True)

@@ -73,6 +73,8 @@ def test_texts_without_letters_or_in_an_unknown_script_are_not_accepted(spark, m
 
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     rows = [(text, "common") for _, text, _ in texts(3, 1_000, 5)] + [("seldom seen", "rare"), ("no label", None)] * 2
-    sample = draw_sample(spark.createDataFrame(rows, "text string, label string"), subword_bags, max_rows=50)
+    labelled = spark.createDataFrame(rows, "text string, label string")
+    assert 0 < len(draw_sample(labelled, subword_bags, max_rows=50, max_values=500).bags.values) <= 500
+    sample = draw_sample(labelled, subword_bags, max_rows=50)
     assert list(sample.classes) == ["common", "rare"]
     assert len(sample.targets) <= 50 and (sample.targets == 1).sum() == 1

@@ -52,7 +52,9 @@ def test_many_shards_and_blocks_give_the_same_answer(spark):
     assert sorted(bag(found).elements()) == sorted((query, rank, *hit) for query, best in hits for rank, hit in best)
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+def test_large_scores_are_exact_and_those_that_could_overflow_are_refused(spark):
+    table = frame(spark, np.full((2, 64), 2**28 + 1))
+    assert set(bag(top_k(table, table, 1).select("score"))) == {(64 * (2**28 + 1) ** 2,)}
     table = frame(spark, np.full((2, 2), 2**40))
     with pytest.raises(OverflowError):
         top_k(table, table, 1)
