@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
 
+import math
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
@@ -15,6 +16,7 @@ from firmlake.functions.aggregates import total_bytes
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"firmlake-{uuid.uuid4().hex}"
+_SMALL_FILE_BYTES = 4 << 20
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -54,7 +56,8 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    measured = write_measured(frame, path, n_rows=F.count("*"), n_bytes=total_bytes(frame.schema), **metrics)
+    size = {"n_rows": F.count("*"), "n_bytes": total_bytes(frame.schema)}
+    measured = write_measured(_without_tiny_files(frame), path, **size, **metrics)
     stored = spark.read.schema(frame.schema).parquet(path)
     return Saved(stored, measured.pop("n_rows"), measured.pop("n_bytes"), measured, path)
 
@@ -66,6 +69,21 @@ def write_measured(frame: DataFrame, path: str, **metrics: Column) -> dict[str,
     return dict(observation.get)
 
 
+def _without_tiny_files(frame: DataFrame) -> DataFrame:
+    """Merge the partitions of a small result before it is written, in a session that does not do so itself.
+
+    The steps that compute it keep their width. Rows that a rerun could change are not shuffled again.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return frame
+    plan = frame._jdf.queryExecution().analyzed()
+    inputs = plan.collectLeaves()
+    n_files = math.ceil(sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size())) / _SMALL_FILE_BYTES)
+    is_thinly_spread = 4 * n_files < int(settings.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(1, n_files)) if is_thinly_spread and plan.deterministic() else frame
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.scratch import SHARED_FOLDER_SETTING, release_scratch, save, scratch_path
+from tests.support import settings as session_settings
 
 
 def session(master, settings, spark=None):
@@ -35,3 +36,11 @@ def test_saving_measures_in_passing_and_cuts_the_lineage(spark):
     assert (saved.n_rows, saved.metrics) == (10, {"largest": 9})
     assert saved.frame.inputFiles()
     assert saved.frame.exceptAll(saved.frame).isEmpty()
+
+
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+def test_a_small_result_of_a_wide_shuffle_is_saved_as_one_file(spark, coalescing):
+    wide = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": coalescing}
+    with session_settings(spark, wide):
+        saved = save(spark.range(1000).groupBy((F.col("id") % 100).alias("key")).count())
+    assert (saved.n_rows, len(saved.frame.inputFiles())) == (100, 1)
