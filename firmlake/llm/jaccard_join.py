@@ -143,7 +143,7 @@ def _collapse_copies(docs: DataFrame, rule: JaccardRule) -> tuple[Saved, Saved]:
         F.count("*").alias("n_copies"),
         F.first("bands").alias("bands"),
     )
-    return rows, stage(sets.withColumn("node", F.monotonically_increasing_id()))
+    return rows, stage(sets.withColumn("node", F.col("first.row")))
 
 
 def _neighbourhoods(nodes: Saved) -> Saved:
