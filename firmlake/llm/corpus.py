@@ -65,12 +65,13 @@ def document_key() -> Column:
 def keep_documents(docs: DataFrame, fates: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each key that is kept.
 
-    ``fates`` has the ``document`` key of every row and whether it is ``kept``. Only keys that several rows have need
-    their texts to be aggregated.
+    ``fates`` has the ``document`` key of every row and whether it is ``kept``. The documents are joined only with the
+    keys that lose a row, and only the repeats of a key that stays have their texts aggregated.
     """
-    keys = fates.groupBy("document").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("is_repeated"))
-    keys = stage(keys.where("kept"), n_repeated=F.count_if("is_repeated"))
-    chosen = balanced_join(docs.select(document_key(), F.struct("*").alias("row")), keys, "document")
-    if keys.metrics["n_repeated"]:
-        chosen = chosen.where(~F.col("is_repeated")).union(chosen.where("is_repeated").dropDuplicates(["document"]))
+    keys = fates.groupBy("document").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("n_rows"))
+    losing = stage(keys.where(~F.col("stays") | (F.col("n_rows") > 1)), n_repeated=F.count_if("stays"))
+    marked = balanced_join(docs.select(document_key(), F.struct("*").alias("row")), losing, "document", "left")
+    chosen = marked.where(F.isnull("stays"))
+    if losing.metrics["n_repeated"]:
+        chosen = chosen.union(marked.where("stays").dropDuplicates(["document"]))
     return chosen.select("row.*")
