@@ -22,18 +22,19 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """A column computed from texts, which ``compute`` gets a chunk at a time and never as null."""
-
-    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in chunks(texts):
-                yield compute(texts[rows])
+def text_function(compute: Callable[..., pa.Array], text: Column | str, result_type: str, *others: str) -> Column:
+    """A column computed from texts, which ``compute`` gets a chunk at a time and never as null, and other columns."""
+
+    def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if others else (batch,)
+            for rows in chunks(columns[0]):
+                yield compute(*(column[rows] for column in columns))
         # The worker outlives the task, and should not sit on freed memory while the executor does other work.
         pa.default_memory_pool().release_unused()
 
     # The result is deterministic, but saying so would let the optimiser compute it again wherever it is used.
-    return F.arrow_udf(in_chunks, result_type).asNondeterministic()(readable(text))
+    return F.arrow_udf(in_chunks, result_type).asNondeterministic()(readable(text), *others)
 
 
 def chunks(texts: pa.Array, n_bytes: int = 2 << 20) -> Iterator[slice]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from firmlake.llm.arrays import text_function
 from firmlake.llm.corpus import readable
 from firmlake.llm.de_bruijn import DOCUMENT, repeated_path_visits
 from firmlake.llm.staging import stage
@@ -39,15 +40,15 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, n_passes: int = 2)
     repeats = stage(_per_document(verified_repeats(identified, proposed.frame)))
     proposed.discard()
 
-    cut = F.arrow_udf(_cut, from_arrow_type(_CUT))
+    cut = text_function(_cut, "text", from_arrow_type(_CUT).simpleString(), "spans")
     marked = balanced_join(texts, repeats, DOCUMENT, "left")
-    return marked.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
+    return marked.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
 
 def verified_repeats(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The spans whose words are those of a span in a document with a smaller id."""
     located = balanced_join(texts, _per_document(spans), DOCUMENT)
-    digests = F.arrow_udf(_digest_spans, "array<binary>")("text", "spans")
+    digests = text_function(_digest_spans, "text", "array<binary>", "spans")
     paired = located.withColumn("digest", digests).select(*DOCUMENT, F.inline(F.arrays_zip("spans", "digest")))
     spelled = stage(paired.select(*DOCUMENT, "spans.*", "digest"))
     first_ids = stage(spelled.frame.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
