@@ -75,27 +75,36 @@ def _bypass_small_nodes(paths: Saved, base: DataFrame, budget: int) -> tuple[Sav
     come back to it through such nodes then merge into one loop, and edges to leaves disappear.
     """
     n_starting, n_ending = F.col("n_starting").cast("double"), F.col("n_ending")
-    is_small = n_starting <= MAX_GROWTH
-    n_onward = F.when(is_small, n_starting).otherwise(1)
-    sizes = {"squared": F.sum(n_starting * n_ending), "bypassed": F.sum(n_onward * n_ending)}
+    is_small = (n_starting <= MAX_GROWTH) & (n_ending > 0)
+    sizes = {
+        "n_small": F.count_if(is_small),
+        "if_squared": F.sum(n_starting * n_ending),
+        "if_bypassed": F.sum(F.when(is_small, n_starting).otherwise(1) * n_ending),
+    }
     for _ in range(_BYPASS_ROUNDS):
         ends = paths.frame.select(F.posexplode(F.array("a", "b")).alias("end", "node")).groupBy("node")
         degrees = save(ends.agg(F.sum(1 - F.col("end")).alias("n_starting"), F.sum("end").alias("n_ending")), **sizes)
-        if not paths.n_rows or not degrees.metrics["bypassed"] <= budget < degrees.metrics["squared"]:
+        measured = degrees.metrics
+        if not measured["n_small"] or not measured["if_bypassed"] <= budget < measured["if_squared"]:
             break
-        hot = find_hot_keys(paths, ["b"])
-        small = base.join(degrees.frame.where(is_small), "node", "semi").select(F.col("node").alias("b"), "score")
-        marked = save(balanced_join(paths, small, "b", "left", hot=hot))
-        bypassed, others = marked.frame.dropna(subset="score"), marked.frame.where(F.isnull("score"))
-        gains = bypassed.select(F.col("a").alias("node"), (F.col("weight") * F.col("score")).alias("score"))
-        base = save(base.unionByName(gains).groupBy("node").agg(F.sum("score").alias("score"))).frame
-        shortened = _merged(_extended(bypassed, paths.frame, hot).unionByName(others.select("a", "b", "weight")))
-        marked.discard()
-        paths.discard()
-        paths = shortened
+        paths, base = _substitute(paths, base, degrees.frame.where(is_small))
     return paths, base
 
 
+def _substitute(paths: Saved, base: DataFrame, nodes: DataFrame) -> tuple[Saved, DataFrame]:
+    """Replace every edge to some nodes by what it carries: a share of their base, and their own edges."""
+    hot = find_hot_keys(paths, ["b"])
+    their_base = base.join(nodes, "node", "semi").select(F.col("node").alias("b"), "score")
+    marked = save(balanced_join(paths, their_base, "b", "left", hot=hot))
+    bypassed, others = marked.frame.dropna(subset="score"), marked.frame.where(F.isnull("score"))
+    gains = bypassed.select(F.col("a").alias("node"), (F.col("weight") * F.col("score")).alias("score"))
+    raised = save(base.unionByName(gains).groupBy("node").agg(F.sum("score").alias("score")))
+    shortened = _merged(_extended(bypassed, paths.frame, hot).unionByName(others.select("a", "b", "weight")))
+    marked.discard()
+    paths.discard()
+    return shortened, raised.frame
+
+
 def _run_ahead(scores: DataFrame, paths: DataFrame, hot: list[int]) -> DataFrame:
     """Move the flow along all steps of a pass but its last, without saving in between."""
     steps = [scores.select("node", "flow")]
