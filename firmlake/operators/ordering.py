@@ -99,6 +99,18 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("position", position).where(F.col("position") <= n)
 
 
+def numbered(rows: DataFrame, key: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number stored rows with distinct keys from ``after + 1`` without gaps, the same way whenever a task is rerun.
+
+    Rows are dealt into slices by a hash of the key and counted within those. The slices' offsets are a few per task.
+    """
+    sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*key), _SLICES_PER_TASK * shuffle_width(rows.sparkSession)))
+    earlier = F.zeroifnull(F.sum("count").over(_rows_before([], [F.col(_SLICE)])))
+    offsets = sliced.groupBy(_SLICE).count().select(_SLICE, (earlier + after).alias(_CARRY))
+    number = F.col(_CARRY) + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*key))
+    return sliced.join(F.broadcast(offsets), _SLICE).withColumn(name, number).drop(_SLICE, _CARRY)
+
+
 def _rows_before(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
