@@ -1,12 +1,17 @@
 """Comparisons, merges and history as ready-made jobs over a folder of extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.changes.backfill import daily_totals, store_days
+from firmlake.changes.erasure import erase_former
 from firmlake.changes.feeds import typed_changes
 from firmlake.changes.history import build_history, find_conflicts, size_as_of
 from firmlake.changes.merge import merge_changes, update_gold
 from firmlake.changes.releases import diff_companies, diff_gold, diff_partners, explain_target_changes
+from firmlake.changes.star import StarSchema
 from firmlake.concurrency import side_by_side
 from firmlake.operators.relational import apply_layout, attach_summary, fill_defaults
 from firmlake.plans.gold import build_gold
@@ -94,5 +99,40 @@ def partner_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return size_as_of(partner_changes, company_changes, extracts.companies())
 
 
+def backfill_daily_gold(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Store gold's totals as they stood at the end of each day of the feeds, or of a range of those days."""
+    extracts, table = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir).table("gold/daily_totals")
+    feeds = (typed_changes(extracts.feed(dataset), dataset.silver_layout) for dataset in (COMPANIES, PARTNERS))
+    totals = daily_totals(extracts.companies(), extracts.partners(), *feeds)
+    return store_days(table, totals, first_day, last_day).read()
+
+
+def registry_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load both releases into dimensions with stable numbers and partnership facts, and read them back joined."""
+    extracts, star = Extracts(spark, data_dir), StarSchema(Warehouse.at(spark, warehouse_dir))
+    star.load("prior", extracts.prior_companies(), extracts.prior_partners())
+    star.load("current", extracts.companies(), extracts.partners())
+    return star.report()
+
+
+def erase_former_partners(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Retain the earlier release's partners in bronze and silver, and erase there the people who have since left."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    retained, delivered = Warehouse(spark, warehouse.path("retained")), extracts.prior_bronze(PARTNERS)
+    bronze, silver = side_by_side(
+        spark,
+        lambda: retained.bronze(PARTNERS).replace(delivered),
+        lambda: replace_silver(retained, PARTNERS, to_silver(PARTNERS, delivered)),
+    )
+    erase_former(bronze, silver, extracts.partners(), retained.table("erasures"))
+    return silver.read()
+
+
 def _store_release(warehouse: Warehouse, extracts: Extracts, dataset: Dataset) -> None:
     replace_silver(warehouse, dataset, to_silver(dataset, extracts.bronze(dataset)))

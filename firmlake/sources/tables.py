@@ -58,6 +58,7 @@ class Table:
     path: str
     max_patches: int = 8
     max_patch_share: float = 0.25
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of the current version, counted from 1; 0 if nothing has been stored yet."""
@@ -94,6 +95,18 @@ class Table:
         finished = (name for name in folders.list_names(self.spark, self.path) if "v" < name < f"v{last + 1:010d}")
         return [f"{self.path}/{name}" for name in finished if name not in needed]
 
+    def discard_own_history(self) -> list[str]:
+        """Remove the folders that this very object wrote and that the current version can do without.
+
+        The versions in them can no longer be read. Returns the expired folders of other writers, which stay.
+        """
+        for folder in self._own_folders - set(self._load().folders()):
+            file_system, location = folders.resolve(self.spark, f"{self.path}/{folder}")
+            if file_system.exists(location) and not file_system.delete(location, True):
+                raise OSError(f"Cannot remove {location}")
+            self._own_folders.remove(folder)
+        return self.expired_folders(keep_versions=1)
+
     def files_folder(self) -> str:
         """The folder that holds the current version as plain files, for readers that know nothing of commits."""
         commit = self._load()
@@ -214,9 +227,10 @@ class Table:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
-    @staticmethod
-    def _new_folder(previous: int) -> str:
-        return f"v{previous + 1:010d}-{uuid.uuid4().hex[:8]}"
+    def _new_folder(self, previous: int) -> str:
+        folder = f"v{previous + 1:010d}-{uuid.uuid4().hex[:8]}"
+        self._own_folders.add(folder)
+        return folder
 
 
 def _stack(base: DataFrame, patches: DataFrame) -> DataFrame:
