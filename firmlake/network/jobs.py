@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.network.beneficiaries import find_beneficial_owners
 from firmlake.network.groups import find_communities, find_economic_groups, total_by_group
 from firmlake.network.ownership import (
     find_rings,
@@ -72,3 +73,8 @@ def ownership_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ownership_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each company by what it owns, directly and through the companies that it owns."""
     return score_influence(Extracts(spark, data_dir).partners())
+
+
+def beneficial_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the people and foreign partners who hold a quarter or more of a company, directly or through others."""
+    return find_beneficial_owners(Extracts(spark, data_dir).partners())
