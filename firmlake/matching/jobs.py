@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.matching.identities import resolve_identities
 from firmlake.matching.names import find_name_variants, find_similar_names
+from firmlake.matching.search import search_companies, unlinked_owner_names
 from firmlake.sources.extracts import Extracts
 
 
@@ -21,3 +22,9 @@ def resolve_partner_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every mention of a partner in either release to one id per real partner."""
     extracts = Extracts(spark, data_dir)
     return resolve_identities(extracts.prior_partners(), extracts.partners())
+
+
+def match_owners_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find by name the company behind each corporate partner whose registration number leads to none."""
+    extracts = Extracts(spark, data_dir)
+    return search_companies(unlinked_owner_names(extracts.companies(), extracts.partners()), extracts.companies())
