@@ -53,7 +53,9 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    numbered = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # The key needs a step of its own. Beside the lines, it would hash the whole text again for each of them.
+    keyed = docs.select(document_key(), "text")
+    numbered = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Trimming a set of characters decodes the whole line, so it is done only where trimming spaces is not enough.
     line = F.trim("line")
     is_padded = reduce(operator.or_, (line.startswith(blank) | line.endswith(blank) for blank in _PADDING.strip(" ")))

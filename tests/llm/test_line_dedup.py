@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from firmlake.llm import jobs
-from firmlake.llm.line_dedup import remove_repeated_lines
+from firmlake.llm.line_dedup import _lines, remove_repeated_lines
 from firmlake.llm.line_signatures import LineRule, with_buckets
 from firmlake.llm.union_find import find_roots
 from tests.llm.support import components, documents, edited, prose, read_rows
@@ -54,6 +54,12 @@ def test_signing_by_aggregates_needs_neither_python_nor_a_shuffle(spark):
     assert "Python" not in plan and plan.count("Exchange") == 1
 
 
+def test_a_text_is_hashed_once_and_not_for_each_of_its_lines(spark, sample_dir):
+    plan = physical_plan(_lines(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    per_line, per_document = plan.split("Generate")
+    assert "xxhash64(text" in per_document and "xxhash64(text" not in per_line
+
+
 def test_a_sample_equals_brute_force(spark, sample_dir):
     rows = read_rows(sample_dir, "documents", "doc_id", "text")[:150]
     assert cleaned(spark, rows) == brute_force(rows)
