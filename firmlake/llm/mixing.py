@@ -2,7 +2,8 @@
 
 Spark adds up the tokens of each cell, a combination of one value per dimension. Iterative proportional fitting
 (Deming and Stephan, 1940) then rakes the cells' sampling rates until every dimension has its target marginal, and each
-document is drawn at the rate of its cell. The number of cells is bounded by the dimensions, whatever the corpus.
+document is drawn at the rate of its cell. There may be any number of cells: they are raked in memory if they are small
+enough to broadcast, and otherwise by the same sweeps on Spark.
 """
 
 import operator
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.corpus import readable, uniform
 from firmlake.llm.staging import stage
-from firmlake.operators.skew import balanced_join
+from firmlake.operators.skew import balanced_join, fits_broadcast, with_group_aggregates
+from firmlake.scratch import Saved
 
 OTHER = "(other)"
-MAX_CELLS = 1_500_000
+
+_LARGEST_FACTOR = 1e12
 
 
 @dataclass(frozen=True)
@@ -29,14 +32,13 @@ class Dimension:
     """A way to divide documents, with the share of tokens that each ``value`` should get.
 
     ``shares`` states them outright, in any unit. Without it, a value's share is its present one to the power of
-    ``exponent``: 1 keeps the shares as they are, and 0 evens them out. Null values, values that ``shares`` does not
-    name, and without it those beyond the ``max_values`` largest are pooled as ``OTHER``, which may have a share too.
+    ``exponent``: 1 keeps the shares as they are, and 0 evens them out. Null values and values that ``shares`` does not
+    name are pooled as ``OTHER``, which may have a share too. Every other value has a target of its own.
     """
 
     value: Column
     shares: Mapping[str, float] | None = None
     exponent: float = 1.0
-    max_values: int = 1_000
 
 
 @dataclass(frozen=True)
@@ -65,29 +67,11 @@ class Mixture:
 
         A value that has fewer tokens than its target gives all it has, and the others make up for it in proportion.
         Null and negative token counts are 0. Cells without tokens get the probability 0, and an empty table no cells.
-        More than ``MAX_CELLS`` cells raise ``ValueError``: pool more values, with a lower ``max_values``.
         """
-        values = [dimension.value.cast("string").alias(name) for name, dimension in dimensions.items()]
-        counted = docs.select(F.struct(*values).alias("raw"), F.greatest(n_tokens, F.lit(0)).alias("n_tokens"))
-        totals = stage(_add_up(counted, F.col("raw"))).frame
-        named = {name: _named_values(totals, name, dimension) for name, dimension in dimensions.items()}
-
-        def cell_of(raw: Column) -> Column:
-            pooled = (F.when(raw[name].isin(named[name]), raw[name]).otherwise(OTHER).alias(name) for name in named)
-            return F.struct(*pooled).alias("cell")
-
-        cells = stage(_add_up(totals, cell_of(F.col("raw"))))
-        if cells.n_rows > MAX_CELLS:
-            raise ValueError(f"{cells.n_rows} cells are too many to rake; lower the dimensions' max_values")
-        table = cells.frame.toArrow().sort_by("cell")
-        supply = table["n_tokens"].to_numpy()
-        margins = [
-            _margin(labels, supply, dimension, budget)
-            for labels, dimension in zip(table["cell"].flatten(), dimensions.values(), strict=True)
-        ]
-        probabilities, deviation = rake(supply, margins, tolerance, max_sweeps)
-        rates = docs.sparkSession.createDataFrame(table.append_column("probability", pa.array(probabilities)))
-        return cls(cell_of(F.struct(*values)), rates, deviation)
+        cell = F.struct(*(_label(dimension).alias(name) for name, dimension in dimensions.items())).alias("cell")
+        cells = stage(_add_up(docs.select(cell, F.greatest(n_tokens, F.lit(0)).alias("n_tokens")), F.col("cell")))
+        calibrate = _rates_in_memory if fits_broadcast(docs.sparkSession, cells.n_bytes) else _rates_on_spark
+        return cls(cell, *calibrate(cells, dimensions, budget, tolerance, max_sweeps))
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Every ``row`` of ``docs``, as a struct, with its ``cell``, its ``probability`` and whether it is ``sampled``.
@@ -97,7 +81,9 @@ class Mixture:
         """
         chance = uniform("doc_id", "text", F.lit(seed)).alias("chance")
         rates = stage(self.rates.select("cell", "probability"))
-        rated = balanced_join(docs.select(F.struct("*").alias("row"), self.cell, chance), rates, "cell", "left")
+        # Saving makes a cell's fields nullable, and a salted join needs the same type on both sides.
+        cell = self.cell.cast(rates.frame.schema["cell"].dataType).alias("cell")
+        rated = balanced_join(docs.select(F.struct("*").alias("row"), cell, chance), rates, "cell", "left")
         rated = rated.fillna({"probability": 0.0})
         return rated.select("row", "cell", "probability", (F.col("chance") < F.col("probability")).alias("sampled"))
 
@@ -119,9 +105,11 @@ def rake(
     """Probabilities for cells with ``supply`` tokens, and the largest share by which they miss a target.
 
     A margin is each cell's value, as an index, and each value's target in tokens. A cell's probability is the product
-    of one factor per margin, or 1 if that is more; later sweeps let the other cells make up for such a cell.
+    of one factor per margin, or 1 if that is more; later sweeps let the other cells make up for such a cell. The cells
+    of a value that must give all it has start at the largest factor, as sweeps would only creep towards probability 1.
     """
-    factors, deviation = (supply > 0).astype(np.float64), 0.0
+    is_spent = np.any([(targets >= np.bincount(values, supply))[values] for values, targets in margins], axis=0)
+    factors, deviation = np.where(is_spent, _LARGEST_FACTOR, 1.0) * (supply > 0), 0.0
 
     def expected(values: np.ndarray) -> np.ndarray:
         return np.bincount(values, np.minimum(1, factors) * supply)
@@ -130,7 +118,7 @@ def rake(
         for values, targets in margins:
             reached = expected(values)
             ratios = np.divide(targets, reached, out=np.ones(len(targets)), where=reached > 0)
-            factors = np.minimum(factors * ratios[values], 1e12)
+            factors = np.minimum(factors * ratios[values], _LARGEST_FACTOR)
         gaps = (np.abs(expected(values) - targets).max() / max(targets.sum(), 1) for values, targets in margins)
         if (deviation := max(gaps)) <= tolerance:
             break
@@ -141,22 +129,35 @@ def _add_up(rows: DataFrame, key: Column) -> DataFrame:
     return rows.groupBy(key).agg(F.sum("n_tokens").cast("double").alias("n_tokens"))
 
 
-def _named_values(totals: DataFrame, name: str, dimension: Dimension) -> list[str]:
-    if dimension.shares is not None:
-        return list(dimension.shares)
-    sizes = _add_up(totals, F.col("raw")[name].alias("value")).dropna()
-    return [row.value for row in sizes.orderBy(F.desc("n_tokens"), "value").take(dimension.max_values)]
+def _label(dimension: Dimension) -> Column:
+    value = dimension.value.cast("string")
+    is_named = value.isNotNull() if dimension.shares is None else value.isin(list(dimension.shares))
+    return F.when(is_named, value).otherwise(OTHER)
+
+
+def _rates_in_memory(
+    cells: Saved, dimensions: Mapping[str, Dimension], budget: float, tolerance: float, max_sweeps: int
+) -> tuple[DataFrame, float]:
+    table = cells.frame.toArrow().sort_by("cell")
+    supply = table["n_tokens"].to_numpy()
+    margins = [
+        _margin(labels, supply, dimension, budget)
+        for labels, dimension in zip(table["cell"].flatten(), dimensions.values(), strict=True)
+    ]
+    probabilities, deviation = rake(supply, margins, tolerance, max_sweeps)
+    rates = table.append_column("probability", pa.array(probabilities))
+    return cells.frame.sparkSession.createDataFrame(rates), deviation
 
 
 def _margin(
     labels: pa.ChunkedArray, supply: np.ndarray, dimension: Dimension, budget: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    names, values = np.unique(labels.to_numpy(), return_inverse=True)
+    names, values = np.unique(labels.cast(pa.large_binary()).to_numpy(), return_inverse=True)
     available = np.bincount(values, supply)
     if dimension.shares is None:
         weights = available**dimension.exponent
     else:
-        weights = np.array([dimension.shares.get(name, 0.0) for name in names], np.float64)
+        weights = np.array([dimension.shares.get(name.decode(), 0.0) for name in names], np.float64)
 
     # The values that run out first are served first, and each leaves what it cannot give to the rest.
     targets, wanted = np.zeros(len(names)), budget * supply.sum()
@@ -166,3 +167,68 @@ def _margin(
         targets[value] = min(available[value], wanted * weights[value] / open_weight)
         wanted -= targets[value]
     return values, targets
+
+
+def _rates_on_spark(
+    cells: Saved, dimensions: Mapping[str, Dimension], budget: float, tolerance: float, max_sweeps: int
+) -> tuple[DataFrame, float]:
+    """The sweeps of ``rake`` on saved cells, each with its ``factor``, and with a value and a goal per dimension."""
+    margins = {f"value_{number}": f"goal_{number}" for number in range(len(dimensions))}
+    for (value, goal), (name, dimension) in zip(margins.items(), dimensions.items(), strict=True):
+        cells = cells.select("*", F.col("cell")[name].alias(value))
+        goals = _goals(cells.frame, value, dimension, budget)
+        cells = _advance(cells, balanced_join(cells, goals.select(value, F.col("goal").alias(goal)), value))
+        goals.discard()
+
+    is_spent = reduce(operator.or_, (F.col(goal)["is_spent"] for goal in margins.values()))
+    start = F.when(F.col("n_tokens") == 0, 0.0).when(is_spent, _LARGEST_FACTOR).otherwise(1.0)
+    cells, deviation = cells.select("*", start.alias("factor")), 0.0
+    probability = F.least("factor", F.lit(1.0))
+    expected = F.sum(probability * F.col("n_tokens"))
+    every_margin = F.array(*(F.struct(F.col(v).alias("value"), F.col(g).alias("goal")) for v, g in margins.items()))
+    gap = F.abs(expected - F.max("col.goal.target")) / F.max("col.goal.total")
+    for _ in range(max_sweeps):
+        for value, goal in margins.items():
+            ratio = F.when(F.col("reached") > 0, F.col(goal)["target"] / F.col("reached")).otherwise(1.0)
+            factor = F.least(F.col("factor") * ratio, F.lit(_LARGEST_FACTOR))
+            summed = with_group_aggregates(cells, [value], reached=expected)
+            cells = _advance(cells, summed.withColumn("factor", factor).drop("reached"))
+        by_value = cells.frame.select("n_tokens", "factor", F.posexplode(every_margin)).groupBy("pos", "col.value")
+        if (deviation := by_value.agg(gap.alias("gap")).agg(F.max("gap")).first()[0] or 0.0) <= tolerance:
+            break
+    return cells.frame.select("cell", "n_tokens", probability.alias("probability")), deviation
+
+
+def _goals(cells: DataFrame, value: str, dimension: Dimension, budget: float) -> Saved:
+    """Each value's ``goal``: its ``target`` in tokens, whether it ``is_spent`` by that, and the ``total`` of all."""
+    available, weight = F.col("n_tokens"), F.col("weight")
+    if dimension.shares is None:
+        share = available**dimension.exponent
+    else:
+        named = (F.when(F.col(value) == name, float(share)) for name, share in dimension.shares.items())
+        share = F.coalesce(*named, F.lit(0.0))
+    sizes = stage(_add_up(cells, F.col(value)).withColumn("weight", share), n_tokens=F.sum(available))
+    wanted = budget * (sizes.metrics["n_tokens"] or 0.0)
+
+    # The tokens per unit of weight rise, to make up for the values that have run out, until no further one does.
+    level, n_spent = 0.0, -1
+    while True:
+        is_spent = (weight > 0) & (available <= level * weight)
+        sums = F.count_if(is_spent), F.sum(F.when(is_spent, available)), F.sum(F.when(~is_spent, weight))
+        n_now, given, open_weight = sizes.frame.where(weight > 0).agg(*sums).first()
+        if n_now == n_spent or not open_weight:
+            break
+        level, n_spent = max(level, (wanted - (given or 0.0)) / open_weight), n_now
+
+    target = F.when(weight > 0, F.least(available, level * weight)).otherwise(0.0)
+    targets = sizes.frame.select(value, target.alias("target"), (target >= available).alias("is_spent"))
+    goals = _advance(sizes, targets, total=F.sum("target"))
+    total = F.lit(max(goals.metrics["total"] or 0.0, 1.0)).alias("total")
+    return goals.select(value, F.struct("target", "is_spent", total).alias("goal"))
+
+
+def _advance(previous: Saved, frame: DataFrame, **metrics: Column) -> Saved:
+    """Save the next state of a table, and free the one that it was computed from."""
+    saved = stage(frame, **metrics)
+    previous.discard()
+    return saved

@@ -59,8 +59,8 @@ def mixture(docs: DataFrame) -> Mixture:
     """Calibrate the standard mixture of sources, languages and topics on some documents."""
     topic = topic_by_keywords("text", TOPIC_KEYWORDS, default="general")
     dimensions = {
-        "source": Dimension(F.col("source"), exponent=MIXTURE_EXPONENT, max_values=1_000),
-        "lang": Dimension(F.col("lang"), exponent=MIXTURE_EXPONENT, max_values=300),
+        "source": Dimension(F.col("source"), exponent=MIXTURE_EXPONENT),
+        "lang": Dimension(F.col("lang"), exponent=MIXTURE_EXPONENT),
         "topic": Dimension(topic, exponent=MIXTURE_EXPONENT),
     }
     return Mixture.fit(docs, dimensions, count_words("text"), MIXTURE_BUDGET)

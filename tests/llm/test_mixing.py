@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from firmlake.llm import jobs, recipe
 from firmlake.llm.mixing import OTHER, Dimension, Mixture, rake
+from firmlake.operators.skew import BROADCAST_SETTING
 from tests.llm.support import documents, read_rows, split
-from tests.support import bag
+from tests.support import bag, settings
 
 SHARES = {"source": {"web": 0.4, "books": 0.4, OTHER: 0.2}, "lang": {"en": 0.5, "de": 0.5}}
 
@@ -47,6 +48,44 @@ def test_a_scarce_value_gives_all_it_has_and_an_unwanted_one_nothing(docs):
     assert rates.probability @ rates.n_tokens == pytest.approx(0.4 * rates.n_tokens.sum())
 
 
+def test_each_of_thousands_of_sources_and_hundreds_of_languages_has_its_own_marginal(spark, any_scale):
+    sizes = [2_000] + [4] * 999 + [2] * 1_400
+    rows = [(n, "word " * size, f"lang {n // 6 if n else 'hot'}", f"source {n}", 0) for n, size in enumerate(sizes)]
+    docs = documents(spark, rows)
+    for name, fixed in (("source", "lang"), ("lang", "source")):
+        varied = docs.withColumn(fixed, F.lit("same"))
+        drawn = recipe.mixture(varied).draw(varied)
+        found = drawn.select(f"row.{name}", recipe.count_words("row.text").alias("n_tokens"), "probability").toPandas()
+        weights = found.groupby(name).n_tokens.sum() ** recipe.MIXTURE_EXPONENT
+        expected = (found.n_tokens * found.probability).groupby(found[name]).sum()
+        assert np.allclose(expected, recipe.MIXTURE_BUDGET * sum(sizes) * weights / weights.sum())
+
+
+@pytest.mark.parametrize("shares", [None, {"web": 1, "news": 1, "absent": 1}])
+def test_cells_too_large_to_broadcast_get_the_same_rates(spark, docs, shares, as_if_large, monkeypatch):
+    def fitted():
+        dimensions = {"source": Dimension(F.col("source"), shares, 0.2), "lang": Dimension(F.col("lang"), exponent=0.5)}
+        mixture = Mixture.fit(docs, dimensions, F.col("n_chars"), budget=0.4, max_sweeps=2)
+        return {"deviation": mixture.deviation} | {row.cell: row.probability for row in mixture.rates.collect()}
+
+    with settings(spark, {BROADCAST_SETTING: str(1 << 20)}):
+        in_memory = fitted()
+    monkeypatch.delattr("firmlake.llm.mixing.rake")
+    assert fitted() == pytest.approx(in_memory, rel=1e-9) and 1 in in_memory.values()
+
+
+def test_documents_without_tokens_are_never_drawn(spark, any_scale):
+    docs = documents(spark, [(1, "", None, None, 0)])
+    assert bag(fit(docs, {"source": None}, budget=0.5).rates.select("probability")) == {(0.0,): 1}
+
+
+def test_a_value_that_must_give_all_it_has_gives_its_smallest_cell_too():
+    supply = np.array([9_999.0, 1, 10_000, 90_000])
+    margins = [(np.array([0, 0, 1, 1]), np.array([1e4, 1e4])), (np.array([0, 1, 0, 1]), np.array([15e3, 5e3]))]
+    probabilities, deviation = rake(supply, margins, tolerance=1e-9, max_sweeps=1_000)
+    assert deviation <= 1e-9 and list(probabilities[:2]) == [1, 1]
+
+
 def test_raking_keeps_the_odds_ratio_of_the_corpus():
     supply = np.array([400.0, 100, 100, 200])
     margins = [(np.array([0, 0, 1, 1]), np.array([50.0, 50])), (np.array([0, 1, 0, 1]), np.array([30.0, 70]))]
