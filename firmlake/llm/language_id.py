@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import odd_factors, offsets_of, text_function
-from firmlake.llm.training import Bags, Sample, draw_sample
+from firmlake.llm.training import DEFAULT_MAX_VALUES, Bags, Sample, draw_sample
 
 UNDETERMINED = "und"
 
@@ -70,14 +70,20 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, max_rows: int = 4_000, n_dimensions: int = 16, n_epochs: int = 3, precision: float = 0.99
+    docs: DataFrame,
+    max_rows: int = 4_000,
+    n_dimensions: int = 16,
+    n_epochs: int = 3,
+    precision: float = 0.99,
+    max_values: int = DEFAULT_MAX_VALUES,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``max_rows`` rows; those without a language or letter are unused.
 
     A fifth of them is set aside to calibrate the scores, and to place the bar for rejection so that accepted
     predictions reach ``precision``. A model that had nothing to learn from finds every text undetermined.
+    If the rows have more than ``max_values`` features in all, every language's quota of rows is lowered alike.
     """
-    sample = draw_sample(docs.select("text", F.col("lang").alias("label")), subword_bags, max_rows)
+    sample = draw_sample(docs.select("text", F.col("lang").alias("label")), subword_bags, max_rows, max_values)
     random = np.random.default_rng(0)
     output = random.normal(0, 1 / math.sqrt(n_dimensions), (n_dimensions, len(sample.classes)))
     # Embeddings start at zero, so subwords that training never saw count for no language.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm import arrays
-from firmlake.llm.training import Bags, Sample, draw_sample
+from firmlake.llm.training import DEFAULT_MAX_VALUES, Bags, Sample, draw_sample
 
 _BUCKET_BITS = 20
 _STEM_CHARS = 5
@@ -62,13 +62,21 @@ class OrdinalModel:
         return -np.diff(tails, axis=1, prepend=1, append=0)
 
 
-def fit_grades(rated: DataFrame, max_rows: int = 6_000, sparsity: float = 0.03, n_steps: int = 200) -> OrdinalModel:
+def fit_grades(
+    rated: DataFrame,
+    max_rows: int = 6_000,
+    sparsity: float = 0.03,
+    n_steps: int = 200,
+    max_values: int = DEFAULT_MAX_VALUES,
+) -> OrdinalModel:
     """Learn from ``text`` and numeric ``grade`` of at most ``max_rows`` rows, by penalised maximum likelihood.
 
     ``sparsity`` is the L1 penalty on the weights. Rows without a grade or without words are unused, repeated ones
-    count once, and a text with several grades counts once for each.
+    count once, and a text with several grades counts once for each. If the rows have more than ``max_values``
+    features in all, every grade's quota of rows is lowered alike.
     """
-    sample = draw_sample(rated.select("text", F.col("grade").cast("double").alias("label")), text_bags, max_rows)
+    labelled = rated.select("text", F.col("grade").cast("double").alias("label"))
+    sample = draw_sample(labelled, text_bags, max_rows, max_values)
     weights = np.zeros(1 << _BUCKET_BITS, np.float32)
     if len(sample.classes) < 2:
         return OrdinalModel(sample.classes, weights, np.zeros(0))

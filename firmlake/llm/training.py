@@ -5,7 +5,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import list_offsets, text_function
@@ -13,6 +13,8 @@ from firmlake.llm.corpus import readable, uniform
 from firmlake.llm.staging import stage
 from firmlake.operators.skew import balanced_join
 
+DEFAULT_MAX_VALUES = 1 << 24
+
 _EXCERPT_CHARS = 200
 
 
@@ -53,13 +55,14 @@ class Sample(NamedTuple):
 
 
 def draw_sample(
-    labelled: DataFrame, featurize: Callable[[pa.Array], Bags], max_rows: int, max_values: int = 1 << 24
+    labelled: DataFrame, featurize: Callable[[pa.Array], Bags], max_rows: int, max_values: int = DEFAULT_MAX_VALUES
 ) -> Sample:
     """Fetch the features of at most ``max_rows`` distinct examples (``text``, ``label``), each from its whole text.
 
     Every label has the same quota, so that a rare one is not lost beside a dominant one. Examples are picked by the
     hash of their text, whatever the partitioning. Those with a null label or text, or without features, are left out.
-    If texts are so long that their features would exceed ``max_values``, at 8 bytes each, fewer examples are drawn.
+    If texts are so long that their features would exceed ``max_values``, at 8 bytes each, the quota is lowered for
+    all labels alike. A label below it keeps all its examples, and those left of the others weigh more.
     """
     examples = labelled.select("label", "text").dropna()
     counts = stage(examples.groupBy("label").count())
@@ -73,11 +76,20 @@ def draw_sample(
     excerpt = F.substring(readable(), middle, _EXCERPT_CHARS).alias("excerpt")
     featured = stage(spread.select("draw", "label", "rate", excerpt, bag.alias("bag")))
     usable = featured.frame.where(F.size("bag.buckets") > 0)
-    draws, sizes = usable.select("draw", F.size("bag.buckets")).orderBy("draw").limit(max_rows).toArrow().columns
-    cutoff = draws.to_numpy()[np.cumsum(sizes) <= max_values].max(initial=-1)
-    sample = usable.where(F.col("draw") <= cutoff).toArrow().sort_by("draw")
+    sample = _take_in_turns(usable, max_rows, max_values).toArrow().sort_by("draw")
     featured.discard()
 
     classes, targets = np.unique(sample["label"].to_numpy(), return_inverse=True)
     bags = Bags.from_arrow(sample["bag"].combine_chunks())
-    return Sample(bags, classes, targets, 1 / sample["rate"].to_numpy(), sample["excerpt"].to_pylist())
+    weights = sample["n_drawn"].to_numpy() / np.bincount(targets)[targets] / sample["rate"].to_numpy()
+    return Sample(bags, classes, targets, weights, sample["excerpt"].to_pylist())
+
+
+def _take_in_turns(examples: DataFrame, max_rows: int, max_values: int) -> DataFrame:
+    """Let each label add one example at a time until a bound is reached. ``n_drawn`` is how many it had to offer."""
+    by_label = Window.partitionBy("label")
+    turn, n_drawn = F.row_number().over(by_label.orderBy("draw")), F.count("*").over(by_label)
+    offers = examples.select("draw", turn.alias("turn"), n_drawn.alias("n_drawn"), F.size("bag.buckets").alias("size"))
+    queue = offers.orderBy("turn", "draw").limit(max_rows).toArrow()
+    taken = queue.select(["draw", "n_drawn"]).slice(0, np.count_nonzero(np.cumsum(queue["size"]) <= max_values))
+    return examples.join(F.broadcast(examples.sparkSession.createDataFrame(taken)), "draw")
