@@ -1,13 +1,22 @@
-"""Naive Bayes for any number of tokens and classes: the model is a table of counts, and scoring is a join."""
+"""Naive Bayes for any number of tokens and classes: the model is a table of counts, and scoring is a join.
 
-from pyspark.sql import DataFrame
+An item has points for every token and class, which are far too many to shuffle. Items are therefore brought to
+their task first, and meet the common tokens' evidence there. Only that of rarer tokens travels, packed by token.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import balanced_join
+from firmlake.operators.skew import balanced_join, equi_join, fits_broadcast, shuffle_width
 from firmlake.scratch import Saved, save
 
 # A token's own counts weigh as much as the classes' overall shares once it has been seen this often.
 _PRIOR_WEIGHT = 100
+_ENTRY_BYTES = 32
+# A task keeps a sum for each of its items and each class, and this many fit its memory.
+_TASK_SCORES = 500_000
 
 
 def likeliest_labels(cases: DataFrame, items: Saved) -> DataFrame:
@@ -17,16 +26,45 @@ def likeliest_labels(cases: DataFrame, items: Saved) -> DataFrame:
     shares. A token then adds nothing to a class that it was never seen with, so only pairs that occur are stored.
     """
     classes = save(cases.groupBy("label").agg(F.sum("weight").alias("n_cases")), total=F.sum("n_cases"))
+    model = save(_fit(cases, classes)).frame
+    is_common = _is_common(model)
+    common, rare = (model.where(side).select("token", "evidence") for side in (is_common, ~is_common))
+
+    # Every item has the null token, which carries the priors.
+    listed = items.frame.select("item", F.array_append("tokens", F.lit(None).cast("string")).alias("tokens"))
+    seen = listed.select("item", F.explode("tokens").alias("token"))
+    seen = equi_join(seen, F.broadcast(common.select("token")), ["token"], "anti", null_safe=True)
+    fetched = balanced_join(seen, rare, "token", null_safe=True).select("item", F.col("evidence").alias("fetched"))
+
+    n_tasks = max(shuffle_width(cases.sparkSession), math.ceil(items.n_rows * classes.n_rows / _TASK_SCORES))
+    gathered = listed.unionByName(fetched, allowMissingColumns=True).repartition(n_tasks, "item")
+    gathered = gathered.select("item", "fetched", F.explode_outer("tokens").alias("token"))
+    informed = equi_join(gathered, F.broadcast(common), ["token"], "left", null_safe=True)
+    points = informed.select("item", F.inline(F.coalesce("fetched", "evidence")))
+    scores = points.groupBy("item", "label").agg(F.sum("points").alias("score"))
+    return scores.groupBy("item").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("label"))
+
+
+def _fit(cases: DataFrame, classes: Saved) -> DataFrame:
+    """Each ``token`` with its ``n_uses``, and as ``evidence`` the ``points`` that it gives to each ``label``."""
     share = F.col("n_cases") / classes.metrics["total"]
     uses = cases.select(F.explode("tokens").alias("token"), "label", "weight")
     counts = balanced_join(uses.groupBy("token", "label").agg(F.sum("weight").alias("n_uses")), classes, "label")
-    evidence = counts.select("token", "label", F.log1p(F.col("n_uses") / (_PRIOR_WEIGHT * share)).alias("points"))
-
-    # Every item has the null token, which carries the priors.
-    priors = classes.frame.select("label", F.log(share).alias("points"))
-    model = save(evidence.unionByName(priors, allowMissingColumns=True))
-    seen = items.frame.select("item", F.explode(F.array_append("tokens", F.lit(None).cast("string"))).alias("token"))
+    weighed = counts.withColumn("points", F.log1p(F.col("n_uses") / (_PRIOR_WEIGHT * share)))
+    priors = classes.frame.withColumns({"n_uses": F.col("n_cases"), "points": F.log(share)})
     # Points are added up as integers, so that the order of the rows cannot decide a tie.
-    score = F.sum(F.round(F.col("points") * 1e6).cast("long")).alias("score")
-    scores = balanced_join(seen, model, "token", null_safe=True).groupBy("item", "label").agg(score)
-    return scores.groupBy("item").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("label"))
+    entry = F.struct("label", F.round(F.col("points") * 1e6).cast("long").alias("points"))
+    tokens = weighed.unionByName(priors, allowMissingColumns=True).groupBy("token")
+    return tokens.agg(F.sum("n_uses").alias("n_uses"), F.collect_list(entry).alias("evidence"))
+
+
+def _is_common(model: DataFrame) -> Column:
+    """Pick the most used tokens, a power of two of uses at a time, for as long as they fit a broadcast."""
+    level = F.floor(F.log2(F.col("n_uses") + 1))
+    size = F.coalesce(F.octet_length("token"), F.lit(0)) + (F.size("evidence") + 2) * _ENTRY_BYTES
+    n_bytes = 0
+    for number, level_bytes in sorted(model.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
+        n_bytes += level_bytes
+        if not fits_broadcast(model.sparkSession, n_bytes):
+            return level > number
+    return F.lit(True)

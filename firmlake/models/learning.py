@@ -69,7 +69,7 @@ class Learner:
         if not self._rows.n_rows:
             return self._result(self._rows.frame, output, F.col(self._label))
         tokens = self._inputs.tokens()
-        rows = self._rows.frame.withColumns({"tokens": tokens, "item": F.md5(F.to_json(tokens))})
+        rows = self._rows.frame.withColumns({"tokens": tokens, "item": F.unhex(F.md5(F.to_json(tokens)))})
         items = save(rows.select("item", "tokens").dropDuplicates(["item"]))
         labels = likeliest_labels(self._cases().withColumnRenamed(self._label, "label"), items)
         return self._result(balanced_join(rows, labels, "item"), output, F.col("label"))
