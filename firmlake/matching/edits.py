@@ -1,5 +1,7 @@
 """An exact join on edit distance, after Pass-Join (Li, Deng, Wang and Feng, VLDB 2011).
 
+A block of few rows is gathered in one row, where all its names meet. Larger blocks go by signatures.
+
 Cut a name into four segments, and two edits leave two of them intact. Each name is therefore filed under
 every pair of its segments, and looks itself up under the pairs that a name of its length, or up to two
 characters shorter, could have left in it. Only names that meet this way are compared.
@@ -17,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.pairs import Refinement, pairs_sharing_signature
-from firmlake.operators.skew import join_both_ends, shuffle_width, with_group_aggregates
+from firmlake.operators.skew import balanced_join, join_both_ends, shuffle_width, with_group_aggregates
 from firmlake.scratch import save
 
 MAX_EDITS = 2
 
+# Up to this many rows, comparing all names of a block in place is cheaper than shuffling their signatures.
+_GATHERED_ROWS = 128
 _N_SEGMENTS = MAX_EDITS + 2
 # A block this small takes fewer comparisons per name than it would take signatures.
 _SMALL_BLOCK = 16
@@ -34,9 +38,37 @@ def near_name_pairs(names: DataFrame, fold: Callable[[Column], Column] | None =
     Returns ``block``, ``name_a`` < ``name_b`` and their ``distance``. With ``fold``, the distance is that of
     the folded names, and names that fold to nothing are skipped.
     """
-    distinct = save(names.select("block", "name").dropna().distinct())
-    accompanied = with_group_aggregates(distinct, ["block"], block_size=F.count("*")).where(F.col("block_size") > 1)
+    rows = names.select("block", "name").dropna()
     folded = fold(F.col("name")) if fold else F.col("name")
+    large = save(rows.groupBy("block").count().where(F.col("count") > _GATHERED_ROWS).select("block"))
+    pairs = _pair_in_place(balanced_join(rows, large, "block", "anti"), folded)
+    if large.n_rows:
+        signed = _pair_by_signatures(balanced_join(rows, large, "block", "semi"), folded)
+        pairs = pairs.unionByName(signed.select(*pairs.columns))
+    measured = pairs.select(
+        "block",
+        F.least("name_a", "name_b").alias("name_a"),
+        F.greatest("name_a", "name_b").alias("name_b"),
+        F.levenshtein("folded_a", "folded_b", MAX_EDITS).alias("distance"),
+    )
+    return measured.where(F.col("distance") >= 0)
+
+
+def _pair_in_place(rows: DataFrame, folded: Column) -> DataFrame:
+    """The plausible pairs of small blocks, for one shuffle of their names."""
+    distinct = rows.repartition("block").distinct().withColumn("folded", folded).where(F.col("folded") != "")
+    member = F.struct("name", "folded", _letter_parities(F.col("folded")).alias("parities"))
+    blocks = distinct.groupBy("block").agg(F.collect_list(member).alias("members"))
+    firsts = blocks.select("*", F.posexplode("members").alias("place", "a"))
+    pairs = firsts.select("block", "a", F.explode(F.slice("members", 1, F.col("place"))).alias("b"))
+    ends = (F.col(end)[field].alias(f"{field}_{end}") for end in "ab" for field in ("name", "folded"))
+    return pairs.where(_is_plausible()).select("block", *ends)
+
+
+def _pair_by_signatures(rows: DataFrame, folded: Column) -> DataFrame:
+    """The plausible pairs of blocks of any size."""
+    distinct = save(rows.distinct())
+    accompanied = with_group_aggregates(distinct, ["block"], block_size=F.count("*")).where(F.col("block_size") > 1)
     # Signatures carry a number instead of the name, which may be long. Saving makes the numbers permanent.
     numbered = save(accompanied.withColumns({"folded": folded, "id": F.monotonically_increasing_id()})).frame
     distinct.discard()
@@ -46,16 +78,13 @@ def near_name_pairs(names: DataFrame, fold: Callable[[Column], Column] | None =
     is_crowded = F.col("n_items") > F.col("crowded_from")
     refinement = Refinement(is_crowded, partial(_sign_by_deletions, items), is_exact=True)
     candidates = pairs_sharing_signature(_sign_by_segments(items), refinement)
-    plausible = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * MAX_EDITS
-    candidates = candidates.where(plausible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    candidates = candidates.where(_is_plausible()).select("a.id", "b.id").toDF("a", "b").distinct()
     pairs = join_both_ends(save(candidates), numbered, "id").where(F.col("block_a") == F.col("block_b"))
-    measured = pairs.select(
-        F.col("block_a").alias("block"),
-        F.least("name_a", "name_b").alias("name_a"),
-        F.greatest("name_a", "name_b").alias("name_b"),
-        F.levenshtein("folded_a", "folded_b", MAX_EDITS).alias("distance"),
-    )
-    return measured.where(F.col("distance") >= 0)
+    return pairs.withColumnRenamed("block_a", "block")
+
+
+def _is_plausible() -> Column:
+    return F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * MAX_EDITS
 
 
 def _sign_by_segments(items: DataFrame) -> DataFrame:

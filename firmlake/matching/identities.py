@@ -11,6 +11,8 @@ Each mention gets an anchor, the hardest evidence on its row, and a normalised n
 
 A mention that lacks its anchor or its name joins the only identity that fits the rest, looking first in
 its own company. If none or several fit, it is not guessed at.
+
+Most mentions need neither a link nor a clue. Each step therefore joins and saves only those that it may change.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,7 @@ from firmlake.functions.identifiers import has_valid_check_digits, registration_
 from firmlake.functions.text import strip_accents
 from firmlake.graphs.components import connected_components
 from firmlake.matching.edits import near_name_pairs
+from firmlake.operators.screening import screen
 from firmlake.operators.skew import balanced_join, find_hot_keys, with_group_aggregates
 from firmlake.registry import FOREIGN, PARTNERSHIP_KEY
 from firmlake.scratch import Saved, save
@@ -31,6 +34,7 @@ _COMPANY, _PERSON, _FOREIGNER = "company:", "person:", "foreigner:"
 # A name of fewer words is too common to count as the beginning of a longer one.
 _FULL_NAME_WORDS = 3
 _LETTERS_PER_EDIT = 5
+_LENGTH_DIGITS = 10
 
 
 def resolve_identities(prior: DataFrame, current: DataFrame) -> DataFrame:
@@ -40,14 +44,15 @@ def resolve_identities(prior: DataFrame, current: DataFrame) -> DataFrame:
     ``canonical_name`` is the identity's commonest spelling, ``matched_by`` the evidence that placed the
     mention, and ``in_prior`` and ``in_current`` tell which releases have it.
     """
-    mentions = save(_with_anchors(save(_mentions(prior, current))))
-    anchored = save(_identify_anchored(mentions))
-    placed = save(_place_incomplete(anchored.frame))
-
-    spellings = placed.frame.dropna(subset="name").groupBy("identity", "nome_socio").count()
-    commonest = F.min(F.struct(-F.col("count"), F.length("nome_socio"), "nome_socio"))["nome_socio"]
-    canonical = spellings.groupBy("identity").agg(commonest.alias("canonical_name"))
-    resolved = balanced_join(placed, canonical, "identity", "left").withColumn("partner_id", F.md5("identity"))
+    mentions = _with_usual_countries(save(_with_anchors(_mentions(prior, current))))
+    profile = F.when(F.col("is_conclusive"), F.col("anchor")).otherwise(_profile("anchor", "name"))
+    mentions = mentions.withColumn("profile", profile)
+    known = _identify_anchored(mentions.dropna(subset="profile"))
+    placed = known.unionByName(_place_incomplete(save(mentions.where(F.isnull("profile")).drop("profile")), known))
+
+    named = with_group_aggregates(placed.withColumn("is_named", F.isnotnull("name")), ["identity"], best=_commonest())
+    canonical = F.substr("best", F.lit(_LENGTH_DIGITS + 1))
+    resolved = named.withColumns({"partner_id": F.md5("identity"), "canonical_name": canonical})
     return resolved.select(*PARTNERSHIP_KEY, "partner_id", "canonical_name", "matched_by", "in_prior", "in_current")
 
 
@@ -71,14 +76,18 @@ def _mentions(prior: DataFrame, current: DataFrame) -> DataFrame:
     return mentions.withColumn("name", normalise_name(F.col("nome_socio")))
 
 
-def _with_anchors(mentions: Saved) -> DataFrame:
-    """Add each mention's ``anchor``, and whether that ``is_conclusive`` without a name."""
-    # A foreigner's missing country is the one that this name has elsewhere with this representative, if only one.
+def _with_usual_countries(mentions: Saved) -> DataFrame:
+    """A foreigner's missing country is the one that this name has elsewhere with this representative, if only one."""
     foreigners = mentions.frame.dropna(subset=["representative", "country"]).groupBy("representative", "name")
-    usual = foreigners.agg(F.when(F.min("country") == F.max("country"), F.min("country")).alias("usual"))
-    rows = balanced_join(mentions, save(usual), ["representative", "name"], "left")
-    rows = rows.withColumn("country", F.coalesce("country", "usual"))
+    usual = foreigners.agg(F.when(F.min("country") == F.max("country"), F.min("country")).alias("country"))
+    is_open = F.isnull("country") & F.isnotnull("representative")
+    lacking = mentions.frame.where(is_open).drop("country")
+    filled = save(_with_anchors(balanced_join(lacking, save(usual), ["representative", "name"], "left")))
+    return mentions.frame.where(~is_open).unionByName(filled.frame).drop("representative")
+
 
+def _with_anchors(mentions: DataFrame) -> DataFrame:
+    """Add each mention's ``anchor``, and whether that ``is_conclusive`` without a name."""
     document = F.trim("documento_socio")
     key = registration_key(document)
     anchor = F.coalesce(
@@ -87,7 +96,7 @@ def _with_anchors(mentions: Saved) -> DataFrame:
         F.concat(F.lit(_FOREIGNER), "representative", F.lit("/"), F.concat_ws("", "country")),
     )
     is_conclusive = F.when(key.isNotNull(), has_valid_check_digits(document)).otherwise(False)
-    return rows.withColumns({"anchor": anchor, "is_conclusive": is_conclusive}).drop("representative", "usual")
+    return mentions.withColumns({"anchor": anchor, "is_conclusive": is_conclusive})
 
 
 def _visible_digits(masked_document: Column) -> Column:
@@ -95,26 +104,28 @@ def _visible_digits(masked_document: Column) -> Column:
     return F.nullif(F.concat(F.lit("0"), digits).cast("int"), F.lit(0))
 
 
-def _identify_anchored(mentions: Saved) -> DataFrame:
-    """Add the ``identity`` of every mention that has enough evidence of its own, and null for the others."""
+def _identify_anchored(mentions: DataFrame) -> DataFrame:
+    """Replace the ``profile`` of mentions that have enough evidence of their own by their ``identity``."""
     anchor, is_conclusive = F.col("anchor"), F.col("is_conclusive")
-    named = mentions.frame.dropna(subset=["anchor", "name"])
+    named = mentions.dropna(subset=["anchor", "name"])
     profiles = save(named.select("anchor", "name", "country", "is_conclusive").distinct())
 
     registered = profiles.frame.where(is_conclusive).select(anchor.alias("a"), _profile("anchor", "name").alias("b"))
     edges = registered.union(_misspelt_names(profiles)).union(_longer_names(profiles))
     linked = save(connected_components(edges.union(_foreign_namesakes(profiles))))
     merged = with_group_aggregates(linked, ["component"], merged=F.min("node"))
-    merged = merged.select(F.col("node").alias("profile"), "merged")
+    merged = save(merged.select(F.col("node").alias("profile"), "merged").where(F.col("profile") != F.col("merged")))
 
-    rows = mentions.frame.withColumn("profile", F.when(is_conclusive, anchor).otherwise(_profile("anchor", "name")))
+    suspects, others = screen(mentions, merged, ["profile"])
+    looked_up = save(balanced_join(suspects, merged, "profile", "left"))
+    rows = others.unionByName(looked_up.frame, allowMissingColumns=True)
     evidence = (
         F.when(is_conclusive, "registration_number")
         .when(anchor.startswith(_FOREIGNER), "representative_and_name")
         .otherwise("document_and_name")
     )
     identified = {"identity": F.coalesce("merged", "profile"), "matched_by": evidence}
-    return balanced_join(rows, merged, "profile", "left").withColumns(identified).drop("profile", "merged")
+    return rows.withColumns(identified).drop("profile", "merged")
 
 
 def _misspelt_names(profiles: Saved) -> DataFrame:
@@ -130,8 +141,10 @@ def _longer_names(profiles: Saved) -> DataFrame:
     longer = profiles.frame.where(n_words > _FULL_NAME_WORDS)
     cuts = longer.withColumn("n_kept", F.explode(F.sequence(F.lit(_FULL_NAME_WORDS), n_words - 1)))
     openings = cuts.withColumn("opening", F.expr("substring_index(name, ' ', n_kept)"))
-    edges = openings.select(_profile("anchor", "opening").alias("a"), _profile("anchor", "name").alias("b"))
-    return balanced_join(edges, profiles.frame.select(_profile("anchor", "name").alias("a")), "a", "semi")
+    rest = F.substr("name", F.length("opening") + 1, F.length("name"))
+    split = openings.select(_profile("anchor", "opening").alias("a"), rest.alias("rest"))
+    continued = balanced_join(split, profiles.frame.select(_profile("anchor", "name").alias("a")), "a", "semi")
+    return continued.select("a", F.concat("a", "rest").alias("b"))
 
 
 def _foreign_namesakes(profiles: Saved) -> DataFrame:
@@ -141,13 +154,13 @@ def _foreign_namesakes(profiles: Saved) -> DataFrame:
     return namesakes.select(_profile("first_anchor", "name").alias("a"), _profile("anchor", "name").alias("b"))
 
 
-def _place_incomplete(mentions: DataFrame) -> DataFrame:
-    """Fill in the identity of mentions without an anchor or without a name."""
-    known, incomplete = mentions.dropna(subset="identity"), mentions.where(F.isnull("identity"))
+def _place_incomplete(incomplete: Saved, known: DataFrame) -> DataFrame:
+    """Add the identity of mentions without an anchor or without a name."""
     clues = {"name_in_company": ["cnpj", "name"], "document_in_company": ["cnpj", "anchor"], "unique_name": ["name"]}
-    traced = incomplete
+    traced = incomplete.frame
     for clue, columns in clues.items():
-        fitting = known.groupBy(*columns).agg(F.min("identity").alias(clue), F.max("identity").alias("last"))
+        leads, _ = screen(known, incomplete, columns)
+        fitting = leads.groupBy(*columns).agg(F.min("identity").alias(clue), F.max("identity").alias("last"))
         unambiguous = fitting.where(F.col(clue) == F.col("last")).drop("last")
         traced = balanced_join(traced, unambiguous, columns, "left", hot=find_hot_keys(incomplete, columns))
 
@@ -160,7 +173,13 @@ def _place_incomplete(mentions: DataFrame) -> DataFrame:
     )
     evidence = F.coalesce(*(F.when(F.col(clue).isNotNull(), clue) for clue in clues), F.lit("unmatched"))
     placed = traced.withColumns({"identity": F.coalesce(*clues, own), "matched_by": evidence})
-    return known.unionByName(placed.drop(*clues))
+    return save(placed.drop(*clues)).frame
+
+
+def _commonest() -> Column:
+    """The commonest spelling of a group, with its length in front so that ties go to the shortest, then the first."""
+    spelling = F.concat(F.lpad(F.length("nome_socio").cast("string"), _LENGTH_DIGITS, "0"), "nome_socio")
+    return F.mode(F.when(F.col("is_named"), spelling), deterministic=True)
 
 
 def _profile(anchor: str, name: str) -> Column:
