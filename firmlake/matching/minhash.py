@@ -1,10 +1,21 @@
-"""Candidates for a join on trigram similarity, by MinHash banding (Broder 1997; Indyk and Motwani 1998)."""
+"""Candidates for a join on trigram similarity, by MinHash banding (Broder 1997; Indyk and Motwani 1998).
 
+Nearly every band of a name is that name's alone. To find the others, bands cross the shuffle in packets, at six bytes
+each. Only shared bands become rows, and a pair leaves the task that formed it only if it can reach the threshold.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.matching.trigrams import sketch_trigrams
+from firmlake.matching.trigrams import band_hashes, outline_trigrams
 from firmlake.operators.pairs import pairs_sharing_signature
+from firmlake.operators.skew import shuffle_width
 
 MIN_SIMILARITY = 0.8
 
@@ -12,15 +23,59 @@ MIN_SIMILARITY = 0.8
 N_BANDS = 60
 BAND_ROWS = 10
 
+# One half of a band's hash picks its slice, and the other is its code there. A task sorts one slice at a time.
+_SLICE_BANDS = 2_000_000
+_OFFSET_BITS = 16
+_ENTRY = np.dtype([("code", "<u4"), ("offset", "<u2")])
+
 
 def candidate_pairs(names: DataFrame) -> DataFrame:
     """From rows of (``item``, ``name``), distinct pairs of items (``a`` < ``b``) whose names may be similar.
 
     Names are ASCII and at least three characters long. Two are candidates if they agree on a band, however many
-    others do, and if their numbers of trigrams are close enough to allow ``MIN_SIMILARITY``.
+    others do, unless the numbers or the parities of their trigrams rule out ``MIN_SIMILARITY``. Items are distinct
+    integers, and pack best if they are consecutive. The rows are read several times.
     """
-    sketched = names.select("item", sketch_trigrams(F.col("name"), N_BANDS, BAND_ROWS).alias("sketch"))
-    sized_item = F.struct("item", "sketch.size").alias("item")
-    signed = sketched.select(F.explode("sketch.bands").alias("signature"), sized_item)
-    fits = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= MIN_SIMILARITY
+    signatures = _shared_bands(names).groupBy("item").agg(F.collect_set("signature").alias("signatures"))
+    outlined = names.join(signatures, "item").withColumn("outline", outline_trigrams(F.col("name")))
+    signed = outlined.select(F.explode("signatures").alias("signature"), F.struct("item", "outline.*").alias("item"))
+
+    a, b = F.col("a"), F.col("b")
+    fewest_differing = F.greatest(F.abs(a.size - b.size), F.bit_count(a.parities.bitwiseXOR(b.parities)))
+    fits = (a.size + b.size - fewest_differing) / (a.size + b.size + fewest_differing) >= MIN_SIMILARITY
     return pairs_sharing_signature(signed).where(fits).select("a.item", "b.item").toDF("a", "b").distinct()
+
+
+def _shared_bands(names: DataFrame) -> DataFrame:
+    """Each ``item`` with the ``signature`` of every band that another item has too."""
+    n_slices = max(shuffle_width(names.sparkSession), math.ceil(names.count() * N_BANDS / _SLICE_BANDS))
+    numbered = names.select(F.col("item").cast("bigint"), "name")
+    packets = numbered.mapInArrow(partial(_pack_bands, n_slices), "slice bigint, base bigint, entries binary")
+    slices = packets.repartition(n_slices, "slice").groupBy("slice")
+    return slices.applyInArrow(_repeated_bands, "signature bigint, item bigint")
+
+
+def _pack_bands(n_slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One packet per slice and run of items. An entry has a band's code, and its item as an offset from ``base``."""
+    for batch in batches:
+        items, hashes = batch["item"].to_numpy(), band_hashes(batch["name"], N_BANDS, BAND_ROWS)
+        bases = items >> _OFFSET_BITS << _OFFSET_BITS
+        for base in np.unique(bases):
+            bands = hashes[bases == base].ravel()
+            entries = np.empty(len(bands), _ENTRY)
+            entries["code"], entries["offset"] = bands, np.repeat(items[bases == base] - base, N_BANDS)
+            slices = ((bands >> 32) % n_slices).astype(np.int64)
+            order = np.argsort(slices)
+            present, starts = np.unique(slices[order], return_index=True)
+            packed = pa.array([part.tobytes() for part in np.split(entries[order], starts[1:])], pa.binary())
+            yield pa.record_batch({"slice": present, "base": np.full(len(present), base), "entries": packed})
+
+
+def _repeated_bands(packets: pa.Table) -> pa.Table:
+    packed = packets["entries"].to_pylist()
+    entries = np.frombuffer(b"".join(packed), _ENTRY)
+    items = np.repeat(packets["base"].to_numpy(), [len(part) // _ENTRY.itemsize for part in packed]) + entries["offset"]
+    _, places, counts = np.unique(entries["code"], return_inverse=True, return_counts=True)
+    is_shared = counts[places] > 1
+    signatures = packets["slice"][0].as_py() << 32 | entries["code"][is_shared].astype(np.int64)
+    return pa.table({"signature": signatures, "item": items[is_shared]})

@@ -26,8 +26,9 @@ def find_similar_names(companies: DataFrame) -> DataFrame:
     from hashing: a pair right at the threshold is missed once in a thousand, closer ones far more rarely.
     """
     folded = companies.dropna(subset="cnpj").select(fold_name(F.col("razao_social")).alias("name"), "cnpj")
-    names = save(folded.groupBy("name").agg(F.min("cnpj").alias("cnpj"))).frame
-    names = names.where(F.length("name") >= 3).withColumn("item", F.xxhash64("name"))
+    distinct = folded.groupBy("name").agg(F.min("cnpj").alias("cnpj"))
+    # Saving makes the numbers permanent.
+    names = save(distinct.withColumn("item", F.monotonically_increasing_id())).frame.where(F.length("name") >= 3)
 
     pairs = join_both_ends(save(candidate_pairs(names)), names, "item")
     ends = [F.struct(F.col(f"name_{end}").alias("name"), F.col(f"cnpj_{end}").alias("cnpj")) for end in "ab"]

@@ -20,28 +20,21 @@ def trigram_similarity(first: Column, second: Column) -> Column:
     return F.arrow_udf(_similarities, "double").asNondeterministic()(first, second)
 
 
-def sketch_trigrams(name: Column, n_bands: int, band_rows: int) -> Column:
-    """The ``size`` of a name's set of trigrams, and its MinHash signature as one 64-bit hash for each of ``bands``."""
+def outline_trigrams(name: Column) -> Column:
+    """The ``size`` of a name's set of trigrams, and 64 ``parities`` of which each of those trigrams flips one.
 
-    def sketch(names: pa.Array) -> pa.Array:
-        codes, owners = _cut(names)
-        sizes = np.bincount(_distinct(owners << _TRIGRAM_BITS | codes) >> _TRIGRAM_BITS)
-        starts = np.searchsorted(owners, np.arange(len(names)))
-        return pa.StructArray.from_arrays([sizes, _band_hashes(codes, starts, n_bands, band_rows)], ["size", "bands"])
+    Two names differ in at least as many trigrams as parities.
+    """
+    return F.arrow_udf(_outlines, "size bigint, parities bigint").asNondeterministic()(name)
 
-    return F.arrow_udf(sketch, "size bigint, bands array<bigint>").asNondeterministic()(name)
 
+def band_hashes(names: pa.Array, n_bands: int, band_rows: int) -> np.ndarray:
+    """A row per name with its MinHash signature, as one 64-bit hash per band.
 
-def _similarities(first: pa.Array, second: pa.Array) -> pa.Array:
-    of_first, of_second = (_distinct(owners << _TRIGRAM_BITS | codes) for codes, owners in map(_cut, (first, second)))
-    in_both = np.intersect1d(of_first, of_second, assume_unique=True)
-    count = partial(np.bincount, minlength=len(first))
-    n_first, n_second, n_both = (count(owned >> _TRIGRAM_BITS) for owned in (of_first, of_second, in_both))
-    return pa.array(n_both / (n_first + n_second - n_both))
-
-
-def _band_hashes(codes: np.ndarray, starts: np.ndarray, n_bands: int, band_rows: int) -> pa.Array:
-    """Each hash function is one multiplication over all trigrams of the batch."""
+    Each hash function is one multiplication over all trigrams of the batch.
+    """
+    codes, owners = _cut(names)
+    starts = np.searchsorted(owners, np.arange(len(names)))
     scrambled = _scramble(codes.astype(np.uint64)).astype(np.uint32)
 
     multipliers = _scramble(np.arange(1, n_bands * band_rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -49,7 +42,23 @@ def _band_hashes(codes: np.ndarray, starts: np.ndarray, n_bands: int, band_rows:
     for row, multiplier in enumerate(multipliers):
         band = row // band_rows
         bands[band] = _scramble(bands[band] + np.minimum.reduceat(scrambled * multiplier, starts))
-    return pa.ListArray.from_arrays(np.arange(len(starts) + 1) * n_bands, bands.T.ravel().view(np.int64))
+    return bands.T
+
+
+def _outlines(names: pa.Array) -> pa.Array:
+    codes, owners = _cut(names)
+    owners, codes = np.divmod(_distinct(owners << _TRIGRAM_BITS | codes), 1 << _TRIGRAM_BITS)
+    bits = np.uint64(1) << (_scramble(codes.astype(np.uint64)) >> 58)
+    parities = np.bitwise_xor.reduceat(bits, np.searchsorted(owners, np.arange(len(names))))
+    return pa.StructArray.from_arrays([np.bincount(owners), parities.view(np.int64)], ["size", "parities"])
+
+
+def _similarities(first: pa.Array, second: pa.Array) -> pa.Array:
+    of_first, of_second = (_distinct(owners << _TRIGRAM_BITS | codes) for codes, owners in map(_cut, (first, second)))
+    in_both = np.intersect1d(of_first, of_second, assume_unique=True)
+    count = partial(np.bincount, minlength=len(first))
+    n_first, n_second, n_both = (count(owned >> _TRIGRAM_BITS) for owned in (of_first, of_second, in_both))
+    return pa.array(n_both / (n_first + n_second - n_both))
 
 
 def _cut(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
