@@ -25,6 +25,8 @@ from firmlake.scratch import Saved
 # A line is known by two independent 64-bit hashes.
 _LINE = ["high", "low"]
 _PADDING = " \t\x0b\x0c\r"
+_SIGNING_TASK_BYTES = 3 << 20
+_SIGNING_SPLITS = 6
 
 
 def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -69,8 +71,13 @@ def _sign(lines: DataFrame, rule: LineRule) -> Saved:
     distinct = lines.groupBy(*_LINE).agg(F.first("line").alias("line"), F.floor(F.log2(F.count("*"))).alias("weight"))
     node = (F.monotonically_increasing_id() - F.shiftleft("weight", 56)).alias("node")
     nodes = with_buckets(distinct, rule).select(*_LINE, node, (F.col("weight") > 0).alias("has_copies"), "buckets")
-    # Signing by aggregates looks up a group for every shingle, and has more groups than fit the default fast map.
-    with setting(lines.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
+    # Signing looks up a group for every shingle. Spark's fast map has one memory page, so only small tasks fit it.
+    spark, coalescing = lines.sparkSession, "spark.sql.adaptive.coalescePartitions"
+    with (
+        setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "18"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(_SIGNING_TASK_BYTES)),
+        setting(spark, f"{coalescing}.initialPartitionNum", str(_SIGNING_SPLITS * shuffle_width(spark))),
+    ):
         return stage(nodes)
 
 

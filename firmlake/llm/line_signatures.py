@@ -26,8 +26,8 @@ class LineRule:
     No link is ever false. With the default bands, a pair right at the threshold is found with probability over 0.99,
     and one at 0.85 with 0.999. A tile compares about ``strip_lines`` lines with as many others.
 
-    Signatures are computed on Arrow batches. With ``builtin_only`` they are aggregates, like every other step, so that
-    executors need no Python; the whole job then takes about half as long again.
+    Signatures are aggregates, like every other step, so executors need no Python. Without ``builtin_only`` they are
+    computed on Arrow batches, which is somewhat faster.
     """
 
     shingle_chars: int = 7
@@ -35,7 +35,7 @@ class LineRule:
     n_bands: int = 16
     band_rows: int = 5
     strip_lines: int = 256
-    builtin_only: bool = False
+    builtin_only: bool = True
 
     def __post_init__(self):
         if self.n_bands not in range(_BAND_GROUPS, 33, _BAND_GROUPS):
@@ -77,7 +77,7 @@ def _band_keys(lines: pa.Array, rule: LineRule) -> np.ndarray:
 
 
 def _aggregate_buckets(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """MinHash as two aggregations, which shuffle nothing if the lines are partitioned by their other columns.
+    """MinHash as three aggregations, which shuffle nothing if the lines are partitioned by their other columns.
 
     Bands come in two groups. Each shingle is dealt by hash to one row of one group, and a row takes its minima, one
     per band of the group, over its own shingles only. That divides the work by the number of all rows. Lines with few
@@ -87,35 +87,45 @@ def _aggregate_buckets(lines: DataFrame, rule: LineRule) -> DataFrame:
     draw = random.Random(0)
     factors = {f"band_{band}": draw.getrandbits(31) | 1 for band in range(rule.n_bands // _BAND_GROUPS)}
     lowest = [F.min((F.col("value") * factor).bitwiseAND(_LOW_BITS)).alias(band) for band, factor in factors.items()]
-    minima = _dealt_shingles(lines, n_rows, rule).groupBy(*keys, "row").agg(*lowest)
+    # As the last key, the rows of a line would take adjacent slots of Spark's hash map and often collide with others.
+    minima = _dealt_shingles(lines, n_rows, rule).groupBy("row", *keys).agg(*lowest)
 
-    groups = [F.col("row").between(row, row + rule.band_rows - 1) for row in range(-n_rows, n_rows, rule.band_rows)]
-    buckets = [F.bit_xor(F.when(group, F.xxhash64("row", band))) for group in groups for band in factors]
-    return minima.groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
+    group = F.floor(F.col("row") / rule.band_rows).alias("group")
+    bands = minima.groupBy(group, *keys).agg(*(F.bit_xor(F.xxhash64("row", band)).alias(band) for band in factors))
+    groups = [F.col("group") == number for number in range(-_BAND_GROUPS, _BAND_GROUPS)]
+    buckets = [F.max(F.when(is_in_group, F.col(band))) for is_in_group in groups for band in factors]
+    return bands.groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
 
 
 def _dealt_shingles(lines: DataFrame, n_rows: int, rule: LineRule) -> DataFrame:
     """A random ``value`` and a ``row`` for each shingle. Few shingles are read again for every row, counted from -1."""
-    chars, few, item, reading = map(F.col, ("chars", "few", "item", "reading"))
-    listed = F.when(_may_have_few_shingles(chars, rule), F.array_distinct(shingle_hashes("line", rule)))
-    n_readings = F.when(F.array_size(few) <= _FEW_SHINGLES, n_rows).otherwise(0)
-    readings = lines.withColumn("chars", _chars("line")).withColumn("few", listed)
+    chars, hashes, firsts, start, reading = map(F.col, ("chars", "hashes", "firsts", "start", "reading"))
+    is_short = F.length(chars) <= _reach(rule)
+    # Of a line that repeats itself, each shingle is read only where it first occurs.
+    listed = F.when(~is_short & _stutters(chars, rule), shingle_hashes("line", rule))
+    starts = F.transform(
+        F.array_distinct(hashes), lambda found: ((F.array_position(hashes, found) - 1) * _CHAR_BYTES + 1).cast("int")
+    )
+    few = F.when(F.array_size(F.array_distinct(hashes)) <= _FEW_SHINGLES, starts)
+    n_readings = F.when(is_short | firsts.isNotNull(), n_rows).otherwise(0)
+    readings = lines.withColumn("chars", _chars("line")).withColumn("hashes", listed).withColumn("firsts", few)
     readings = readings.withColumn("reading", F.explode(F.sequence(F.lit(0), n_readings)))
 
-    # An item is a shingle's hash if those have been listed, and otherwise its start, which is far cheaper to list.
-    items = readings.withColumn("item", F.explode(F.coalesce(few, _shingle_starts(chars, rule))))
-    hashed = F.xxhash64(reading, F.when(few.isNull(), F.xxhash64(_shingle(chars, item, rule))).otherwise(item))
+    shingles = readings.withColumn("start", F.explode(F.coalesce(firsts, _shingle_starts(chars, rule))))
+    hashed = F.xxhash64(reading, _shingle(chars, start, rule))
     dealt_row = F.shiftright(F.shiftrightunsigned("hash", 40) * n_rows, 24)
     row, value = F.when(reading == 0, dealt_row).otherwise(-reading), F.col("hash").bitwiseAND(_LOW_BITS)
-    return items.withColumn("hash", hashed).withColumns({"row": row, "value": value})
+    return shingles.withColumn("hash", hashed).withColumns({"row": row, "value": value})
 
 
-def _may_have_few_shingles(chars: Column, rule: LineRule) -> Column:
-    """Whether a line is short, or its middle shingle soon comes again, as in rulers and stutters."""
-    reach = _CHAR_BYTES * (_FEW_SHINGLES + rule.shingle_chars - 1)
+def _reach(rule: LineRule) -> int:
+    return _CHAR_BYTES * (_FEW_SHINGLES + rule.shingle_chars - 1)
+
+
+def _stutters(chars: Column, rule: LineRule) -> Column:
+    """Whether a line's middle shingle soon comes again, as in a ruler."""
     middle = _CHAR_BYTES * F.floor(F.length(chars) / (2 * _CHAR_BYTES)) + 1
-    comes_again = F.contains(F.substring(chars, middle + _CHAR_BYTES, reach), _shingle(chars, middle, rule))
-    return (F.length(chars) <= reach) | comes_again
+    return F.contains(F.substring(chars, middle + _CHAR_BYTES, _reach(rule)), _shingle(chars, middle, rule))
 
 
 def _chars(line: str) -> Column:
@@ -125,7 +135,7 @@ def _chars(line: str) -> Column:
 
 def _shingle_starts(chars: Column, rule: LineRule) -> Column:
     last = F.greatest(F.lit(1), F.length(chars) - _CHAR_BYTES * rule.shingle_chars + 1)
-    return F.sequence(F.lit(1), last.cast("long"), F.lit(_CHAR_BYTES))
+    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
 def _shingle(chars: Column, start: Column, rule: LineRule) -> Column:

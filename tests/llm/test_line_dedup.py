@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from firmlake import scratch
 from firmlake.llm import jobs
 from firmlake.llm.line_dedup import _lines, remove_repeated_lines
 from firmlake.llm.line_signatures import LineRule, with_buckets
@@ -54,6 +55,21 @@ def test_signing_by_aggregates_needs_neither_python_nor_a_shuffle(spark):
     assert "Python" not in plan and plan.count("Exchange") == 1
 
 
+def test_no_step_of_the_job_needs_python_or_leaves_a_setting_changed(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "a line\nanother"), (2, "a line")]).write.parquet(f"{tmp_path}/documents.parquet")
+    write, plans, before = scratch.write_measured, [], spark.conf.getAll
+
+    def note_plan(frame, path, **metrics):
+        plans.append(physical_plan(frame))
+        return write(frame, path, **metrics)
+
+    monkeypatch.setattr(scratch, "write_measured", note_plan)
+    result = jobs.repeated_lines(spark, str(tmp_path))
+    assert bag(result.select("doc_id", "n_removed")) == {(1, 0): 1, (2, 1): 1}
+    assert plans and not any("Python" in plan or "Arrow" in plan for plan in [*plans, physical_plan(result)])
+    assert spark.conf.getAll == before
+
+
 def test_a_text_is_hashed_once_and_not_for_each_of_its_lines(spark, sample_dir):
     plan = physical_plan(_lines(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     per_line, per_document = plan.split("Generate")
