@@ -24,6 +24,6 @@ def test_worker_code_is_self_contained(spark, odd_corpus, job, monkeypatch):
     wrap, shipped = udf._wrap_function, []
     monkeypatch.setattr(udf, "_wrap_function", lambda *arguments: shipped.append(arguments[1]) or wrap(*arguments))
     job(spark, odd_corpus)
-    assert bool(shipped) == (job not in (jobs.exact_duplicates, jobs.corpus_mixture))
+    assert bool(shipped) == (job not in (jobs.exact_duplicates, jobs.repeated_lines, jobs.corpus_mixture))
     for function in shipped:
         WithoutThePackage(io.BytesIO(cloudpickle.dumps(function))).load()
