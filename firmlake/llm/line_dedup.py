@@ -25,8 +25,11 @@ from firmlake.scratch import Saved
 # A line is known by two independent 64-bit hashes.
 _LINE = ["high", "low"]
 _PADDING = " \t\x0b\x0c\r"
-_SIGNING_TASK_BYTES = 3 << 20
+_SIGNING_PARTITION_BYTES = 3 << 20
 _SIGNING_SPLITS = 6
+_BAND_BITS = 6
+# A shingle is as unlikely to have this hash as to have that of a given other shingle.
+_DIVIDER = 1 << 62
 
 
 def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -39,7 +42,13 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
     only matches its equals. Blank lines always stay. A null text stays null and has no lines. Null ids come last.
     Rows that agree in id and text are the same document, and get the same result.
     """
-    lines = _lines(docs)
+    # What is saved on the way is mostly hashes, for which Parquet would build dictionaries only to give them up.
+    with setting(docs.sparkSession, "parquet.enable.dictionary", "false"):
+        removals = _removals(_lines(docs), rule)
+    return _rewrite(docs, removals)
+
+
+def _removals(lines: DataFrame, rule: LineRule) -> Saved:
     nodes = _sign(lines, rule)
     members = _neighbourhoods(nodes)
     contested = _contested(nodes, members)
@@ -51,31 +60,39 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
     placed = stage(placed.select("node", F.struct("document", "line_no").alias("place"), text))
     texts = stage(placed.frame.select("node", "line").dropna().distinct())
     roots = stage(find_roots(_verified_links(members, texts, rule)))
-    return _rewrite(docs, stage(_later_lines(placed, roots)))
+    return stage(_later_lines(placed, roots))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     # The key needs a step of its own. Beside the lines, it would hash the whole text again for each of them.
     keyed = docs.select(document_key(), "text")
     numbered = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # Trimming a set of characters decodes the whole line, so it is done only where trimming spaces is not enough.
-    line = F.trim("line")
-    is_padded = reduce(operator.or_, (line.startswith(blank) | line.endswith(blank) for blank in _PADDING.strip(" ")))
-    trimmed = numbered.withColumn("line", F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line))
-    filled = trimmed.where(F.col("line") != "")
+    filled = numbered.withColumn("line", _without_padding(F.col("line"))).where(F.col("line") != "")
     return filled.withColumns({name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(_LINE)})
 
 
+def _without_padding(line: Column) -> Column:
+    """Trimming spaces copies a line and trimming a set of characters decodes it, so each is done only if needed."""
+
+    def is_padded(text: Column) -> Column:
+        return reduce(operator.or_, (text.startswith(blank) | text.endswith(blank) for blank in _PADDING))
+
+    trimmed = F.trim(line)
+    return F.when(~is_padded(line), line).when(~is_padded(trimmed), trimmed).otherwise(F.btrim(line, F.lit(_PADDING)))
+
+
 def _sign(lines: DataFrame, rule: LineRule) -> Saved:
     """Each distinct line with its ``buckets`` and a ``node`` number, which is smaller for more frequent lines."""
     distinct = lines.groupBy(*_LINE).agg(F.first("line").alias("line"), F.floor(F.log2(F.count("*"))).alias("weight"))
     node = (F.monotonically_increasing_id() - F.shiftleft("weight", 56)).alias("node")
-    nodes = with_buckets(distinct, rule).select(*_LINE, node, (F.col("weight") > 0).alias("has_copies"), "buckets")
-    # Signing looks up a group for every shingle. Spark's fast map has one memory page, so only small tasks fit it.
+    # Signing looks up a group for every shingle. Spark's fast map has one memory page, so only small partitions fit it.
+    # A task takes several in turn, since a task and a file for each would be costly to write and to read again.
     spark, coalescing = lines.sparkSession, "spark.sql.adaptive.coalescePartitions"
+    signed = with_buckets(distinct, rule).coalesce(shuffle_width(spark))
+    nodes = signed.select(*_LINE, node, (F.col("weight") > 0).alias("has_copies"), "buckets")
     with (
         setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "18"),
-        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(_SIGNING_TASK_BYTES)),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(_SIGNING_PARTITION_BYTES)),
         setting(spark, f"{coalescing}.initialPartitionNum", str(_SIGNING_SPLITS * shuffle_width(spark))),
     ):
         return stage(nodes)
@@ -84,7 +101,10 @@ def _sign(lines: DataFrame, rule: LineRule) -> Saved:
 def _neighbourhoods(nodes: Saved) -> Saved:
     """Each ``node`` with each ``leader`` that it has in some bucket, and a ``band_mask`` of those buckets."""
     entries = nodes.frame.select("node", F.posexplode("buckets").alias("band", "bucket")).dropna(subset="bucket")
+    # These are the job's most numerous rows, so the band travels in the low bits of the bucket.
+    entries = entries.select("node", F.shiftleft("bucket", _BAND_BITS).bitwiseOR(F.col("band")).alias("bucket"))
     led = with_group_aggregates(entries, ["bucket"], leader=F.min("node")).where(F.col("leader") != F.col("node"))
+    led = led.withColumn("band", F.pmod("bucket", F.lit(1 << _BAND_BITS)).cast("int"))
     return stage(led.groupBy("leader", "node").agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("band_mask")))
 
 
@@ -101,12 +121,12 @@ def _verified_links(members: Saved, texts: Saved, rule: LineRule) -> DataFrame:
     leaders = texts.frame.toDF("leader", "leader_line")
     paired = balanced_join(members, leaders, "leader").repartition(shuffle_width(leaders.sparkSession), "node")
     shingled = {"own": shingle_hashes("line", rule), "theirs": shingle_hashes("leader_line", rule)}
-    differences = {
-        "added": F.array_except("own", "theirs"),
-        "lost": F.array_except("theirs", "own"),
-        "size": F.size(F.array_distinct("own")),
-    }
-    measured = paired.join(texts.frame, "node").withColumns(shingled).withColumns(differences)
+    # A union keeps the order of first occurrence, so one hash set gives both a line's size and what it has lost.
+    union = F.array_union(F.array_append("own", F.lit(_DIVIDER)), "theirs")
+    sets = {"added": F.array_except("own", "theirs"), "union": union}
+    measured = paired.join(texts.frame, "node").withColumns(shingled).withColumns(sets)
+    measured = measured.withColumn("size", F.array_position("union", _DIVIDER).cast("int") - 1)
+    measured = measured.withColumn("lost", F.slice("union", F.col("size") + 2, F.size("union")))
 
     # Two members differ exactly where one of them differs from the leader, so these short lists stand for their sets.
     changes = F.concat("added", "lost").alias("changes")
@@ -135,15 +155,19 @@ def _links_of_outliers(compared: Saved, rule: LineRule) -> DataFrame:
 
     a, b = F.col("a"), F.col("b")
     is_open = (a.proxy != b.proxy) & (b.matches | (a.node < b.node)) & (a.band_mask.bitwiseAND(b.band_mask) != 0)
-    n_a, n_b = F.size(a.changes), F.size(b.changes)
-    is_possible = _is_alike(a.size + b.size, F.abs(n_a - n_b), rule)
-    is_link = _is_alike(a.size + b.size, n_a + n_b - 2 * F.size(F.array_intersect(a.changes, b.changes)), rule)
+    n_a, n_b, allowed = F.size(a.changes), F.size(b.changes), _most_differing(a.size + b.size, rule)
+    is_possible = F.abs(n_a - n_b) <= allowed
+    is_link = n_a + n_b - 2 * F.size(F.array_intersect(a.changes, b.changes)) <= allowed
     return pairs.where(is_open & is_possible & is_link).select(a.proxy.alias("a"), b.proxy.alias("b"))
 
 
-def _is_alike(both_sizes: Column, n_differing: Column, rule: LineRule) -> Column:
-    """The Jaccard test, from the sum of two sets' sizes and the size of their symmetric difference."""
-    return (both_sizes - n_differing) / (both_sizes + n_differing) >= rule.threshold
+def _most_differing(both_sizes: Column, rule: LineRule) -> Column:
+    """The largest symmetric difference with which two sets pass the Jaccard test, from the sum of their sizes.
+
+    The test itself names the difference twice, and in a join condition Spark would also compute it twice.
+    """
+    nearest = F.floor(both_sizes * ((1 - rule.threshold) / (1 + rule.threshold)) + 0.5)
+    return F.when((both_sizes - nearest) / (both_sizes + nearest) >= rule.threshold, nearest).otherwise(nearest - 1)
 
 
 def _later_lines(placed: Saved, roots: Saved) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm import arrays
 from firmlake.llm.corpus import readable
+from firmlake.llm.staging import setting
 
 _CHAR_BYTES = 4
 _LOW_BITS = (1 << 31) - 1
@@ -46,16 +47,22 @@ def shingle_hashes(line: str, rule: LineRule) -> Column:
     """A 64-bit hash of every shingle of a line. A line that is shorter than a shingle is one."""
 
     def hashes(chars: Column) -> Column:
-        return F.transform(_shingle_starts(chars, rule), lambda start: F.xxhash64(_shingle(chars, start, rule)))
+        starts = _shingle_starts(chars, F.lit(_CHAR_BYTES), rule)
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(chars, start, rule)))
 
     # The line is bound to a variable, because a binary column would be copied whole for every shingle.
     return F.transform(F.array(_chars(line)), hashes)[0]
 
 
 def with_buckets(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Replace each ``line`` by its ``buckets``, one or null per band. The other columns must tell the rows apart."""
+    """Replace each ``line`` by its ``buckets``, one or null per band. The other columns must tell the rows apart.
+
+    The bands that only some lines have come last, and the lists of the other lines end before them.
+    """
     if rule.builtin_only:
-        return _aggregate_buckets(lines, rule)
+        # Nothing here can overflow, and checking costs more than multiplying. The input's own checks stay as they are.
+        with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+            return _aggregate_buckets(lines, rule)
 
     def sign(texts: pa.Array) -> pa.Array:
         keys = np.concatenate([_band_keys(texts[rows], rule) for rows in arrays.chunks(texts, _CACHED_BYTES)])
@@ -92,32 +99,50 @@ def _aggregate_buckets(lines: DataFrame, rule: LineRule) -> DataFrame:
 
     group = F.floor(F.col("row") / rule.band_rows).alias("group")
     bands = minima.groupBy(group, *keys).agg(*(F.bit_xor(F.xxhash64("row", band)).alias(band) for band in factors))
-    groups = [F.col("group") == number for number in range(-_BAND_GROUPS, _BAND_GROUPS)]
-    buckets = [F.max(F.when(is_in_group, F.col(band))) for is_in_group in groups for band in factors]
-    return bands.groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
+    dealt, whole = (
+        [F.max(F.when(F.col("group") == number, F.col(band))) for number in numbers for band in factors]
+        for numbers in (range(_BAND_GROUPS), range(-_BAND_GROUPS, 0))
+    )
+    buckets = F.when(whole[0].isNull(), F.array(*dealt)).otherwise(F.array(*dealt, *whole))
+    return bands.groupBy(*keys).agg(buckets.alias("buckets"))
 
 
 def _dealt_shingles(lines: DataFrame, n_rows: int, rule: LineRule) -> DataFrame:
-    """A random ``value`` and a ``row`` for each shingle. Few shingles are read again for every row, counted from -1."""
-    chars, hashes, firsts, start, reading = map(F.col, ("chars", "hashes", "firsts", "start", "reading"))
+    """A random ``value`` and a ``row`` for each shingle. Few shingles are read again for every row, counted from -1.
+
+    No function here takes a lambda. That would interrupt Spark's generated code, and every use of ``chars`` outside
+    it copies the whole line.
+    """
+    chars, few, start, reading = map(F.col, ("chars", "few", "start", "reading"))
     is_short = F.length(chars) <= _reach(rule)
-    # Of a line that repeats itself, each shingle is read only where it first occurs.
-    listed = F.when(~is_short & _stutters(chars, rule), shingle_hashes("line", rule))
-    starts = F.transform(
-        F.array_distinct(hashes), lambda found: ((F.array_position(hashes, found) - 1) * _CHAR_BYTES + 1).cast("int")
+    # A line has no fewer distinct shingles than its head, so most need not be listed to the end.
+    head = F.left(readable("line"), F.lit(2 * _FEW_SHINGLES + rule.shingle_chars))
+    may_have_few = ~is_short & _stutters(chars, rule) & (F.size(_distinct_shingles(head, rule)) <= _FEW_SHINGLES)
+    listed = F.when(may_have_few, _distinct_shingles(readable("line"), rule))
+    sized = lines.withColumn("chars", _chars("line")).withColumn("listed", listed)
+    sized = sized.withColumn("few", F.when(F.array_size("listed") <= _FEW_SHINGLES, F.array_join("listed", "")))
+
+    # A line that repeats itself is replaced by its distinct shingles, laid end to end.
+    readings = sized.withColumns(
+        {
+            "chars": F.when(few.isNull(), chars).otherwise(_chars("few")),
+            "step": F.when(few.isNull(), _CHAR_BYTES).otherwise(_CHAR_BYTES * rule.shingle_chars),
+            "n_readings": F.when(is_short | few.isNotNull(), n_rows).otherwise(0),
+        }
     )
-    few = F.when(F.array_size(F.array_distinct(hashes)) <= _FEW_SHINGLES, starts)
-    n_readings = F.when(is_short | firsts.isNotNull(), n_rows).otherwise(0)
-    readings = lines.withColumn("chars", _chars("line")).withColumn("hashes", listed).withColumn("firsts", few)
-    readings = readings.withColumn("reading", F.explode(F.sequence(F.lit(0), n_readings)))
+    readings = readings.withColumn("reading", F.explode(F.sequence(F.lit(0), "n_readings")))
 
-    shingles = readings.withColumn("start", F.explode(F.coalesce(firsts, _shingle_starts(chars, rule))))
+    shingles = readings.withColumn("start", F.explode(_shingle_starts(chars, F.col("step"), rule)))
     hashed = F.xxhash64(reading, _shingle(chars, start, rule))
     dealt_row = F.shiftright(F.shiftrightunsigned("hash", 40) * n_rows, 24)
     row, value = F.when(reading == 0, dealt_row).otherwise(-reading), F.col("hash").bitwiseAND(_LOW_BITS)
     return shingles.withColumn("hash", hashed).withColumns({"row": row, "value": value})
 
 
+def _distinct_shingles(line: Column, rule: LineRule) -> Column:
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{rule.shingle_chars}}})).")))
+
+
 def _reach(rule: LineRule) -> int:
     return _CHAR_BYTES * (_FEW_SHINGLES + rule.shingle_chars - 1)
 
@@ -133,9 +158,9 @@ def _chars(line: str) -> Column:
     return F.encode(readable(line), "UTF-32")
 
 
-def _shingle_starts(chars: Column, rule: LineRule) -> Column:
+def _shingle_starts(chars: Column, step: Column, rule: LineRule) -> Column:
     last = F.greatest(F.lit(1), F.length(chars) - _CHAR_BYTES * rule.shingle_chars + 1)
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+    return F.sequence(F.lit(1), last, step)
 
 
 def _shingle(chars: Column, start: Column, rule: LineRule) -> Column:

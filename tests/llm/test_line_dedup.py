@@ -3,14 +3,16 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake import scratch
 from firmlake.llm import jobs
-from firmlake.llm.line_dedup import _lines, remove_repeated_lines
+from firmlake.llm.line_dedup import _lines, _most_differing, _sign, remove_repeated_lines
 from firmlake.llm.line_signatures import LineRule, with_buckets
 from firmlake.llm.union_find import find_roots
+from firmlake.operators.skew import shuffle_width
 from tests.llm.support import components, documents, edited, prose, read_rows
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, settings
 
 
 def shingles(line):
@@ -55,6 +57,46 @@ def test_signing_by_aggregates_needs_neither_python_nor_a_shuffle(spark):
     assert "Python" not in plan and plan.count("Exchange") == 1
 
 
+def test_signing_stays_in_generated_code(spark):
+    lines = spark.range(9).selectExpr("id", "string(id) AS line").repartition("id")
+    assert "lambdafunction" not in physical_plan(with_buckets(lines, LineRule()))
+
+
+def test_small_signing_partitions_share_their_files_but_not_their_node_numbers(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
+    coalescing = "spark.sql.adaptive.coalescePartitions"
+    with settings(spark, {f"{coalescing}.minPartitionSize": "1", f"{coalescing}.minPartitionNum": "1000"}):
+        nodes = _sign(_lines(docs), LineRule()).frame
+    assert len(nodes.inputFiles()) <= shuffle_width(spark)
+    assert nodes.select("node").distinct().count() == 2000
+
+
+def test_lines_with_the_same_shingles_get_the_same_buckets_however_often_they_repeat_them(spark):
+    units = ["-", "ab", "a\rb\u2028.", "🙂你好", "again and again "]
+    rows = [(unit, n, (unit * n)[:n]) for unit in units for n in (40, 71, 135, 136, 3000)]
+    signed = with_buckets(spark.createDataFrame(rows, "unit string, n int, line string"), LineRule())
+    assert len({(row.unit, tuple(row.buckets)) for row in signed.collect()}) == len(units)
+
+
+def test_a_pair_of_outliers_is_intersected_once(spark, monkeypatch):
+    write, plans = scratch.write_measured, []
+
+    def note_plan(frame, path, **metrics):
+        plans.append(physical_plan(frame))
+        return write(frame, path, **metrics)
+
+    monkeypatch.setattr(scratch, "write_measured", note_plan)
+    remove_repeated_lines(documents(spark, [(1, "a line")]))
+    assert sum(plan.count("array_intersect") for plan in plans) == 1
+
+
+@pytest.mark.parametrize("threshold", [0.1, 1 / 3, 0.5, 0.7, 0.8, 0.85, 1.0])
+def test_the_allowed_difference_is_exactly_that_of_the_jaccard_test(spark, threshold):
+    allowed = _most_differing(F.col("id"), LineRule(threshold=threshold))
+    for both, most in spark.range(2, 3000).select("id", allowed).collect():
+        assert (both - most) / (both + most) >= threshold > (both - most - 1) / (both + most + 1)
+
+
 def test_no_step_of_the_job_needs_python_or_leaves_a_setting_changed(spark, tmp_path, monkeypatch):
     documents(spark, [(1, "a line\nanother"), (2, "a line")]).write.parquet(f"{tmp_path}/documents.parquet")
     write, plans, before = scratch.write_measured, [], spark.conf.getAll
