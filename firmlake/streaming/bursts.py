stream_linked_changes: keep less state in the join

Symptom: Linking the two feeds took 4,744 CPU seconds a GB, and its state stores reserved 0.35 GB of disk for a few thousand rows.
Evidence: The join used 47 of 56 JVM seconds to put 1,520,505 rows, 16 copies of every update among them, into four RocksDB stores per partition. The old code ran at size only with file preallocation off, so its CPU figures are from such a run.
Fix: Arrivals now take the second time slot, so that the eight salts no longer multiply it, and the join keeps one store per partition without preallocated files. The state's key changes, so an existing live/linked_changes table refuses to resume and has to be rebuilt.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 1007 s, shuffle 0.60 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4885 -> 2636 s, shuffle 4.19 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.65 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1545 -> 1144 s, shuffle 0.60 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -48,20 +48,22 @@ def live_linked_changes(
     also salted by their id and updates replicated, so that several tasks share even a burst within one slot.
     """
     slot_seconds = 2 * reach_seconds
-    arrivals = _distinct_of_kind(partner_changes, INSERT, "nome_socio")
-    arrivals = arrivals.withColumnsRenamed({"change_id": "partner_change_id", "changed_at": "joined_at"})
-    arrivals = arrivals.withColumn("slot", time_slot(F.col("joined_at"), slot_seconds))
-
-    # The reach of an update is as long as a slot, so it covers the slot where it begins and the next one.
     updates = _distinct_of_kind(company_changes, UPDATE, "cod_porte")
     updates = updates.withColumnsRenamed({"change_id": "company_change_id", "changed_at": "updated_at"})
-    first_slot = time_slot(F.timestamp_seconds(F.unix_seconds("updated_at") - reach_seconds), slot_seconds)
-    updates = updates.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    updates = updates.withColumn("slot", time_slot(F.col("updated_at"), slot_seconds))
+
+    # The reach of an arrival is as long as a slot, so it covers the slot where it begins and the next one.
+    # The join stores every copy for good, so the second slot goes to the side that the salts do not multiply.
+    arrivals = _distinct_of_kind(partner_changes, INSERT, "nome_socio")
+    arrivals = arrivals.withColumnsRenamed({"change_id": "partner_change_id", "changed_at": "joined_at"})
+    first_slot = time_slot(F.timestamp_seconds(F.unix_seconds("joined_at") - reach_seconds), slot_seconds)
+    arrivals = arrivals.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
 
     arrivals = arrivals.withColumn("salt", F.pmod(F.hash("partner_change_id"), F.lit(_LINK_SALTS)))
     updates = updates.withColumn("salt", F.explode(F.lit(list(range(_LINK_SALTS)))))
     within_reach = F.abs(F.unix_micros("joined_at") - F.unix_micros("updated_at")) <= reach_seconds * _MICROS
-    pairs = arrivals.join(updates, ["cnpj", "slot", "salt"]).where(within_reach)
+    # By this order of key types, Spark refuses older state in which updates had two slots, instead of mispairing it.
+    pairs = arrivals.join(updates, ["cnpj", "salt", "slot"]).where(within_reach)
     columns = ("partner_change_id", "company_change_id", "cnpj", "joined_at", "updated_at", "nome_socio", "cod_porte")
     return append_to(pairs.select(*columns), warehouse.path("live/linked_changes"))
 

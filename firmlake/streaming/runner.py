@@ -14,13 +14,18 @@ from firmlake.registry import Dataset
 from firmlake.scratch import Saved, save
 from firmlake.sources.tables import Table
 
+_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Used for a stream unless the session sets them itself.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_ROCKSDB_SETTINGS = {
+    _PROVIDER_SETTING: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every open store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A join then keeps one store per partition instead of four. Only RocksDB can do that.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -43,7 +48,7 @@ class LiveTable:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger, such as ``processingTime="1 minute"`` or ``availableNow=True``."""
-        with _defaults(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": _state_partitions(self.spark)}):
+        with _defaults(self.spark, _state_settings(self.spark)):
             return self.writer.trigger(**trigger).start(checkpointLocation=self._progress)
 
     @property
@@ -110,6 +115,11 @@ def _watch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    of_store = _ROCKSDB_SETTINGS if spark.conf.get(_PROVIDER_SETTING, _ROCKSDB) == _ROCKSDB else {}
+    return {**of_store, "spark.sql.shuffle.partitions": _state_partitions(spark)}
+
+
 def _state_partitions(spark: SparkSession) -> str:
     """Each partition has a state store of its own, for good: one per core on a single machine, more on a cluster."""
     context = spark.sparkContext

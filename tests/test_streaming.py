@@ -1,6 +1,6 @@
 """The live tables between batches, and across stops and crashes."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +16,7 @@ from firmlake.streaming.jobs import stream_landed_files
 from firmlake.streaming.layers import live_gold, live_silver
 from firmlake.streaming.runner import catch_up, watch_changes, watch_rows
 from firmlake.streaming.watch import feed_tables, watch_feeds
-from tests.support import at, bag, change, extract_table, land, run_command
+from tests.support import at, bag, change, extract_table, land, run_command, settings
 
 
 @pytest.fixture
@@ -98,6 +98,39 @@ def test_a_burst_at_one_company_is_paired_by_several_tasks(spark, warehouse, inb
     assert max(bag(links.read().selectExpr("input_file_name()")).values()) < 1000
 
 
+def test_linking_keeps_few_copies_of_a_change_in_one_store_per_partition(spark, warehouse, inbox, tmp_path):
+    of_companies = land(tmp_path / "companies", {})
+    deliver(of_companies, "company_changes", *(change(n, "U", n, str(n)) for n in range(10)))
+    deliver(inbox, "partner_changes", *(change(n, "I", n, str(n)) for n in range(10)))
+    feeds = watch_changes(spark, inbox, PARTNERS), watch_changes(spark, of_companies, COMPANIES)
+    query = live_linked_changes(warehouse, *feeds).start(availableNow=True)
+    query.awaitTermination()
+    (join,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "symmetricHashJoin")
+    assert join.numRowsUpdated <= 10 * 8 + 10 * 2
+    assert join.numStateStoreInstances == join.numShufflePartitions
+
+
+@pytest.mark.parametrize("store", ["RocksDB", "HDFSBacked"])
+def test_links_reach_exactly_an_hour_despite_late_repeated_and_null_rows(spark, warehouse, inbox, tmp_path, store):
+    of_companies = land(tmp_path / "companies", {})
+    feeds = watch_changes(spark, inbox, PARTNERS), watch_changes(spark, of_companies, COMPANIES)
+    links = live_linked_changes(warehouse, *feeds)
+    minutes = [60 * hour + microseconds / 60e6 for hour in range(4) for microseconds in (-1, 0, 1)]
+    provider = f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        for ids in ([6, *range(6, 12)], range(8)):
+            for folder, extract, kind in ((inbox, "partner_changes", "I"), (of_companies, "company_changes", "U")):
+                deliver(folder, extract, change(99, kind, 0, None), *(change(n, kind, minutes[n], "1") for n in ids))
+            catch_up(links)
+    instants = list(enumerate(map(at, minutes)))
+    assert bag(links.read()) == {
+        (a, b, "1", joined, updated, None, None): 1
+        for a, joined in instants
+        for b, updated in instants
+        if abs(joined - updated) <= timedelta(hours=1)
+    }
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, warehouse, inbox):
     before = spark.conf.getAll
     catch_up(live_silver(warehouse, PARTNERS, inbox))
