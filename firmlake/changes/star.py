@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firmlake.concurrency import side_by_side
 from firmlake.operators.ordering import numbered
-from firmlake.operators.skew import balanced_join, equi_join, find_hot_keys
+from firmlake.operators.skew import balanced_join, equi_join, estimate_counts, find_hot_keys, hot_key_rows
 from firmlake.plans.warehouse import Warehouse
 from firmlake.registry import PARTNER_KEY, PARTNERSHIP_KEY
 from firmlake.scratch import save
@@ -41,19 +41,19 @@ class StarSchema:
         """
         release_sk = self._number_release(release)
         is_complete = F.isnotnull("cnpj") & F.isnotnull("nome_socio")
-        counted = partners.where(is_complete).groupBy(*PARTNERSHIP_KEY).agg(F.count("*").alias("n_rows"))
-        partnerships, *_ = side_by_side(
+        # Incomplete rows are counted too, because the key or the name that they do have is still a member.
+        counted = save(_count_rows(partners, *PARTNERSHIP_KEY))
+        *hot, _ = side_by_side(
             self.warehouse.spark,
-            lambda: save(counted),
-            lambda: self._load_companies(release_sk, companies, partners),
-            lambda: self._load_partners(partners),
+            lambda: self._load_companies(release_sk, companies, counted.frame),
+            lambda: self._load_partners(counted.frame),
             lambda: self.rejected(release_sk).replace(partners.where(~is_complete)),
         )
-        facts = self._with_members(partnerships.frame, ["cnpj"], PARTNER_KEY)
+        facts = self._with_members(counted.frame.where(is_complete), (["cnpj"], PARTNER_KEY), hot)
         self.facts(release_sk).replace(
             facts.select(F.lit(release_sk).alias("release_sk"), "company_sk", "partner_sk", "n_rows")
         )
-        partnerships.discard()
+        counted.discard()
 
     def report(self) -> DataFrame:
         """The facts of every release whose load has finished, joined to their dimensions.
@@ -64,7 +64,8 @@ class StarSchema:
         parts = [facts.read().withColumn("release", F.lit(release)) for release, facts in loaded if facts.exists()]
         if not parts:
             raise FileNotFoundError(f"No release has been loaded into {self.warehouse.path('star')}")
-        rows = self._with_members(reduce(DataFrame.unionByName, parts), ["company_sk"], ["partner_sk"])
+        facts = reduce(DataFrame.unionByName, parts)
+        rows = self._with_members(facts, (["company_sk"], ["partner_sk"]), _hot_members(facts))
         registered = F.isnotnull("last_registered_in").alias("registered")
         numbers = ("company_sk", "partner_sk", "n_rows")
         return rows.select("release", *PARTNERSHIP_KEY, *numbers, registered, "razao_social")
@@ -94,34 +95,62 @@ class StarSchema:
             self._table("release").replace(stored.union(added))
         return numbers[release]
 
-    def _load_companies(self, release_sk: int, companies: DataFrame, partners: DataFrame) -> None:
-        """Add the new keys, and give every key the smallest name that it has in its latest release."""
+    def _load_companies(self, release_sk: int, companies: DataFrame, partners: DataFrame) -> list[int]:
+        """Add the new keys, give every key the smallest name of its latest release, and return the hot keys."""
         mentions = companies.select("cnpj", F.col("razao_social").alias("name"), F.lit(release_sk).alias("listed_in"))
-        mentions = mentions.unionByName(partners.select("cnpj").distinct(), allowMissingColumns=True)
+        mentions = mentions.unionByName(_count_rows(partners, "cnpj"), allowMissingColumns=True)
         seen = mentions.dropna(subset="cnpj").groupBy("cnpj")
-        seen = seen.agg(F.min("name").alias("name"), F.max("listed_in").alias("listed_in"))
+        seen = seen.agg(
+            F.min("name").alias("name"), F.max("listed_in").alias("listed_in"), F.max("n_rows").alias("n_rows")
+        )
 
         latest = F.greatest("listed_in", "last_registered_in")
         name = F.when(F.col("listed_in") == latest, F.col("name")).otherwise(F.col("razao_social"))
         merged = self.dimension("company").join(seen, "cnpj", "full")
-        merged = merged.select("company_sk", "cnpj", name.alias("razao_social"), latest.alias("last_registered_in"))
+        merged = merged.select(
+            "company_sk", "cnpj", name.alias("razao_social"), latest.alias("last_registered_in"), "n_rows"
+        )
         members = save(merged, n_known=F.count("company_sk"))
-        known, new = members.frame.dropna(subset="company_sk"), members.frame.where(F.isnull("company_sk"))
+        hot = find_hot_keys(members, ["cnpj"], counted_in="n_rows")
+        known, new = members.frame.where(F.isnotnull("company_sk")), members.frame.where(F.isnull("company_sk"))
         added = numbered(new, ["cnpj"], "company_sk", members.metrics["n_known"])
-        self._table("company").replace(known.unionByName(added))
+        self._table("company").replace(known.unionByName(added).drop("n_rows"))
         members.discard()
-
-    def _load_partners(self, partners: DataFrame) -> None:
-        known, seen = self.dimension("partner"), partners.dropna(subset="nome_socio").select(*PARTNER_KEY).distinct()
-        new = save(equi_join(seen, known, PARTNER_KEY, "anti", null_safe=True))
-        added = numbered(new.frame, PARTNER_KEY, "partner_sk", known.count())
+        return hot
+
+    def _load_partners(self, partners: DataFrame) -> list[int]:
+        """Add the new partners, and return the hot keys."""
+        known, seen = self.dimension("partner"), _count_rows(partners.dropna(subset="nome_socio"), *PARTNER_KEY)
+        # As one value, name and document match null-safely and cross the shuffle only once.
+        partner = F.struct(*PARTNER_KEY).alias("partner")
+        sides = seen.select(partner, "n_rows"), known.select(partner, "partner_sk")
+        merged = equi_join(*sides, ["partner"], "full", null_safe=False).select("partner.*", "partner_sk", "n_rows")
+
+        tally, is_new = Observation(), F.isnull("partner_sk")
+        merged = merged.observe(tally, F.count("partner_sk").alias("n_known"))
+        new_or_hot = save(merged.where(is_new | (F.col("n_rows") >= hot_key_rows(self.warehouse.spark))))
+        hot = find_hot_keys(new_or_hot, PARTNER_KEY, counted_in="n_rows")
+        new = new_or_hot.frame.where(is_new).select(*PARTNER_KEY)
+        added = numbered(new, PARTNER_KEY, "partner_sk", tally.get["n_known"])
         self._table("partner").replace(known.unionByName(added))
-        new.discard()
-
-    def _with_members(self, rows: DataFrame, company_key: Sequence[str], partner_key: Sequence[str]) -> DataFrame:
-        """Join stored rows to both dimensions. Hot members are sought in those rows, not in the first join's result."""
-        joined = rows
-        for name, key in (("company", company_key), ("partner", partner_key)):
-            hot, has_nulls = find_hot_keys(rows, key), "documento_socio" in key
-            joined = balanced_join(joined, self.dimension(name), key, null_safe=has_nulls, hot=hot)
-        return joined
+        new_or_hot.discard()
+        return hot
+
+    def _with_members(self, rows: DataFrame, keys: Sequence[Sequence[str]], hot: Sequence[list[int]]) -> DataFrame:
+        """Join rows to the company and the partner dimension, given the key and the hot members of each."""
+        for name, key, hot_members in zip(("company", "partner"), keys, hot, strict=True):
+            rows = balanced_join(rows, self.dimension(name), key, null_safe="documento_socio" in key, hot=hot_members)
+        return rows
+
+
+def _count_rows(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
+
+
+def _hot_members(facts: DataFrame) -> list[list[int]]:
+    """The hot companies and the hot partners of stored facts, from one scan."""
+    numbers = ("company_sk", "partner_sk")
+    counts = estimate_counts(facts, numbers, "n_facts")
+    hot = [find_hot_keys(counts.frame.dropna(subset=number), [number], counted_in="n_facts") for number in numbers]
+    counts.discard()
+    return hot

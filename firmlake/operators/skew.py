@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.scratch import Saved
+from firmlake.scratch import Saved, save
 
 HOT_KEY_SETTING = "spark.firmlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -27,12 +27,19 @@ _PACKED_KEY = "_key"
 Rows = DataFrame | Saved
 
 
-def find_hot_keys(rows: Rows, keys: Sequence[str]) -> list[int]:
+def find_hot_keys(rows: Rows, keys: Sequence[str], *, counted_in: str | None = None) -> list[int]:
     """Fingerprints of the keys that have more rows than one task should take (``spark.firmlake.hotKeyRows``).
 
     They are estimated from a thin sample of the key columns. The answer only decides where rows are
     processed, never which rows come out, and a key that misses the list holds under 1/2000 of the table.
+
+    If the rows are stored counts, one per key, name that column as ``counted_in``. No sample is needed then, and
+    Parquet's statistics skip the pages without a hot key.
     """
+    if counted_in:
+        counts = frame_of(rows)
+        hottest = counts.where(F.col(counted_in) >= hot_key_rows(counts.sparkSession)).orderBy(F.desc(counted_in))
+        return [row[0] for row in hottest.select(F.xxhash64(*keys)).take(MAX_HOT_KEYS)]
     if _suits_one_task(rows):
         return []
     frame = frame_of(rows)
@@ -43,6 +50,17 @@ def find_hot_keys(rows: Rows, keys: Sequence[str]) -> list[int]:
     return [row.fingerprint for row in hottest.take(MAX_HOT_KEYS)]
 
 
+def estimate_counts(rows: DataFrame, columns: Sequence[str], name: str) -> Saved:
+    """Estimate the rows per value of each of several columns from one thin sample, for ``find_hot_keys``.
+
+    A row of the result has a value in one of the columns and null in the others.
+    """
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_key_rows(rows.sparkSession))
+    sample = rows.select(*columns).sample(fraction, seed=0)
+    by_each = sample.groupingSets([[column] for column in columns], *columns)
+    return save(by_each.agg((F.count("*") / fraction).cast("bigint").alias(name)))
+
+
 def is_hot(keys: Sequence[Column | str], hot: Sequence[int]) -> Column:
     """Whether a row's key is among those that ``find_hot_keys`` returned."""
     return F.xxhash64(*keys).isin(list(hot))

@@ -2,10 +2,12 @@ from collections import Counter
 
 import pytest
 
+from firmlake.changes import star as star_module
 from firmlake.changes.jobs import registry_star_schema
 from firmlake.changes.star import StarSchema
+from firmlake.operators.skew import balanced_join, is_hot
 from firmlake.sources.extracts import Extracts
-from tests.support import bag, select, write_extracts
+from tests.support import bag, rows_read, select, settings, write_extracts
 
 
 def assert_models_both_releases(spark, data_dir, warehouse):
@@ -60,3 +62,34 @@ def test_loading_the_earlier_release_again_changes_nothing(spark, tmp_path, ware
     star.load("prior", extracts.prior_companies(), extracts.prior_partners())
     assert bag(star.report()) == before
     assert {(row[1], row[-1]) for row in before} == {("0", None), ("1", "RENAMED"), ("2", None)}
+
+
+def test_hot_members_are_found_without_a_scan_for_each_join(spark, large_sample_dir):
+    tables = ("prior_companies", "prior_partners", "raw_companies", "raw_partners")
+    n_input = sum(Extracts(spark, large_sample_dir).table(name).count() for name in tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert n_input <= rows_read(spark, lambda: registry_star_schema(spark, large_sample_dir)) < 8 * n_input
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_join_spreads_exactly_its_hot_members_new_or_known(spark, tmp_path, monkeypatch):
+    # Made-up partners: one company with five of them, and one without a document in six companies.
+    partners = [("0", "2", f"P{n}") for n in range(5)] + [(str(n), "2", "ANA") for n in range(1, 7)]
+    n_spread = []
+
+    def note_hot_rows(rows, other, key, *, hot, **options):
+        n_spread.append(rows.where(is_hot(key, hot)).count())
+        return balanced_join(rows, other, key, hot=hot, **options)
+
+    monkeypatch.setattr(star_module, "balanced_join", note_hot_rows)
+    folder = write_extracts(tmp_path, prior_partners=partners, raw_partners=partners)
+    assert registry_star_schema(spark, folder).count() == 22
+    # Each load joins one release, and the report both.
+    assert n_spread == [5, 6, 5, 6, 10, 12]
+
+
+def test_incomplete_and_repeated_rows_give_members_that_outlast_an_empty_release(spark, tmp_path, warehouse):
+    # Made-up partners.
+    rows = [("1", "2", None), (None, "2", "ANA"), (None, "2", None), ("2", "2", "BIA")]
+    folder = write_extracts(tmp_path / "extracts", prior_partners=rows * 2)
+    assert_models_both_releases(spark, folder, warehouse)
