erase_former_partners: count while rewriting

Symptom: Erasing people from a release of 837,645 rows read 9,361,525 rows in 14 scans and 19 stages.
Evidence: Four full scans, the old and the new version of each layer, only served the audit's counts. With too many former partners to broadcast, each layer was also scanned for the same hot keys.
Fix: The rewrite counts the rows that it blanks in the same pass, and both layers share one search for hot keys unless a failure has left one of them ahead.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 495 -> 595 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.96 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 2235 -> 2103 s, shuffle 11.58 -> 11.58 GB, spill 0.00 -> 0.00 GB, read 18.68 -> 11.78 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 502 -> 447 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.95 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -6,11 +6,11 @@ Their rows stay, under a placeholder name and without a document, so gold built
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firmlake.operators.lookup import laid_out_by
-from firmlake.operators.skew import balanced_join
+from firmlake.operators.skew import balanced_join, find_hot_keys, fits_broadcast
 from firmlake.registry import FOREIGN, PARTNER_KEY, PARTNERS, PARTNERSHIP_KEY, PERSON
 from firmlake.scratch import Saved, save
 from firmlake.sources.tables import Table
@@ -41,8 +41,9 @@ def erase_former(bronze: Table, silver: Table, current: DataFrame, audit: Table)
     """
     former = save(find_former_partners(silver.read(), current))
     try:
+        hot = _shared_hot_keys(bronze, silver, former)
         for layer, table, key in (("bronze", bronze, _BRONZE_KEY), ("silver", silver, PARTNERSHIP_KEY)):
-            n_erased = _erase(table, key, former)
+            n_erased = _erase(table, key, former, hot)
             _record(audit, layer=layer, version=table.version(), n_erased_rows=n_erased)
     finally:
         former.discard()
@@ -52,19 +53,29 @@ def erase_former(bronze: Table, silver: Table, current: DataFrame, audit: Table)
     return left
 
 
-def _erase(table: Table, key: Sequence[str], former: Saved) -> int:
+def _shared_hot_keys(bronze: Table, silver: Table, former: Saved) -> list[int] | None:
+    """Search once for both layers, unless a broadcast makes it needless or a failure has left one of them ahead."""
+    if fits_broadcast(silver.spark, former.n_bytes) or bronze.version() != silver.version():
+        return None
+    return find_hot_keys(silver.read(), PARTNER_KEY)
+
+
+def _erase(table: Table, key: Sequence[str], former: Saved, hot: Sequence[int] | None) -> int:
+    """Rewrite a table with the former partners blanked, and count their rows in the same pass."""
     company, name, document = key
     before = table.read()
     marks = former.select(
         F.col("nome_socio").alias(name), F.col("documento_socio").alias(document), F.lit(True).alias("is_former")
     )
-    marked = balanced_join(before, marks, [name, document], "left", null_safe=True)
+    marked = balanced_join(before, marks, [name, document], "left", null_safe=True, hot=hot)
+    tally = Observation()
+    marked = marked.observe(tally, F.count("is_former").alias("n_erased"))
     blanks = {
         name: F.when(F.col("is_former"), ERASED_NAME).otherwise(F.col(name)),
         document: F.when(F.isnull("is_former"), F.col(document)),
     }
-    after = table.replace(laid_out_by(marked.withColumns(blanks).select(*before.columns), company)).read()
-    return after.where(_is_erased(name, document)).count() - before.where(_is_erased(name, document)).count()
+    table.replace(laid_out_by(marked.withColumns(blanks).select(*before.columns), company))
+    return tally.get["n_erased"]
 
 
 def _record(audit: Table, layer: str, version: int, n_erased_rows: int) -> None:

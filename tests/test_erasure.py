@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmlake.changes.erasure import erase_former
+from firmlake.changes.jobs import erase_former_partners
 from firmlake.plans.gold import summarize_partners
 from firmlake.plans.silver import store_silver
 from firmlake.registry import PARTNERS
 from firmlake.scratch import scratch_path
 from firmlake.sources.extracts import Extracts
 from firmlake.sources.tables import Table
-from tests.support import bag, failing, write_extracts
+from tests.support import bag, failing, rows_read, write_extracts
 
 GONE = [("1", "2", "GONE ANA", "***987654**"), (None, "1", "GONE ANA", "***987654**"), ("2", "03", "GONE LI", None)]
 STAYING = [("1", "2", "BIA", None), ("1", "1", "OLD HOLDING", "00000002000100"), ("1", "2", None, "***111111**")]
@@ -70,3 +71,29 @@ def test_folders_of_another_writer_are_reported_and_not_removed(warehouse, layer
     unerased = [bronze.files_folder(), silver.files_folder()]
     assert erase_former(warehouse.bronze(PARTNERS), warehouse.silver(PARTNERS), *rest) == unerased
     assert all(Path(folder).exists() for folder in unerased)
+
+
+@pytest.mark.parametrize(("is_large", "n_passes"), [(False, 5), (True, 6)])
+def test_counting_takes_no_pass_and_hot_keys_take_one(spark, tmp_path, request, is_large, n_passes):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    rows = (GONE + STAYING) * 100
+    folder = write_extracts(tmp_path, prior_partners=rows, raw_partners=[("9", "1", "BIA")])
+    # Each layer is stored and rewritten, and silver tells whom to erase.
+    assert rows_read(spark, lambda: erase_former_partners(spark, folder)) // len(rows) == n_passes
+
+
+@pytest.mark.usefixtures("any_scale")
+@pytest.mark.parametrize(
+    ("rows", "n_erased"),
+    [
+        ([], 0),
+        (STAYING, 0),
+        ((GONE + STAYING) * 5 + [("3", "2", "ERASED", None), ("3", "2", "ERASED", "***222222**"), (None,)], 16),
+    ],
+)
+def test_the_audit_counts_exactly_the_rows_that_changed(spark, tmp_path, warehouse, rows, n_erased):
+    folder = write_extracts(tmp_path / "extracts", prior_partners=rows, raw_partners=[("9", "1", "BIA")])
+    assert erase_former_partners(spark, folder, warehouse.root).count() == len(rows)
+    audit = warehouse.table("retained/erasures").read()
+    assert bag(audit.select("layer", "n_erased_rows")) == {("bronze", n_erased): 1, ("silver", n_erased): 1}
